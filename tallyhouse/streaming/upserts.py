@@ -1,0 +1,92 @@
+"""A sink that keeps the current rows of a streaming aggregate in a table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.functions.text import quote_name
+from tallyhouse.sources import files
+from tallyhouse.sources.warehouse import Storage, Warehouse
+from tallyhouse.streaming.runner import Sink
+
+_ALL_FILES = Storage(options={"recursiveFileLookup": "true"})
+
+
+class UpsertTable:
+    """A table in which the rows of each batch supersede the earlier rows of the same key.
+
+    A batch writes only the rows that it changes, and the table is a view of the newest rows per
+    key. Every ``fold_every`` batches the current rows are copied to a second folder, which then
+    takes over, so superseded rows do not pile up.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        unique_keys: bool = True,
+        fold_every: int = 50,
+    ):
+        self._warehouse = warehouse
+        self._name = name
+        self._schema = schema
+        self._keys = [quote_name(key) for key in keys]
+        self._unique_keys = unique_keys
+        self._fold_every = fold_every
+        self._progress = warehouse.progress(name)
+        self._state = self._progress.read() or {"batch": -1, "side": "a"}
+
+    def write(self, changes: DataFrame, batch: int) -> None:
+        """Apply one batch. One that was applied before a stop changes nothing when replayed."""
+        if batch <= self._state["batch"]:
+            # The stream still has to compute the batch in order to advance its own state.
+            changes.write.format("noop").mode("append").save()
+            return
+        side = self._state["side"]
+        current = self._commit(changes, batch, side, f"{self._folder(side)}/{batch}")
+        if (batch + 1) % self._fold_every == 0:
+            other = "b" if side == "a" else "a"
+            self._commit(current, batch, other, self._folder(other))
+
+    def publish(self) -> DataFrame:
+        """Make the rows up to the last applied batch queryable by name, and read them by it."""
+        side = self._state["side"]
+        log = f"{self._name}_changes_{side}"
+        files.make_folder(self._warehouse.spark, self._folder(side))
+        schema = f"{self._schema.toDDL()}, batch BIGINT"
+        self._warehouse.register(log, schema, _ALL_FILES, self._folder(side))
+        applied = f"SELECT * FROM {self._warehouse.name(log)} WHERE batch <= {self._state['batch']}"
+        return self._warehouse.define_view(self._name, f"WITH log AS ({applied}) {self._newest()}")
+
+    def _commit(self, rows: DataFrame, batch: int, side: str, folder: str) -> DataFrame:
+        rows.withColumn("batch", F.lit(batch).cast("bigint")).write.parquet(folder, "overwrite")
+        state = {"batch": batch, "side": side}
+        self._progress.write(state)
+        self._state = state
+        return self.publish()
+
+    def _newest(self) -> str:
+        keys = ", ".join(self._keys)
+        columns = ", ".join(map(quote_name, self._schema.names))
+        if self._unique_keys:
+            newest = f"SELECT max_by(struct({columns}), batch) AS newest FROM log GROUP BY {keys}"
+            return f"SELECT newest.* FROM ({newest})"
+        same = " AND ".join(f"log.{it} <=> newest.{it}" for it in [*self._keys, "batch"])
+        newest = f"SELECT {keys}, max(batch) AS batch FROM log GROUP BY {keys}"
+        return f"SELECT {columns} FROM log LEFT SEMI JOIN ({newest}) newest ON {same}"
+
+    def _folder(self, side: str) -> str:
+        return f"{self._warehouse.path(self._name)}/{side}"
+
+
+def upsert_sink(warehouse: Warehouse, table: str, totals: DataFrame, keys: Sequence[str]) -> Sink:
+    """Keep a table equal to a streaming aggregate that is grouped by the keys."""
+    target = UpsertTable(warehouse, table, totals.schema, keys)
+    writer = totals.writeStream.outputMode("update").foreachBatch(target.write)
+    return Sink(table, writer, target.publish)
