@@ -41,7 +41,7 @@ def publish(warehouse: Warehouse, raw: DataFrame, direction: Direction) -> DataF
         lambda: warehouse.replace(direction.table, direction.accepted(raw), CLEANED_CSV),
         lambda: warehouse.replace(direction.quarantine, direction.rejected(raw), BY_AIRPORT),
     )
-    return stored.select("airport", *direction.fields)
+    return direction.from_partitions(stored)
 
 
 def ingest_folders(
@@ -72,7 +72,7 @@ def reload_airport(
         lambda: replace(direction.table, direction.accepted(raw), CLEANED_CSV),
         lambda: replace(direction.quarantine, direction.rejected(raw), BY_AIRPORT),
     )
-    return stored.select("airport", *direction.fields)
+    return direction.from_partitions(stored)
 
 
 def count_lines(spark: SparkSession, root: str, dialect: Dialect = LINES) -> DataFrame:

@@ -48,6 +48,8 @@ def _load_report(warehouse: Warehouse, line_counts: DataFrame) -> DataFrame:
             )
             tallies = tallies.unionByName(lines, allowMissingColumns=True)
     measures = ("rows_read", "rows_stored", "rows_rejected")
-    return tallies.groupBy("direction", "airport").agg(
-        *(F.zeroifnull(F.sum(measure)).alias(measure) for measure in measures)
+    return (
+        tallies.fillna("", ["airport"])
+        .groupBy("direction", "airport")
+        .agg(*(F.zeroifnull(F.sum(measure)).alias(measure) for measure in measures))
     )

@@ -80,6 +80,13 @@ class Direction:
             as_csv_line(self.fields).alias("raw_line"),
         )
 
+    def from_partitions(self, stored: DataFrame) -> DataFrame:
+        """Typed lines as they were before they were partitioned by airport.
+
+        Partitioning moves that column to the end and turns an empty name into null.
+        """
+        return stored.fillna("", ["airport"]).select("airport", *self.fields)
+
     def among(self, movements: DataFrame) -> DataFrame:
         """Take this direction's typed lines back out of `append_movements`."""
         return movements.where(F.col("direction") == self.name).select("airport", *self.fields)

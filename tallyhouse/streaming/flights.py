@@ -39,7 +39,7 @@ def follow_flight_files(
         runner.append_sink(warehouse, f"live_{direction.table}", accepted, "airport"),
         runner.append_sink(warehouse, f"live_{direction.quarantine}", rejected),
     ]
-    return runner.run(warehouse, sinks, options).select(*accepted.columns)
+    return direction.from_partitions(runner.run(warehouse, sinks, options))
 
 
 def follow_route(
