@@ -7,17 +7,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An optional sign and ASCII digits, with optional spaces around.
+INTEGER_PATTERN = " *[+-]?[0-9]+ *"
 # 2**14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 SKETCH_PRECISION = 14
 
 
-def parse_integer(text: Column, max_digits: int | None = None) -> Column:
-    """Parse an optional sign and ASCII digits, with optional spaces around.
-
-    Any other text, and a number that does not fit 64 bits, gives null.
-    """
-    digits = f"{{1,{max_digits}}}" if max_digits else "+"
-    return F.when(text.rlike(rf"\A *[+-]?[0-9]{digits} *\z"), text.try_cast("bigint"))
+def parse_integer(text: Column, pattern: str = INTEGER_PATTERN) -> Column:
+    """Parse text that matches the pattern whole. Any other, or one beyond 64 bits, gives null."""
+    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast("bigint"))
 
 
 def is_finite(number: Column) -> Column:

@@ -26,9 +26,8 @@ def decode_utf8(value: Column) -> Column:
 
 
 def decode_percent(text: Column) -> Column:
-    """Undo the ``%XX`` escapes of a URI or a partition folder, leaving plus signs as they are."""
-    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.when(text.contains("%"), decoded), text)
+    """Undo the ``%XX`` escapes of a URI path, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def quote_name(name: str) -> str:

@@ -16,9 +16,9 @@ INSTANT_PATTERN = (
     r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
     r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))?\z"
 )
-MONTH_DAY_YEAR_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+MONTH_DAY_YEAR_PATTERN = r"[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
 # H:MM or HH:MM, or one of the two spellings of midnight at the end of a day.
-CLOCK_PATTERN = r"\A(?:(?:[01]?[0-9]|2[0-3]):[0-5][0-9]|24:00(?::00)?)\z"
+CLOCK_PATTERN = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9]|24:00(?::00)?"
 
 
 def instant_sql(column: str) -> str:
@@ -46,25 +46,15 @@ def parse_instant(column: str) -> Column:
 
 
 def to_month_day_year(text: Column) -> Column:
-    """Convert text that passes `is_month_day_year` into a date."""
-    year_first = F.concat_ws("/", F.substring(text, -4, 4), F.substring_index(text, "/", 2))
+    """Convert text of `MONTH_DAY_YEAR_PATTERN` into a date; null if it is empty or no real day."""
+    year_first = F.concat(F.substring(text, -4, 4), F.lit("/"), F.substring_index(text, "/", 2))
     return F.replace(year_first, F.lit("/"), F.lit("-")).try_cast("date")
 
 
-def is_month_day_year(text: Column) -> Column:
-    """Whether text is a real date such as ``1/5/2024`` or ``01/05/2024``."""
-    return text.rlike(MONTH_DAY_YEAR_PATTERN) & to_month_day_year(text).isNotNull()
-
-
 def to_clock(text: Column) -> Column:
-    """Convert text that passes `is_clock` into ``HH:MM:SS``, with hour 24 as hour 0."""
+    """Convert text of `CLOCK_PATTERN` into ``HH:MM:SS``, with hour 24 as 0; null if it is empty."""
     padded = F.concat(F.lpad(text, 5, "0"), F.lit(":00"))
-    return F.when(text.startswith("24:"), "00:00:00").otherwise(padded)
-
-
-def is_clock(text: Column) -> Column:
-    """Whether text is a time of day such as ``7:05``, ``23:59`` or ``24:00``."""
-    return text.rlike(CLOCK_PATTERN)
+    return F.when(text.startswith("24:"), "00:00:00").when(text != "", padded)
 
 
 def minutes_between(start: Column, end: Column) -> Column:

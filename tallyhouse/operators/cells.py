@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import quote_name, quote_text
+from tallyhouse.functions.text import decode_utf8, quote_name, quote_text
 
 COLUMN_KEY = ("row_key", "col_family", "col_name")
 CELL_KEY = (*COLUMN_KEY, "cell_time")
@@ -97,11 +97,32 @@ def nest_cells(cells: DataFrame, families: Sequence[str]) -> DataFrame:
     """One row per key, with a record for each family, or null if the key has no cells in it.
 
     A record lists its ``column``s by ascending ``name``, and each lists every version of its
-    ``cell``, newest first. A key's whole history becomes one row and has to fit into one.
+    ``cell``, newest first. A key's whole history becomes one row and has to fit into one; where
+    it may not, nest `newest_versions`.
     """
     return cells.sparkSession.sql(nesting_sql("{cells}", families), cells=cells)
 
 
+def newest_versions(cells: DataFrame, versions: int) -> DataFrame:
+    """The newest few versions of each cell. Every task discards its older ones before the shuffle."""
+    age = F.row_number().over(Window.partitionBy(*COLUMN_KEY).orderBy(F.desc("cell_time")))
+    return cells.withColumn("_age", age).where(F.col("_age") <= versions).drop("_age")
+
+
+def profile_columns(cells: DataFrame) -> DataFrame:
+    """Per column: the keys that have it, its versions, the most of one key, and those not UTF-8."""
+    per_key = cells.groupBy(*COLUMN_KEY).agg(
+        F.count("*").alias("versions"),
+        F.count_if(decode_utf8(F.col("cell_value")).isNull()).alias("unreadable"),
+    )
+    return per_key.groupBy("col_family", "col_name").agg(
+        F.count("*").alias("key_count"),
+        F.sum("versions").alias("version_count"),
+        F.max("versions").alias("max_versions"),
+        F.sum("unreadable").alias("unreadable_count"),
+    )
+
+
 def leading_cells(cells: DataFrame, width: int) -> DataFrame:
     """The newest cell of the first ``width`` columns of each key and family.
 

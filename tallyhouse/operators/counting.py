@@ -1,4 +1,4 @@
-"""Counts that are spread over columns or set against their total."""
+"""Counts: spread over columns, set against their total, or turned back into rows."""
 
 from __future__ import annotations
 
@@ -38,3 +38,14 @@ def share_table(
         .withColumn("share_pct", ratio(F.col(amount) * 100.0, F.col("_whole")))
         .drop("_whole")
     )
+
+
+def repeat_rows(rows: DataFrame, count: str, chunk: int = 50_000) -> DataFrame:
+    """Each row as often as its positive ``count`` says, without that column.
+
+    The copies are made a chunk at a time, so a huge count never becomes a huge array.
+    """
+    starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(chunk))
+    copies = F.sequence(F.lit(1), F.least(F.col(count) - F.col("_start"), F.lit(chunk)))
+    chunks = rows.withColumn("_start", F.explode(starts))
+    return chunks.withColumn("_copy", F.explode(copies)).drop(count, "_start", "_copy")

@@ -10,15 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import materialize
+from tallyhouse.operators.sizing import SCAN_SPLIT_BYTES, input_bytes, materialize_and_measure
 
 
 @dataclass(frozen=True)
 class JoinLimits:
     """Sizes at which a join changes its method. None of them changes its result."""
 
-    # An input this small cannot overload a task, so it is not worth inspecting.
-    small_input_bytes: int = 4 << 20
+    # An input that one task scans cannot overload another, so it is not searched for hot keys.
+    small_input_bytes: int = SCAN_SPLIT_BYTES
     # The most that a lookup table may measure, uncompressed, to be broadcast.
     broadcast_bytes: int = 64 << 20
     # A key with more rows than this is split between tasks.
@@ -32,16 +32,6 @@ class JoinLimits:
 DEFAULT_LIMITS = JoinLimits()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, which for a scan comes from the file sizes and costs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def measured_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of the rows, measured on the safe side as their JSON text."""
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-
-
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:
@@ -84,7 +74,7 @@ def skew_join(
 
 def _hot_keys(facts: DataFrame, key_hash: Column, limits: JoinLimits) -> dict[int, int]:
     """The hashes of the largest keys, each with the number of tasks that its rows need."""
-    if estimated_bytes(facts) <= limits.small_input_bytes:
+    if input_bytes(facts) <= limits.small_input_bytes:
         return {}
     sampled_per_task = limits.rows_per_task * limits.sample_fraction
     largest = (
@@ -115,9 +105,7 @@ def lookup_join(
     it finds out. So the lookup is computed and measured first. If it is small it is broadcast and
     the facts are not shuffled at all; otherwise this is a `skew_join`.
     """
-    if estimated_bytes(facts) <= limits.small_input_bytes:
-        return join_on(facts, lookup, keys, how, null_safe)
-    stored = materialize(lookup, "lookup")
-    if all(size(stored) <= limits.broadcast_bytes for size in (estimated_bytes, measured_bytes)):
+    stored, size = materialize_and_measure(lookup, "lookup")
+    if size <= limits.broadcast_bytes:
         return join_on(facts, F.broadcast(stored), keys, how, null_safe)
     return skew_join(facts, stored.hint("merge"), keys, how, null_safe, limits)

@@ -15,20 +15,16 @@ from tallyhouse.functions.text import empty_as_null
 
 @dataclass(frozen=True)
 class FieldType:
-    """Which texts a field allows, and how such a text becomes a value.
+    """Which texts a field allows, and how such a text becomes a value."""
 
-    ``convert`` is only trusted on valid text, but must not fail on any other.
-    """
-
-    is_valid: Callable[[Column], Column]
+    # A regular expression for the whole text. It must not match a comma.
+    pattern: str
+    # Gives null for empty text. Its result for other invalid text is not used, but it must not fail.
     convert: Callable[[Column], Column]
+    # Whether a null or empty field is a fault.
     required: bool = False
-
-    def is_faulty(self, text: Column) -> Column:
-        """Whether the text keeps its row from being loaded; never null."""
-        if self.required:
-            return text.isNull() | ~self.is_valid(text)
-        return text.isNotNull() & ~self.is_valid(text)
+    # Whether text can match the pattern and still be no value, as 30 February is no date.
+    may_not_convert: bool = False
 
 
 def blank_out(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -36,11 +32,25 @@ def blank_out(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: empty_as_null(F.col(name)) for name in fields})
 
 
+def _all_valid(types: Mapping[str, FieldType]) -> Column:
+    """Whether none of the fields has a fault; never null.
+
+    The fields are matched together, as one line. A test per field would generate more code for a
+    wide row than the JVM compiles, and run several times slower.
+    """
+    texts = {name: F.coalesce(name, F.lit("")) for name in types}
+    line = ",".join(f"(?:{it.pattern}){'' if it.required else '?'}" for it in types.values())
+    valid = F.concat_ws(",", *texts.values()).rlike(rf"\A{line}\z")
+    for name, field_type in types.items():
+        if field_type.may_not_convert:
+            valid &= (texts[name] == "") | field_type.convert(F.col(name)).isNotNull()
+    return valid
+
+
 def accepted_rows(raw: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:
     """The rows without a faulty field, with their typed fields converted."""
-    faulty = reduce(operator.or_, (it.is_faulty(F.col(name)) for name, it in types.items()))
     values = {name: it.convert(F.col(name)) for name, it in types.items()}
-    return raw.where(~faulty).withColumns(values)
+    return raw.where(_all_valid(types)).withColumns(values)
 
 
 def rejected_rows(raw: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:
@@ -48,19 +58,17 @@ def rejected_rows(raw: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:
 
     The added columns are ``bad_column``, ``bad_value`` and ``bad_count``.
     """
-    faulty = {name: it.is_faulty(F.col(name)) for name, it in types.items()}
-    faults = [
-        F.when(found, F.struct(F.lit(name).alias("column"), F.col(name).alias("value")))
-        for name, found in faulty.items()
-    ]
+    faults = (
+        F.when(~_all_valid({name: it}), F.array(F.lit(name), name)) for name, it in types.items()
+    )
     first = F.get("_faults", 0)
     return (
-        raw.where(reduce(operator.or_, faulty.values()))
+        raw.where(~_all_valid(types))
         .withColumn("_faults", F.array_compact(F.array(*faults)))
         .select(
             *raw.columns,
-            first["column"].alias("bad_column"),
-            first["value"].alias("bad_value"),
+            F.get(first, 0).alias("bad_column"),
+            F.get(first, 1).alias("bad_value"),
             F.size("_faults").cast("bigint").alias("bad_count"),
         )
     )

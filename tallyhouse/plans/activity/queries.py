@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators import cells as wide
 from tallyhouse.plans.activity import accounts, reports
 from tallyhouse.plans.activity.log import typed_log
 from tallyhouse.sources.datasets import SCHEMAS, dataset_path, load
@@ -39,6 +40,17 @@ def nested_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.expose_nested(warehouse, "activity_cells")
 
 
+def recent_nested_cells(spark: SparkSession, data_dir: str, versions: int = 3) -> DataFrame:
+    """Nested rows with each cell's newest versions only, which stay small for any account."""
+    recent = wide.newest_versions(load(spark, data_dir, "activity_cells"), versions)
+    return wide.nest_cells(recent, accounts.FAMILIES)
+
+
+def cell_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns the schemaless cell table holds, and how long their histories get."""
+    return wide.profile_columns(load(spark, data_dir, "activity_cells"))
+
+
 def cells_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account read by column position, and whether that found the intended columns."""
     return accounts.read_by_position(load(spark, data_dir, "activity_cells"))

@@ -92,23 +92,42 @@ FROM (
 GROUP BY ALL
 """
 
-NESTED_CELLS_SQL = """
-WITH versions AS (
-    SELECT row_key, col_family, col_name,
-           list({'timestamp': cell_time, 'value': cell_value} ORDER BY cell_time DESC) AS cell
+
+def _nested(cells: str) -> str:
+    return f"""
+    WITH versions AS (
+        SELECT row_key, col_family, col_name,
+               list({{'timestamp': cell_time, 'value': cell_value}} ORDER BY cell_time DESC) AS cell
+        FROM {cells}
+        GROUP BY ALL
+    ), families AS (
+        SELECT row_key, col_family,
+               {{'column': list({{'name': col_name, 'cell': cell}} ORDER BY col_name)}} AS content
+        FROM versions
+        GROUP BY row_key, col_family
+    )
+    SELECT row_key,
+           any_value(content) FILTER (col_family = 'user_info') AS user_info,
+           any_value(content) FILTER (col_family = 'activity_log') AS activity_log
+    FROM families
+    GROUP BY row_key
+    """
+
+
+NESTED_CELLS_SQL = _nested("activity_cells")
+RECENT_NESTED_CELLS_SQL = _nested("""(
+    SELECT * FROM activity_cells
+    QUALIFY rank() OVER (PARTITION BY row_key, col_family, col_name ORDER BY cell_time DESC) <= 3
+)""")
+
+CELL_COLUMN_PROFILE_SQL = """
+SELECT col_family, col_name, count(DISTINCT row_key) AS key_count, count(*) AS version_count,
+       max(versions) AS max_versions, count(*) - count(try(decode(cell_value))) AS unreadable_count
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY row_key, col_family, col_name) AS versions
     FROM activity_cells
-    GROUP BY ALL
-), families AS (
-    SELECT row_key, col_family,
-           {'column': list({'name': col_name, 'cell': cell} ORDER BY col_name)} AS content
-    FROM versions
-    GROUP BY row_key, col_family
 )
-SELECT row_key,
-       any_value(content) FILTER (col_family = 'user_info') AS user_info,
-       any_value(content) FILTER (col_family = 'activity_log') AS activity_log
-FROM families
-GROUP BY row_key
+GROUP BY ALL
 """
 
 CELLS_BY_POSITION_SQL = f"""

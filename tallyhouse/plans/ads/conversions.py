@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import regression
@@ -65,6 +65,15 @@ def compare(models: Mapping[str, LinearModel], test: DataFrame) -> DataFrame:
     return metrics.withColumns({it: F.round(it, 3) for it in ("mae", "rmse", "r_square")})
 
 
+def list_weights(spark: SparkSession, models: Mapping[str, LinearModel]) -> DataFrame:
+    """Each model's weights side by side, with the means that stand in for missing features."""
+    tables = (
+        model.to_frame(spark).select(F.lit(name).alias("model"), "feature", "weight", "fill_value")
+        for name, model in models.items()
+    )
+    return reduce(DataFrame.unionByName, tables)
+
+
 def predict(models: Mapping[str, LinearModel], rows: DataFrame) -> DataFrame:
     """The rows with a column ``predicted_<name>`` for each model."""
     return rows.withColumns({f"predicted_{name}": it.prediction() for name, it in models.items()})

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import parse_integer
 from tallyhouse.functions.times import instant_sql, parse_instant
 from tallyhouse.operators.quality import FieldType, accepted_rows, blank_out, rejected_rows
 from tallyhouse.session import together
 from tallyhouse.sources import delimited
 from tallyhouse.sources.datasets import AD_PERFORMANCE_FIELDS, CUSTOMER_LOG_FIELDS
 from tallyhouse.sources.delimited import LINES, Dialect
-from tallyhouse.sources.warehouse import Storage, Warehouse
+from tallyhouse.sources.warehouse import JSON_LINES, Warehouse
 
 # Stored tables keep an ad's totals together, as one record of this name and schema.
 RECORD = "ad_performance"
@@ -21,14 +20,10 @@ RECORD_SCHEMA = (
 )
 COUNT_FIELDS = ("impressions", "clicks", "conversions")
 RECORD_FIELDS = ("region_id", *COUNT_FIELDS, "country")
+# An integer of at most 18 digits, which always fits 64 bits.
+COUNT_PATTERN = " *[+-]?[0-9]{1,18} *"
 
-
-def parse_count(text: Column) -> Column:
-    """An ad's count as a number; null unless it is an integer of at most 18 digits."""
-    return parse_integer(text, max_digits=18)
-
-
-_COUNT = FieldType(lambda text: parse_count(text).isNotNull(), parse_count, required=True)
+_COUNT = FieldType(COUNT_PATTERN, lambda text: text.try_cast("bigint"), required=True)
 _COUNT_TYPES = dict.fromkeys(COUNT_FIELDS, _COUNT)
 # SQL text, so that the stored view and `typed_logs` share it.
 _TYPED_LOG = [f"{instant_sql(it)} AS {it}" if it == "log_time" else it for it in CUSTOMER_LOG_FIELDS]
@@ -60,10 +55,15 @@ def ingest_logs(warehouse: Warehouse, path: str, dialect: Dialect = LINES) -> Da
 
 def nested_totals(raw: DataFrame) -> DataFrame:
     """``ad_id`` and the record of totals, for each raw line whose three counts are integers."""
-    accepted = accepted_rows(blank_out(raw, AD_PERFORMANCE_FIELDS), _COUNT_TYPES)
+    accepted = blank_out(accepted_rows(raw, _COUNT_TYPES), ["ad_id", "region_id", "country"])
     return accepted.select("ad_id", F.struct(*RECORD_FIELDS).alias(RECORD))
 
 
+def rejected_totals(raw: DataFrame) -> DataFrame:
+    """All other raw lines as they were written, each with its first invalid count."""
+    return rejected_rows(raw, _COUNT_TYPES)
+
+
 def flat_totals(totals: DataFrame) -> DataFrame:
     """The same with the record's fields as columns."""
     return totals.select("ad_id", *(F.col(RECORD)[name].alias(name) for name in RECORD_FIELDS))
@@ -78,8 +78,8 @@ def ingest_totals(warehouse: Warehouse, path: str, dialect: Dialect = LINES) ->
     raw = delimited.read_csv_by_header(spark, path, AD_PERFORMANCE_FIELDS, dialect)
     totals, _ = together(
         spark,
-        lambda: warehouse.replace("ad_performance", nested_totals(raw), Storage("json")),
-        lambda: warehouse.replace("ad_performance_quarantine", rejected_rows(raw, _COUNT_TYPES)),
+        lambda: warehouse.replace("ad_performance", nested_totals(raw), JSON_LINES),
+        lambda: warehouse.replace("ad_performance_quarantine", rejected_totals(raw)),
     )
     return totals
 

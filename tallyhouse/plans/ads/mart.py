@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.sizing import occupy_cores
 
 TREND_COUNTRY = ["country_code", "country_name"]
 TREND_COLUMNS = ("country_code", "term", "week_start", "score", "score_null")
@@ -43,7 +44,8 @@ class AdMart:
             .join(ads.join(countries, "country_name", "left_semi"), "country_name", "left")
             .join(self.traffic.withColumnRenamed("country", "country_name"), "country_name", "left")
         )
-        joined = lookup_join(self.trends, sides, TREND_COUNTRY, "left", null_safe=True)
+        trends = occupy_cores(self.trends)
+        joined = lookup_join(trends, sides, TREND_COUNTRY, "left", null_safe=True)
         return joined.select(*TREND_COLUMNS, *TARGET_COUNTS, *self.ads.columns, *TRAFFIC_TOTALS)
 
     def countries(self) -> DataFrame:

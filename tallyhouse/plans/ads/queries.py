@@ -122,6 +122,11 @@ def ad_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest_totals(_store("ad_info", _ads(spark, data_dir)))
 
 
+def ad_performance_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of ad totals that every report leaves out, and the count that is to blame."""
+    return ingest.rejected_totals(load(spark, data_dir, "ad_performance"))
+
+
 def ad_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ads have no logs and which logs have no ad."""
     return performance.audit_join(_totals(spark, data_dir), _logs(spark, data_dir))
@@ -209,6 +214,18 @@ def conversion_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversions.store_rows(warehouse, _split_rows(spark, data_dir)).full
 
 
+def conversion_split_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many analysis rows the split draws for training and for testing."""
+    return conversions.split_sizes(_split_rows(spark, data_dir))
+
+
+def conversion_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the two saved conversion models learned."""
+    warehouse = Warehouse.scratch(spark, "ads")
+    split = _store_labelled_split(warehouse, data_dir)
+    return conversions.list_weights(spark, conversions.train(warehouse, split.train))
+
+
 def conversion_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out errors of the saved simple and complex conversion models."""
     warehouse = Warehouse.scratch(spark, "ads")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import approx_distinct, ratio, round_half_away
 from tallyhouse.operators.correlation import weighted_pairwise_corr
-from tallyhouse.operators.counting import share_table
+from tallyhouse.operators.counting import repeat_rows, share_table
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import top_k_per_group
 from tallyhouse.plans.ads.mart import TRAFFIC_TOTALS, TREND_COUNTRY, AdMart
@@ -41,8 +41,7 @@ def top_rows_of_week(mart: AdMart, week: date = REPORT_WEEK, k: int = 5) -> Data
     in_week = replace(mart, trends=mart.trends.where(F.col("week_start") == week))
     rows = _advertised_trends(in_week).select("term", "country", "score", "copies")
     leading = top_k_per_group(rows, ["country"], "score", k, weight="copies")
-    repeats = F.explode(F.sequence(F.lit(1), "copies"))
-    return leading.withColumn("repeat", repeats).select("term", "country", "score")
+    return repeat_rows(leading.drop("rank"), "copies")
 
 
 def top_terms(mart: AdMart, k: int = 10) -> DataFrame:

@@ -31,6 +31,20 @@ SELECT * FROM ({PARSED_AD_TOTALS_SQL})
 WHERE impressions IS NOT NULL AND clicks IS NOT NULL AND conversions IS NOT NULL
 """
 
+REJECTED_AD_TOTALS_SQL = f"""
+SELECT * EXCLUDE (bad),
+       ['impressions', 'clicks', 'conversions'][list_position(bad, true)] AS bad_column,
+       [impressions, clicks, conversions][list_position(bad, true)] AS bad_value,
+       list_sum(bad::INT[])::BIGINT AS bad_count
+FROM (
+    SELECT *, list_transform(
+        [impressions, clicks, conversions], lambda field: {_integer("field", "{1,18}")} IS NULL
+    ) AS bad
+    FROM ad_performance
+)
+WHERE list_contains(bad, true)
+"""
+
 # Scores are worked out in whole tenths and thousandths, so that halves are rounded exactly.
 _SCORE_STATS = """
 SELECT count(*) AS row_count, count(*) - count(score) AS missing_count,

@@ -15,9 +15,12 @@ def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "flight_departures"), load(spark, data_dir, "flight_arrivals")
 
 
+def _departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DEPARTURES.accepted(load(spark, data_dir, "flight_departures"))
+
+
 def _typed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    departures, arrivals = _raw(spark, data_dir)
-    return DEPARTURES.accepted(departures), ARRIVALS.accepted(arrivals)
+    return _departures(spark, data_dir), ARRIVALS.accepted(load(spark, data_dir, "flight_arrivals"))
 
 
 def _network(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +70,12 @@ def worst_routes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def delay_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each airport's departure delays are blamed on."""
-    departures = DEPARTURES.accepted(load(spark, data_dir, "flight_departures"))
-    return reports.share_delay_causes(departures)
+    return reports.share_delay_causes(_departures(spark, data_dir))
+
+
+def delay_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each airport's departure delays build up over the day."""
+    return reports.delays_by_hour(_departures(spark, data_dir))
 
 
 def delay_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,12 @@ from tallyhouse.operators.quality import FieldType, accepted_rows, blank_out, re
 from tallyhouse.sources.datasets import ARRIVAL_FIELDS, DELAY_CAUSE_FIELDS, DEPARTURE_FIELDS
 from tallyhouse.sources.delimited import as_csv_line
 
-DATE = FieldType(times.is_month_day_year, times.to_month_day_year)
+DATE = FieldType(times.MONTH_DAY_YEAR_PATTERN, times.to_month_day_year, may_not_convert=True)
 # A clock of 24:00 becomes 00:00:00 and leaves the date alone, which is the day of departure.
-CLOCK = FieldType(times.is_clock, times.to_clock)
+CLOCK = FieldType(times.CLOCK_PATTERN, times.to_clock)
 # Exports write whole minutes as "12.0" in a column that has gaps.
 MINUTES = FieldType(
-    lambda text: text.rlike(r"\A-?[0-9]{1,18}(?:\.0)?\z"),
-    lambda text: F.substring_index(text, ".", 1).try_cast("bigint"),
+    r"-?[0-9]{1,18}(?:\.0)?", lambda text: F.substring_index(text, ".", 1).try_cast("bigint")
 )
 
 # Fields that are not listed are text and stay as they are.
@@ -61,14 +60,19 @@ class Direction:
         """Its typed fields, in the order of the file."""
         return {name: FIELD_TYPES[name] for name in self.fields if name in FIELD_TYPES}
 
+    @property
+    def text_fields(self) -> list[str]:
+        """Its other fields."""
+        return [name for name in self.fields if name not in FIELD_TYPES]
+
     def accepted(self, raw: DataFrame) -> DataFrame:
         """The valid lines, typed, with their airport. An empty field is null and always valid."""
-        typed = accepted_rows(blank_out(raw, self.fields), self.types)
+        typed = blank_out(accepted_rows(raw, self.types), self.text_fields)
         return typed.select("airport", *self.fields)
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """All other lines, whole, with where they came from and what is wrong with them."""
-        return rejected_rows(blank_out(raw, self.fields), self.types).select(
+        return blank_out(rejected_rows(raw, self.types), self.text_fields).select(
             F.lit(self.name).alias("direction"),
             "airport",
             "file_name",

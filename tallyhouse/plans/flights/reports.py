@@ -67,6 +67,16 @@ def share_delay_causes(departures: DataFrame) -> DataFrame:
     return share_table(departures.distinct(), ["airport"], minutes, "cause", "delay_minutes")
 
 
+def delays_by_hour(departures: DataFrame) -> DataFrame:
+    """Each airport's mean departure delay per scheduled hour. Redelivered lines count once."""
+    hour = F.substring("scheduled_departure", 1, 2).try_cast("bigint").alias("scheduled_hour")
+    return (
+        departures.distinct()
+        .groupBy("airport", hour)
+        .agg(F.count("*").alias("flight_count"), F.avg("delay_mins").alias("mean_departure_delay"))
+    )
+
+
 def correlate_delays(network: DataFrame) -> DataFrame:
     """Per origin, how the two delays, the taxi time and the planned length move together."""
     return pairwise_corr(network, [*KNOWN_AT_TAKE_OFF, ARRIVAL_DELAY], keys=["origin"])

@@ -135,6 +135,13 @@ SELECT sums.*, 100 * sums.delay_minutes::DOUBLE / nullif(whole.delay_minutes, 0)
 FROM sums JOIN sums whole ON whole.airport = sums.airport AND whole.cause = 'total'
 """
 
+DELAY_BY_DEPARTURE_HOUR_SQL = f"""
+SELECT airport, hour(scheduled_departure::TIME) AS scheduled_hour, count(*) AS flight_count,
+       avg(delay_mins) AS mean_departure_delay
+FROM (SELECT DISTINCT * FROM ({TYPED_DEPARTURES_SQL}))
+GROUP BY ALL
+"""
+
 _DELAY_VARIABLES = (
     "delay_mins_departure",
     "taxi_out_mins",

@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.regression import evaluate
 from tallyhouse.operators.splitting import Split, store_split
-from tallyhouse.plans.trips import features, models
+from tallyhouse.plans.trips.features import LABEL, audit_nulls, split_trips
+from tallyhouse.plans.trips.models import FARE_FEATURES, FARE_MODEL, train_fare_model
 from tallyhouse.session import together
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def store_trip_split(warehouse: Warehouse, trips: DataFrame) -> Split:
+def store_trip_split(warehouse: Warehouse, trips: DataFrame, also: Sequence[str] = ()) -> Split:
     """Replace the tables ``trip_features``, ``trip_features_train`` and ``trip_features_test``."""
-    return store_split(warehouse, "trip_features", lambda: features.split_trips(trips))
+    return store_split(warehouse, "trip_features", lambda: split_trips(trips, also))
 
 
-def run_fare_job(warehouse: Warehouse, trips_path: str) -> DataFrame:
-    """Audit, prepare and split Parquet trips, save the fare model, and return its test errors.
+def run_fare_job(
+    warehouse: Warehouse,
+    trips_path: str,
+    name: str = FARE_MODEL,
+    features: Sequence[str] = FARE_FEATURES,
+) -> DataFrame:
+    """Audit, prepare and split Parquet trips, save a fare model, and return its test errors.
 
     Trips with nulls are counted in ``trip_null_audit`` but not dropped: the model fills missing
     features and skips only rows without a fare.
     """
     trips = read_dataset(warehouse.spark, trips_path, "taxi_trips")
+    raw_features = [feature for feature in features if feature in trips.columns]
     split, _ = together(
         warehouse.spark,
-        lambda: store_trip_split(warehouse, trips),
-        lambda: warehouse.replace("trip_null_audit", features.audit_nulls(trips)),
+        lambda: store_trip_split(warehouse, trips, raw_features),
+        lambda: warehouse.replace("trip_null_audit", audit_nulls(trips)),
     )
-    model = models.train_fare_model(warehouse, split.train)
-    metrics = evaluate({models.FARE_MODEL: model}, split.test, features.LABEL)
-    return warehouse.replace("fare_model_metrics", metrics.drop("model", "r_square"))
+    model = train_fare_model(warehouse, split.train, name, features)
+    metrics = evaluate({name: model}, split.test, LABEL)
+    return warehouse.replace(f"{name}_model_metrics", metrics.drop("model", "r_square"))

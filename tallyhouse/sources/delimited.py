@@ -106,12 +106,20 @@ def read_csv_by_header(
 
     if lowest == highest:
         positions = lowest or [None] * len(fields)
-        values = [F.col(slots[at - 1]) if at else F.lit(None).cast("string") for at in positions]
-    else:
-        rows = lookup_join(rows, headers, [SOURCE_FILE], "left")
-        rows = rows.withColumn("slots", F.array(*slots))
-        values = [F.try_element_at("slots", F.get("positions", i)) for i in range(len(fields))]
-    return rows.select(*(value.alias(name) for value, name in zip(values, fields)), SOURCE_FILE)
+        values = (F.col(slots[at - 1]) if at else F.lit(None).cast("string") for at in positions)
+        return rows.select(*(it.alias(name) for it, name in zip(values, fields)), SOURCE_FILE)
+
+    values = (
+        F.try_element_at("slots", F.get("positions", index)).alias(name)
+        for index, name in enumerate(fields)
+    )
+    # Through a generator each row is rearranged once. Plain columns would be computed again
+    # inside every later filter that mentions them.
+    return (
+        lookup_join(rows, headers, [SOURCE_FILE], "left")
+        .withColumn("slots", F.array(*slots))
+        .select(F.inline(F.array(F.struct(*values))), SOURCE_FILE)
+    )
 
 
 def _read_headers(
@@ -147,25 +155,20 @@ def label_by_folder(rows: DataFrame, root: str, key: str) -> DataFrame:
     Files that lie directly under the root are skipped unread. Trees that Spark wrote work too:
     a name may be spelled ``key=value``, and a large file may be a folder of parts.
     """
-    prefix = files.as_uri(rows.sparkSession, root).rstrip("/") + "/"
-    relative = F.substr(SOURCE_FILE, F.lit(len(prefix) + 1))
+    depth = files.as_uri(rows.sparkSession, root).rstrip("/").count("/") + 1
+    folder, file = (F.substring_index(SOURCE_FILE, "/", depth + level) for level in (1, 2))
+    labels = {key: folder, "file_name": file}
     fields = [name for name in rows.columns if name != SOURCE_FILE]
-    labels = {
-        key: F.substring_index(relative, "/", 1),
-        "file_name": F.substring_index(F.substring_index(relative, "/", 2), "/", -1),
-    }
     return (
-        rows.where(relative.contains("/"))
-        .withColumns(labels)
-        .withColumns({label: decode_percent(F.col(label)) for label in labels})
-        .select(*(_partition_value(label).alias(label) for label in labels), *fields)
+        rows.where(folder != F.col(SOURCE_FILE))
+        .withColumns({label: F.substring_index(path, "/", -1) for label, path in labels.items()})
+        .select(*(_decode_name(label).alias(label) for label in labels), *fields)
     )
 
 
-def _partition_value(label: str) -> Column:
-    name, prefix = F.col(label), f"{label}="
-    return (
-        F.when(~name.startswith(prefix), name)
-        .when(name == prefix + _EMPTY_PARTITION, "")
-        .otherwise(decode_percent(F.substr(name, F.lit(len(prefix) + 1))))
-    )
+def _decode_name(label: str) -> Column:
+    name = F.col(label)
+    # A partition value is escaped once in its folder's name and once more in the URI.
+    value = F.replace(F.substring_index(name, "=", -1), F.lit("%25"), F.lit("%"))
+    value = F.replace(value, F.lit(_EMPTY_PARTITION))
+    return decode_percent(F.when(name.startswith(f"{label}="), value).otherwise(name))

@@ -28,6 +28,8 @@ class Storage:
 
 
 PARQUET = Storage()
+# One JSON object per line. A line that does not fit the declared schema fails the read.
+JSON_LINES = Storage("json", {"mode": "FAILFAST"})
 
 
 class Warehouse:
@@ -142,13 +144,12 @@ class Warehouse:
 
     def _save(self, table: str, rows: Rows, storage: Storage, mode: str) -> DataFrame:
         frame = rows if isinstance(rows, DataFrame) else rows()
-        frame.write.saveAsTable(
+        frame.write.options(**storage.options).saveAsTable(
             self.name(table),
             format=storage.format,
             mode=mode,
             partitionBy=list(storage.partition_by) or None,
             path=self.path(table),
-            **storage.options,
         )
         return self.read(table)
 

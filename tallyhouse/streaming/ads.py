@@ -28,8 +28,12 @@ def follow_ad_info(
     table = UpsertTable(warehouse, "live_ad_info", schema, AD_KEY, unique_keys=False)
 
     def apply(changed: DataFrame, batch: int) -> None:
-        with runner.computed_once(changed):
+        # The state advances only if the batch is computed in full, which a join need not do.
+        changed.persist().count()
+        try:
             table.write(attach_counts(totals, changed), batch)
+        finally:
+            changed.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(apply)
     return runner.run(warehouse, [Sink("live_ad_info", writer, table.publish)], options)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import month_start
+from tallyhouse.operators.joins import join_on
 from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, Direction, append_movements
-from tallyhouse.plans.flights.routes import DEFAULT_ROUTE, Route, match_route
+from tallyhouse.plans.flights.routes import DEFAULT_ROUTE, FLIGHT_KEY, Route, match_route
+from tallyhouse.sources import files
 from tallyhouse.sources.delimited import label_by_folder
-from tallyhouse.sources.merge_table import MergeTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import runner
 from tallyhouse.streaming.runner import CATCH_UP, Sink, StreamOptions
+from tallyhouse.streaming.upserts import UpsertTable
 
 
 def _raw_lines(
@@ -48,32 +49,41 @@ def follow_route(
     """Keep ``live_route_delays`` as files land in ``root/departures`` and ``root/arrivals``.
 
     A streaming outer join would need a limit on lateness, and would hold a departure back until
-    that limit had passed. So the route's lines of both kinds are kept by flight month, and each
-    batch matches anew the months that it has lines for.
+    that limit had passed. So the route's lines of both kinds are kept, and each batch matches anew
+    the flights that it has a line for.
     """
     spark = warehouse.spark
     departures = _raw_lines(spark, f"{root}/{DEPARTURES.table}", DEPARTURES, options)
     arrivals = _raw_lines(spark, f"{root}/{ARRIVALS.table}", ARRIVALS, options)
-    arriving = append_movements(
+    movements = append_movements(
         DEPARTURES.accepted(route.departures(departures)),
         ARRIVALS.accepted(route.arrivals(arrivals)),
     )
-    month = month_start(F.col("flight_date"))
-    movements = MergeTable(warehouse, "live_route_movements", arriving.schema.toDDL(), month)
+    kept = warehouse.path("live_route_movements")
+    files.make_folder(spark, kept)
 
-    def matched(months: list[str]) -> DataFrame:
-        lines = movements.read(months)
+    def read(folder: str) -> DataFrame:
+        return spark.read.schema(movements.schema).parquet(folder, recursiveFileLookup=True)
+
+    def match(lines: DataFrame) -> DataFrame:
         return match_route(DEPARTURES.among(lines), ARRIVALS.among(lines), route)
 
-    delays = MergeTable(warehouse, "live_route_delays", matched([]).schema.toDDL(), month)
+    schema = match(read(kept).limit(0)).schema
+    table = UpsertTable(warehouse, "live_route_delays", schema, FLIGHT_KEY, unique_keys=False)
 
     def apply(lines: DataFrame, batch: int) -> None:
-        with runner.computed_once(lines):
-            months = movements.partitions_of(lines)
-            if not movements.has_merged(str(batch)):
-                movements.commit(movements.read(months).unionByName(lines), str(batch))
-        delays.commit(matched(months))
-        delays.publish()
-
-    sink = Sink("live_route_delays", arriving.writeStream.foreachBatch(apply), delays.publish)
+        lines.write.parquet(f"{kept}/{batch}", mode="overwrite")
+        table.write(match(_of_same_flights(read(kept), read(f"{kept}/{batch}"))), batch)
+
+    sink = Sink("live_route_delays", movements.writeStream.foreachBatch(apply), table.publish)
     return runner.run(warehouse, [sink], options)
+
+
+def _of_same_flights(lines: DataFrame, added: DataFrame) -> DataFrame:
+    """The lines that share number and date with an added one, null matching null."""
+    day = F.col("flight_date")
+    first, last = added.agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
+    # The range lets the scan skip the files of other days by their statistics.
+    nearby = lines.where(day.between(first, last) | day.isNull())
+    flights = added.select(*FLIGHT_KEY).distinct()
+    return join_on(nearby, flights, FLIGHT_KEY, "left_semi", null_safe=True)

@@ -20,6 +20,8 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys, which only serves progress reports, costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -83,17 +85,6 @@ def append_sink(
     return Sink(table, writer, lambda: warehouse.register(table, rows.schema))
 
 
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[None]:
-    """Compute a batch in full and keep it while it is used, however often or little that is."""
-    batch.persist()
-    try:
-        batch.count()
-        yield
-    finally:
-        batch.unpersist()
-
-
 def run(warehouse: Warehouse, sinks: Sequence[Sink], options: StreamOptions) -> DataFrame:
     """Run streams from their checkpoints in the warehouse, and return the first one's table.
 
