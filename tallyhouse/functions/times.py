@@ -58,8 +58,11 @@ def to_clock(text: Column) -> Column:
 
 
 def minutes_between(start: Column, end: Column) -> Column:
-    """Whole minutes from start to end, cut toward zero."""
-    return F.timestamp_diff("MINUTE", start, end)
+    """Whole minutes from start to end, cut toward zero.
+
+    ``timestamp_diff`` would place both in the session's zone, and move a time that it skips.
+    """
+    return (end - start).cast("interval minute").cast("bigint")
 
 
 def week_start(time: Column) -> Column:

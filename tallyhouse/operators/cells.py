@@ -104,7 +104,7 @@ def nest_cells(cells: DataFrame, families: Sequence[str]) -> DataFrame:
 
 
 def newest_versions(cells: DataFrame, versions: int) -> DataFrame:
-    """The newest few versions of each cell. Every task discards its older ones before the shuffle."""
+    """The newest few versions of each cell. Each task drops its older ones before the shuffle."""
     age = F.row_number().over(Window.partitionBy(*COLUMN_KEY).orderBy(F.desc("cell_time")))
     return cells.withColumn("_age", age).where(F.col("_age") <= versions).drop("_age")
 

@@ -19,7 +19,7 @@ class FieldType:
 
     # A regular expression for the whole text. It must not match a comma.
     pattern: str
-    # Gives null for empty text. Its result for other invalid text is not used, but it must not fail.
+    # Gives null for empty text. It must not fail on invalid text, whose result is not used.
     convert: Callable[[Column], Column]
     # Whether a null or empty field is a fault.
     required: bool = False

@@ -118,8 +118,8 @@ class LeastSquares:
         for name, scaled in self._solve(features).items():
             weights[name] = scaled * self._spans[self._label] / self._spans[name]
         fill_values = {name: self._means[name] for name in features}
-        at_means = sum(weights[name] * fill_values[name] for name in features)
-        return LinearModel(self.row_count, self._means[self._label] - at_means, weights, fill_values)
+        intercept = self._means[self._label] - sum(weights[it] * fill_values[it] for it in features)
+        return LinearModel(self.row_count, intercept, weights, fill_values)
 
     def train_rmse(self, features: Sequence[str]) -> float:
         """The root mean squared error of that model on the training rows."""
@@ -246,17 +246,17 @@ def error_by_group(
     def mean(value: Column) -> Column:
         return ratio(F.sum(copies * value), F.sum(copies))
 
-    errors = [
-        F.struct(F.lit(name).alias("model"), mean(F.abs(it.prediction() - actual)).alias("abs_error"))
-        for name, it in models.items()
-    ]
+    def error_of(name: str) -> Column:
+        error = mean(F.abs(models[name].prediction() - actual))
+        return F.struct(F.lit(name).alias("model"), error.alias("abs_error"))
+
     return (
         rows.where(is_finite(actual))
         .groupBy(*keys)
         .agg(
             F.sum(copies).alias("row_count"),
             mean(actual).alias("mean_label"),
-            F.array(*errors).alias("models"),
+            F.array(*map(error_of, models)).alias("models"),
         )
         .select("*", F.inline("models"))
         .select("model", *keys, "row_count", "mean_label", "abs_error")

@@ -26,7 +26,9 @@ COUNT_PATTERN = " *[+-]?[0-9]{1,18} *"
 _COUNT = FieldType(COUNT_PATTERN, lambda text: text.try_cast("bigint"), required=True)
 _COUNT_TYPES = dict.fromkeys(COUNT_FIELDS, _COUNT)
 # SQL text, so that the stored view and `typed_logs` share it.
-_TYPED_LOG = [f"{instant_sql(it)} AS {it}" if it == "log_time" else it for it in CUSTOMER_LOG_FIELDS]
+_TYPED_LOG = [
+    f"{instant_sql(name)} AS {name}" if name == "log_time" else name for name in CUSTOMER_LOG_FIELDS
+]
 
 
 def typed_logs(raw: DataFrame) -> DataFrame:

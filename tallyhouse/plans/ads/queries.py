@@ -237,7 +237,8 @@ def conversion_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored held-out error of each conversion model on each ad."""
     warehouse = Warehouse.scratch(spark, "ads")
     split = _store_labelled_split(warehouse, data_dir)
-    return conversions.store_errors(warehouse, conversions.train(warehouse, split.train), split.test)
+    models = conversions.train(warehouse, split.train)
+    return conversions.store_errors(warehouse, models, split.test)
 
 
 def conversion_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

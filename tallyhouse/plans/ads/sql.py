@@ -53,7 +53,9 @@ SELECT count(*) AS row_count, count(*) - count(score) AS missing_count,
 FROM search_trends
 """
 
-TREND_SCORE_STATS_SQL = f"SELECT * EXCLUDE (tenths), tenths / 10 AS mean_score FROM ({_SCORE_STATS})"
+TREND_SCORE_STATS_SQL = f"""
+SELECT * EXCLUDE (tenths), tenths / 10 AS mean_score FROM ({_SCORE_STATS})
+"""
 
 CLEAN_TRENDS_SQL = f"""
 WITH stats AS (

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +26,9 @@ def run_flight_job(
     run = ResumableWarehouse(warehouse, run_key(spark, list(folders.values()), route, dialect))
     departures, arrivals, line_counts = together(
         spark,
-        partial(ingest.ingest_folders, run, folders[DEPARTURES], DEPARTURES, dialect),
-        partial(ingest.ingest_folders, run, folders[ARRIVALS], ARRIVALS, dialect),
-        partial(run.replace, "flight_file_counts", lambda: ingest.count_lines(spark, root, dialect)),
+        lambda: ingest.ingest_folders(run, folders[DEPARTURES], DEPARTURES, dialect),
+        lambda: ingest.ingest_folders(run, folders[ARRIVALS], ARRIVALS, dialect),
+        lambda: run.replace("flight_file_counts", ingest.count_lines(spark, root, dialect)),
     )
     run.replace("route_delays", lambda: match_route(departures, arrivals, route))
     return _load_report(run, line_counts)

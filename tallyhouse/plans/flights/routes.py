@@ -30,7 +30,9 @@ class Route:
 
     def arrivals(self, lines: DataFrame) -> DataFrame:
         """The arrivals that came by this route."""
-        return lines.where((F.col("airport") == self.destination) & (F.col("origin") == self.origin))
+        return lines.where(
+            (F.col("airport") == self.destination) & (F.col("origin") == self.origin)
+        )
 
 
 DEFAULT_ROUTE = Route("ATL", "LAX")

@@ -50,10 +50,10 @@ def visitors_by_country(snapshot: DataFrame) -> DataFrame:
 
 
 def redact_country(snapshot: DataFrame, country: str = PROTECTED_COUNTRY) -> DataFrame:
-    """One country's sessions, with their traffic metrics withheld."""
-    protected = F.col("country") == country
-    redacted = redact_where(snapshot.where(protected), protected, WITHHELD_METRICS)
-    return redacted.select("full_visitor_id", "country", *WITHHELD_METRICS)
+    """One country's sessions, with their traffic metrics withheld and never even read."""
+    withheld = (F.lit(None).cast("bigint").alias(metric) for metric in WITHHELD_METRICS)
+    protected = snapshot.where(F.col("country") == country)
+    return protected.select("full_visitor_id", "country", *withheld)
 
 
 def mask_visitors(snapshot: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def time_features() -> list[Column]:
 
 
 def number_trips(trips: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """Every trip's number in pickup order, its label, its time features and the ``also`` columns."""
+    """Every trip's number in pickup order, label and time features, and the ``also`` columns."""
     label = (F.col("tolls_amount") + F.col("fare_amount")).alias(LABEL)
     return number_rows(trips, TRIP_ORDER, keep=[label, *time_features(), *also])
 

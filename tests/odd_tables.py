@@ -19,10 +19,10 @@ from tallyhouse.sources.datasets import SCHEMAS, dataset_path
 
 ODD_TEXT = [
     None, "", " ", " padded ", "a,b", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf",
-    "#hash", "café", "café", "～", "\U0001f600", "NA", "null", "50%+1", "x" * 3000,
+    "#hash", "café", "cafe\u0301", "～", "\U0001f600", "NA", "null", "50%+1", "x" * 3000,
 ]
 COUNTRIES = ["United States", "Norvia", "Brenesse", "Tolmark"]
-ODD_COUNTRIES = [None, "", "united states", "United States ", "Café", "Café"]
+ODD_COUNTRIES = [None, "", "united states", "United States ", "Café", "Cafe\u0301"]
 NAMES = ["ann", "bo", "cy", "di"]
 TIMES = [
     "2024-11-30T23:30:00Z",
@@ -153,7 +153,8 @@ def _ad_totals(draw: Draws) -> tuple:
 def _log(draw: Draws) -> tuple:
     ad_id, country = _ad_key(draw)
     action = draw.mostly(["view", "click", "purchase"], [None, "", "Click", "share"])
-    return draw.mostly(["L1", "L2"], [None, ""]), draw.mostly(TIMES, ODD_TIMES), ad_id, action, country
+    log_id = draw.mostly(["L1", "L2"], [None, ""])
+    return log_id, draw.mostly(TIMES, ODD_TIMES), ad_id, action, country
 
 
 def _flight(draw: Draws) -> tuple:
@@ -195,6 +196,9 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
     def place_id(draw: Draws) -> str | None:
         return draw.mostly([str(draw.randrange(30))], [*ODD_INTEGERS, "0" * 25 + "7"])
 
+    def place(draw: Draws) -> tuple:
+        return place_id(draw), draw.mostly(COUNTRIES, ODD_COUNTRIES), *draw.choices(ODD_TEXT, k=2)
+
     def row_key(draw: Draws) -> str | None:
         return draw.mostly([f"k{draw.randrange(50)}"], ODD_TEXT)
 
@@ -206,10 +210,7 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
         "taxi_trips": many(300, _trip),
         "search_trends": many(300, _trend),
         "geo_targets": many(40, lambda it: (place_id(it), it.choice(["UN", "NO", "NA", "", None]))),
-        "geo_mapping": many(
-            40,
-            lambda it: (place_id(it), it.mostly(COUNTRIES, ODD_COUNTRIES), *it.choices(ODD_TEXT, k=2)),
-        ),
+        "geo_mapping": many(40, place),
         "ad_performance": many(80, _ad_totals),
         "customer_logs": many(400, _log),
         "flight_arrivals": many(500, _flight),
