@@ -38,6 +38,21 @@ def integer_mean(number: Column) -> Column:
     return ratio(F.sum(number.cast("decimal(28,0)")), F.count(number))
 
 
+def weighted_count(value: Column, copies: Column) -> Column:
+    """The number of non-null values in a group, where each row stands for that many copies."""
+    return F.zeroifnull(F.sum(F.when(value.isNotNull(), copies)))
+
+
+def weighted_mean(value: Column, copies: Column) -> Column:
+    """The mean of the same values; null if there are none."""
+    return ratio(F.sum(value.cast("double") * copies), weighted_count(value, copies))
+
+
+def copies_in(weight: str | None) -> Column:
+    """How many rows each row stands for: the named column, or 1 without a name."""
+    return F.col(weight) if weight else F.lit(1)
+
+
 def distinct_sketch(value: Column) -> Column:
     """Aggregate the non-null values into a sketch that can be merged with others.
 

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import ratio, round_half_away
+from tallyhouse.functions.numbers import ratio, round_half_away, weighted_count, weighted_mean
 from tallyhouse.sources.files import materialize
 
 DECIMALS = 4
@@ -40,11 +40,8 @@ def weighted_pairwise_corr(rows: DataFrame, columns: Sequence[str], weight: str)
     copies = F.col(weight)
     pairs = list(_pairs(columns))
 
-    def count(x: Column) -> Column:
-        return F.sum(F.when(x.isNotNull(), copies))
-
     def mean(x: Column) -> Column:
-        return F.coalesce(ratio(F.sum(copies * x), count(x)), F.lit(0.0))
+        return F.zeroifnull(weighted_mean(x, copies))
 
     centers = rows.agg(*(F.struct(mean(x), mean(y), _both_vary(x, y)) for _, x, y in pairs)).first()
     results = []
@@ -52,7 +49,7 @@ def weighted_pairwise_corr(rows: DataFrame, columns: Sequence[str], weight: str)
         dx, dy = x - x_mean, y - y_mean
         spread = F.sqrt(F.sum(copies * dx * dx)) * F.sqrt(F.sum(copies * dy * dy))
         corr = ratio(F.sum(copies * dx * dy), spread) if both_vary else F.lit(0.0)
-        results.append(_result(names, F.zeroifnull(count(x)), corr))
+        results.append(_result(names, weighted_count(x, copies), corr))
     return rows.agg(F.array(*results).alias("pairs")).select(F.inline("pairs"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,9 +27,12 @@ class JoinLimits:
     # Keys beyond the hottest few are joined unsalted, where adaptive execution splits them.
     hot_keys: int = 200
     splits_per_key: int = 10_000
+    # The most keys that are listed in a filter ahead of a join.
+    listed_keys: int = 1000
 
 
 DEFAULT_LIMITS = JoinLimits()
+KeyFilter = Callable[[Column], Column]
 
 
 def join_on(
@@ -109,3 +112,16 @@ def lookup_join(
     if size <= limits.broadcast_bytes:
         return join_on(facts, F.broadcast(stored), keys, how, null_safe)
     return skew_join(facts, stored.hint("merge"), keys, how, null_safe, limits)
+
+
+def key_filter(rows: DataFrame, key: str, limits: JoinLimits = DEFAULT_LIMITS) -> KeyFilter:
+    """A cheap test that every key of the rows passes, and hardly any other value of its type.
+
+    Spark does not carry a join's keys below an aggregate. Filtering the other side with this test
+    first spares it the groups that the join would drop. Only hashes are fetched, up to a limit,
+    beyond which every value passes.
+    """
+    hashes = [it for (it,) in rows.select(F.hash(key)).distinct().take(limits.listed_keys + 1)]
+    if len(hashes) > limits.listed_keys:
+        return lambda value: F.lit(True)
+    return lambda value: F.hash(value).isin(hashes)

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import empty_as_null
 
+OUTCOME = "outcome"
+OUTCOMES = ACCEPTED, REJECTED = "accepted", "rejected"
+
 
 @dataclass(frozen=True)
 class FieldType:
     """Which texts a field allows, and how such a text becomes a value."""
 
+    value_type: str
     # A regular expression for the whole text. It must not match a comma.
     pattern: str
     # Gives null for empty text. It must not fail on invalid text, whose result is not used.
@@ -32,6 +36,15 @@ def blank_out(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: empty_as_null(F.col(name)) for name in fields})
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that a later filter will test.
+
+    Spark would compute a plain column twice, in the filter and for the result. It does not move a
+    filter through a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def _all_valid(types: Mapping[str, FieldType]) -> Column:
     """Whether none of the fields has a fault; never null.
 
@@ -47,10 +60,19 @@ def _all_valid(types: Mapping[str, FieldType]) -> Column:
     return valid
 
 
+def with_outcome(raw: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:
+    """All rows with their ``outcome``, so that one pass can store both kinds."""
+    return raw.withColumn(OUTCOME, F.when(_all_valid(types), ACCEPTED).otherwise(REJECTED))
+
+
+def converted(types: Mapping[str, FieldType]) -> dict[str, Column]:
+    """The value of each typed field, which means something in accepted rows only."""
+    return {name: it.convert(F.col(name)) for name, it in types.items()}
+
+
 def accepted_rows(raw: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:
     """The rows without a faulty field, with their typed fields converted."""
-    values = {name: it.convert(F.col(name)) for name, it in types.items()}
-    return raw.where(_all_valid(types)).withColumns(values)
+    return raw.where(_all_valid(types)).withColumns(converted(types))
 
 
 def rejected_rows(raw: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:

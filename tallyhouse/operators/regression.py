@@ -1,7 +1,8 @@
 """Linear regression: ordinary least squares with an intercept.
 
 Rows without a finite label are left out. A feature that is null or not finite takes the mean of
-its finite training values, or 0 if there are none, in training and in scoring alike.
+its finite training values, or 0 if there are none, in training and in scoring alike. Wherever a
+``weight`` column is named, a row counts as that many equal rows.
 
 Spark reduces the training rows to their means and cross products in two aggregations. Any subset
 of the features is then fitted from that small matrix, so comparing or selecting features never
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import is_finite, ratio
+from tallyhouse.functions.numbers import copies_in, is_finite, ratio, weighted_mean
 from tallyhouse.sources.warehouse import Warehouse
 
 INTERCEPT = "intercept"
@@ -82,7 +83,7 @@ class LinearModel:
 class LeastSquares:
     """Everything that least squares needs to know about a training set.
 
-    Creating it reads the rows twice. A row with a ``weight`` counts as that many rows.
+    Creating it reads the rows twice.
     """
 
     def __init__(
@@ -95,13 +96,11 @@ class LeastSquares:
         copies = F.col("_copies")
         rows = train.where(is_finite(F.col(label))).select(
             *(_finite(name).alias(name) for name in names),
-            (F.col(weight) if weight else F.lit(1)).alias("_copies"),
+            copies_in(weight).alias("_copies"),
         )
 
         def mean_and_span(name: str) -> Column:
-            value = F.col(name)
-            mean = ratio(F.sum(copies * value), F.sum(F.when(value.isNotNull(), copies)))
-            return F.struct(mean, F.max(value) - F.min(value))
+            return F.struct(weighted_mean(F.col(name), copies), F.max(name) - F.min(name))
 
         row_count, *stats = rows.agg(F.sum(copies), *map(mean_and_span, names)).first()
         self.row_count: int = row_count or 0
@@ -177,14 +176,18 @@ def all_features(feature_sets: Mapping[str, Sequence[str]]) -> list[str]:
 
 
 def train_models(
-    warehouse: Warehouse, train: DataFrame, label: str, feature_sets: Mapping[str, Sequence[str]]
+    warehouse: Warehouse,
+    train: DataFrame,
+    label: str,
+    feature_sets: Mapping[str, Sequence[str]],
+    weight: str | None = None,
 ) -> dict[str, LinearModel]:
     """Fit a model for each named feature set and save it, in place of any earlier one.
 
     A model is saved as the table ``<name>_model``. The models are returned as loaded from there,
     so what is measured afterwards is what later jobs will use.
     """
-    summary = cache(lambda: LeastSquares(train, label, all_features(feature_sets)))
+    summary = cache(lambda: LeastSquares(train, label, all_features(feature_sets), weight))
 
     def fitted(features: Sequence[str]) -> DataFrame:
         return summary().fit(features).to_frame(warehouse.spark)
@@ -202,33 +205,44 @@ def load_model(warehouse: Warehouse, name: str) -> LinearModel:
     return LinearModel.from_frame(warehouse.read(table))
 
 
-def evaluate(models: Mapping[str, LinearModel], test: DataFrame, label: str) -> DataFrame:
-    """Measure any number of models in one pass over the rows with a finite label.
+def evaluate(
+    models: Mapping[str, LinearModel], test: DataFrame, label: str, weight: str | None = None
+) -> DataFrame:
+    """Measure any number of models together on the rows with a finite label.
 
     Returns ``model``, ``train_rows``, ``test_rows``, ``mae``, ``rmse`` and ``r_square``. A measure
     is null where it is undefined: without rows, or for ``r_square`` with a constant label.
     """
-    actual = F.col(label).cast("double")
-    variance = F.when(F.min(actual) < F.max(actual), F.var_pop(actual))
+    actual, copies = F.col(label).cast("double"), copies_in(weight)
+    labelled = test.where(is_finite(actual))
+    variance = F.when(F.min(actual) < F.max(actual), _variance(labelled, actual, weight))
     errors, results = [], []
     for index, (name, model) in enumerate(models.items()):
         errors.append((model.prediction() - actual).alias(f"_error_{index}"))
         error = F.col(f"_error_{index}")
-        squared = F.avg(error * error)
+        squared = weighted_mean(error * error, copies)
         results.append(
             F.struct(
                 F.lit(name).alias("model"),
                 F.lit(model.train_rows).cast("bigint").alias("train_rows"),
-                F.count("*").alias("test_rows"),
-                F.avg(F.abs(error)).alias("mae"),
+                F.zeroifnull(F.sum(copies)).alias("test_rows"),
+                weighted_mean(F.abs(error), copies).alias("mae"),
                 F.sqrt(squared).alias("rmse"),
                 (1 - ratio(squared, variance)).alias("r_square"),
             )
         )
-    scored = test.where(is_finite(actual)).select(label, *errors)
+    scored = labelled.select("*", *errors)
     return scored.agg(F.array(*results).alias("models")).select(F.inline("models"))
 
 
+def _variance(rows: DataFrame, value: Column, weight: str | None) -> Column:
+    """The population variance. Spark has none for weighted rows, which need their mean first."""
+    if weight is None:
+        return F.var_pop(value)
+    deviation = value - rows.agg(weighted_mean(value, F.col(weight))).scalar()
+    return weighted_mean(deviation**2, F.col(weight))
+
+
 def error_by_group(
     models: Mapping[str, LinearModel],
     rows: DataFrame,
@@ -240,14 +254,10 @@ def error_by_group(
 
     Returns ``model``, the keys, ``row_count``, ``mean_label`` and ``abs_error``.
     """
-    actual = F.col(label).cast("double")
-    copies = F.col(weight) if weight else F.lit(1)
-
-    def mean(value: Column) -> Column:
-        return ratio(F.sum(copies * value), F.sum(copies))
+    actual, copies = F.col(label).cast("double"), copies_in(weight)
 
     def error_of(name: str) -> Column:
-        error = mean(F.abs(models[name].prediction() - actual))
+        error = weighted_mean(F.abs(models[name].prediction() - actual), copies)
         return F.struct(F.lit(name).alias("model"), error.alias("abs_error"))
 
     return (
@@ -255,7 +265,7 @@ def error_by_group(
         .groupBy(*keys)
         .agg(
             F.sum(copies).alias("row_count"),
-            mean(actual).alias("mean_label"),
+            weighted_mean(actual, copies).alias("mean_label"),
             F.array(*map(error_of, models)).alias("models"),
         )
         .select("*", F.inline("models"))

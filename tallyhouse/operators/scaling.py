@@ -5,25 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import copies_in, weighted_count, weighted_mean
 
-def column_stats(rows: DataFrame, column: str) -> DataFrame:
-    """One row: ``row_count``, ``missing_count``, ``min``, ``max`` and ``mean`` to one decimal."""
+
+def column_stats(rows: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """One row: ``row_count``, ``missing_count``, ``min``, ``max`` and ``mean`` to one decimal.
+
+    A row with a ``weight`` counts as that many rows.
+    """
+    value, copies = F.col(column), copies_in(weight)
+    row_count = F.zeroifnull(F.sum(copies))
     return rows.agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col(column).isNull()).alias("missing_count"),
-        F.min(column).alias("min"),
-        F.max(column).alias("max"),
-        F.round(F.avg(column), 1).alias("mean"),
+        row_count.alias("row_count"),
+        (row_count - weighted_count(value, copies)).alias("missing_count"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        F.round(weighted_mean(value, copies), 1).alias("mean"),
     )
 
 
-def fill_and_scale(rows: DataFrame, column: str, flag: str) -> DataFrame:
-    """Fill nulls with the mean of `column_stats`, then scale the column to 0..1 in thousandths.
+def fill_and_scale(
+    rows: DataFrame, column: str, flag: str, stats: DataFrame | None = None
+) -> DataFrame:
+    """Fill nulls with the mean, then scale the column to 0..1 in thousandths.
 
-    ``flag`` is 1 where a value was filled, else 0. Without two different values there is no
-    scale, and the column is null. The statistics are a scalar subquery, so nothing is joined or
-    shuffled.
+    ``stats`` is a result of `column_stats`, by default that of the rows themselves. It becomes a
+    scalar subquery, so nothing is joined or shuffled. ``flag`` is 1 where a value was filled, else
+    0. Without two different values there is no scale, and the column is null.
     """
+    if stats is None:
+        stats = column_stats(rows, column)
     low, high = F.col("min").cast("double"), F.col("max").cast("double")
     # Counting in tenths keeps every step exact, so that halves reliably go up.
     summary = F.struct(
@@ -31,9 +42,9 @@ def fill_and_scale(rows: DataFrame, column: str, flag: str) -> DataFrame:
         F.rint(F.col("mean") * 10).alias("mean_tenths"),
         (high - low).alias("span"),
     )
-    stats = column_stats(rows, column).select(summary).scalar()
-    tenths = F.coalesce(F.col(column).cast("double") * 10, stats["mean_tenths"])
-    thousandths = F.try_divide((tenths - stats["low_tenths"]) * 100, stats["span"])
+    scale = stats.select(summary).scalar()
+    tenths = F.coalesce(F.col(column).cast("double") * 10, scale["mean_tenths"])
+    thousandths = F.try_divide((tenths - scale["low_tenths"]) * 100, scale["span"])
     return rows.withColumns(
         {column: F.floor(thousandths + 0.5) / 1000, flag: F.col(column).isNull().cast("bigint")}
     )

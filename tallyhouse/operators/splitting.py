@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import files
 from tallyhouse.sources.warehouse import Rows, Storage, Warehouse
 
 TRAIN, TEST = "train", "test"
@@ -56,9 +55,8 @@ def store_split(warehouse: Warehouse, table: str, rows: Rows) -> Split:
     """
     full = warehouse.replace(table, rows, Storage(partition_by=("split",)))
     schema = full.drop("split").schema
-    parts = []
-    for part in (TRAIN, TEST):
-        folder = f"{warehouse.path(table)}/split={part}"
-        files.make_folder(warehouse.spark, folder)
-        parts.append(warehouse.register(f"{table}_{part}", schema, path=folder))
-    return Split(full, *parts)
+    train, test = (
+        warehouse.register_part(f"{table}_{part}", schema, f"{table}/split={part}")
+        for part in (TRAIN, TEST)
+    )
+    return Split(full, train, test)

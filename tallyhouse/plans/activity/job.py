@@ -32,13 +32,17 @@ def run_activity_job(
     if initial_cells_path:
         initial_cells = read_dataset(spark, initial_cells_path, "activity_cells")
 
-    cells, log = together(
-        spark,
-        lambda: accounts.write_records(warehouse, records, initial_cells),
-        lambda: ingest_log(warehouse, log_path, dialect),
-    )
-    accounts.expose_nested(warehouse)
-    current = warehouse.replace("latest_user_activity", accounts.current_activity(cells))
+    def store_accounts() -> tuple[DataFrame, DataFrame]:
+        merged = accounts.write_records(warehouse, records, initial_cells)
+        accounts.expose_nested(warehouse)
+        return merged, warehouse.replace("latest_user_activity", accounts.current_activity(merged))
+
+    def store_events() -> DataFrame:
+        # Three results need the log's events, and would each parse its files.
+        lines = ingest_log(warehouse, log_path, dialect)
+        return warehouse.replace("logged_events", lines.select(*reports.EVENT))
+
+    (cells, current), log = together(spark, store_accounts, store_events)
     logins = warehouse.replace_all(
         {
             "login_activity": lambda: reports.join_logins(current, log),

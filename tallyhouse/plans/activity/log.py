@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import instant_sql
-from tallyhouse.operators.quality import blank_out
+from tallyhouse.functions.times import instant_sql, parse_instant
+from tallyhouse.operators.quality import blank_out, with_computed_once
 from tallyhouse.sources.datasets import ACTIVITY_LOG_FIELDS
 from tallyhouse.sources.delimited import LINES, Dialect, register_csv
 from tallyhouse.sources.warehouse import Warehouse
 
 # The rules are SQL text so that the stored view and `typed_log` share them.
-_TIME = instant_sql("activity_time")
-_ACCEPTED = f"activity_time IS NULL OR {_TIME} IS NOT NULL"
-_TYPED = [f"{_TIME} AS {it}" if it == "activity_time" else it for it in ACTIVITY_LOG_FIELDS]
+_ACCEPTED = "activity_time IS NULL OR instant IS NOT NULL"
+_TYPED = [f"instant AS {it}" if it == "activity_time" else it for it in ACTIVITY_LOG_FIELDS]
+
+
+def _with_instant(raw: DataFrame) -> DataFrame:
+    return with_computed_once(raw, "instant", parse_instant("activity_time"))
 
 
 def typed_log(raw: DataFrame) -> DataFrame:
     """The accepted lines of a batch or stream of raw text, with their times in UTC."""
-    return blank_out(raw, ACTIVITY_LOG_FIELDS).where(_ACCEPTED).selectExpr(*_TYPED)
+    return _with_instant(blank_out(raw, ACTIVITY_LOG_FIELDS)).where(_ACCEPTED).selectExpr(*_TYPED)
 
 
 def ingest_log(warehouse: Warehouse, path: str, dialect: Dialect = LINES) -> DataFrame:
@@ -29,8 +32,12 @@ def ingest_log(warehouse: Warehouse, path: str, dialect: Dialect = LINES) -> Dat
     lines are copied to ``activity_log_quarantine``, as written and with the file they came from.
     """
     raw = register_csv(warehouse, "activity_log_raw", path, ACTIVITY_LOG_FIELDS, dialect)
-    warehouse.replace("activity_log_quarantine", raw.where(~F.expr(_ACCEPTED)))
+    rejected = _with_instant(raw).where(~F.expr(_ACCEPTED)).drop("instant")
+    warehouse.replace("activity_log_quarantine", rejected)
     return warehouse.define_view(
         "activity_log",
-        f"SELECT {', '.join(_TYPED)} FROM {warehouse.name('activity_log_raw')} WHERE {_ACCEPTED}",
+        f"""SELECT {", ".join(_TYPED)}
+        FROM {warehouse.name("activity_log_raw")}
+        LATERAL VIEW explode(array({instant_sql("activity_time")})) parsed AS instant
+        WHERE {_ACCEPTED}""",
     )

@@ -58,7 +58,7 @@ def cells_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged logins, newest first, each with what its user is doing now."""
-    return reports.join_logins(*_both_sources(spark, data_dir))
+    return reports.newest_first(reports.join_logins(*_both_sources(spark, data_dir)))
 
 
 def merged_activity(spark: SparkSession, data_dir: str) -> DataFrame:

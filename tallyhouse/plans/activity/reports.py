@@ -18,13 +18,15 @@ def only_logins(events: DataFrame) -> DataFrame:
 
 
 def join_logins(accounts: DataFrame, log: DataFrame) -> DataFrame:
-    """Each logged login beside the current activity of every account of that name, newest first."""
+    """Each logged login beside the current activity of every account of that name."""
     logins = only_logins(log).select("user_name", *(F.col(it).alias(f"csv_{it}") for it in EVENT))
     pairs = skew_join(logins, accounts.select(*EVENT), ["user_name"])
-    return sort_spreading_ties(
-        pairs.select(*EVENT, *(f"csv_{it}" for it in EVENT)),
-        F.desc_nulls_last("csv_activity_time"),
-    )
+    return pairs.select(*EVENT, *(f"csv_{it}" for it in EVENT))
+
+
+def newest_first(pairs: DataFrame) -> DataFrame:
+    """Sort the result of `join_logins` by the time of the login, with unknown times last."""
+    return sort_spreading_ties(pairs, F.desc_nulls_last("csv_activity_time"))
 
 
 def merge_events(accounts: DataFrame, log: DataFrame) -> DataFrame:
@@ -38,19 +40,22 @@ def merge_events(accounts: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def all_logins(accounts: DataFrame, log: DataFrame) -> DataFrame:
+    """The user and time of each login in both sources, which may be batches or streams."""
+    return only_logins(accounts).unionByName(only_logins(log)).drop("activity_type")
+
+
+def count_per_user(logins: DataFrame) -> DataFrame:
+    """The number of the given logins that each user has."""
+    return logins.groupBy("user_name").agg(F.count("*").alias("login_count"))
+
+
 def count_logins(accounts: DataFrame, log: DataFrame) -> DataFrame:
-    """Distinct logins per user over both sources, which may be batches or streams.
+    """Distinct logins per user over both sources.
 
     Repeats are dropped by user and time first, which spreads a busy user over all tasks.
     """
-    return (
-        only_logins(accounts)
-        .unionByName(only_logins(log))
-        .drop("activity_type")
-        .dropDuplicates()
-        .groupBy("user_name")
-        .agg(F.count("*").alias("login_count"))
-    )
+    return count_per_user(all_logins(accounts, log).distinct())
 
 
 def rank_users(login_counts: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Two linear models of an ad's conversions."""
+"""Two linear models of an ad's conversions.
+
+The analysis rows of one ad differ in no feature but their score, which has few values. So the
+models learn from, and are measured on, *examples*: the distinct combinations, each with the number
+of rows that it stands for. The results are those of the rows themselves.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +25,7 @@ from tallyhouse.operators.splitting import (
     split_by_threshold,
     store_split,
 )
-from tallyhouse.plans.ads.mart import AdMart
+from tallyhouse.plans.ads.mart import SCORE_COLUMNS, AdMart
 from tallyhouse.plans.ads.performance import ACTION_COUNTS, unnest_totals
 from tallyhouse.session import together
 from tallyhouse.sources.files import materialize
@@ -31,6 +36,8 @@ FEATURE_SETS = {
     "simple": ("score", "ctr", "click_num"),
     "complex": ("score", "score_null", "ctr", "click_num", "view_num", "purchase_num"),
 }
+FEATURES = regression.all_features(FEATURE_SETS)
+WEIGHT = "weight"
 SPLIT_SEED = 1
 
 
@@ -54,14 +61,24 @@ def store_rows(warehouse: Warehouse, rows: DataFrame) -> Split:
     return split
 
 
-def train(warehouse: Warehouse, train_rows: DataFrame) -> dict[str, LinearModel]:
+def store_examples(warehouse: Warehouse, rows: DataFrame) -> Split:
+    """Store the labelled ones of split rows as ``conversion_examples``, to train and to test."""
+    examples = (
+        rows.where(F.col(LABEL).isNotNull())
+        .groupBy("ad_id", LABEL, *FEATURES, "split")
+        .agg(F.count("*").alias(WEIGHT))
+    )
+    return store_split(warehouse, "conversion_examples", examples)
+
+
+def train(warehouse: Warehouse, examples: DataFrame) -> dict[str, LinearModel]:
     """Fit and save both models, and return them as loaded from the warehouse."""
-    return regression.train_models(warehouse, train_rows, LABEL, FEATURE_SETS)
+    return regression.train_models(warehouse, examples, LABEL, FEATURE_SETS, WEIGHT)
 
 
-def compare(models: Mapping[str, LinearModel], test: DataFrame) -> DataFrame:
-    """Each model's errors on the labelled test rows, with three decimals."""
-    metrics = regression.evaluate(models, test, LABEL)
+def compare(models: Mapping[str, LinearModel], examples: DataFrame) -> DataFrame:
+    """Each model's errors on test examples, with three decimals."""
+    metrics = regression.evaluate(models, examples, LABEL, WEIGHT)
     return metrics.withColumns({it: F.round(it, 3) for it in ("mae", "rmse", "r_square")})
 
 
@@ -80,7 +97,10 @@ def predict(models: Mapping[str, LinearModel], rows: DataFrame) -> DataFrame:
 
 
 def store_errors(
-    warehouse: Warehouse, models: Mapping[str, LinearModel], test: DataFrame, replace: bool = False
+    warehouse: Warehouse,
+    models: Mapping[str, LinearModel],
+    examples: DataFrame,
+    replace: bool = False,
 ) -> DataFrame:
     """Store each model's mean absolute error per ad as ``<name>_errors``, and return them all.
 
@@ -89,7 +109,7 @@ def store_errors(
     store = warehouse.replace if replace else warehouse.create
 
     def store_one(name: str) -> DataFrame:
-        errors = regression.error_by_group({name: models[name]}, test, LABEL, ["ad_id"])
+        errors = regression.error_by_group({name: models[name]}, examples, LABEL, ["ad_id"], WEIGHT)
         errors = errors.drop("mean_label").withColumnRenamed("row_count", "test_rows")
         return store(f"{name}_errors", errors)
 
@@ -101,16 +121,15 @@ def errors_on_unseen_ads(mart: AdMart, seed: int = SPLIT_SEED) -> DataFrame:
     """Each model's error per ad when whole ads are held out.
 
     An ad's label repeats on all its analysis rows, so a split by row tests the models on ads that
-    they were trained on, and flatters them. Rows that differ in no feature are fitted as one
-    weighted row, so the analysis table is not built.
+    they were trained on, and flatters them. A split by ad needs no single rows, so the analysis
+    table is not built.
     """
     ads = unnest_totals(mart.ads).select("ad_id", "country", LABEL, "ctr", *ACTION_COUNTS)
     ads = ads.withColumn("split", split_by_threshold(keyed_uniform(["ad_id"], seed)))
-    scores = mart.trend_weights(["score", "score_null"])
-    split = Split.of(materialize(lookup_join(ads, scores, ["country"]), "weighted"))
+    scores = mart.trend_weights(SCORE_COLUMNS)
+    split = Split.of(materialize(lookup_join(ads, scores, ["country"]), "examples"))
 
-    features = regression.all_features(FEATURE_SETS)
-    summary = regression.LeastSquares(split.train, LABEL, features, "weight")
+    summary = regression.LeastSquares(split.train, LABEL, FEATURES, WEIGHT)
     models = {name: summary.fit(it) for name, it in FEATURE_SETS.items()}
-    errors = regression.error_by_group(models, split.full, LABEL, ["ad_id", "split"], "weight")
+    errors = regression.error_by_group(models, split.full, LABEL, ["ad_id", "split"], WEIGHT)
     return errors.drop("mean_label")

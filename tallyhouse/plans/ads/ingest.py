@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant_sql, parse_instant
-from tallyhouse.operators.quality import FieldType, accepted_rows, blank_out, rejected_rows
+from tallyhouse.operators.quality import (
+    FieldType,
+    accepted_rows,
+    blank_out,
+    rejected_rows,
+    with_computed_once,
+)
 from tallyhouse.session import together
 from tallyhouse.sources import delimited
 from tallyhouse.sources.datasets import AD_PERFORMANCE_FIELDS, CUSTOMER_LOG_FIELDS
@@ -23,7 +29,7 @@ RECORD_FIELDS = ("region_id", *COUNT_FIELDS, "country")
 # An integer of at most 18 digits, which always fits 64 bits.
 COUNT_PATTERN = " *[+-]?[0-9]{1,18} *"
 
-_COUNT = FieldType(COUNT_PATTERN, lambda text: text.try_cast("bigint"), required=True)
+_COUNT = FieldType("bigint", COUNT_PATTERN, lambda text: text.try_cast("bigint"), required=True)
 _COUNT_TYPES = dict.fromkeys(COUNT_FIELDS, _COUNT)
 # SQL text, so that the stored view and `typed_logs` share it.
 _TYPED_LOG = [
@@ -36,6 +42,13 @@ def typed_logs(raw: DataFrame) -> DataFrame:
     return blank_out(raw, CUSTOMER_LOG_FIELDS).selectExpr(*_TYPED_LOG)
 
 
+def timed_logs(raw: DataFrame) -> DataFrame:
+    """Those of the `typed_logs` that have a time."""
+    lines = blank_out(raw, CUSTOMER_LOG_FIELDS).select(*CUSTOMER_LOG_FIELDS)
+    typed = with_computed_once(lines, "log_time", parse_instant("log_time"))
+    return typed.where(F.col("log_time").isNotNull())
+
+
 def unreadable_times(raw: DataFrame) -> DataFrame:
     """The log lines whose time is present but invalid, as they were written."""
     return raw.where((F.col("log_time") != "") & parse_instant("log_time").isNull())

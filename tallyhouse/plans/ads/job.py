@@ -17,6 +17,8 @@ from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.delimited import LINES, Dialect
 from tallyhouse.sources.warehouse import ResumableWarehouse, Warehouse, run_key
 
+COUNTED_TABLES = ("clean_trends", "country_traffic", "geo_coverage", "ad_info", "integrated_ads")
+
 
 @dataclass(frozen=True)
 class AdSources:
@@ -40,59 +42,62 @@ def run_ad_job(
 
     Models, and the tables that they learn from and produce, go to a namespace of their own.
     Started again over the same files, the job keeps the tables that it had finished and builds the
-    rest.
+    rest, so another week costs only the reports.
     """
     spark = warehouse.spark
-    run = ResumableWarehouse(warehouse, run_key(spark, list(astuple(sources)), week, dialect))
-    cleaned = store_cleaned_tables(run, sources, dialect)
-    mart = AdMart(
-        trends=cleaned["clean_trends"],
-        geo=cleaned["geo_coverage"],
-        ads=cleaned["ad_info"],
-        traffic=cleaned["country_traffic"],
-    )
+    run = ResumableWarehouse(warehouse, run_key(spark, list(astuple(sources)), dialect))
+    mart = store_mart(run, sources, dialect)
 
-    def integrate_and_model() -> DataFrame:
-        stored = run.replace("integrated_ads", mart.integrated)
-        store_models(run.annex("model"), stored)
-        return stored
+    def integrate_and_model() -> None:
+        store_models(run.annex("model"), run.replace("integrated_ads", mart.integrated))
 
-    integrated, _ = together(spark, integrate_and_model, lambda: store_reports(run, mart, week))
-    return row_counts({**cleaned, "integrated_ads": integrated})
+    together(spark, integrate_and_model, lambda: store_reports(run.depending_on(week), mart, week))
+    return row_counts({table: run.read(table) for table in COUNTED_TABLES})
 
 
-def store_cleaned_tables(
-    warehouse: Warehouse, sources: AdSources, dialect: Dialect = LINES
-) -> dict[str, DataFrame]:
-    """Ingest the CSV sources and store the four tables of the mart."""
+def store_mart(warehouse: Warehouse, sources: AdSources, dialect: Dialect = LINES) -> AdMart:
+    """Ingest the CSV sources and store the cleaned tables, each as soon as its inputs are ready."""
     spark = warehouse.spark
 
     def read(name: str) -> DataFrame:
         return read_dataset(spark, getattr(sources, name), name)
 
-    totals, logs = together(
+    def store_trends() -> tuple[DataFrame, DataFrame]:
+        raw = read("search_trends")
+        tallies = warehouse.replace("trend_tallies", trends.tally(raw))
+        cleaned = warehouse.replace("clean_trends", trends.clean(raw, tallies))
+        return cleaned, trends.clean(tallies, tallies)
+
+    def store_ads() -> DataFrame:
+        totals, logs = together(
+            spark,
+            lambda: ingest.ingest_totals(warehouse, sources.ad_performance, dialect),
+            lambda: ingest.ingest_logs(warehouse, sources.customer_logs, dialect),
+        )
+        counts = performance.count_actions(logs)
+        return warehouse.replace("ad_info", lambda: performance.attach_counts(totals, counts))
+
+    coverage = count_targets(read("geo_targets"), read("geo_mapping"))
+    (cleaned, tallies), geo, ads, traffic = together(
         spark,
-        lambda: ingest.ingest_totals(warehouse, sources.ad_performance, dialect),
-        lambda: ingest.ingest_logs(warehouse, sources.customer_logs, dialect),
-    )
-    return warehouse.replace_all(
-        {
-            "clean_trends": lambda: trends.clean(read("search_trends")),
-            "country_traffic": lambda: traffic_by_country(read("web_sessions")),
-            "geo_coverage": lambda: count_targets(read("geo_targets"), read("geo_mapping")),
-            "ad_info": lambda: performance.attach_counts(totals, performance.count_actions(logs)),
-        }
+        store_trends,
+        lambda: warehouse.replace("geo_coverage", coverage),
+        store_ads,
+        lambda: warehouse.replace("country_traffic", traffic_by_country(read("web_sessions"))),
     )
+    return AdMart(cleaned, tallies, geo, ads, traffic)
 
 
 def store_reports(warehouse: Warehouse, mart: AdMart, week: date) -> None:
-    """Store the week's top terms, the correlations, the click-through rates and the countries."""
+    """Store the top terms, the correlations, the click-through rates and the country count."""
     warehouse.replace_all(
         {
             "regional_trends": lambda: reports.top_rows_of_week(mart, week),
+            "top_terms_by_country": lambda: reports.top_terms(mart),
             "ad_correlations": lambda: reports.correlate(mart),
             "ctr_by_country": lambda: reports.rank_countries_by_ctr(mart),
             "ctr_by_ad": lambda: reports.rank_ads_by_ctr(mart),
+            "ctr_overall": lambda: reports.mean_ctr(mart),
             "approx_country_count": lambda: reports.estimate_countries(mart),
         }
     )
@@ -100,10 +105,11 @@ def store_reports(warehouse: Warehouse, mart: AdMart, week: date) -> None:
 
 def store_models(warehouse: Warehouse, integrated: DataFrame) -> None:
     """Split the analysis table, save both conversion models, and store how far they err."""
-    split = conversions.store_rows(warehouse, conversions.split_rows(integrated))
-    models = conversions.train(warehouse, split.train)
+    rows = conversions.store_rows(warehouse, conversions.split_rows(integrated))
+    examples = conversions.store_examples(warehouse, rows.full)
+    models = conversions.train(warehouse, examples.train)
     together(
         warehouse.spark,
-        lambda: warehouse.replace("conversion_metrics", conversions.compare(models, split.test)),
-        lambda: conversions.store_errors(warehouse, models, split.test, replace=True),
+        lambda: warehouse.replace("conversion_metrics", conversions.compare(models, examples.test)),
+        lambda: conversions.store_errors(warehouse, models, examples.test, replace=True),
     )

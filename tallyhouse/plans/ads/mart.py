@@ -8,11 +8,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import key_filter, lookup_join
 from tallyhouse.operators.sizing import occupy_cores
+from tallyhouse.plans.ads.performance import ActionCounter, ads_of_countries, count_actions
+from tallyhouse.plans.ads.trends import TREND_COUNTRY, clean, tally
+from tallyhouse.sources.files import materialize
 
-TREND_COUNTRY = ["country_code", "country_name"]
-TREND_COLUMNS = ("country_code", "term", "week_start", "score", "score_null")
+SCORE_COLUMNS = ("score", "score_null")
+TREND_COLUMNS = ("country_code", "term", "week_start", *SCORE_COLUMNS)
 TARGET_COUNTS = ("target_city_num", "target_region_num")
 TRAFFIC_TOTALS = ("pageviews", "transactions")
 
@@ -27,6 +30,8 @@ class AdMart:
     """
 
     trends: DataFrame
+    # The trends counted per country and score, which is all that most reports need of them.
+    tallies: DataFrame
     geo: DataFrame
     ads: DataFrame
     traffic: DataFrame
@@ -50,7 +55,7 @@ class AdMart:
 
     def countries(self) -> DataFrame:
         """The distinct pairs of code and name in the trends."""
-        return self.trends.select(*TREND_COUNTRY).distinct()
+        return self.tallies.select(*TREND_COUNTRY).distinct()
 
     def with_fanout(self, groups: DataFrame) -> DataFrame:
         """Add to groups of trend rows how often the analysis table repeats each of their rows.
@@ -64,26 +69,47 @@ class AdMart:
 
     def trend_weights(self, columns: Sequence[str] = ()) -> DataFrame:
         """Per ``country`` and the given trend columns: the analysis rows that each ad row has."""
-        groups = self.trends.groupBy(*TREND_COUNTRY, *columns).count()
+        tallied = set(columns) <= set(SCORE_COLUMNS)
         return (
-            self._with_geo_copies(groups)
+            self._with_geo_copies(self.tallies if tallied else tally(self.trends, columns))
             .groupBy(F.col("country_name").alias("country"), *columns)
-            .agg(F.sum(F.col("count") * F.col("geo_copies")).alias("weight"))
+            .agg(F.sum(F.col("trend_rows") * F.col("geo_copies")).alias("weight"))
         )
 
+    def with_trends(self, trends: DataFrame) -> AdMart:
+        """The mart of a selection of the cleaned trends."""
+        return replace(self, trends=trends, tallies=tally(trends, SCORE_COLUMNS))
+
     def filtered(
         self, ad_id: str | None = None, term: str | None = None, country: str | None = None
     ) -> AdMart:
         """The mart whose analysis rows with an ad are those that pass the given filters."""
-        trends, ads = self.trends, self.ads
+        mart = self
         if ad_id is not None:
-            ads = ads.where(F.col("ad_id") == ad_id)
-        if term is not None:
-            trends = trends.where(F.col("term") == term)
-        if country is not None:
-            trends = trends.where(F.col("country_name") == country)
-        return replace(self, trends=trends, ads=ads)
+            mart = replace(mart, ads=mart.ads.where(F.col("ad_id") == ad_id))
+        for column, value in {"term": term, "country_name": country}.items():
+            if value is not None:
+                mart = mart.with_trends(mart.trends.where(F.col(column) == value))
+        return mart
 
     def _with_geo_copies(self, groups: DataFrame) -> DataFrame:
         copies = self.geo.groupBy("country_code").agg(F.count("*").alias("geo_copies"))
         return groups.join(copies, "country_code", "left").fillna(1, ["geo_copies"])
+
+
+def build_mart(
+    raw_trends: DataFrame,
+    geo: DataFrame,
+    totals: DataFrame,
+    logs: DataFrame,
+    traffic: DataFrame,
+    count: ActionCounter = count_actions,
+) -> AdMart:
+    """A mart for a single result, without stored tables.
+
+    One pass over the trends gives the scale of their scores and their countries. No other
+    country's ads can appear in the analysis table, so they are left out from the start.
+    """
+    tallies = materialize(tally(raw_trends), "tallies")
+    ads = ads_of_countries(totals, logs, key_filter(tallies, "country_name"), count)
+    return AdMart(clean(raw_trends, tallies), clean(tallies, tallies), geo, ads, traffic)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.counting import pivot_counts
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import KeyFilter, skew_join
 from tallyhouse.plans.ads.ingest import COUNT_FIELDS, RECORD
 
 AD_KEY = ("ad_id", "country")
 ACTIONS = ("click", "view", "purchase")
 ACTION_COUNTS = tuple(f"{action}_num" for action in ACTIONS)
+# `count_actions` or `count_each_action`.
+ActionCounter = Callable[[DataFrame], DataFrame]
 
 
 def count_actions(logs: DataFrame, keys: Sequence[str | Column] = AD_KEY) -> DataFrame:
@@ -22,6 +24,11 @@ def count_actions(logs: DataFrame, keys: Sequence[str | Column] = AD_KEY) -> Dat
     return pivot_counts(logs, keys, "user_action", ACTIONS)
 
 
+def count_daily(logs: DataFrame) -> DataFrame:
+    """The same per ad and UTC day."""
+    return count_actions(logs, ["ad_id", F.col("log_time").cast("date").alias("log_date")])
+
+
 def count_each_action(logs: DataFrame) -> DataFrame:
     """The long form: one row per ad, country and action of any kind."""
     return logs.groupBy(*AD_KEY, "user_action").agg(F.count("*").alias("action_num"))
@@ -38,6 +45,15 @@ def attach_counts(totals: DataFrame, counts: DataFrame) -> DataFrame:
     return skew_join(ads, counts, AD_KEY)
 
 
+def ads_of_countries(
+    totals: DataFrame, logs: DataFrame, wanted: KeyFilter, count: ActionCounter = count_actions
+) -> DataFrame:
+    """`attach_counts` for the wanted countries. The log lines of others are not even counted."""
+    return attach_counts(
+        totals.where(wanted(F.col(RECORD)["country"])), count(logs.where(wanted(F.col("country"))))
+    )
+
+
 def unnest_totals(rows: DataFrame) -> DataFrame:
     """Put the region and the three counts in the place of the record that holds them."""
     position = rows.columns.index(RECORD)

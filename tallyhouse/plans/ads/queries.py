@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.regression import all_features
-from tallyhouse.operators.splitting import Split, store_split
+from tallyhouse.operators.splitting import Split
 from tallyhouse.plans.ads import conversions, ingest, performance, reports, trends
 from tallyhouse.plans.ads.geo import count_targets
-from tallyhouse.plans.ads.mart import AdMart
-from tallyhouse.plans.ads.performance import count_actions, count_each_action, unnest_totals
+from tallyhouse.plans.ads.mart import AdMart, build_mart
+from tallyhouse.plans.ads.performance import (
+    ActionCounter,
+    count_actions,
+    count_each_action,
+    unnest_totals,
+)
 from tallyhouse.plans.sessions.transforms import traffic_by_country
 from tallyhouse.sources.datasets import load
+from tallyhouse.sources.files import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
-ActionCounter = Callable[[DataFrame], DataFrame]
-
 
 def _trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "search_trends")
@@ -33,10 +35,6 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.nested_totals(load(spark, data_dir, "ad_performance"))
 
 
-def _ads(spark: SparkSession, data_dir: str, count: ActionCounter = count_actions) -> DataFrame:
-    return performance.attach_counts(_totals(spark, data_dir), count(_logs(spark, data_dir)))
-
-
 def _geo(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_targets(load(spark, data_dir, "geo_targets"), load(spark, data_dir, "geo_mapping"))
 
@@ -50,25 +48,14 @@ def _store(table: str, rows: DataFrame) -> DataFrame:
 
 
 def _mart(spark: SparkSession, data_dir: str, count: ActionCounter = count_actions) -> AdMart:
-    return AdMart(
-        trends=trends.clean(_trends(spark, data_dir)),
-        geo=_geo(spark, data_dir),
-        ads=_ads(spark, data_dir, count),
-        traffic=_traffic(spark, data_dir),
-    )
+    parts = (_trends, _geo, _totals, _logs, _traffic)
+    return build_mart(*(part(spark, data_dir) for part in parts), count)
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversions.split_rows(_mart(spark, data_dir).integrated())
 
 
-def _store_labelled_split(warehouse: Warehouse, data_dir: str) -> Split:
-    """Store only those rows and columns of the split that the models learn from."""
-    columns = ["ad_id", conversions.LABEL, *all_features(conversions.FEATURE_SETS), "split"]
-    rows = _split_rows(warehouse.spark, data_dir).where(F.col(conversions.LABEL).isNotNull())
-    return store_split(warehouse, "conversion_rows", rows.select(*columns))
-
-
 def trend_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many search scores are missing, and the range and mean of the others."""
     return trends.score_stats(_trends(spark, data_dir))
@@ -103,8 +90,8 @@ def approx_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's search interest and traffic, and whether ads reach it yet."""
-    ads, traffic = _ads(spark, data_dir), _traffic(spark, data_dir)
-    return trends.beside_ad_presence(_trends(spark, data_dir), ads, traffic)
+    parts = (_trends, _totals, _logs, _traffic)
+    return trends.beside_ad_presence(*(part(spark, data_dir) for part in parts))
 
 
 def weekly_ads_and_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +106,8 @@ def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of ads with their click-through rate and logged actions."""
-    return unnest_totals(_store("ad_info", _ads(spark, data_dir)))
+    ads = performance.attach_counts(_totals(spark, data_dir), count_actions(_logs(spark, data_dir)))
+    return unnest_totals(_store("ad_info", ads))
 
 
 def ad_performance_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +153,8 @@ def top_terms_by_country(
 def term_drilldown(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The most popular terms per country, by ad and week."""
     mart = _mart(spark, data_dir)
+    # The ranking and the breakdown both need the ads, which cost a pass over the log.
+    mart = replace(mart, ads=materialize(mart.ads, "ads"))
     return reports.drill_down(mart, _store("top_terms_by_country", reports.top_terms(mart, k)))
 
 
@@ -222,31 +212,31 @@ def conversion_split_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two saved conversion models learned."""
     warehouse = Warehouse.scratch(spark, "ads")
-    split = _store_labelled_split(warehouse, data_dir)
-    return conversions.list_weights(spark, conversions.train(warehouse, split.train))
+    examples = conversions.store_examples(warehouse, _split_rows(spark, data_dir))
+    return conversions.list_weights(spark, conversions.train(warehouse, examples.train))
 
 
 def conversion_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out errors of the saved simple and complex conversion models."""
     warehouse = Warehouse.scratch(spark, "ads")
-    split = _store_labelled_split(warehouse, data_dir)
-    return conversions.compare(conversions.train(warehouse, split.train), split.test)
+    examples = conversions.store_examples(warehouse, _split_rows(spark, data_dir))
+    return conversions.compare(conversions.train(warehouse, examples.train), examples.test)
 
 
 def conversion_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored held-out error of each conversion model on each ad."""
     warehouse = Warehouse.scratch(spark, "ads")
-    split = _store_labelled_split(warehouse, data_dir)
-    models = conversions.train(warehouse, split.train)
-    return conversions.store_errors(warehouse, models, split.test)
+    examples = conversions.store_examples(warehouse, _split_rows(spark, data_dir))
+    models = conversions.train(warehouse, examples.train)
+    return conversions.store_errors(warehouse, models, examples.test)
 
 
 def conversion_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out analysis rows with the predictions of both saved models."""
     warehouse = Warehouse.scratch(spark, "ads")
-    split = store_split(warehouse, "conversion_rows", _split_rows(spark, data_dir))
-    models = conversions.train(warehouse, split.train)
-    return conversions.predict(models, split.test.drop("sample_num"))
+    rows = _split_rows(spark, data_dir)
+    models = conversions.train(warehouse, conversions.store_examples(warehouse, rows).train)
+    return conversions.predict(models, Split.of(rows).test.drop("sample_num"))
 
 
 def conversion_models_unseen_ads(spark: SparkSession, data_dir: str) -> DataFrame:

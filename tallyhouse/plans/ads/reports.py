@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +13,9 @@ from tallyhouse.operators.correlation import weighted_pairwise_corr
 from tallyhouse.operators.counting import repeat_rows, share_table
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import top_k_per_group
-from tallyhouse.plans.ads.mart import TRAFFIC_TOTALS, TREND_COUNTRY, AdMart
+from tallyhouse.plans.ads.mart import TRAFFIC_TOTALS, AdMart
 from tallyhouse.plans.ads.performance import unnest_totals
+from tallyhouse.plans.ads.trends import TREND_COUNTRY
 
 REPORT_WEEK = date(2024, 12, 1)
 
@@ -38,8 +38,8 @@ def _advertised_trends(mart: AdMart) -> DataFrame:
 
 def top_rows_of_week(mart: AdMart, week: date = REPORT_WEEK, k: int = 5) -> DataFrame:
     """Each advertised country's k highest-scoring analysis rows in one week, ties included."""
-    in_week = replace(mart, trends=mart.trends.where(F.col("week_start") == week))
-    rows = _advertised_trends(in_week).select("term", "country", "score", "copies")
+    in_week = _advertised_trends(mart).where(F.col("week_start") == week)
+    rows = in_week.select("term", "country", "score", "copies")
     leading = top_k_per_group(rows, ["country"], "score", k, weight="copies")
     return repeat_rows(leading.drop("rank"), "copies")
 
@@ -63,7 +63,7 @@ def top_terms(mart: AdMart, k: int = 10) -> DataFrame:
 def drill_down(mart: AdMart, leading_terms: DataFrame) -> DataFrame:
     """The stored result of `top_terms` broken down by ad and week."""
     ranks = leading_terms.select(F.col("country").alias("country_name"), "term", "term_rank")
-    chosen = replace(mart, trends=lookup_join(mart.trends, ranks, ["country_name", "term"]))
+    chosen = mart.with_trends(lookup_join(mart.trends, ranks, ["country_name", "term"]))
     weekly = (
         chosen.trend_weights(["term", "term_rank", "week_start", "score"])
         .groupBy("country", "term", "term_rank", "week_start")
@@ -135,8 +135,8 @@ def correlate(mart: AdMart) -> DataFrame:
 
 def share_missing_scores(mart: AdMart) -> DataFrame:
     """How many analysis rows have a filled-in score, and how many a real one."""
-    groups = mart.with_fanout(mart.trends.groupBy(*TREND_COUNTRY, "score_null").count())
-    rows = F.col("count") * F.col("geo_copies") * F.coalesce("ad_copies", F.lit(1))
+    groups = mart.with_fanout(mart.tallies)
+    rows = F.col("trend_rows") * F.col("geo_copies") * F.coalesce("ad_copies", F.lit(1))
     filled = F.col("score_null")
     states = {"missing": F.sum(rows * filled), "present": F.sum(rows * (1 - filled))}
     shares = share_table(groups, [], states, "score_state", "row_count")

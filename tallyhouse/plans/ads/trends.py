@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import distinct_sketch
 from tallyhouse.functions.times import week_start
+from tallyhouse.operators.joins import join_on, key_filter
 from tallyhouse.operators.ranking import top_k_per_group
 from tallyhouse.operators.scaling import column_stats, fill_and_scale
-from tallyhouse.plans.ads.performance import ACTION_COUNTS, count_actions
+from tallyhouse.plans.ads.performance import ACTION_COUNTS, ads_of_countries, count_actions
+from tallyhouse.sources.files import materialize
 
+TREND_COUNTRY = ["country_code", "country_name"]
 COUNTRY_WEEK = ["country_name", "week_start"]
 SAMPLE_FRACTION = 0.001
 
 
-def clean(trends: DataFrame) -> DataFrame:
+def tally(trends: DataFrame, columns: Sequence[str] = ("score",)) -> DataFrame:
+    """The number of ``trend_rows`` per country and value of the given columns."""
+    return trends.groupBy(*TREND_COUNTRY, *columns).agg(F.count("*").alias("trend_rows"))
+
+
+def clean(trends: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Scale scores to 0..1, filling missing ones with the mean.
 
-    Most scores are missing, and that may mean something, so ``score_null`` remembers which.
+    Most scores are missing, and that may mean something, so ``score_null`` remembers which. The
+    statistics cost a pass over the trends, unless their stored `tally` is given.
     """
-    return fill_and_scale(trends, "score", "score_null")
+    stats = None if tallies is None else column_stats(tallies, "score", "trend_rows")
+    return fill_and_scale(trends, "score", "score_null", stats)
 
 
 def sample(trends: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = 0) -> DataFrame:
@@ -72,14 +84,18 @@ def estimate_terms(trends: DataFrame) -> DataFrame:
     )
 
 
-def beside_ad_presence(trends: DataFrame, ads: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Per country: search interest, web traffic, and whether any ad reaches it."""
-    country = F.col("country").alias("country_name")
-    interest = (
+def beside_ad_presence(
+    trends: DataFrame, totals: DataFrame, logs: DataFrame, traffic: DataFrame
+) -> DataFrame:
+    """Per country: search interest, web traffic, and whether any ad with logs reaches it."""
+    interest = materialize(
         trends.where(F.col("country_name").isNotNull())
         .groupBy("country_name")
-        .agg(F.count("*").alias("trend_rows"), F.count_distinct("term").alias("term_count"))
+        .agg(F.count("*").alias("trend_rows"), F.count_distinct("term").alias("term_count")),
+        "interest",
     )
+    country = F.col("country").alias("country_name")
+    ads = ads_of_countries(totals, logs, key_filter(interest, "country_name"))
     presence = ads.groupBy(country).agg(F.count_distinct("ad_id").alias("ad_count"))
     return (
         interest.join(presence, "country_name", "left")
@@ -91,14 +107,18 @@ def beside_ad_presence(trends: DataFrame, ads: DataFrame, traffic: DataFrame) ->
 
 def beside_ad_actions(trends: DataFrame, logs: DataFrame) -> DataFrame:
     """Per country and week: the mean raw score and the actions that were logged on ads."""
-    interest = (
+    interest = materialize(
         trends.dropna(subset=COUNTRY_WEEK)
         .groupBy(*COUNTRY_WEEK)
-        .agg(F.avg("score").alias("mean_score"))
+        .agg(F.avg("score").alias("mean_score")),
+        "interest",
     )
+    has_trends = key_filter(interest, "country_name")
     logged_in = [
         F.col("country").alias("country_name"),
         week_start(F.col("log_time")).alias("week_start"),
     ]
-    actions = count_actions(logs, logged_in)
-    return interest.join(actions, COUNTRY_WEEK, "left").fillna(0, list(ACTION_COUNTS))
+    actions = count_actions(logs.where(has_trends(F.col("country"))), logged_in)
+    # No key of the interest is null. A plain join would parse each time again to test for that.
+    beside = join_on(interest, actions, COUNTRY_WEEK, "left", null_safe=True)
+    return beside.fillna(0, list(ACTION_COUNTS))

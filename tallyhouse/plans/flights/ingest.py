@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.quality import OUTCOME, OUTCOMES
 from tallyhouse.plans.flights.records import DIRECTIONS, Direction
 from tallyhouse.session import together
 from tallyhouse.sources import delimited
 from tallyhouse.sources.delimited import LINES, MULTILINE, Dialect
 from tallyhouse.sources.warehouse import Storage, Warehouse
 
+FILE_KEY = ("direction", "airport", "file_name")
 # Spark writes these files one per task, so nothing is lost by their not being splittable.
-CLEANED_CSV = Storage("csv", MULTILINE.options, partition_by=("airport",))
-BY_AIRPORT = Storage(partition_by=("airport",))
+CSV_BY_AIRPORT = Storage("csv", MULTILINE.options, partition_by=("airport",))
+CSV_BY_OUTCOME = Storage("csv", MULTILINE.options, partition_by=(OUTCOME, "airport"))
 
 
 def read_airport_folders(
@@ -35,13 +38,14 @@ def read_airport_folders(
 
 
 def publish(warehouse: Warehouse, raw: DataFrame, direction: Direction) -> DataFrame:
-    """Replace a direction's table of cleaned CSV files and its quarantine; return the table."""
-    stored, _ = together(
-        warehouse.spark,
-        lambda: warehouse.replace(direction.table, direction.accepted(raw), CLEANED_CSV),
-        lambda: warehouse.replace(direction.quarantine, direction.rejected(raw), BY_AIRPORT),
-    )
-    return direction.from_partitions(stored)
+    """Replace a direction's typed table and its quarantine in one pass; return the former.
+
+    Both are CSV files per airport that name the file each line came from. The quarantine keeps
+    the fields as they were written; `explain_quarantine` says what is wrong with them.
+    """
+    lines = warehouse.replace(direction.lines, lambda: direction.checked(raw), CSV_BY_OUTCOME)
+    _register_parts(warehouse, lines, direction)
+    return direction.from_partitions(warehouse.read(direction.table))
 
 
 def ingest_folders(
@@ -64,31 +68,62 @@ def reload_airport(
     An empty delivery leaves the airport without rows. The other airports' files are neither read
     nor written, and after a stop the reload is simply run again.
     """
-    lines = read_airport_folders(warehouse.spark, folder, direction, dialect)
-    raw = lines.where(F.col("airport") == airport)
-    replace = partial(warehouse.replace_partition, value=airport)
+    raw = read_airport_folders(warehouse.spark, folder, direction, dialect)
+    lines = direction.checked(raw.where(F.col("airport") == airport))
+    _register_parts(warehouse, lines, direction)
+
+    accepted, rejected = _parts(lines, direction)
     stored, _ = together(
         warehouse.spark,
-        lambda: replace(direction.table, direction.accepted(raw), CLEANED_CSV),
-        lambda: replace(direction.quarantine, direction.rejected(raw), BY_AIRPORT),
+        lambda: warehouse.replace_partition(direction.table, accepted, "airport", airport),
+        lambda: warehouse.replace_partition(direction.quarantine, rejected, "airport", airport),
     )
+    # The table of all lines shares the files of its parts, and has to see that they changed.
+    warehouse.register(direction.lines, lines.schema, CSV_BY_OUTCOME)
     return direction.from_partitions(stored)
 
 
+def _parts(lines: DataFrame, direction: Direction) -> tuple[DataFrame, DataFrame]:
+    """Of checked lines, the accepted ones with their types and the rejected ones as text."""
+    accepted, rejected = (lines.where(F.col(OUTCOME) == it).drop(OUTCOME) for it in OUTCOMES)
+    values = {name: F.col(name).cast(it.value_type) for name, it in direction.types.items()}
+    return accepted.withColumns(values), rejected
+
+
+def _register_parts(warehouse: Warehouse, lines: DataFrame, direction: Direction) -> None:
+    tables = (direction.table, direction.quarantine)
+    for table, outcome, part in zip(tables, OUTCOMES, _parts(lines, direction)):
+        folder = f"{direction.lines}/{OUTCOME}={outcome}"
+        warehouse.register_part(table, part.schema, folder, CSV_BY_AIRPORT)
+
+
+def explain_quarantine(quarantine: DataFrame, direction: Direction) -> DataFrame:
+    """The lines of a stored quarantine with their faults; see `Direction.rejected`."""
+    return direction.rejected(quarantine.fillna("", ["airport", "file_name"]))
+
+
+def count_per_file(lines: Mapping[Direction, DataFrame], *keys: str) -> DataFrame:
+    """The ``row_count`` of raw or stored lines per direction, airport, file and further keys."""
+    counts = (
+        rows.fillna("", ["airport", "file_name"])
+        .withColumn("direction", F.lit(direction.name))
+        .groupBy(*FILE_KEY, *keys)
+        .agg(F.count("*").alias("row_count"))
+        for direction, rows in lines.items()
+    )
+    return reduce(DataFrame.unionByName, counts)
+
+
+def with_airport_totals(counts: DataFrame) -> DataFrame:
+    """The count of each file, and with a null ``file_name`` that of each direction and airport."""
+    levels = counts.groupingSets([FILE_KEY, FILE_KEY[:-1]], *FILE_KEY)
+    return levels.agg(F.sum("row_count").alias("row_count"))
+
+
 def count_lines(spark: SparkSession, root: str, dialect: Dialect = LINES) -> DataFrame:
-    """Data lines per file under ``root/arrivals`` and ``root/departures``, before validation.
+    """Data lines per file and airport under ``root/arrivals`` and ``root/departures``.
 
-    Each direction and airport also has a total, with a null ``file_name``.
+    Nothing is validated or stored, so this can check a delivery before it is loaded.
     """
-    per_file = (
-        read_airport_folders(spark, f"{root}/{direction.table}", direction, dialect)
-        .groupBy(F.lit(direction.name).alias("direction"), "airport", "file_name")
-        .count()
-        for direction in DIRECTIONS
-    )
-    file = ["direction", "airport", "file_name"]
-    return (
-        reduce(DataFrame.unionByName, per_file)
-        .groupingSets([file, file[:2]], *file)
-        .agg(F.sum("count").alias("row_count"))
-    )
+    raw = {it: read_airport_folders(spark, f"{root}/{it.table}", it, dialect) for it in DIRECTIONS}
+    return with_airport_totals(count_per_file(raw))

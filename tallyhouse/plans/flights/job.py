@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.quality import ACCEPTED, OUTCOME, REJECTED
 from tallyhouse.plans.flights import ingest
 from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, DIRECTIONS
 from tallyhouse.plans.flights.routes import DEFAULT_ROUTE, Route, match_route
@@ -18,36 +19,41 @@ def run_flight_job(
 ) -> DataFrame:
     """Load ``root/arrivals`` and ``root/departures``, then store the table ``route_delays``.
 
-    Returns, per direction and airport, the lines read, stored and rejected. Started again over the
-    same files, the job keeps the tables that it had finished and builds the rest.
+    Each raw file is read once. Returns, per direction and airport, the lines read, stored and
+    rejected. Started again over the same files, the job keeps the tables that it had finished and
+    builds the rest, so another route costs no second load.
     """
     spark = warehouse.spark
     folders = {direction: f"{root}/{direction.table}" for direction in DIRECTIONS}
-    run = ResumableWarehouse(warehouse, run_key(spark, list(folders.values()), route, dialect))
-    departures, arrivals, line_counts = together(
+    run = ResumableWarehouse(warehouse, run_key(spark, list(folders.values()), dialect))
+    departures, arrivals = together(
         spark,
         lambda: ingest.ingest_folders(run, folders[DEPARTURES], DEPARTURES, dialect),
         lambda: ingest.ingest_folders(run, folders[ARRIVALS], ARRIVALS, dialect),
-        lambda: run.replace("flight_file_counts", ingest.count_lines(spark, root, dialect)),
     )
-    run.replace("route_delays", lambda: match_route(departures, arrivals, route))
-    return _load_report(run, line_counts)
-
-
-def _load_report(warehouse: Warehouse, line_counts: DataFrame) -> DataFrame:
-    """Count input, output and quarantine separately, so that a lost line would show."""
-    totals = line_counts.where(F.col("file_name").isNull())
-    tallies = totals.select("direction", "airport", F.col("row_count").alias("rows_read"))
-    for direction in DIRECTIONS:
-        outputs = {"rows_stored": direction.table, "rows_rejected": direction.quarantine}
-        for measure, table in outputs.items():
-            lines = warehouse.read(table).select(
-                F.lit(direction.name).alias("direction"), "airport", F.lit(1).alias(measure)
-            )
-            tallies = tallies.unionByName(lines, allowMissingColumns=True)
-    measures = ("rows_read", "rows_stored", "rows_rejected")
-    return (
-        tallies.fillna("", ["airport"])
-        .groupBy("direction", "airport")
-        .agg(*(F.zeroifnull(F.sum(measure)).alias(measure) for measure in measures))
+    route_run = run.depending_on(route)
+    outcomes, _ = together(
+        spark,
+        lambda: _store_counts(run),
+        lambda: route_run.replace("route_delays", lambda: match_route(departures, arrivals, route)),
+    )
+    return _load_report(outcomes)
+
+
+def _store_counts(warehouse: Warehouse) -> DataFrame:
+    """Count the stored lines of each file in all, and by outcome; return the latter."""
+    lines = {direction: warehouse.read(direction.lines) for direction in DIRECTIONS}
+    outcomes = warehouse.replace("flight_file_outcomes", ingest.count_per_file(lines, OUTCOME))
+    warehouse.replace("flight_file_counts", ingest.with_airport_totals(outcomes))
+    return outcomes
+
+
+def _load_report(outcomes: DataFrame) -> DataFrame:
+    def lines_with(outcome: str) -> Column:
+        return F.sum(F.when(F.col(OUTCOME) == outcome, F.col("row_count")).otherwise(0))
+
+    return outcomes.groupBy("direction", "airport").agg(
+        F.sum("row_count").alias("rows_read"),
+        lines_with(ACCEPTED).alias("rows_stored"),
+        lines_with(REJECTED).alias("rows_rejected"),
     )

@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import times
-from tallyhouse.operators.quality import FieldType, accepted_rows, blank_out, rejected_rows
+from tallyhouse.operators import quality
+from tallyhouse.operators.quality import ACCEPTED, OUTCOME, FieldType, blank_out
 from tallyhouse.sources.datasets import ARRIVAL_FIELDS, DELAY_CAUSE_FIELDS, DEPARTURE_FIELDS
 from tallyhouse.sources.delimited import as_csv_line
 
-DATE = FieldType(times.MONTH_DAY_YEAR_PATTERN, times.to_month_day_year, may_not_convert=True)
+DATE = FieldType(
+    "date", times.MONTH_DAY_YEAR_PATTERN, times.to_month_day_year, may_not_convert=True
+)
 # A clock of 24:00 becomes 00:00:00 and leaves the date alone, which is the day of departure.
-CLOCK = FieldType(times.CLOCK_PATTERN, times.to_clock)
+CLOCK = FieldType("string", times.CLOCK_PATTERN, times.to_clock)
 # Exports write whole minutes as "12.0" in a column that has gaps.
 MINUTES = FieldType(
-    r"-?[0-9]{1,18}(?:\.0)?", lambda text: F.substring_index(text, ".", 1).try_cast("bigint")
+    "bigint",
+    r"-?[0-9]{1,18}(?:\.0)?",
+    lambda text: F.substring_index(text, ".", 1).try_cast("bigint"),
 )
 
 # Fields that are not listed are text and stay as they are.
@@ -55,6 +60,11 @@ class Direction:
         """The name of the table of its rejected lines."""
         return f"{self.table}_quarantine"
 
+    @property
+    def lines(self) -> str:
+        """The name of the table of all its lines, of which those two tables are the parts."""
+        return f"{self.name}_lines"
+
     @property
     def types(self) -> dict[str, FieldType]:
         """Its typed fields, in the order of the file."""
@@ -67,12 +77,12 @@ class Direction:
 
     def accepted(self, raw: DataFrame) -> DataFrame:
         """The valid lines, typed, with their airport. An empty field is null and always valid."""
-        typed = blank_out(accepted_rows(raw, self.types), self.text_fields)
+        typed = blank_out(quality.accepted_rows(raw, self.types), self.text_fields)
         return typed.select("airport", *self.fields)
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """All other lines, whole, with where they came from and what is wrong with them."""
-        return blank_out(rejected_rows(raw, self.types), self.text_fields).select(
+        return blank_out(quality.rejected_rows(raw, self.types), self.text_fields).select(
             F.lit(self.name).alias("direction"),
             "airport",
             "file_name",
@@ -84,6 +94,16 @@ class Direction:
             as_csv_line(self.fields).alias("raw_line"),
         )
 
+    def checked(self, raw: DataFrame) -> DataFrame:
+        """Every line as text with its ``outcome``: normalized if accepted, else as written."""
+        accepted = F.col(OUTCOME) == ACCEPTED
+        texts = {
+            name: F.when(accepted, value.cast("string")).otherwise(F.col(name))
+            for name, value in quality.converted(self.types).items()
+        }
+        lines = quality.with_outcome(raw, self.types).withColumns(texts)
+        return lines.select(*self.fields, "file_name", OUTCOME, "airport")
+
     def from_partitions(self, stored: DataFrame) -> DataFrame:
         """Typed lines as they were before they were partitioned by airport.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -14,6 +16,8 @@ from tallyhouse.functions.text import quote_name, quote_text
 from tallyhouse.session import together
 from tallyhouse.sources import files
 
+log = logging.getLogger(__name__)
+
 # A table's rows, or a function that builds them. A resumed run does not call the function.
 Rows = DataFrame | Callable[[], DataFrame]
 
@@ -88,20 +92,15 @@ class Warehouse:
         steps = (partial(self.replace, table, rows) for table, rows in tables.items())
         return dict(zip(tables, together(self.spark, *steps)))
 
-    def replace_partition(
-        self, table: str, rows: DataFrame, storage: Storage, value: str
-    ) -> DataFrame:
+    def replace_partition(self, table: str, rows: DataFrame, column: str, value: str) -> DataFrame:
         """Replace one partition of a table, even by no rows, and leave the others alone."""
-        (column,) = storage.partition_by
-        if not self.has(table):
-            files.make_folder(self.spark, self.path(table))
-            self.register(table, rows.schema, storage)
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({quote_name(column)} = :value) "
             "BY NAME SELECT * FROM {rows}",
             args={"value": value},
             rows=rows.drop(column),
         )
+        log.info("Replaced %s %r in %s", column, value, self.name(table))
         return self.read(table)
 
     def register(
@@ -137,12 +136,23 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(self.name(table))
         return self.read(table)
 
+    def register_part(
+        self, table: str, schema: StructType | str, folder: str, storage: Storage = PARQUET
+    ) -> DataFrame:
+        """Make a partition of a stored table, such as ``trips/split=test``, a table of its own.
+
+        This is how one pass over the rows fills several tables.
+        """
+        files.make_folder(self.spark, self.path(folder))
+        return self.register(table, schema, storage, self.path(folder))
+
     def define_view(self, view: str, query: str) -> DataFrame:
         """Store a SQL query under a name, in place of any earlier one."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
         return self.read(view)
 
     def _save(self, table: str, rows: Rows, storage: Storage, mode: str) -> DataFrame:
+        started = time.monotonic()
         frame = rows if isinstance(rows, DataFrame) else rows()
         frame.write.options(**storage.options).saveAsTable(
             self.name(table),
@@ -151,6 +161,7 @@ class Warehouse:
             partitionBy=list(storage.partition_by) or None,
             path=self.path(table),
         )
+        log.info("Stored %s in %.1f s", self.name(table), time.monotonic() - started)
         return self.read(table)
 
     def _unregister(self, table: str) -> None:
@@ -173,6 +184,10 @@ class ResumableWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.namespace, warehouse.location)
         self.key = key
 
+    def depending_on(self, *parameters: object) -> ResumableWarehouse:
+        """The same run, for those of its tables that also depend on these parameters."""
+        return ResumableWarehouse(self, f"{self.key} {parameters!r}")
+
     def annex(self, suffix: str) -> Warehouse:
         return ResumableWarehouse(super().annex(suffix), self.key)
 
@@ -180,6 +195,7 @@ class ResumableWarehouse(Warehouse):
         progress = self.progress(table)
         finished = progress.read()
         if finished.get("run") == self.key:
+            log.info("Kept %s, which an earlier attempt finished", self.name(table))
             return self.register(table, finished["schema"], storage)
         if finished:
             # The files of the earlier run are about to go, so it must not count as finished.

@@ -10,7 +10,7 @@ from tallyhouse.plans.activity.log import typed_log
 from tallyhouse.sources.datasets import ACTIVITY_LOG_FIELDS
 from tallyhouse.sources.warehouse import ResumableWarehouse, Warehouse
 from tallyhouse.streaming.runner import CATCH_UP, StreamOptions, csv_stream, parquet_stream, run
-from tallyhouse.streaming.upserts import upsert_sink
+from tallyhouse.streaming.sinks import distinct_count_sink, upsert_sink
 
 
 def follow_latest_activity(
@@ -39,6 +39,8 @@ def follow_login_counts(
     )
     accounts = spark.readStream.schema(known.schema).parquet(warehouse.path("cell_logins"))
     log = typed_log(csv_stream(spark, log_path, ACTIVITY_LOG_FIELDS, options))
-    counts = reports.count_logins(accounts, log)
-    sink = upsert_sink(warehouse, "live_login_counts", counts, ["user_name"])
+    logins = reports.all_logins(accounts, log)
+    sink = distinct_count_sink(
+        warehouse, "live_login_counts", logins, ["user_name"], reports.count_per_user
+    )
     return run(warehouse, [sink], options)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import parse_instant
-from tallyhouse.plans.ads.ingest import typed_logs
-from tallyhouse.plans.ads.performance import AD_KEY, attach_counts, count_actions
+from tallyhouse.plans.ads.ingest import timed_logs, typed_logs
+from tallyhouse.plans.ads.performance import AD_KEY, attach_counts, count_actions, count_daily
 from tallyhouse.sources.datasets import CUSTOMER_LOG_FIELDS
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import runner
-from tallyhouse.streaming.runner import CATCH_UP, Sink, StreamOptions
-from tallyhouse.streaming.upserts import UpsertTable, upsert_sink
+from tallyhouse.streaming.runner import CATCH_UP, StreamOptions
+from tallyhouse.streaming.sinks import Sink, append_sink, distinct_count_sink
+from tallyhouse.streaming.tables import GroupUpsertTable
 
 
 def follow_ad_info(
@@ -25,7 +26,7 @@ def follow_ad_info(
     raw = runner.csv_stream(warehouse.spark, log_path, CUSTOMER_LOG_FIELDS, options)
     counts = count_actions(typed_logs(raw).dropna(subset=AD_KEY))
     schema = attach_counts(totals.limit(0), counts).schema
-    table = UpsertTable(warehouse, "live_ad_info", schema, AD_KEY, unique_keys=False)
+    table = GroupUpsertTable(warehouse, "live_ad_info", schema, AD_KEY)
 
     def apply(changed: DataFrame, batch: int) -> None:
         # The state advances only if the batch is computed in full, which a join need not do.
@@ -36,7 +37,7 @@ def follow_ad_info(
             changed.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(apply)
-    return runner.run(warehouse, [Sink("live_ad_info", writer, table.publish)], options)
+    return runner.run(warehouse, [Sink(table.name, writer, table.publish)], options)
 
 
 def follow_daily_actions(
@@ -49,10 +50,10 @@ def follow_daily_actions(
     """
     raw = runner.csv_stream(warehouse.spark, log_path, CUSTOMER_LOG_FIELDS, options)
     unusable = raw.where(F.col("ad_id").isNull() | parse_instant("log_time").isNull())
-    actions = typed_logs(raw).dropna(subset=["ad_id", "log_time"]).dropDuplicates()
-    daily = count_actions(actions, ["ad_id", F.col("log_time").cast("date").alias("log_date")])
+    actions = timed_logs(raw).dropna(subset=["ad_id"])
+    day = ["ad_id", "log_date"]
     sinks = [
-        upsert_sink(warehouse, "live_daily_ad_actions", daily, ["ad_id", "log_date"]),
-        runner.append_sink(warehouse, "live_unusable_ad_actions", unusable),
+        distinct_count_sink(warehouse, "live_daily_ad_actions", actions, day, count_daily),
+        append_sink(warehouse, "live_unusable_ad_actions", unusable),
     ]
     return runner.run(warehouse, sinks, options)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.quality import ACCEPTED, OUTCOME, REJECTED, converted, with_outcome
 from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, Direction, append_movements
 from tallyhouse.plans.flights.routes import DEFAULT_ROUTE, FLIGHT_KEY, Route, match_route
 from tallyhouse.sources import files
 from tallyhouse.sources.delimited import label_by_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import runner
-from tallyhouse.streaming.runner import CATCH_UP, Sink, StreamOptions
-from tallyhouse.streaming.upserts import UpsertTable
+from tallyhouse.streaming.runner import CATCH_UP, StreamOptions
+from tallyhouse.streaming.sinks import Sink, append_sink
+from tallyhouse.streaming.tables import GroupUpsertTable
 
 
 def _raw_lines(
@@ -31,16 +35,27 @@ def follow_flight_files(
 ) -> DataFrame:
     """Load each file that lands in ``folder/<airport>`` once, also in folders that are new.
 
-    For arrivals, valid lines are appended to ``live_arrivals``, which is partitioned by airport,
-    and the others to ``live_arrivals_quarantine``. Departures are named likewise.
+    One stream appends all lines to a table that is partitioned by outcome and airport. For
+    arrivals, the view ``live_arrivals`` has the valid ones, typed, and ``live_arrivals_quarantine``
+    the others as they were written. Departures are named likewise.
     """
-    raw = _raw_lines(warehouse.spark, folder, direction, options)
-    accepted, rejected = direction.accepted(raw), direction.rejected(raw)
-    sinks = [
-        runner.append_sink(warehouse, f"live_{direction.table}", accepted, "airport"),
-        runner.append_sink(warehouse, f"live_{direction.quarantine}", rejected),
-    ]
-    return direction.from_partitions(runner.run(warehouse, sinks, options))
+    as_written = F.when(F.col(OUTCOME) == REJECTED, F.array(*direction.fields))
+    lines = with_outcome(_raw_lines(warehouse.spark, folder, direction, options), direction.types)
+    typed = lines.withColumns({**converted(direction.types), "as_written": as_written})
+    sink = append_sink(warehouse, f"live_{direction.lines}", typed, [OUTCOME, "airport"])
+
+    def define(view: str, outcome: str, *columns: str) -> DataFrame:
+        source = f"{warehouse.name(sink.table)} WHERE {OUTCOME} = '{outcome}'"
+        return warehouse.define_view(view, f"SELECT airport, {', '.join(columns)} FROM {source}")
+
+    def publish() -> DataFrame:
+        sink.publish()
+        texts = (f"as_written[{index}] AS {name}" for index, name in enumerate(direction.fields))
+        define(f"live_{direction.quarantine}", REJECTED, "file_name", *texts)
+        return define(f"live_{direction.table}", ACCEPTED, *direction.fields)
+
+    accepted = runner.run(warehouse, [replace(sink, publish=publish)], options)
+    return direction.from_partitions(accepted)
 
 
 def follow_route(
@@ -69,13 +84,13 @@ def follow_route(
         return match_route(DEPARTURES.among(lines), ARRIVALS.among(lines), route)
 
     schema = match(read(kept).limit(0)).schema
-    table = UpsertTable(warehouse, "live_route_delays", schema, FLIGHT_KEY, unique_keys=False)
+    table = GroupUpsertTable(warehouse, "live_route_delays", schema, FLIGHT_KEY)
 
     def apply(lines: DataFrame, batch: int) -> None:
         lines.write.parquet(f"{kept}/{batch}", mode="overwrite")
         table.write(match(_of_same_flights(read(kept), read(f"{kept}/{batch}"))), batch)
 
-    sink = Sink("live_route_delays", movements.writeStream.foreachBatch(apply), table.publish)
+    sink = Sink(table.name, movements.writeStream.foreachBatch(apply), table.publish)
     return runner.run(warehouse, [sink], options)
 
 

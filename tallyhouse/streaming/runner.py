@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.session import is_local
 from tallyhouse.sources.datasets import SCHEMAS, text_schema
 from tallyhouse.sources.delimited import LINES, Dialect, with_source_file
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.sinks import Sink
 
 # State without a watermark grows with the keys, so it is kept on disk and not on the heap.
 STATE_DEFAULTS = {
@@ -39,15 +40,6 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
-@dataclass(frozen=True)
-class Sink:
-    """A stream on its way into a table, and the step that makes what has arrived readable."""
-
-    table: str
-    writer: DataStreamWriter
-    publish: Callable[[], DataFrame]
-
-
 def parquet_stream(
     spark: SparkSession, path: str, dataset: str, options: StreamOptions
 ) -> DataFrame:
@@ -71,20 +63,6 @@ def _reader(spark: SparkSession, schema: str, options: StreamOptions) -> DataStr
     return reader
 
 
-def append_sink(
-    warehouse: Warehouse, table: str, rows: DataFrame, partition_by: str | None = None
-) -> Sink:
-    """Append a stream to a table.
-
-    Spark's file sink logs its files and their partitions, and readers go by that log, so each row
-    appears once.
-    """
-    writer = rows.writeStream.format("parquet").option("path", warehouse.path(table))
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    return Sink(table, writer, lambda: warehouse.register(table, rows.schema))
-
-
 def run(warehouse: Warehouse, sinks: Sequence[Sink], options: StreamOptions) -> DataFrame:
     """Run streams from their checkpoints in the warehouse, and return the first one's table.
 

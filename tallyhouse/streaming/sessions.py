@@ -9,7 +9,7 @@ from tallyhouse.plans.sessions import transforms
 from tallyhouse.sources.merge_table import MergeTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import CATCH_UP, StreamOptions, parquet_stream, run
-from tallyhouse.streaming.upserts import upsert_sink
+from tallyhouse.streaming.sinks import upsert_sink
 
 
 def follow_country_sessions(

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.regression import load_model
 from tallyhouse.plans.trips.models import score_raw_trips
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import CATCH_UP, StreamOptions, append_sink, parquet_stream, run
+from tallyhouse.streaming.runner import CATCH_UP, StreamOptions, parquet_stream, run
+from tallyhouse.streaming.sinks import append_sink
 
 
 def follow_fare_scores(

@@ -28,10 +28,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     return _database(data_dir).sql(sql).to_arrow_table()
 
 
+def _fetched(result):
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """Any result as a list of tuples, in its own order."""
-    if isinstance(result, DataFrame):
-        result = result.toArrow()
+    result = _fetched(result)
     if isinstance(result, pa.Table):
         return list(zip(*(column.to_pylist() for column in result.columns)))
     return [tuple(row) for row in result]
@@ -49,8 +52,20 @@ def _same(left: object, right: object, tolerance: float) -> bool:
     return type(left) is type(right) and left == right
 
 
+def _identical(found, wanted) -> bool:
+    """Whether both are tables of exactly the same types and rows, which is quick to find out."""
+    if not (isinstance(found, pa.Table) and isinstance(wanted, pa.Table)):
+        return False
+    if found.schema.types != wanted.schema.types or len(found) != len(wanted):
+        return False
+    return not len(duckdb.sql("FROM found EXCEPT ALL FROM wanted").to_arrow_table())
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both results hold the same rows equally often, in any order."""
+    actual, expected = _fetched(actual), _fetched(expected)
+    if _identical(actual, expected):
+        return
     found, wanted = (sorted(rows_of(it), key=_sort_key) for it in (actual, expected))
     for left, right in zip(found, wanted):
         same = len(left) == len(right) and all(_same(a, b, tolerance) for a, b in zip(left, right))

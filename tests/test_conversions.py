@@ -99,7 +99,7 @@ def test_without_ads_nothing_is_measured(spark, empty_dir):
 
 
 def test_an_error_table_is_replaced_only_on_request(spark, warehouse):
-    test = spark.createDataFrame([("a", 5)], "ad_id string, conversions long")
+    test = spark.createDataFrame([("a", 5, 1)], "ad_id string, conversions long, weight long")
     conversions.store_errors(warehouse, {"flat": LinearModel(1, 2.0)}, test)
     better = {"flat": LinearModel(1, 4.0)}
     with pytest.raises(AnalysisException):

@@ -112,7 +112,7 @@ def test_a_stopped_job_resumes_and_new_files_start_it_over(warehouse, tmp_path):
         write_flight_files(root, direction, tables[name])
     data_dir = write_tables(tmp_path / "tables", tables)
 
-    with stopping_at("departures"):
+    with stopping_at(DEPARTURES.lines):
         run_flight_job(warehouse, str(root), dialect=MULTILINE)
     finished = sorted(warehouse.read("arrivals").inputFiles())
     later = reopened(warehouse)

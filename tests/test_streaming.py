@@ -11,6 +11,7 @@ from tallyhouse.plans.ads import sql as ads_sql
 from tallyhouse.plans.ads.ingest import nested_totals
 from tallyhouse.plans.ads.performance import unnest_totals
 from tallyhouse.plans.flights import sql as flights_sql
+from tallyhouse.plans.flights.ingest import explain_quarantine
 from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES
 from tallyhouse.plans.sessions import sql as sessions_sql
 from tallyhouse.plans.trips import sql as trips_sql
@@ -28,7 +29,7 @@ from tallyhouse.sources.delimited import MULTILINE
 from tallyhouse.sources.files import ProgressNote
 from tallyhouse.streaming import activity, ads, flights, sessions, trips
 from tallyhouse.streaming.runner import StreamOptions
-from tallyhouse.streaming.upserts import UpsertTable
+from tallyhouse.streaming.tables import CounterTable, GroupUpsertTable, LiveTable, UpsertTable
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.helpers import Stopped, fits_file_name, reopened, write_csv_file, write_flight_files
 from tests.least_squares import DirectFit, train_and_test
@@ -37,7 +38,7 @@ from tests.odd_tables import odd_rows, write_rows, write_tables
 OPTIONS = StreamOptions(dialect=MULTILINE)
 ROWS = odd_rows()
 BEFORE_THE_TABLE_COMMITS = mock.patch.object(ProgressNote, "write", side_effect=Stopped)
-AFTER_THE_TABLE_COMMITS = mock.patch.object(UpsertTable, "publish", side_effect=Stopped)
+AFTER_THE_TABLE_COMMITS = mock.patch.object(LiveTable, "publish", side_effect=Stopped)
 
 
 @pytest.fixture
@@ -176,8 +177,8 @@ def test_flight_files_in_new_folders(feed, warehouse, inbox, tmp_path):
         lambda it: flights.follow_flight_files(it, str(inbox / "arrivals"), ARRIVALS, OPTIONS),
     )
     assert_matches_sql(stored, data_dir, flights_sql.TYPED_ARRIVALS_SQL)
-    quarantine = warehouse.read("live_arrivals_quarantine").drop("raw_line")
-    assert_matches_sql(quarantine, data_dir, flights_sql.FLIGHT_REJECTS_SQL)
+    faults = explain_quarantine(warehouse.read("live_arrivals_quarantine"), ARRIVALS)
+    assert_matches_sql(faults.drop("raw_line"), data_dir, flights_sql.FLIGHT_REJECTS_SQL)
 
 
 @pytest.mark.parametrize(
@@ -201,13 +202,23 @@ def test_route_delays_whichever_side_comes_first(feed, inbox, tmp_path, early, l
     assert_matches_sql(stored, data_dir, flights_sql.ROUTE_DELAYS_SQL)
 
 
-@pytest.mark.parametrize("copies", [1, 2])
-def test_folding_keeps_the_current_rows_and_sheds_the_rest(spark, warehouse, copies):
+@pytest.mark.parametrize("kind, copies", [(UpsertTable, 1), (GroupUpsertTable, 2)])
+def test_folding_keeps_the_current_rows_and_sheds_the_rest(spark, warehouse, kind, copies):
     schema = spark.createDataFrame([], "key string, n int").schema
     expected = {}
     for batch, key in enumerate(["a", None, "b", None, "a", "a", "c"]):
-        table = UpsertTable(warehouse, "latest", schema, ["key"], copies == 1, fold_every=2)
+        table = kind(warehouse, "latest", schema, ["key"], fold_every=2)
         table.write(spark.createDataFrame([(key, batch)] * copies, schema), batch)
         expected[key] = batch
         assert_same_rows(warehouse.read("latest"), list(expected.items()) * copies)
     assert warehouse.read("latest_changes_b").count() == 4 * copies
+
+
+def test_counts_add_up_across_folds_and_replays(spark, warehouse):
+    added = spark.createDataFrame([("a", 1), (None, 2)], "key string, n long")
+    for batch in (0, 1, 1, 2, 3, 3, 4):
+        table = CounterTable(warehouse, "counts", added.schema, ["key"], fold_every=2)
+        table.write(added, batch)
+    assert_same_rows(warehouse.read("counts"), [("a", 5), (None, 10)])
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        table.write(added, 0)

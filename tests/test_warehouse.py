@@ -30,8 +30,10 @@ def test_one_partition_is_replaced_even_by_nothing(spark, warehouse):
     storage = Storage(partition_by=("part",))
     rows = spark.createDataFrame([("it's", 1), ("b", 2), ("c", 3)], "part string, n int")
     warehouse.replace("parts", rows, storage)
-    warehouse.replace_partition("parts", rows.limit(1).withColumn("n", F.lit(9)), storage, "b")
-    stored = reopened(warehouse).replace_partition("parts", rows.limit(0), storage, "it's")
+    warehouse.replace_partition("parts", rows.limit(1).withColumn("n", F.lit(9)), "part", "b")
+    later = reopened(warehouse)
+    later.register("parts", rows.schema, storage)
+    stored = later.replace_partition("parts", rows.limit(0), "part", "it's")
     assert_same_rows(stored, [(9, "b"), (3, "c")])
 
 
