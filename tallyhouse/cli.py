@@ -1,12 +1,14 @@
-"""Run a job, keep a table current, or show a single result."""
+"""Run a job, keep a table current, show a single result, or ask in SQL."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,18 +30,21 @@ from tallyhouse.plans.trips import queries as trip_queries
 from tallyhouse.plans.trips.job import run_fare_job
 from tallyhouse.plans.trips.models import FARE_FEATURES, FARE_MODEL
 from tallyhouse.session import build_session
-from tallyhouse.sources.datasets import read_dataset
+from tallyhouse.sources.datasets import define_raw_views, read_dataset
 from tallyhouse.sources.delimited import Dialect
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import activity, ads, flights, sessions, trips
 from tallyhouse.streaming.runner import StreamOptions
 
 Query = Callable[[SparkSession, str], DataFrame]
+Action = Callable[[SparkSession, argparse.Namespace], DataFrame]
 Job = Callable[[Warehouse, argparse.Namespace], DataFrame]
 AddJob = Callable[[str, str, Job], argparse.ArgumentParser]
 
 _QUERY_MODULES = (session_queries, activity_queries, trip_queries, ad_queries, flight_queries)
 _DIRECTIONS = {direction.table: direction for direction in DIRECTIONS}
+# How an option becomes a query parameter of each type. All others stay text.
+_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, Route: Route.parse}
 
 
 def named_queries() -> dict[str, Query]:
@@ -60,14 +65,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
         return
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    if args.command == "query":
-        result = named_queries()[args.name](spark, args.data_dir)
-        if args.output:
-            result.write.parquet(args.output)
-            result = spark.read.parquet(args.output)
-    else:
-        result = args.job(Warehouse(spark, args.namespace, args.warehouse), args)
+    result = args.run(spark, args)
+    if args.output:
+        result.write.parquet(args.output)
+        result = spark.read.parquet(args.output)
     result.show(args.rows, truncate=40)
 
 
@@ -76,28 +80,69 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the single results")
 
-    def add_command(name: str, summary: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        command.add_argument("--rows", type=int, default=20, help="rows of the result to print")
-        return command
+    query = commands.add_parser("query", help="show a single result over a folder of raw tables")
+    names = query.add_subparsers(required=True, metavar="NAME")
+    for name, function in named_queries().items():
+        _add_query(names.add_parser(name, description=inspect.getdoc(function)), function)
+    _add_sql(commands.add_parser("sql", help="run Spark SQL over raw tables and single results"))
 
     def add_job(name: str, summary: str, job: Job) -> argparse.ArgumentParser:
-        command = add_command(name, summary)
-        command.add_argument("--warehouse", required=True, help="folder of the stored tables")
+        command = commands.add_parser(name, help=summary, description=summary)
+        _set_action(command, lambda spark, it: job(Warehouse(spark, it.namespace, it.folder), it))
+        command.add_argument("--warehouse", dest="folder", required=True, help="holds the tables")
         command.add_argument("--namespace", default="tallyhouse", help="their catalog namespace")
-        command.set_defaults(job=job, separator=",", multiline=False)
+        command.set_defaults(separator=",", multiline=False)
         return command
 
-    query = add_command("query", "show a single result over a folder of raw Parquet tables")
-    query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
     _add_batch_jobs(add_job)
     _add_incremental_jobs(add_job)
     return parser
 
 
+def _set_action(command: argparse.ArgumentParser, run: Action) -> None:
+    """Say what a command computes, and add the options that all commands share."""
+    command.set_defaults(run=run)
+    command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    command.add_argument("--rows", type=int, default=20, help="rows of the result to print")
+    command.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
+
+
+def _add_query(command: argparse.ArgumentParser, query: Query) -> None:
+    """Each parameter after the session and the data folder becomes an option."""
+    command.add_argument("data_dir", help="the folder of raw Parquet tables")
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    types = get_type_hints(query)
+    for parameter in parameters:
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=_OPTION_TYPES.get(types[parameter.name], str),
+            default=parameter.default,
+            help="default: %(default)s",
+        )
+
+    def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        return query(spark, args.data_dir, *(getattr(args, it.name) for it in parameters))
+
+    _set_action(command, run)
+
+
+def _add_sql(command: argparse.ArgumentParser) -> None:
+    queries = named_queries()
+    command.add_argument("data_dir", help="the folder of raw Parquet tables")
+    command.add_argument("statement")
+    command.add_argument(
+        "--using", nargs="+", default=[], choices=queries, metavar="NAME", help="results it reads"
+    )
+
+    def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        define_raw_views(spark, args.data_dir)
+        for name in args.using:
+            queries[name](spark, args.data_dir).createOrReplaceTempView(name)
+        return spark.sql(args.statement)
+
+    _set_action(command, run)
+
+
 def _add_batch_jobs(add_job: AddJob) -> None:
     command = add_job(
         "sessions",
@@ -140,7 +185,7 @@ def _add_batch_jobs(add_job: AddJob) -> None:
     command = add_job(
         "flights",
         "load all flight files and store one route's delays",
-        lambda house, it: run_flight_job(house, it.source, Route(*it.route), _dialect(it)),
+        lambda house, it: run_flight_job(house, it.source, it.route, _dialect(it)),
     )
     command.add_argument("source", help="the folder that holds 'arrivals' and 'departures'")
     _add_route(command)
@@ -234,7 +279,7 @@ def _add_incremental_jobs(add_job: AddJob) -> None:
     command = add_stream(
         "route",
         "keep one route's delays current",
-        lambda house, it: flights.follow_route(house, it.source, Route(*it.route), _options(it)),
+        lambda house, it: flights.follow_route(house, it.source, it.route, _options(it)),
     )
     _add_route(command)
     _add_dialect(command)
@@ -246,8 +291,7 @@ def _add_dialect(command: argparse.ArgumentParser) -> None:
 
 
 def _add_route(command: argparse.ArgumentParser) -> None:
-    default = (DEFAULT_ROUTE.origin, DEFAULT_ROUTE.destination)
-    command.add_argument("--route", nargs=2, default=default, metavar=("FROM", "TO"))
+    command.add_argument("--route", type=Route.parse, default=DEFAULT_ROUTE, metavar="FROM-TO")
 
 
 def _dialect(args: argparse.Namespace) -> Dialect:

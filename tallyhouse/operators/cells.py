@@ -85,7 +85,9 @@ def nesting_sql(cells: str, families: Sequence[str]) -> str:
         SELECT row_key, {", ".join(records)}
         FROM (
             SELECT row_key, col_family, col_name, sort_array(
-                collect_list(named_struct('timestamp', cell_time, 'value', cell_value)), false
+                collect_list(named_struct('timestamp', cell_time, 'value', cell_value))
+                    FILTER (WHERE col_family IN ({", ".join(map(quote_text, families))})),
+                false
             ) AS cell
             FROM (SELECT /*+ REPARTITION(row_key) */ * FROM {cells})
             GROUP BY row_key, col_family, col_name

@@ -45,7 +45,7 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _all_valid(types: Mapping[str, FieldType]) -> Column:
+def all_valid(types: Mapping[str, FieldType]) -> Column:
     """Whether none of the fields has a fault; never null.
 
     The fields are matched together, as one line. A test per field would generate more code for a
@@ -62,7 +62,7 @@ def _all_valid(types: Mapping[str, FieldType]) -> Column:
 
 def with_outcome(raw: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:
     """All rows with their ``outcome``, so that one pass can store both kinds."""
-    return raw.withColumn(OUTCOME, F.when(_all_valid(types), ACCEPTED).otherwise(REJECTED))
+    return raw.withColumn(OUTCOME, F.when(all_valid(types), ACCEPTED).otherwise(REJECTED))
 
 
 def converted(types: Mapping[str, FieldType]) -> dict[str, Column]:
@@ -72,7 +72,7 @@ def converted(types: Mapping[str, FieldType]) -> dict[str, Column]:
 
 def accepted_rows(raw: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:
     """The rows without a faulty field, with their typed fields converted."""
-    return raw.where(_all_valid(types)).withColumns(converted(types))
+    return raw.where(all_valid(types)).withColumns(converted(types))
 
 
 def rejected_rows(raw: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:
@@ -81,11 +81,11 @@ def rejected_rows(raw: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:
     The added columns are ``bad_column``, ``bad_value`` and ``bad_count``.
     """
     faults = (
-        F.when(~_all_valid({name: it}), F.array(F.lit(name), name)) for name, it in types.items()
+        F.when(~all_valid({name: it}), F.array(F.lit(name), name)) for name, it in types.items()
     )
     first = F.get("_faults", 0)
     return (
-        raw.where(~_all_valid(types))
+        raw.where(~all_valid(types))
         .withColumn("_faults", F.array_compact(F.array(*faults)))
         .select(
             *raw.columns,

@@ -29,11 +29,12 @@ def materialize_and_measure(rows: DataFrame, label: str) -> tuple[DataFrame, int
 
 
 def occupy_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores, ahead of a step that multiplies its rows.
+    """Deal a small file scan out to all cores, ahead of a step that multiplies its rows.
 
-    An input that is scanned by enough tasks anyway is returned as it is, without a shuffle.
+    An input that is scanned by enough tasks anyway is returned as it is, without a shuffle. Rows
+    are dealt by their position in the scan, which a retried task finds again without sorting.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if input_bytes(rows) >= cores * SCAN_SPLIT_BYTES // 2:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, F.monotonically_increasing_id())

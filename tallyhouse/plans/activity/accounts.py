@@ -45,6 +45,7 @@ def write_records(
 ) -> DataFrame:
     """Merge user records into the cell table in one commit, and return the whole table.
 
+    The table is created if it is absent, and declares its two families in a table property.
     Writing the same records again changes nothing. Records without a row key are set aside in
     ``keyless_user_records``.
     """
@@ -59,7 +60,7 @@ def write_records(
         lambda: table.commit(merged),
         lambda: warehouse.replace("keyless_user_records", records.where(~has_key)),
     )
-    return table.publish()
+    return table.publish({"families": ",".join(FAMILIES)})
 
 
 def expose_nested(warehouse: Warehouse, cell_table: str = CELL_TABLE) -> DataFrame:

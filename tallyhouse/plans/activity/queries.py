@@ -8,7 +8,7 @@ from tallyhouse.operators import cells as wide
 from tallyhouse.plans.activity import accounts, reports
 from tallyhouse.plans.activity.log import typed_log
 from tallyhouse.sources.datasets import SCHEMAS, dataset_path, load
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import ScratchWarehouse
 
 
 def _both_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -18,13 +18,13 @@ def _both_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 def load_user_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new cell table that holds the user records, one cell per field and version."""
     records = load(spark, data_dir, "user_records")
-    return accounts.write_records(Warehouse.scratch(spark, "activity"), records)
+    return accounts.write_records(ScratchWarehouse(spark, "activity"), records)
 
 
 def upsert_user_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing cells after the user records were merged into them."""
     records, cells = load(spark, data_dir, "user_records"), load(spark, data_dir, "activity_cells")
-    return accounts.write_records(Warehouse.scratch(spark, "activity"), records, cells)
+    return accounts.write_records(ScratchWarehouse(spark, "activity"), records, cells)
 
 
 def latest_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def latest_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's whole history as one nested row, from a view over the cell files."""
-    warehouse = Warehouse.scratch(spark, "activity")
+    warehouse = ScratchWarehouse(spark, "activity")
     path = dataset_path(data_dir, "activity_cells")
     warehouse.register("activity_cells", SCHEMAS["activity_cells"], path=path)
     return accounts.expose_nested(warehouse, "activity_cells")

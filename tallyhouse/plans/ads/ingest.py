@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import empty_as_null
 from tallyhouse.functions.times import instant_sql, parse_instant
-from tallyhouse.operators.quality import (
-    FieldType,
-    accepted_rows,
-    blank_out,
-    rejected_rows,
-    with_computed_once,
-)
-from tallyhouse.session import together
+from tallyhouse.operators import quality
+from tallyhouse.operators.quality import ACCEPTED, OUTCOME, REJECTED, FieldType, blank_out
 from tallyhouse.sources import delimited
 from tallyhouse.sources.datasets import AD_PERFORMANCE_FIELDS, CUSTOMER_LOG_FIELDS
-from tallyhouse.sources.delimited import LINES, Dialect
+from tallyhouse.sources.delimited import LINES, SOURCE_FILE, Dialect
 from tallyhouse.sources.warehouse import JSON_LINES, Warehouse
 
 # Stored tables keep an ad's totals together, as one record of this name and schema.
@@ -31,6 +28,7 @@ COUNT_PATTERN = " *[+-]?[0-9]{1,18} *"
 
 _COUNT = FieldType("bigint", COUNT_PATTERN, lambda text: text.try_cast("bigint"), required=True)
 _COUNT_TYPES = dict.fromkeys(COUNT_FIELDS, _COUNT)
+_JSON_BY_OUTCOME = replace(JSON_LINES, partition_by=(OUTCOME,))
 # SQL text, so that the stored view and `typed_logs` share it.
 _TYPED_LOG = [
     f"{instant_sql(name)} AS {name}" if name == "log_time" else name for name in CUSTOMER_LOG_FIELDS
@@ -45,7 +43,7 @@ def typed_logs(raw: DataFrame) -> DataFrame:
 def timed_logs(raw: DataFrame) -> DataFrame:
     """Those of the `typed_logs` that have a time."""
     lines = blank_out(raw, CUSTOMER_LOG_FIELDS).select(*CUSTOMER_LOG_FIELDS)
-    typed = with_computed_once(lines, "log_time", parse_instant("log_time"))
+    typed = quality.with_computed_once(lines, "log_time", parse_instant("log_time"))
     return typed.where(F.col("log_time").isNotNull())
 
 
@@ -68,35 +66,54 @@ def ingest_logs(warehouse: Warehouse, path: str, dialect: Dialect = LINES) -> Da
     )
 
 
+def _record() -> Column:
+    """The record of totals in the raw fields of an accepted line."""
+    counts = quality.converted(_COUNT_TYPES)
+    return F.struct(*(counts.get(it, empty_as_null(F.col(it))).alias(it) for it in RECORD_FIELDS))
+
+
 def nested_totals(raw: DataFrame) -> DataFrame:
     """``ad_id`` and the record of totals, for each raw line whose three counts are integers."""
-    accepted = blank_out(accepted_rows(raw, _COUNT_TYPES), ["ad_id", "region_id", "country"])
-    return accepted.select("ad_id", F.struct(*RECORD_FIELDS).alias(RECORD))
+    accepted = blank_out(raw.where(quality.all_valid(_COUNT_TYPES)), ["ad_id"])
+    return accepted.select("ad_id", _record().alias(RECORD))
 
 
 def rejected_totals(raw: DataFrame) -> DataFrame:
     """All other raw lines as they were written, each with its first invalid count."""
-    return rejected_rows(raw, _COUNT_TYPES)
+    return quality.rejected_rows(raw, _COUNT_TYPES)
 
 
 def flat_totals(totals: DataFrame) -> DataFrame:
-    """The same with the record's fields as columns."""
+    """`nested_totals` with the record's fields as columns."""
     return totals.select("ad_id", *(F.col(RECORD)[name].alias(name) for name in RECORD_FIELDS))
 
 
 def ingest_totals(warehouse: Warehouse, path: str, dialect: Dialect = LINES) -> DataFrame:
     """Convert flat CSV files, read by header, into the table ``ad_performance`` of JSON lines.
 
-    Lines with an invalid count go to ``ad_performance_quarantine``.
+    The same pass puts the lines with an invalid count into ``ad_performance_quarantine``, as they
+    were written; `rejected_totals` of that table names their faults.
     """
-    spark = warehouse.spark
-    raw = delimited.read_csv_by_header(spark, path, AD_PERFORMANCE_FIELDS, dialect)
-    totals, _ = together(
-        spark,
-        lambda: warehouse.replace("ad_performance", nested_totals(raw), JSON_LINES),
-        lambda: warehouse.replace("ad_performance_quarantine", rejected_totals(raw)),
-    )
-    return totals
+
+    def checked_lines() -> DataFrame:
+        raw = delimited.read_csv_by_header(warehouse.spark, path, AD_PERFORMANCE_FIELDS, dialect)
+        accepted = F.col(OUTCOME) == ACCEPTED
+        # JSON leaves null fields out, so each line holds only those of its own table.
+        return quality.with_outcome(raw, _COUNT_TYPES).select(
+            "ad_id",
+            F.when(accepted, _record()).alias(RECORD),
+            *(F.when(~accepted, F.col(it)).alias(it) for it in (*RECORD_FIELDS, SOURCE_FILE)),
+            OUTCOME,
+        )
+
+    lines = warehouse.replace("ad_performance_lines", checked_lines, _JSON_BY_OUTCOME)
+
+    def register(table: str, outcome: str, part: DataFrame) -> DataFrame:
+        folder = f"ad_performance_lines/{OUTCOME}={outcome}"
+        return warehouse.register_part(table, part.schema, folder, JSON_LINES)
+
+    register("ad_performance_quarantine", REJECTED, lines.drop(RECORD, OUTCOME))
+    return register("ad_performance", ACCEPTED, lines.select("ad_id", RECORD))
 
 
 def read_packed_totals(spark: SparkSession, path: str, dialect: Dialect = LINES) -> DataFrame:

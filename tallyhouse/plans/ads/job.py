@@ -104,9 +104,8 @@ def store_reports(warehouse: Warehouse, mart: AdMart, week: date) -> None:
 
 
 def store_models(warehouse: Warehouse, integrated: DataFrame) -> None:
-    """Split the analysis table, save both conversion models, and store how far they err."""
-    rows = conversions.store_rows(warehouse, conversions.split_rows(integrated))
-    examples = conversions.store_examples(warehouse, rows.full)
+    """Store the train and test tables, save both conversion models, and store how far they err."""
+    examples = conversions.store_examples(warehouse, conversions.split_rows(integrated))
     models = conversions.train(warehouse, examples.train)
     together(
         warehouse.spark,

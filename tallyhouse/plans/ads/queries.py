@@ -20,7 +20,7 @@ from tallyhouse.plans.ads.performance import (
 from tallyhouse.plans.sessions.transforms import traffic_by_country
 from tallyhouse.sources.datasets import load
 from tallyhouse.sources.files import materialize
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import ScratchWarehouse
 
 
 def _trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(table: str, rows: DataFrame) -> DataFrame:
-    return Warehouse.scratch(rows.sparkSession, "ads").replace(table, rows)
+    return ScratchWarehouse(rows.sparkSession, "ads").replace(table, rows)
 
 
 def _mart(spark: SparkSession, data_dir: str, count: ActionCounter = count_actions) -> AdMart:
@@ -150,9 +150,16 @@ def top_terms_by_country(
     return reports.top_terms(_mart(spark, data_dir).filtered(ad_id, term, country), k)
 
 
-def term_drilldown(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The most popular terms per country, by ad and week."""
-    mart = _mart(spark, data_dir)
+def term_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    ad_id: str | None = None,
+    term: str | None = None,
+    country: str | None = None,
+) -> DataFrame:
+    """The most popular terms per country by ad and week, among the rows that pass the filters."""
+    mart = _mart(spark, data_dir).filtered(ad_id, term, country)
     # The ranking and the breakdown both need the ads, which cost a pass over the log.
     mart = replace(mart, ads=materialize(mart.ads, "ads"))
     return reports.drill_down(mart, _store("top_terms_by_country", reports.top_terms(mart, k)))
@@ -200,7 +207,7 @@ def approx_country_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored analysis rows, each drawn for training or for testing."""
-    warehouse = Warehouse.scratch(spark, "ads")
+    warehouse = ScratchWarehouse(spark, "ads")
     return conversions.store_rows(warehouse, _split_rows(spark, data_dir)).full
 
 
@@ -211,21 +218,21 @@ def conversion_split_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two saved conversion models learned."""
-    warehouse = Warehouse.scratch(spark, "ads")
+    warehouse = ScratchWarehouse(spark, "ads")
     examples = conversions.store_examples(warehouse, _split_rows(spark, data_dir))
     return conversions.list_weights(spark, conversions.train(warehouse, examples.train))
 
 
 def conversion_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out errors of the saved simple and complex conversion models."""
-    warehouse = Warehouse.scratch(spark, "ads")
+    warehouse = ScratchWarehouse(spark, "ads")
     examples = conversions.store_examples(warehouse, _split_rows(spark, data_dir))
     return conversions.compare(conversions.train(warehouse, examples.train), examples.test)
 
 
 def conversion_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored held-out error of each conversion model on each ad."""
-    warehouse = Warehouse.scratch(spark, "ads")
+    warehouse = ScratchWarehouse(spark, "ads")
     examples = conversions.store_examples(warehouse, _split_rows(spark, data_dir))
     models = conversions.train(warehouse, examples.train)
     return conversions.store_errors(warehouse, models, examples.test)
@@ -233,7 +240,7 @@ def conversion_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out analysis rows with the predictions of both saved models."""
-    warehouse = Warehouse.scratch(spark, "ads")
+    warehouse = ScratchWarehouse(spark, "ads")
     rows = _split_rows(spark, data_dir)
     models = conversions.train(warehouse, conversions.store_examples(warehouse, rows).train)
     return conversions.predict(models, Split.of(rows).test.drop("sample_num"))

@@ -145,6 +145,6 @@ def share_missing_scores(mart: AdMart) -> DataFrame:
 
 def estimate_countries(mart: AdMart) -> DataFrame:
     """About how many countries have both trends and ads."""
-    with_trends = mart.trends.select(F.col("country_name").alias("country")).distinct()
+    with_trends = mart.tallies.select(F.col("country_name").alias("country")).distinct()
     advertised = mart.ads.select("country").distinct().join(with_trends, "country", "left_semi")
     return advertised.agg(approx_distinct(F.col("country")).alias("country_num"))

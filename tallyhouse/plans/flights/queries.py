@@ -8,7 +8,7 @@ from tallyhouse.plans.flights import reports, routes
 from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, append_movements
 from tallyhouse.plans.flights.routes import DEFAULT_ROUTE, Route
 from tallyhouse.sources.datasets import load
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import ScratchWarehouse
 
 
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -31,7 +31,7 @@ def flight_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file and the fault of each line that cannot be loaded, from the stored quarantine."""
     departures, arrivals = _raw(spark, data_dir)
     rejected = ARRIVALS.rejected(arrivals).unionByName(DEPARTURES.rejected(departures))
-    quarantine = Warehouse.scratch(spark, "flights").replace("flight_quarantine", rejected)
+    quarantine = ScratchWarehouse(spark, "flights").replace("flight_quarantine", rejected)
     return quarantine.drop("raw_line")
 
 
@@ -49,13 +49,13 @@ def route_delays(spark: SparkSession, data_dir: str, route: Route = DEFAULT_ROUT
         ARRIVALS.accepted(route.arrivals(arrivals)),
         route,
     )
-    return Warehouse.scratch(spark, "flights").replace("route_delays", matched)
+    return ScratchWarehouse(spark, "flights").replace("route_delays", matched)
 
 
 def network_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of all departures, each matched to its own carrier's arrival."""
     network = _network(spark, data_dir)
-    return Warehouse.scratch(spark, "flights").replace("network_route_delays", network)
+    return ScratchWarehouse(spark, "flights").replace("network_route_delays", network)
 
 
 def route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +90,5 @@ def route_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out errors of a saved model that predicts the arrival delay at take-off."""
-    warehouse = Warehouse.scratch(spark, "flights")
+    warehouse = ScratchWarehouse(spark, "flights")
     return reports.model_arrival_delay(warehouse, _network(spark, data_dir))

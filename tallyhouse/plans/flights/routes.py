@@ -22,6 +22,15 @@ class Route:
     origin: str
     destination: str
 
+    @staticmethod
+    def parse(text: str) -> Route:
+        """Read a route that is written like ``ATL-LAX``."""
+        origin, destination = text.split("-")
+        return Route(origin, destination)
+
+    def __str__(self) -> str:
+        return f"{self.origin}-{self.destination}"
+
     def departures(self, lines: DataFrame) -> DataFrame:
         """The departures that set out on this route."""
         return lines.where(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.sessions import job, transforms
 from tallyhouse.plans.sessions.transforms import PROTECTED_COUNTRY, SESSION_THRESHOLD
 from tallyhouse.sources.datasets import dataset_path, load
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import ScratchWarehouse
 
 
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,14 +17,14 @@ def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session as a flat row, read back from the stored snapshot."""
     sessions = load(spark, data_dir, "web_sessions")
-    return job.store_snapshot(Warehouse.scratch(spark, "sessions"), sessions)
+    return job.store_snapshot(ScratchWarehouse(spark, "sessions"), sessions)
 
 
 def country_sessions(
     spark: SparkSession, data_dir: str, threshold: int = SESSION_THRESHOLD
 ) -> DataFrame:
     """The countries with more sessions than the threshold, answered from the stored counts."""
-    warehouse = Warehouse.scratch(spark, "sessions")
+    warehouse = ScratchWarehouse(spark, "sessions")
     counts = job.refresh_country_counts(warehouse, _snapshot(spark, data_dir))
     return transforms.busy_countries(counts, threshold)
 
@@ -46,7 +46,7 @@ def shareable_sessions(
 ) -> DataFrame:
     """A stored copy of all sessions that holds no raw id and no metric of a protected country."""
     shareable = transforms.make_shareable(_snapshot(spark, data_dir), country)
-    return Warehouse.scratch(spark, "sessions").replace("shareable_sessions", shareable)
+    return ScratchWarehouse(spark, "sessions").replace("shareable_sessions", shareable)
 
 
 def approx_visitors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +57,10 @@ def approx_visitors_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals of page views and transactions per country."""
     traffic = transforms.traffic_by_country(load(spark, data_dir, "web_sessions"))
-    return Warehouse.scratch(spark, "sessions").replace("country_traffic", traffic)
+    return ScratchWarehouse(spark, "sessions").replace("country_traffic", traffic)
 
 
 def session_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the session job and count the rows of its four results."""
-    warehouse = Warehouse.scratch(spark, "sessions")
+    warehouse = ScratchWarehouse(spark, "sessions")
     return job.run_session_job(warehouse, dataset_path(data_dir, "web_sessions"))

@@ -8,7 +8,7 @@ from tallyhouse.operators.regression import LinearModel
 from tallyhouse.operators.splitting import Split
 from tallyhouse.plans.trips import features, job, models
 from tallyhouse.sources.datasets import dataset_path, load
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import ScratchWarehouse
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _saved_model_and_test(spark: SparkSession, data_dir: str) -> tuple[LinearModel, DataFrame]:
     split = Split.of(features.split_trips(_trips(spark, data_dir)))
-    return models.train_fare_model(Warehouse.scratch(spark, "trips"), split.train), split.test
+    return models.train_fare_model(ScratchWarehouse(spark, "trips"), split.train), split.test
 
 
 def _split_with_ride_features(spark: SparkSession, data_dir: str) -> Split:
@@ -42,17 +42,17 @@ def incomplete_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of numbered trips with their fare and time features."""
     numbered = features.number_trips(_trips(spark, data_dir))
-    return Warehouse.scratch(spark, "trips").replace("trip_features", numbered)
+    return ScratchWarehouse(spark, "trips").replace("trip_features", numbered)
 
 
 def trip_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored train and test tables, each marked with its table."""
-    return job.store_trip_split(Warehouse.scratch(spark, "trips"), _trips(spark, data_dir)).full
+    return job.store_trip_split(ScratchWarehouse(spark, "trips"), _trips(spark, data_dir)).full
 
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fare job and give the saved model's errors on the held-out trips."""
-    return job.run_fare_job(Warehouse.scratch(spark, "trips"), dataset_path(data_dir, "taxi_trips"))
+    return job.run_fare_job(ScratchWarehouse(spark, "trips"), dataset_path(data_dir, "taxi_trips"))
 
 
 def fare_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def fare_errors_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out errors of three feature sets."""
     split = _split_with_ride_features(spark, data_dir)
-    return models.compare_models(Warehouse.scratch(spark, "trips"), split)
+    return models.compare_models(ScratchWarehouse(spark, "trips"), split)
 
 
 def fare_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,11 @@ SESSION_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Keep a few thousand sketches in memory before an aggregate falls back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A few megabytes of these tables are many rows, so even small inputs are scanned by all cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Let streams, which run in copies of the session, share the code that Spark has compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,7 +35,19 @@ def build_session(
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    if is_local(spark):
+        for key, value in _local_defaults(spark).items():
+            spark.conf.set(key, spark.conf.get(key, None) or value)
+    return spark
+
+
+def _local_defaults(spark: SparkSession) -> dict[str, int]:
+    """Spark's defaults suit a cluster. One machine needs fewer tasks, and none to list files."""
+    return {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+    }
 
 
 def is_local(spark: SparkSession) -> bool:

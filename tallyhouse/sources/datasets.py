@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.text import quote_name
+from tallyhouse.sources import files
 
 ACTIVITY_LOG_FIELDS = (
     "user_name",
@@ -106,3 +107,10 @@ def read_dataset(spark: SparkSession, path: str, name: str) -> DataFrame:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one raw table of a data folder."""
     return read_dataset(spark, dataset_path(data_dir, name), name)
+
+
+def define_raw_views(spark: SparkSession, data_dir: str) -> None:
+    """Make each raw table that a data folder has queryable in this session, under its name."""
+    for name in SCHEMAS:
+        if files.exists(spark, dataset_path(data_dir, name)):
+            load(spark, data_dir, name).createOrReplaceTempView(name)

@@ -36,6 +36,12 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return _path(spark, qualify(spark, path)).toUri().toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -70,7 +70,7 @@ class MergeTable:
         self._progress.write(state)
         self._state = state
 
-    def publish(self) -> DataFrame:
+    def publish(self, properties: Mapping[str, str] | None = None) -> DataFrame:
         """Make the committed rows queryable under the table's name, and read them by it."""
         slots = f"{self._name}_slots"
         self._warehouse.register(slots, self._schema, Storage(partition_by=("slot",)), self._path)
@@ -78,6 +78,7 @@ class MergeTable:
         return self._warehouse.define_view(
             self._name,
             f"SELECT * EXCEPT (slot) FROM {self._warehouse.name(slots)} WHERE slot IN ({live})",
+            properties,
         )
 
     def _live(self) -> dict[str, str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import logging
 import time
 import uuid
@@ -36,6 +37,10 @@ PARQUET = Storage()
 JSON_LINES = Storage("json", {"mode": "FAILFAST"})
 
 
+def _pairs(settings: Mapping[str, str]) -> str:
+    return ", ".join(f"{quote_text(key)} {quote_text(value)}" for key, value in settings.items())
+
+
 class Warehouse:
     """Stores, registers and reads the tables of one namespace, which is created if absent."""
 
@@ -49,12 +54,6 @@ class Warehouse:
             f"LOCATION {quote_text(self.location)}"
         )
 
-    @staticmethod
-    def scratch(spark: SparkSession, label: str) -> Warehouse:
-        """A new, empty warehouse in shared scratch space, for results that nobody keeps."""
-        namespace = f"{label}_{uuid.uuid4().hex[:12]}"
-        return Warehouse(spark, namespace, files.scratch_folder(spark, label))
-
     def annex(self, suffix: str) -> Warehouse:
         """A separate namespace that is named after this one and stored inside its folder."""
         return Warehouse(self.spark, f"{self.namespace}_{suffix}", self.path(suffix))
@@ -118,8 +117,7 @@ class Warehouse:
         columns = schema if isinstance(schema, str) else schema.toDDL()
         clauses = [f"CREATE TABLE {self.name(table)} ({columns}) USING {storage.format}"]
         if storage.options:
-            pairs = (f"{quote_text(key)} {quote_text(it)}" for key, it in storage.options.items())
-            clauses.append(f"OPTIONS ({', '.join(pairs)})")
+            clauses.append(f"OPTIONS ({_pairs(storage.options)})")
         if storage.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, storage.partition_by))})")
         location = files.qualify(self.spark, path) if path else self.path(table)
@@ -146,9 +144,12 @@ class Warehouse:
         files.make_folder(self.spark, self.path(folder))
         return self.register(table, schema, storage, self.path(folder))
 
-    def define_view(self, view: str, query: str) -> DataFrame:
+    def define_view(
+        self, view: str, query: str, properties: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Store a SQL query under a name, in place of any earlier one."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
+        described = f"TBLPROPERTIES ({_pairs(properties)})" if properties else ""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} {described} AS {query}")
         return self.read(view)
 
     def _save(self, table: str, rows: Rows, storage: Storage, mode: str) -> DataFrame:
@@ -173,6 +174,21 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE {self.name(table)}")
 
 
+class ScratchWarehouse(Warehouse):
+    """A new, empty warehouse in shared scratch space, which lasts as long as the application."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        namespace = f"{label}_{uuid.uuid4().hex[:12]}"
+        super().__init__(spark, namespace, files.scratch_folder(spark, label))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self.discard)
+
+    def discard(self) -> None:
+        """Drop the namespace with its tables, so that it does not stay behind in a metastore."""
+        if SparkSession.getActiveSession():
+            self.spark.sql(f"DROP DATABASE IF EXISTS {quote_name(self.namespace)} CASCADE")
+
+
 class ResumableWarehouse(Warehouse):
     """A warehouse that does not rebuild the tables an earlier attempt at the same run finished.
 

@@ -70,6 +70,8 @@ def test_a_login_in_both_sources_counts_once(spark, warehouse, tmp_path):
     counts = reports.count_logins(accounts.current_activity(cells), log)
 
     assert cells.count() == 12
+    families = spark.sql(f"SHOW TBLPROPERTIES {warehouse.name('user_cells')} ('families')")
+    assert families.first().value == "user_info,activity_log"
     assert rows_of(reports.leading_users(counts)) == [("ann", 1, 1), ("cy", 1, 1)]
     assert_same_rows(warehouse.read("keyless_user_records"), records[3:])
     assert_same_rows(warehouse.read("activity_log_quarantine").drop("source_file"), lines[2:])

@@ -5,12 +5,14 @@ import pytest
 from tallyhouse.plans.ads import ingest, queries, sql
 from tallyhouse.plans.ads.job import AdSources, run_ad_job
 from tallyhouse.plans.ads.performance import unnest_totals
+from tallyhouse.plans.sql_parts import without_empty_text
 from tallyhouse.sources.datasets import AD_PERFORMANCE_FIELDS, CUSTOMER_LOG_FIELDS, dataset_path
 from tallyhouse.sources.delimited import MULTILINE
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.helpers import reopened, stopping_at, write_csv_file
 from tests.odd_tables import odd_rows
 
+AD_TOTALS_AS_IN_CSV = without_empty_text("ad_performance")
 STATED = {
     queries.trend_score_stats: sql.TREND_SCORE_STATS_SQL,
     queries.clean_trends: sql.CLEAN_TRENDS_SQL,
@@ -51,12 +53,13 @@ def test_rankings_come_best_first(spark, sample_dir, query):
 @pytest.mark.parametrize(
     "filters", [{"ad_id": "AD3"}, {"term": "term 4"}, {"country": "Norvia", "term": ""}]
 )
-def test_filters_apply_before_terms_are_ranked(spark, odd_dir, filters):
+@pytest.mark.parametrize("query", [queries.top_terms_by_country, queries.term_drilldown])
+def test_filters_apply_before_terms_are_ranked(spark, odd_dir, query, filters):
     condition = " AND ".join(f"{column} = '{value}'" for column, value in filters.items())
     narrowed = f"SELECT * FROM ({sql.INTEGRATED_ADS_SQL}) WHERE {condition}"
-    expected = sql.TOP_TERMS_BY_COUNTRY_SQL.replace(sql.INTEGRATED_ADS_SQL, narrowed)
+    expected = STATED[query].replace(sql.INTEGRATED_ADS_SQL, narrowed)
     assert run_sql(odd_dir, expected).num_rows
-    assert_matches_sql(queries.top_terms_by_country(spark, odd_dir, **filters), odd_dir, expected)
+    assert_matches_sql(query(spark, odd_dir, **filters), odd_dir, expected)
 
 
 @pytest.mark.parametrize(
@@ -119,10 +122,15 @@ def test_a_stopped_job_resumes_without_redoing_finished_tables(warehouse, odd_di
         (ingest.flat_totals(later.read("ad_performance")), sql.ACCEPTED_AD_TOTALS_SQL),
         (unnest_totals(later.read("integrated_ads")), sql.INTEGRATED_ADS_SQL),
         (later.read("regional_trends"), sql.REGIONAL_TRENDS_SQL),
+        (later.read("top_terms_by_country"), sql.TOP_TERMS_BY_COUNTRY_SQL),
+        (later.read("ctr_overall"), sql.CTR_OVERALL_SQL),
         (later.read("ad_correlations"), sql.AD_CORRELATIONS_SQL),
         (later.read("ctr_by_country"), sql.CTR_BY_COUNTRY_SQL),
     ]:
         assert_matches_sql(result, odd_dir, expected)
+    quarantine = later.read("ad_performance_quarantine").drop("source_file")
+    faults = sql.REJECTED_AD_TOTALS_SQL.replace("ad_performance", AD_TOTALS_AS_IN_CSV)
+    assert_matches_sql(ingest.rejected_totals(quarantine), odd_dir, faults)
     kept = (later.read(it).count() for it in ("ad_performance", "ad_performance_quarantine"))
     assert sum(kept) == len(rows["ad_performance"])
     assert not later.read("customer_logs_invalid_times").where("log_time = 'soon'").isEmpty()

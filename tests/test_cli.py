@@ -3,7 +3,9 @@ import uuid
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.plans.ads.sql import REGIONAL_TRENDS_SQL
 from tallyhouse.plans.flights.records import DIRECTIONS
+from tallyhouse.plans.sessions.sql import COUNTRY_TRAFFIC_SQL
 from tallyhouse.plans.trips.sql import INCOMPLETE_TRIPS_SQL
 from tallyhouse.sources import datasets
 from tests.compare import assert_matches_sql
@@ -22,7 +24,7 @@ COMMANDS = {
     "sessions @web_sessions --threshold 3 --protected-country Norvia": "masked_sessions",
     "activity @user_records @activity_log --cells @activity_cells --multiline": "login_leaders",
     f"ads {AD_SOURCES} --week 2024-11-24 --multiline": "integrated_ads",
-    "flights @ --route LAX ATL --multiline": "rows_rejected",
+    "flights @ --route LAX-ATL --multiline": "rows_rejected",
     "reload-airport @arrivals arrivals QBA --multiline": "QBA",
     "merge-traffic @web_sessions july": "Norvia",
     "follow-sessions @web_sessions --files-per-batch 1": "Norvia",
@@ -76,6 +78,23 @@ def test_a_single_result_is_written_whole(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), odd_dir, INCOMPLETE_TRIPS_SQL)
 
 
+def test_options_reach_a_single_result(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "result")
+    options = ["--week", "2024-11-24", "--k", "50", "--output", output]
+    main(["query", "regional_trends", odd_dir, *options])
+    expected = REGIONAL_TRENDS_SQL.replace("2024-12-01", "2024-11-24").replace("<= 5", "<= 50")
+    assert_matches_sql(spark.read.parquet(output), odd_dir, expected)
+
+
+def test_sql_reads_raw_tables_and_single_results(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "result")
+    statement = """SELECT country, pageviews FROM country_traffic
+        WHERE country IN (SELECT country_name FROM search_trends WHERE score = 100)"""
+    main(["sql", odd_dir, statement, "--using", "country_traffic", "--output", output])
+    expected = f"WITH country_traffic AS ({COUNTRY_TRAFFIC_SQL}) {statement}"
+    assert_matches_sql(spark.read.parquet(output), odd_dir, expected)
+
+
 def test_the_list_describes_each_result(capsys):
     main(["list"])
     lines = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -6,7 +6,7 @@ import pytest
 from tallyhouse.plans.flights import ingest, queries, reports, sql
 from tallyhouse.plans.flights.job import run_flight_job
 from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, DIRECTIONS
-from tallyhouse.plans.flights.routes import FLIGHT_KEY, match_route
+from tallyhouse.plans.flights.routes import FLIGHT_KEY, Route, match_route
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.delimited import MULTILINE
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -102,6 +102,7 @@ def test_a_reload_replaces_one_airport_and_its_quarantine(warehouse, tmp_path, f
         expected = [("ATL", "1"), *(("LAX", it) for it in flights)]
         assert_same_rows(stored.select("airport", "flight_no"), expected)
         assert later.read(ARRIVALS.quarantine).isEmpty()
+        assert later.read(ARRIVALS.lines).count() == len(expected)
 
 
 def test_a_stopped_job_resumes_and_new_files_start_it_over(warehouse, tmp_path):
@@ -128,6 +129,13 @@ def test_a_stopped_job_resumes_and_new_files_start_it_over(warehouse, tmp_path):
     ]:
         assert_matches_sql(result, data_dir, expected)
 
+    arrived, left = (ingest.explain_quarantine(later.read(it.quarantine), it) for it in DIRECTIONS)
+    assert_matches_sql(arrived.union(left).drop("raw_line"), data_dir, sql.FLIGHT_REJECTS_SQL)
+
+    run_flight_job(later, str(root), Route("LAX", "ATL"), MULTILINE)
+    assert sorted(later.read("arrivals").inputFiles()) == finished
+    assert rows_of(later.read("route_delays").select("destination").distinct()) == [("ATL",)]
+
     write_flight_files(root, ARRIVALS, [line(ARRIVALS, "NEW")])
     report = run_flight_job(later, str(root), dialect=MULTILINE)
     assert rows_of(report.where("airport = 'NEW'")) == [("arrival", "NEW", 1, 1, 0)]

@@ -3,7 +3,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import JoinLimits, join_on, lookup_join, skew_join
+from tallyhouse.operators.joins import JoinLimits, join_on, key_filter, lookup_join, skew_join
 from tallyhouse.operators.sizing import materialize_and_measure, occupy_cores
 from tests.compare import assert_same_rows, rows_of
 from tests.helpers import plan_of, settings
@@ -73,6 +73,18 @@ def test_salting_refuses_joins_that_it_would_change(facts, other):
         skew_join(facts, other, ["key"], "full")
 
 
+def test_a_key_filter_keeps_every_match_and_lists_only_a_few_keys(spark):
+    keys = spark.createDataFrame([("a",), ("a",), ("",), ("x" * 9000,)], "key string")
+    values = spark.createDataFrame([("a",), ("A",), ("",), ("x" * 9000,), (None,)], "it string")
+
+    def kept(rows, limit):
+        return values.where(key_filter(rows, "key", JoinLimits(listed_keys=limit))(values.it))
+
+    assert_same_rows(kept(keys, 3), keys.distinct())
+    assert_same_rows(kept(keys, 2), values)
+    assert kept(keys.limit(0), 3).isEmpty()
+
+
 def test_only_small_inputs_are_dealt_out(spark):
     assert "Exchange" in plan_of(occupy_cores(spark.range(10)))
     assert "Exchange" not in plan_of(occupy_cores(spark.range(10**12)))

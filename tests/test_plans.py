@@ -5,8 +5,10 @@ import re
 import pytest
 
 from tallyhouse.plans.activity import queries as activity
+from tallyhouse.plans.activity.log import typed_log
 from tallyhouse.plans.ads import queries as ads
 from tallyhouse.plans.ads import trends
+from tallyhouse.plans.ads.ingest import timed_logs
 from tallyhouse.plans.flights import ingest
 from tallyhouse.plans.flights import queries as flights
 from tallyhouse.plans.flights.records import DEPARTURES
@@ -48,6 +50,20 @@ def test_click_through_rates_read_neither_terms_nor_times_nor_sessions(spark, sa
     assert not re.search("term|score|log_time|totals", columns)
 
 
+@pytest.mark.parametrize("query", [ads.ctr_by_ad, ads.missing_score_share])
+def test_reports_that_need_only_tallies_do_not_read_the_trends_again(spark, sample_dir, query):
+    assert not any("search_trends" in path for path in query(spark, sample_dir).inputFiles())
+
+
+def test_a_time_is_parsed_once_even_where_it_is_filtered_on(spark, sample_dir):
+    for rows in (
+        typed_log(load(spark, sample_dir, "activity_log")),
+        timed_logs(load(spark, sample_dir, "customer_logs")),
+        ads.weekly_ads_and_trends(spark, sample_dir),
+    ):
+        assert plan_of(rows).count("RLIKE") == 1
+
+
 def test_term_sketches_are_built_once_for_all_grains(spark, sample_dir):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         assert plan_of(ads.approx_term_counts(spark, sample_dir)).count("ReadSchema") == 1
@@ -61,5 +77,6 @@ def test_a_route_reads_only_its_airport(spark, warehouse, sample_dir):
 def test_flight_validation_is_short_enough_to_be_compiled(spark, sample_dir, capsys):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         flights.route_delay_summary(spark, sample_dir).explain("codegen")
+        DEPARTURES.checked(load(spark, sample_dir, "flight_departures")).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD

@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.operators import regression
 from tallyhouse.operators.counting import repeat_rows
 from tallyhouse.operators.regression import LeastSquares, LinearModel
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.helpers import reopened
 from tests.least_squares import DirectFit
 
@@ -70,6 +70,12 @@ def test_a_weight_counts_as_copies(frame):
     assert predictions(weighted, frame) == pytest.approx(predictions(repeated, frame))
 
 
+def test_a_weight_counts_as_copies_in_the_measures(frame, summary):
+    models = {"line": summary.fit(["a", "gappy"])}
+    repeated = regression.evaluate(models, repeat_rows(frame, "copies"), "y")
+    assert_same_rows(regression.evaluate(models, frame, "y", "copies"), repeated)
+
+
 def test_selection_prefers_the_earlier_twin_and_skips_what_does_not_help(summary):
     assert summary.select_features(["useless", "b", "twice_a", "a", "flat"]) == ["twice_a", "b"]
 

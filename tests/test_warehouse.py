@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from tallyhouse.session import together
 from tallyhouse.sources import files
 from tallyhouse.sources.merge_table import MergeTable
-from tallyhouse.sources.warehouse import JSON_LINES, ResumableWarehouse, Storage, run_key
+from tallyhouse.sources.warehouse import (
+    JSON_LINES,
+    ResumableWarehouse,
+    ScratchWarehouse,
+    Storage,
+    run_key,
+)
 from tests.compare import assert_same_rows, rows_of
 from tests.helpers import Stopped, reopened, stopping_at
 
@@ -91,6 +97,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert folder.startswith(files.qualify(spark, shared) + "/")
 
 
+def test_discarding_a_scratch_warehouse_spares_the_files_that_it_only_registered(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    scratch = ScratchWarehouse(spark, "test")
+    scratch.replace("copy", scratch.register("input", "id BIGINT", path=str(tmp_path / "input")))
+    scratch.discard()
+    assert not spark.catalog.databaseExists(scratch.namespace)
+    assert spark.read.parquet(str(tmp_path / "input")).count() == 3
+
+
 def test_a_cluster_gets_no_local_scratch_space():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
