@@ -19,9 +19,9 @@ from tallyhouse.plans.ads.ingest import ingest_totals
 from tallyhouse.plans.ads.job import AdSources, run_ad_job
 from tallyhouse.plans.ads.reports import REPORT_WEEK
 from tallyhouse.plans.flights import queries as flight_queries
-from tallyhouse.plans.flights.ingest import reload_airport
-from tallyhouse.plans.flights.job import run_flight_job
-from tallyhouse.plans.flights.records import DIRECTIONS
+from tallyhouse.plans.flights.ingest import open_published, reload_airport
+from tallyhouse.plans.flights.job import run_delay_reports, run_flight_job
+from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, DIRECTIONS
 from tallyhouse.plans.flights.routes import DEFAULT_ROUTE, Route
 from tallyhouse.plans.sessions import queries as session_queries
 from tallyhouse.plans.sessions.job import run_session_job
@@ -175,11 +175,12 @@ def _add_batch_jobs(add_job: AddJob) -> None:
     command = add_job(
         "ads",
         "build the ad analysis table, its reports and the conversion models",
-        lambda house, it: run_ad_job(house, _ad_sources(it), it.week, _dialect(it)),
+        lambda house, it: run_ad_job(house, _ad_sources(it), it.week, _dialect(it), it.dashboard),
     )
     for source in fields(AdSources):
         command.add_argument(f"--{source.name.replace('_', '-')}", required=True, metavar="PATH")
     command.add_argument("--week", type=date.fromisoformat, default=REPORT_WEEK)
+    command.add_argument("--dashboard", action="store_true", help="also store dashboard tables")
     _add_dialect(command)
 
     command = add_job(
@@ -191,6 +192,14 @@ def _add_batch_jobs(add_job: AddJob) -> None:
     _add_route(command)
     _add_dialect(command)
 
+    add_job(
+        "delay-reports",
+        "store the reports on all routes of the flights that the warehouse holds",
+        lambda house, _: run_delay_reports(
+            house, open_published(house, DEPARTURES), open_published(house, ARRIVALS)
+        ),
+    )
+
     command = add_job(
         "reload-airport",
         "replace one airport's stored flights by a new delivery",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import empty_as_null
 
 OUTCOME = "outcome"
-OUTCOMES = ACCEPTED, REJECTED = "accepted", "rejected"
+ACCEPTED, REJECTED = "accepted", "rejected"
 
 
 @dataclass(frozen=True)

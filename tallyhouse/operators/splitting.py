@@ -56,7 +56,7 @@ def store_split(warehouse: Warehouse, table: str, rows: Rows) -> Split:
     full = warehouse.replace(table, rows, Storage(partition_by=("split",)))
     schema = full.drop("split").schema
     train, test = (
-        warehouse.register_part(f"{table}_{part}", schema, f"{table}/split={part}")
+        warehouse.register_folder(f"{table}_{part}", schema, f"{table}/split={part}")
         for part in (TRAIN, TEST)
     )
     return Split(full, train, test)

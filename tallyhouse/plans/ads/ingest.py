@@ -110,7 +110,7 @@ def ingest_totals(warehouse: Warehouse, path: str, dialect: Dialect = LINES) ->
 
     def register(table: str, outcome: str, part: DataFrame) -> DataFrame:
         folder = f"ad_performance_lines/{OUTCOME}={outcome}"
-        return warehouse.register_part(table, part.schema, folder, JSON_LINES)
+        return warehouse.register_folder(table, part.schema, folder, JSON_LINES)
 
     register("ad_performance_quarantine", REJECTED, lines.drop(RECORD, OUTCOME))
     return register("ad_performance", ACCEPTED, lines.select("ad_id", RECORD))

@@ -37,12 +37,13 @@ def run_ad_job(
     sources: AdSources,
     week: date = reports.REPORT_WEEK,
     dialect: Dialect = LINES,
+    dashboard: bool = False,
 ) -> DataFrame:
     """Run the whole analysis, and return the row counts of the cleaned and integrated tables.
 
     Models, and the tables that they learn from and produce, go to a namespace of their own.
     Started again over the same files, the job keeps the tables that it had finished and builds the
-    rest, so another week costs only the reports.
+    rest, so another week costs only the reports, and adding the ``dashboard`` only its tables.
     """
     spark = warehouse.spark
     run = ResumableWarehouse(warehouse, run_key(spark, list(astuple(sources)), dialect))
@@ -52,6 +53,8 @@ def run_ad_job(
         store_models(run.annex("model"), run.replace("integrated_ads", mart.integrated))
 
     together(spark, integrate_and_model, lambda: store_reports(run.depending_on(week), mart, week))
+    if dashboard:
+        store_dashboard(run, mart)
     return row_counts({table: run.read(table) for table in COUNTED_TABLES})
 
 
@@ -103,6 +106,20 @@ def store_reports(warehouse: Warehouse, mart: AdMart, week: date) -> None:
     )
 
 
+def store_dashboard(warehouse: Warehouse, mart: AdMart) -> None:
+    """Store the breakdowns that a dashboard shows beside the tables of `store_reports`."""
+    top_terms = warehouse.read("top_terms_by_country")
+    warehouse.replace_all(
+        {
+            "ctr_by_region": lambda: reports.mean_ctr(mart, ad_keys=["region_id"]),
+            "ctr_by_week": lambda: reports.mean_ctr(mart, trend_keys=["week_start"]),
+            "term_drilldown": lambda: reports.drill_down(mart, top_terms),
+            "distinct_country_terms": lambda: trends.country_terms(mart.trends),
+            "missing_score_share": lambda: reports.share_missing_scores(mart),
+        }
+    )
+
+
 def store_models(warehouse: Warehouse, integrated: DataFrame) -> None:
     """Store the train and test tables, save both conversion models, and store how far they err."""
     examples = conversions.store_examples(warehouse, conversions.split_rows(integrated))

@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.quality import OUTCOME, OUTCOMES
+from tallyhouse.operators.quality import ACCEPTED, OUTCOME, REJECTED
 from tallyhouse.plans.flights.records import DIRECTIONS, Direction
 from tallyhouse.session import together
 from tallyhouse.sources import delimited
+from tallyhouse.sources.datasets import text_schema
 from tallyhouse.sources.delimited import LINES, MULTILINE, Dialect
 from tallyhouse.sources.warehouse import Storage, Warehouse
 
@@ -43,9 +44,22 @@ def publish(warehouse: Warehouse, raw: DataFrame, direction: Direction) -> DataF
     Both are CSV files per airport that name the file each line came from. The quarantine keeps
     the fields as they were written; `explain_quarantine` says what is wrong with them.
     """
-    lines = warehouse.replace(direction.lines, lambda: direction.checked(raw), CSV_BY_OUTCOME)
-    _register_parts(warehouse, lines, direction)
-    return direction.from_partitions(warehouse.read(direction.table))
+    warehouse.replace(direction.lines, lambda: direction.checked(raw), CSV_BY_OUTCOME)
+    return open_published(warehouse, direction)
+
+
+def open_published(warehouse: Warehouse, direction: Direction) -> DataFrame:
+    """Register the two tables that `publish` stored, in any session, and return the typed one."""
+    columns = [*direction.fields, "file_name", "airport"]
+    types = {name: it.value_type for name, it in direction.types.items()}
+    typed = ", ".join(f"{name} {types.get(name, 'string')}" for name in columns)
+
+    def register(table: str, schema: str, outcome: str) -> DataFrame:
+        folder = f"{direction.lines}/{OUTCOME}={outcome}"
+        return warehouse.register_folder(table, schema, folder, CSV_BY_AIRPORT)
+
+    register(direction.quarantine, text_schema(columns), REJECTED)
+    return direction.from_partitions(register(direction.table, typed, ACCEPTED))
 
 
 def ingest_folders(
@@ -70,9 +84,10 @@ def reload_airport(
     """
     raw = read_airport_folders(warehouse.spark, folder, direction, dialect)
     lines = direction.checked(raw.where(F.col("airport") == airport))
-    _register_parts(warehouse, lines, direction)
-
-    accepted, rejected = _parts(lines, direction)
+    values = {name: F.col(name).cast(it.value_type) for name, it in direction.types.items()}
+    accepted = lines.where(F.col(OUTCOME) == ACCEPTED).drop(OUTCOME).withColumns(values)
+    rejected = lines.where(F.col(OUTCOME) == REJECTED).drop(OUTCOME)
+    open_published(warehouse, direction)
     stored, _ = together(
         warehouse.spark,
         lambda: warehouse.replace_partition(direction.table, accepted, "airport", airport),
@@ -83,20 +98,6 @@ def reload_airport(
     return direction.from_partitions(stored)
 
 
-def _parts(lines: DataFrame, direction: Direction) -> tuple[DataFrame, DataFrame]:
-    """Of checked lines, the accepted ones with their types and the rejected ones as text."""
-    accepted, rejected = (lines.where(F.col(OUTCOME) == it).drop(OUTCOME) for it in OUTCOMES)
-    values = {name: F.col(name).cast(it.value_type) for name, it in direction.types.items()}
-    return accepted.withColumns(values), rejected
-
-
-def _register_parts(warehouse: Warehouse, lines: DataFrame, direction: Direction) -> None:
-    tables = (direction.table, direction.quarantine)
-    for table, outcome, part in zip(tables, OUTCOMES, _parts(lines, direction)):
-        folder = f"{direction.lines}/{OUTCOME}={outcome}"
-        warehouse.register_part(table, part.schema, folder, CSV_BY_AIRPORT)
-
-
 def explain_quarantine(quarantine: DataFrame, direction: Direction) -> DataFrame:
     """The lines of a stored quarantine with their faults; see `Direction.rejected`."""
     return direction.rejected(quarantine.fillna("", ["airport", "file_name"]))

@@ -1,12 +1,12 @@
-"""The flight job: from folders of raw files to the table of one route."""
+"""The flight jobs: from folders of raw files to the table of one route, and on to the reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.quality import ACCEPTED, OUTCOME, REJECTED
-from tallyhouse.plans.flights import ingest
+from tallyhouse.operators.quality import ACCEPTED, OUTCOME, REJECTED, row_counts
+from tallyhouse.plans.flights import ingest, reports, routes
 from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, DIRECTIONS
 from tallyhouse.plans.flights.routes import DEFAULT_ROUTE, Route, match_route
 from tallyhouse.session import together
@@ -40,6 +40,30 @@ def run_flight_job(
     return _load_report(outcomes)
 
 
+def run_delay_reports(
+    warehouse: Warehouse, departures: DataFrame, arrivals: DataFrame
+) -> DataFrame:
+    """Store every delay report over typed lines, and return the row counts of those tables.
+
+    The costly steps, dropping redelivered lines and matching all routes, are taken once and
+    stored. Every table is rebuilt, so after a stop the job is simply run again.
+    """
+    flights = warehouse.replace("distinct_departures", routes.drop_redeliveries(departures))
+    matched = routes.match_network(flights, routes.drop_redeliveries(arrivals))
+    network = warehouse.replace("network_route_delays", matched)
+    tables = warehouse.replace_all(
+        {
+            "route_delay_summary": reports.summarize_routes(network),
+            "worst_routes": lambda: reports.rank_worst_routes(network),
+            "delay_correlations": reports.correlate_delays(network),
+            "delay_cause_shares": reports.share_delay_causes(flights),
+            "delay_by_departure_hour": reports.delays_by_hour(flights),
+            "arrival_delay_metrics": lambda: reports.model_arrival_delay(warehouse, network),
+        }
+    )
+    return row_counts({"network_route_delays": network, **tables})
+
+
 def _store_counts(warehouse: Warehouse) -> DataFrame:
     """Count the stored lines of each file in all, and by outcome; return the latter."""
     lines = {direction: warehouse.read(direction.lines) for direction in DIRECTIONS}

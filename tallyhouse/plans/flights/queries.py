@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.flights import reports, routes
+from tallyhouse.plans.flights import job, reports, routes
 from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, append_movements
-from tallyhouse.plans.flights.routes import DEFAULT_ROUTE, Route
+from tallyhouse.plans.flights.routes import DEFAULT_ROUTE, Route, drop_redeliveries
 from tallyhouse.sources.datasets import load
 from tallyhouse.sources.warehouse import ScratchWarehouse
 
@@ -15,16 +15,17 @@ def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "flight_departures"), load(spark, data_dir, "flight_arrivals")
 
 
-def _departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DEPARTURES.accepted(load(spark, data_dir, "flight_departures"))
+def _typed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    departures, arrivals = _raw(spark, data_dir)
+    return DEPARTURES.accepted(departures), ARRIVALS.accepted(arrivals)
 
 
-def _typed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _departures(spark, data_dir), ARRIVALS.accepted(load(spark, data_dir, "flight_arrivals"))
+def _departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drop_redeliveries(DEPARTURES.accepted(load(spark, data_dir, "flight_departures")))
 
 
 def _network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routes.match_network(*_typed(spark, data_dir))
+    return routes.match_network(*map(drop_redeliveries, _typed(spark, data_dir)))
 
 
 def flight_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +93,8 @@ def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out errors of a saved model that predicts the arrival delay at take-off."""
     warehouse = ScratchWarehouse(spark, "flights")
     return reports.model_arrival_delay(warehouse, _network(spark, data_dir))
+
+
+def delay_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all delay reports from one match of the network, and count the rows of each."""
+    return job.run_delay_reports(ScratchWarehouse(spark, "flights"), *_typed(spark, data_dir))

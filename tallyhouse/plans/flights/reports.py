@@ -1,4 +1,7 @@
-"""Delay reports. ``network`` is the result of `routes.match_network`."""
+"""Delay reports.
+
+``departures`` are typed lines without redeliveries, and ``network`` is `routes.match_network`.
+"""
 
 from __future__ import annotations
 
@@ -62,18 +65,16 @@ def rank_worst_routes(network: DataFrame, k: int = 5) -> DataFrame:
 
 
 def share_delay_causes(departures: DataFrame) -> DataFrame:
-    """Each airport's delay minutes by cause and in total. Redelivered lines count once."""
+    """Each airport's delay minutes by cause and in total."""
     minutes = {cause: F.sum(field) for cause, field in DELAY_CAUSE_FIELDS.items()}
-    return share_table(departures.distinct(), ["airport"], minutes, "cause", "delay_minutes")
+    return share_table(departures, ["airport"], minutes, "cause", "delay_minutes")
 
 
 def delays_by_hour(departures: DataFrame) -> DataFrame:
-    """Each airport's mean departure delay per scheduled hour. Redelivered lines count once."""
+    """Each airport's mean departure delay per scheduled hour."""
     hour = F.substring("scheduled_departure", 1, 2).try_cast("bigint").alias("scheduled_hour")
-    return (
-        departures.distinct()
-        .groupBy("airport", hour)
-        .agg(F.count("*").alias("flight_count"), F.avg("delay_mins").alias("mean_departure_delay"))
+    return departures.groupBy("airport", hour).agg(
+        F.count("*").alias("flight_count"), F.avg("delay_mins").alias("mean_departure_delay")
     )
 
 

@@ -75,23 +75,24 @@ def match_route(
     )
 
 
+def drop_redeliveries(lines: DataFrame) -> DataFrame:
+    """Keep one of the typed lines that are equal in every field, whichever files they were in."""
+    return lines.distinct()
+
+
 def match_network(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Every departure with the arrivals of the same route, carrier, number and date.
 
-    Lines that were delivered more than once count once. What then remains of a hot key, such as
-    the missing one, is split by adaptive execution, since both sides are freshly shuffled.
+    Pass both through `drop_redeliveries` first, or copies of a line multiply each other. What then
+    remains of a hot key is split by adaptive execution, since both sides are freshly shuffled.
     """
     keys = [*ROUTE_KEY, "carrier_code", "flight_date", "flight_no"]
-    flights = (
-        departures.distinct()
-        .withColumnsRenamed({"airport": "origin", "delay_mins": "delay_mins_departure"})
-        .select(*keys, "scheduled_elapsed", "taxi_out_mins", "delay_mins_departure")
-    )
-    landings = (
-        arrivals.distinct()
-        .withColumnsRenamed({"airport": "destination", "delay_mins": "delay_mins_arrival"})
-        .select(*keys, F.lit(True).alias("matched"), "delay_mins_arrival")
-    )
+    flights = departures.withColumnsRenamed(
+        {"airport": "origin", "delay_mins": "delay_mins_departure"}
+    ).select(*keys, "scheduled_elapsed", "taxi_out_mins", "delay_mins_departure")
+    landings = arrivals.withColumnsRenamed(
+        {"airport": "destination", "delay_mins": "delay_mins_arrival"}
+    ).select(*keys, F.lit(True).alias("matched"), "delay_mins_arrival")
     return flights.join(landings, keys, "left").withColumn("matched", F.isnotnull("matched"))
 
 

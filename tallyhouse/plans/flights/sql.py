@@ -182,3 +182,13 @@ SELECT origin, destination, count(*) AS departure_count,
 FROM per_departure
 GROUP BY ALL
 """
+
+DELAY_REPORT_RUN_SQL = f"""
+SELECT 'network_route_delays' AS stage, count(*) AS row_count FROM ({NETWORK_ROUTE_DELAYS_SQL})
+UNION ALL SELECT 'route_delay_summary', count(*) FROM ({ROUTE_DELAY_SUMMARY_SQL})
+UNION ALL SELECT 'worst_routes', count(*) FROM ({WORST_ROUTES_SQL})
+UNION ALL SELECT 'delay_correlations', count(*) FROM ({DELAY_CORRELATIONS_SQL})
+UNION ALL SELECT 'delay_cause_shares', count(*) FROM ({DELAY_CAUSE_SHARES_SQL})
+UNION ALL SELECT 'delay_by_departure_hour', count(*) FROM ({DELAY_BY_DEPARTURE_HOUR_SQL})
+UNION ALL SELECT 'arrival_delay_metrics', 1
+"""

@@ -42,11 +42,17 @@ def build_session(
     return spark
 
 
-def _local_defaults(spark: SparkSession) -> dict[str, int]:
-    """Spark's defaults suit a cluster. One machine needs fewer tasks, and none to list files."""
+def _local_defaults(spark: SparkSession) -> dict[str, str]:
+    """Where Spark's own defaults suit a cluster but not one machine."""
     return {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Listing folders in a job gains nothing without other machines to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        # On a local disk, the default starts several processes for each file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
     }
 
 

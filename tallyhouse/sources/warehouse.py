@@ -134,12 +134,12 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(self.name(table))
         return self.read(table)
 
-    def register_part(
+    def register_folder(
         self, table: str, schema: StructType | str, folder: str, storage: Storage = PARQUET
     ) -> DataFrame:
-        """Make a partition of a stored table, such as ``trips/split=test``, a table of its own.
+        """Make a folder of the warehouse a table, which is empty if there is no such folder yet.
 
-        This is how one pass over the rows fills several tables.
+        With partition folders, such as ``trips/split=test``, one write fills several tables.
         """
         files.make_folder(self.spark, self.path(folder))
         return self.register(table, schema, storage, self.path(folder))
@@ -210,7 +210,7 @@ class ResumableWarehouse(Warehouse):
     def replace(self, table: str, rows: Rows, storage: Storage = PARQUET) -> DataFrame:
         progress = self.progress(table)
         finished = progress.read()
-        if finished.get("run") == self.key:
+        if finished.get("run") == self.key and files.exists(self.spark, self.path(table)):
             log.info("Kept %s, which an earlier attempt finished", self.name(table))
             return self.register(table, finished["schema"], storage)
         if finished:

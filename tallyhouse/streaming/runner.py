@@ -68,7 +68,12 @@ def run(warehouse: Warehouse, sinks: Sequence[Sink], options: StreamOptions) ->
 
     If one stream fails, the others are stopped and its error is raised.
     """
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    trigger = {"availableNow": True}
+    if options.interval:
+        trigger = {"processingTime": options.interval}
+        # Such a run does not end, so its tables have to be queryable from the start.
+        for sink in sinks:
+            sink.publish()
     with ExitStack() as started:
         queries = []
         with _settings(warehouse.spark, _stream_settings(warehouse.spark)):

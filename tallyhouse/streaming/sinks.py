@@ -32,7 +32,7 @@ def append_sink(
     writer = rows.writeStream.format("parquet").option("path", warehouse.path(table))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return Sink(table, writer, lambda: warehouse.register(table, rows.schema))
+    return Sink(table, writer, lambda: warehouse.register_folder(table, rows.schema, table))
 
 
 def upsert_sink(warehouse: Warehouse, table: str, totals: DataFrame, keys: Sequence[str]) -> Sink:

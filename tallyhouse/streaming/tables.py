@@ -62,7 +62,7 @@ class LiveTable(ABC):
         batch, side = self._state["batch"], self._state["side"]
         changes = f"{self.name}_changes_{side}"
         schema = f"{self._schema.toDDL()}, batch BIGINT"
-        self._warehouse.register_part(changes, schema, f"{self.name}/{side}", _ALL_FILES)
+        self._warehouse.register_folder(changes, schema, f"{self.name}/{side}", _ALL_FILES)
         applied = f"SELECT * FROM {self._warehouse.name(changes)} WHERE batch <= {batch}"
         query = f"WITH changes AS ({applied}) {self._current_rows()}"
         return self._warehouse.define_view(self.name, query)

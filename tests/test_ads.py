@@ -113,7 +113,7 @@ def test_a_stopped_job_resumes_without_redoing_finished_tables(warehouse, odd_di
     with stopping_at("complex_model"):
         run_ad_job(reopened(warehouse), sources, dialect=MULTILINE)
     later = reopened(warehouse)
-    report = run_ad_job(later, sources, dialect=MULTILINE)
+    report = run_ad_job(later, sources, dialect=MULTILINE, dashboard=True)
 
     assert sorted(later.read("ad_info").inputFiles()) == sorted(finished)
     for result, expected in [
@@ -123,6 +123,11 @@ def test_a_stopped_job_resumes_without_redoing_finished_tables(warehouse, odd_di
         (unnest_totals(later.read("integrated_ads")), sql.INTEGRATED_ADS_SQL),
         (later.read("regional_trends"), sql.REGIONAL_TRENDS_SQL),
         (later.read("top_terms_by_country"), sql.TOP_TERMS_BY_COUNTRY_SQL),
+        (later.read("term_drilldown"), sql.TERM_DRILLDOWN_SQL),
+        (later.read("distinct_country_terms"), sql.DISTINCT_COUNTRY_TERMS_SQL),
+        (later.read("missing_score_share"), sql.MISSING_SCORE_SHARE_SQL),
+        (later.read("ctr_by_region").drop("row_count"), sql.CTR_BY_REGION_SQL),
+        (later.read("ctr_by_week").drop("row_count"), sql.CTR_BY_WEEK_SQL),
         (later.read("ctr_overall"), sql.CTR_OVERALL_SQL),
         (later.read("ad_correlations"), sql.AD_CORRELATIONS_SQL),
         (later.read("ctr_by_country"), sql.CTR_BY_COUNTRY_SQL),

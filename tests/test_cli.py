@@ -25,6 +25,7 @@ COMMANDS = {
     "activity @user_records @activity_log --cells @activity_cells --multiline": "login_leaders",
     f"ads {AD_SOURCES} --week 2024-11-24 --multiline": "integrated_ads",
     "flights @ --route LAX-ATL --multiline": "rows_rejected",
+    "delay-reports": "worst_routes",
     "reload-airport @arrivals arrivals QBA --multiline": "QBA",
     "merge-traffic @web_sessions july": "Norvia",
     "follow-sessions @web_sessions --files-per-batch 1": "Norvia",

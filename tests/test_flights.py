@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from tallyhouse.plans.flights import ingest, queries, reports, sql
-from tallyhouse.plans.flights.job import run_flight_job
+from tallyhouse.plans.flights.job import run_delay_reports, run_flight_job
 from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, DIRECTIONS
 from tallyhouse.plans.flights.routes import FLIGHT_KEY, Route, match_route
-from tallyhouse.sources.datasets import SCHEMAS
+from tallyhouse.sources.datasets import SCHEMAS, load
 from tallyhouse.sources.delimited import MULTILINE
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.helpers import fits_file_name, reopened, stopping_at, write_csv_file, write_flight_files
@@ -25,6 +25,7 @@ STATED = {
     queries.delay_by_departure_hour: sql.DELAY_BY_DEPARTURE_HOUR_SQL,
     queries.delay_correlations: sql.DELAY_CORRELATIONS_SQL,
     queries.route_match_audit: sql.ROUTE_MATCH_AUDIT_SQL,
+    queries.delay_report_run: sql.DELAY_REPORT_RUN_SQL,
 }
 
 
@@ -105,6 +106,22 @@ def test_a_reload_replaces_one_airport_and_its_quarantine(warehouse, tmp_path, f
         assert later.read(ARRIVALS.lines).count() == len(expected)
 
 
+def test_a_later_session_reports_on_the_published_flights(spark, warehouse, odd_dir):
+    for direction in DIRECTIONS:
+        ingest.publish(warehouse, load(spark, odd_dir, f"flight_{direction.table}"), direction)
+    later = reopened(warehouse)
+    run_delay_reports(later, *(ingest.open_published(later, it) for it in (DEPARTURES, ARRIVALS)))
+    for query in (
+        queries.network_route_delays,
+        queries.route_delay_summary,
+        queries.worst_routes,
+        queries.delay_correlations,
+        queries.delay_cause_shares,
+        queries.delay_by_departure_hour,
+    ):
+        assert_matches_sql(later.read(query.__name__), odd_dir, STATED[query])
+
+
 def test_a_stopped_job_resumes_and_new_files_start_it_over(warehouse, tmp_path):
     root, tables = tmp_path / "input", {}
     for direction in DIRECTIONS:
@@ -124,6 +141,7 @@ def test_a_stopped_job_resumes_and_new_files_start_it_over(warehouse, tmp_path):
         (report, sql.FLIGHT_LOAD_REPORT_SQL),
         (later.read("route_delays"), sql.ROUTE_DELAYS_SQL),
         (later.read("flight_file_counts"), sql.FLIGHT_FILE_COUNTS_SQL),
+        (ingest.count_lines(later.spark, str(root), MULTILINE), sql.FLIGHT_FILE_COUNTS_SQL),
         (ARRIVALS.from_partitions(later.read("arrivals")), sql.TYPED_ARRIVALS_SQL),
         (DEPARTURES.from_partitions(later.read("departures")), sql.TYPED_DEPARTURES_SQL),
     ]:

@@ -1,6 +1,8 @@
 """Each incremental job gets its rows in three deliveries, is stopped once, and is restarted."""
 
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pytest
@@ -181,6 +183,25 @@ def test_flight_files_in_new_folders(feed, warehouse, inbox, tmp_path):
     assert_matches_sql(faults.drop("raw_line"), data_dir, flights_sql.FLIGHT_REJECTS_SQL)
 
 
+def test_a_job_that_keeps_running_can_be_queried_meanwhile(spark, warehouse, inbox, tmp_path):
+    lines = flight_parts(ARRIVALS)[0]
+    folder = write_flight_files(inbox, ARRIVALS, lines)
+    data_dir = write_tables(tmp_path / "tables", {"flight_arrivals": lines})
+    options = StreamOptions(interval="1 second", dialect=MULTILINE)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(flights.follow_flight_files, warehouse, folder, ARRIVALS, options)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            spark.catalog.refreshTable(warehouse.name("live_arrival_lines"))
+            stored = warehouse.read("live_arrivals")
+            assert_matches_sql(stored, data_dir, flights_sql.TYPED_ARRIVALS_SQL)
+        finally:
+            query.stop()
+
+
 @pytest.mark.parametrize(
     "early, late, stop",
     [
