@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import SCAN_SPLIT_BYTES, input_bytes, materialize_and_measure
+from tallyhouse.operators.sizing import (
+    SCAN_SPLIT_BYTES,
+    input_bytes,
+    materialize_and_measure,
+    row_bytes,
+)
 
 
 @dataclass(frozen=True)
@@ -24,8 +27,10 @@ class JoinLimits:
     # A key with more rows than this is split between tasks.
     rows_per_task: int = 250_000
     sample_fraction: float = 0.002
-    # Keys beyond the hottest few are joined unsalted, where adaptive execution splits them.
+    # The list of hot keys is broadcast, so it is bounded in number and width. Any further keys are
+    # joined unsalted, where adaptive execution splits them.
     hot_keys: int = 200
+    hot_key_bytes: int = 100_000
     splits_per_key: int = 10_000
     # The most keys that are listed in a filter ahead of a join.
     listed_keys: int = 1000
@@ -53,45 +58,68 @@ def skew_join(
     how: str = "inner",
     null_safe: bool = False,
     limits: JoinLimits = DEFAULT_LIMITS,
+    both_sides: bool = False,
 ) -> DataFrame:
     """Inner or left join of two large inputs, in which a few keys may dominate ``facts``.
 
-    A sample finds the hot keys. Their fact rows are dealt out over several tasks, and their rows
-    of the other side are repeated for each. All other keys are joined as usual.
+    A sample finds the hot keys. Their rows are dealt out over several tasks, and their rows of the
+    opposite side are repeated for each. All other keys are joined as usual. Set ``both_sides`` if
+    a key may dominate ``other`` too, which adaptive execution cannot split in a left join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
-    # Both sides must hash a key alike, so both take it in the type that the facts have.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot = _hot_keys(facts, key_hash, limits)
-    if not hot:
-        return join_on(facts, other, keys, how, null_safe)
-
-    counts = F.from_json(F.lit(json.dumps(hot)), "map<string,int>").cast("map<bigint,int>")
-    splits = F.when(key_hash.isin(list(hot)), counts[key_hash]).otherwise(1)
+    hot_in_facts = _hot_keys(facts, keys, limits)
+    hot_in_other = _hot_keys(other, keys, limits) if both_sides else None
+    salts = []
+    if hot_in_facts is not None:
+        # A left join keeps the facts without a key, so they are dealt out like any others.
+        facts = _deal(_with_splits(facts, hot_in_facts, keys, True), "_fact_salt")
+        other = _repeat(_with_splits(other, hot_in_facts, keys, null_safe), "_fact_salt")
+        salts.append("_fact_salt")
+    if hot_in_other is None:
+        return join_on(facts, other, [*keys, *salts], how, null_safe).drop(*salts)
+
+    other = _deal(_with_splits(other, hot_in_other, keys, null_safe), "_other_salt")
+    facts = _with_splits(facts, hot_in_other, keys, null_safe)
+    facts = _repeat(facts.withColumn("_repeated", F.col("_splits") > 1), "_other_salt")
+    salts.append("_other_salt")
+    joined = join_on(facts, other.withColumn("_met", F.lit(True)), [*keys, *salts], how, null_safe)
+    # A repeated fact is known to have partners, so a copy of it that met none is not unmatched.
+    return joined.where(F.col("_met") | ~F.col("_repeated")).drop(*salts, "_met", "_repeated")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], limits: JoinLimits) -> DataFrame | None:
+    """The largest keys with the ``_splits`` that their rows need, to broadcast; or None."""
+    if input_bytes(rows) <= limits.small_input_bytes:
+        return None
+    needed = F.ceil(F.count("*") / (limits.rows_per_task * limits.sample_fraction))
+    largest = (
+        rows.sample(limits.sample_fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.least(needed, F.lit(limits.splits_per_key)).cast("int").alias("_splits"))
+        .where((F.col("_splits") > 1) & (row_bytes() <= limits.hot_key_bytes))
+        .orderBy(F.desc("_splits"))
+        .limit(limits.hot_keys)
+    )
+    # Fetched, so that both sides of the join see the same list however often they are computed.
+    listed = largest.toArrow()
+    if not listed.num_rows:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(listed, largest.schema))
+
+
+def _with_splits(rows: DataFrame, hot: DataFrame, keys: Sequence[str], nulls: bool) -> DataFrame:
+    return join_on(rows, hot, keys, "left", null_safe=nulls).fillna(1, ["_splits"])
+
+
+def _deal(rows: DataFrame, salt: str) -> DataFrame:
     # Salting by input partition parts even identical rows, and repeats itself on a task retry.
-    dealt = facts.withColumn("_salt", F.spark_partition_id() % splits)
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return join_on(dealt, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
+    return rows.withColumn(salt, F.spark_partition_id() % F.col("_splits")).drop("_splits")
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column, limits: JoinLimits) -> dict[int, int]:
-    """The hashes of the largest keys, each with the number of tasks that its rows need."""
-    if input_bytes(facts) <= limits.small_input_bytes:
-        return {}
-    sampled_per_task = limits.rows_per_task * limits.sample_fraction
-    largest = (
-        facts.sample(limits.sample_fraction, seed=0)
-        .groupBy(key_hash)
-        .count()
-        .where(F.col("count") > sampled_per_task)
-        .orderBy(F.desc("count"))
-        .take(limits.hot_keys)
-    )
-    return {
-        key: min(math.ceil(count / sampled_per_task), limits.splits_per_key)
-        for key, count in largest
-    }
+def _repeat(rows: DataFrame, salt: str) -> DataFrame:
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))
+    return rows.withColumn(salt, every_salt).drop("_splits")
 
 
 def lookup_join(

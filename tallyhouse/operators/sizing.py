@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import materialize
@@ -20,11 +20,15 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def row_bytes() -> Column:
+    """The uncompressed size of a row, taken on the safe side as that of its JSON."""
+    return F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+
+
 def materialize_and_measure(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """`materialize` rows, and give their uncompressed bytes, taken on the safe side as JSON."""
+    """`materialize` rows, and give the sum of their `row_bytes`."""
     size = Observation()
-    total = F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")
-    stored = materialize(rows.observe(size, total), label)
+    stored = materialize(rows.observe(size, F.sum(row_bytes()).alias("bytes")), label)
     return stored, size.get["bytes"] or 0
 
 

@@ -63,7 +63,7 @@ def match_route(
     landings = route.arrivals(arrivals).select(
         *keys, "origin", F.col("delay_mins").alias("delay_mins_arrival")
     )
-    return skew_join(flights, landings, keys, "left").select(
+    return skew_join(flights, landings, keys, "left", both_sides=True).select(
         "carrier_code",
         "flight_date",
         *ROUTE_KEY,

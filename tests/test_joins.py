@@ -54,6 +54,26 @@ def test_copies_of_a_hot_key_are_spread_over_tasks(spark, facts, other):
         assert tasks_with_hot_key(skew_join(facts, other, ["key"], limits=TIGHT)) >= 4
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_both_sides_changes_no_row(spark, facts, how, null_safe):
+    # One side has fewer partitions than its hot keys get salts, so some salts meet no partner.
+    partners = facts.withColumnRenamed("fact", "partner").coalesce(3)
+    keys = [0] * 30 + [None, 1, 1, 999]
+    few = spark.createDataFrame(list(zip(keys, range(len(keys)))), "key long, fact long")
+    limits = replace(TIGHT, rows_per_task=12)
+    joined = skew_join(few, partners, ["key"], how, null_safe, limits, both_sides=True)
+    assert "_fact_salt" in plan_of(joined) and "_other_salt" in plan_of(joined)
+    assert_same_rows(joined, list(nested_loop_join(few, partners, how, null_safe)))
+
+
+def test_the_partners_of_a_left_join_are_spread_over_tasks(spark, facts):
+    with settings(spark, ALWAYS_SHUFFLE):
+        one = spark.range(1).toDF("key")
+        joined = skew_join(one, facts, ["key"], "left", limits=TIGHT, both_sides=True)
+        assert joined.select(F.spark_partition_id()).distinct().count() >= 4
+
+
 def test_lookup_is_broadcast_only_within_its_limit(spark, facts, other):
     beyond = replace(TIGHT, broadcast_bytes=10)
     assert "Broadcast" not in plan_of(lookup_join(facts, other, ["key"], limits=beyond))
