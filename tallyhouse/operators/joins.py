@@ -2,42 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import (
-    SCAN_SPLIT_BYTES,
-    input_bytes,
-    materialize_and_measure,
-    row_bytes,
-)
+from tallyhouse.functions.text import quote_name
+from tallyhouse.operators.sizing import has_small_input, materialize_and_measure, row_bytes
 
 
 @dataclass(frozen=True)
 class JoinLimits:
     """Sizes at which a join changes its method. None of them changes its result."""
 
-    # An input that one task scans cannot overload another, so it is not searched for hot keys.
-    small_input_bytes: int = SCAN_SPLIT_BYTES
-    # The most that a lookup table may measure, uncompressed, to be broadcast.
+    # The most that a lookup table or a list of hot keys may measure, uncompressed, to be broadcast.
     broadcast_bytes: int = 64 << 20
     # A key with more rows than this is split between tasks.
     rows_per_task: int = 250_000
     sample_fraction: float = 0.002
-    # The list of hot keys is broadcast, so it is bounded in number and width. Any further keys are
-    # joined unsalted, where adaptive execution splits them.
+    # Keys beyond the hottest few are joined unsalted, where adaptive execution splits them.
     hot_keys: int = 200
-    hot_key_bytes: int = 100_000
     splits_per_key: int = 10_000
     # The most keys that are listed in a filter ahead of a join.
     listed_keys: int = 1000
 
 
 DEFAULT_LIMITS = JoinLimits()
-KeyFilter = Callable[[Column], Column]
 
 
 def join_on(
@@ -58,46 +49,55 @@ def skew_join(
     how: str = "inner",
     null_safe: bool = False,
     limits: JoinLimits = DEFAULT_LIMITS,
+    *,
     both_sides: bool = False,
+    always_shuffle: bool = False,
 ) -> DataFrame:
     """Inner or left join of two large inputs, in which a few keys may dominate ``facts``.
 
     A sample finds the hot keys. Their rows are dealt out over several tasks, and their rows of the
     opposite side are repeated for each. All other keys are joined as usual. Set ``both_sides`` if
-    a key may dominate ``other`` too, which adaptive execution cannot split in a left join.
+    a key may dominate ``other`` too, which adaptive execution cannot split in a left join. Spark
+    may still broadcast a side whose files are small, unless ``always_shuffle`` is set.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
     hot_in_facts = _hot_keys(facts, keys, limits)
     hot_in_other = _hot_keys(other, keys, limits) if both_sides else None
     salts = []
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        hinted = right.hint("merge") if always_shuffle else right
+        return join_on(left, hinted, [*keys, *salts], how, null_safe).drop(*salts)
+
     if hot_in_facts is not None:
         # A left join keeps the facts without a key, so they are dealt out like any others.
-        facts = _deal(_with_splits(facts, hot_in_facts, keys, True), "_fact_salt")
+        facts = _deal(_with_splits(facts, hot_in_facts, keys, nulls=True), "_fact_salt")
         other = _repeat(_with_splits(other, hot_in_facts, keys, null_safe), "_fact_salt")
         salts.append("_fact_salt")
     if hot_in_other is None:
-        return join_on(facts, other, [*keys, *salts], how, null_safe).drop(*salts)
+        return join(facts, other)
 
     other = _deal(_with_splits(other, hot_in_other, keys, null_safe), "_other_salt")
     facts = _with_splits(facts, hot_in_other, keys, null_safe)
     facts = _repeat(facts.withColumn("_repeated", F.col("_splits") > 1), "_other_salt")
     salts.append("_other_salt")
-    joined = join_on(facts, other.withColumn("_met", F.lit(True)), [*keys, *salts], how, null_safe)
+    joined = join(facts, other.withColumn("_met", F.lit(True)))
     # A repeated fact is known to have partners, so a copy of it that met none is not unmatched.
-    return joined.where(F.col("_met") | ~F.col("_repeated")).drop(*salts, "_met", "_repeated")
+    return joined.where(F.col("_met") | ~F.col("_repeated")).drop("_met", "_repeated")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], limits: JoinLimits) -> DataFrame | None:
     """The largest keys with the ``_splits`` that their rows need, to broadcast; or None."""
-    if input_bytes(rows) <= limits.small_input_bytes:
+    if has_small_input(rows):
         return None
     needed = F.ceil(F.count("*") / (limits.rows_per_task * limits.sample_fraction))
     largest = (
         rows.sample(limits.sample_fraction, seed=0)
         .groupBy(*keys)
         .agg(F.least(needed, F.lit(limits.splits_per_key)).cast("int").alias("_splits"))
-        .where((F.col("_splits") > 1) & (row_bytes() <= limits.hot_key_bytes))
+        .where(F.col("_splits") > 1)
+        .where(row_bytes() <= limits.broadcast_bytes // limits.hot_keys)
         .orderBy(F.desc("_splits"))
         .limit(limits.hot_keys)
     )
@@ -139,17 +139,22 @@ def lookup_join(
     stored, size = materialize_and_measure(lookup, "lookup")
     if size <= limits.broadcast_bytes:
         return join_on(facts, F.broadcast(stored), keys, how, null_safe)
-    return skew_join(facts, stored.hint("merge"), keys, how, null_safe, limits)
+    return skew_join(facts, stored, keys, how, null_safe, limits, always_shuffle=True)
 
 
-def key_filter(rows: DataFrame, key: str, limits: JoinLimits = DEFAULT_LIMITS) -> KeyFilter:
-    """A cheap test that every key of the rows passes, and hardly any other value of its type.
+def prefilter(
+    rows: DataFrame, key: str, wanted: DataFrame, limits: JoinLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Cheaply drop rows whose key is not in ``wanted``, which is one column of the key's type.
 
-    Spark does not carry a join's keys below an aggregate. Filtering the other side with this test
-    first spares it the groups that the join would drop. Only hashes are fetched, up to a limit,
-    beyond which every value passes.
+    Spark does not carry a join's keys below an aggregate. This spares the aggregate the groups
+    that the join would drop. It may leave any of them: only hashes of the wanted keys are fetched,
+    and if they are too many, nothing is dropped.
     """
-    hashes = [it for (it,) in rows.select(F.hash(key)).distinct().take(limits.listed_keys + 1)]
+    if has_small_input(rows):
+        return rows
+    hashes = wanted.select(F.hash(*wanted.columns)).distinct().take(limits.listed_keys + 1)
     if len(hashes) > limits.listed_keys:
-        return lambda value: F.lit(True)
-    return lambda value: F.hash(value).isin(hashes)
+        return rows
+    listed = ", ".join(str(value) for (value,) in hashes) or "NULL"
+    return rows.where(f"hash({quote_name(key)}) IN ({listed})")

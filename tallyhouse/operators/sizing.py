@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.files import materialize
 
 # By default Spark gives a scan no more than one task for this many bytes of files.
-SCAN_SPLIT_BYTES = 4 << 20
+SMALL_INPUT_BYTES = 4 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -20,6 +20,16 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether the rows come from so little data that no further job can pay for itself."""
+    return input_bytes(rows) <= SMALL_INPUT_BYTES
+
+
+def for_reuse(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` rows that several steps read, unless computing them again is cheaper."""
+    return rows if has_small_input(rows) else materialize(rows, label)
+
+
 def row_bytes() -> Column:
     """The uncompressed size of a row, taken on the safe side as that of its JSON."""
     return F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
@@ -39,6 +49,6 @@ def occupy_cores(rows: DataFrame) -> DataFrame:
     are dealt by their position in the scan, which a retried task finds again without sorting.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) >= cores * SCAN_SPLIT_BYTES // 2:
+    if input_bytes(rows) >= cores * SMALL_INPUT_BYTES // 2:
         return rows
     return rows.repartition(cores, F.monotonically_increasing_id())

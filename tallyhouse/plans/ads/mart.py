@@ -8,11 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import key_filter, lookup_join
-from tallyhouse.operators.sizing import occupy_cores
-from tallyhouse.plans.ads.performance import ActionCounter, ads_of_countries, count_actions
+from tallyhouse.operators.joins import lookup_join, prefilter
+from tallyhouse.operators.sizing import for_reuse, occupy_cores
+from tallyhouse.plans.ads.performance import ActionCounter, attach_counts, count_actions
 from tallyhouse.plans.ads.trends import TREND_COUNTRY, clean, tally
-from tallyhouse.sources.files import materialize
 
 SCORE_COLUMNS = ("score", "score_null")
 TREND_COLUMNS = ("country_code", "term", "week_start", *SCORE_COLUMNS)
@@ -30,7 +29,7 @@ class AdMart:
     """
 
     trends: DataFrame
-    # The trends counted per country and score, which is all that most reports need of them.
+    # A `tally` of the trends, as a rule by score. It is all that most reports need of them.
     tallies: DataFrame
     geo: DataFrame
     ads: DataFrame
@@ -69,7 +68,7 @@ class AdMart:
 
     def trend_weights(self, columns: Sequence[str] = ()) -> DataFrame:
         """Per ``country`` and the given trend columns: the analysis rows that each ad row has."""
-        tallied = set(columns) <= set(SCORE_COLUMNS)
+        tallied = set(columns) <= set(self.tallies.columns)
         return (
             self._with_geo_copies(self.tallies if tallied else tally(self.trends, columns))
             .groupBy(F.col("country_name").alias("country"), *columns)
@@ -104,12 +103,16 @@ def build_mart(
     logs: DataFrame,
     traffic: DataFrame,
     count: ActionCounter = count_actions,
+    tally_by: Sequence[str] = ("score",),
 ) -> AdMart:
     """A mart for a single result, without stored tables.
 
-    One pass over the trends gives the scale of their scores and their countries. No other
-    country's ads can appear in the analysis table, so they are left out from the start.
+    One pass tallies the trends, which gives their countries and the scale of their scores. No other
+    country's ads can appear in the analysis table, so their log lines are not counted. A mart that
+    is not tallied by score leaves the scores unread.
     """
-    tallies = materialize(tally(raw_trends), "tallies")
-    ads = ads_of_countries(totals, logs, key_filter(tallies, "country_name"), count)
+    tallies = for_reuse(tally(raw_trends, tally_by), "tallies")
+    ads = attach_counts(totals, count(prefilter(logs, "country", tallies.select("country_name"))))
+    if "score" not in tally_by:
+        return AdMart(raw_trends.drop("score"), tallies, geo, ads, traffic)
     return AdMart(clean(raw_trends, tallies), clean(tallies, tallies), geo, ads, traffic)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -47,9 +48,14 @@ def _store(table: str, rows: DataFrame) -> DataFrame:
     return ScratchWarehouse(rows.sparkSession, "ads").replace(table, rows)
 
 
-def _mart(spark: SparkSession, data_dir: str, count: ActionCounter = count_actions) -> AdMart:
+def _mart(
+    spark: SparkSession,
+    data_dir: str,
+    count: ActionCounter = count_actions,
+    tally_by: Sequence[str] = ("score",),
+) -> AdMart:
     parts = (_trends, _geo, _totals, _logs, _traffic)
-    return build_mart(*(part(spark, data_dir) for part in parts), count)
+    return build_mart(*(part(spark, data_dir) for part in parts), count, tally_by)
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,27 +178,29 @@ def ad_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ctr_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries from the highest mean click-through rate down."""
-    return reports.rank_countries_by_ctr(_mart(spark, data_dir))
+    return reports.rank_countries_by_ctr(_mart(spark, data_dir, tally_by=[]))
 
 
 def ctr_by_ad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ads from the highest mean click-through rate down."""
-    return reports.rank_ads_by_ctr(_mart(spark, data_dir))
+    return reports.rank_ads_by_ctr(_mart(spark, data_dir, tally_by=[]))
 
 
 def ctr_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean click-through rate of each ad region."""
-    return reports.mean_ctr(_mart(spark, data_dir), ad_keys=["region_id"]).drop("row_count")
+    mart = _mart(spark, data_dir, tally_by=[])
+    return reports.mean_ctr(mart, ad_keys=["region_id"]).drop("row_count")
 
 
 def ctr_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean click-through rate of each trend week."""
-    return reports.mean_ctr(_mart(spark, data_dir), trend_keys=["week_start"]).drop("row_count")
+    mart = _mart(spark, data_dir, tally_by=["week_start"])
+    return reports.mean_ctr(mart, trend_keys=["week_start"]).drop("row_count")
 
 
 def ctr_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean click-through rate of all analysis rows, as a yardstick for the others."""
-    return reports.mean_ctr(_mart(spark, data_dir))
+    return reports.mean_ctr(_mart(spark, data_dir, tally_by=[]))
 
 
 def missing_score_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +210,7 @@ def missing_score_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_country_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the number of countries with ads in the analysis table."""
-    return reports.estimate_countries(_mart(spark, data_dir))
+    return reports.estimate_countries(_mart(spark, data_dir, tally_by=[]))
 
 
 def conversion_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import decode_percent
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.quality import with_computed_once
 from tallyhouse.sources import files
 from tallyhouse.sources.datasets import text_schema
 from tallyhouse.sources.warehouse import Storage, Warehouse
@@ -109,17 +110,12 @@ def read_csv_by_header(
         values = (F.col(slots[at - 1]) if at else F.lit(None).cast("string") for at in positions)
         return rows.select(*(it.alias(name) for it, name in zip(values, fields)), SOURCE_FILE)
 
-    values = (
-        F.try_element_at("slots", F.get("positions", index)).alias(name)
-        for index, name in enumerate(fields)
-    )
-    # Through a generator each row is rearranged once. Plain columns would be computed again
-    # inside every later filter that mentions them.
-    return (
-        lookup_join(rows, headers, [SOURCE_FILE], "left")
-        .withColumn("slots", F.array(*slots))
-        .select(F.inline(F.array(F.struct(*values))), SOURCE_FILE)
-    )
+    # One loop over the positions. An expression per field would, with the validation that follows,
+    # generate a method too long for the JVM to compile.
+    in_order = F.transform("positions", lambda at: F.try_element_at("slots", at))
+    placed = lookup_join(rows, headers, [SOURCE_FILE], "left").withColumn("slots", F.array(*slots))
+    values = (F.get("values", index).alias(name) for index, name in enumerate(fields))
+    return with_computed_once(placed, "values", in_order).select(*values, SOURCE_FILE)
 
 
 def _read_headers(
@@ -128,15 +124,14 @@ def _read_headers(
     """Per file: its number of columns and the position, from 1, of each field in its header."""
     wanted = [name.lower() for name in fields]
     line = F.col("line")
-    # Lines that name no field cannot be a header, so hardly any reach the aggregate.
-    first_lines = (
+    lines = (
         with_source_file(spark.read.option("recursiveFileLookup", True).text(path))
         .where(F.col("_metadata.file_block_start") == 0)
-        .select(
-            SOURCE_FILE,
-            F.lower("value").alias("line"),
-            F.monotonically_increasing_id().alias("line_order"),
-        )
+        .withColumn("line_order", F.monotonically_increasing_id())
+    )
+    # Lines that name no field cannot be a header, so hardly any reach the aggregate.
+    first_lines = (
+        with_computed_once(lines, "line", F.lower("value"))
         .where(reduce(operator.or_, (line.contains(name) for name in wanted)))
         .groupBy(SOURCE_FILE)
         .agg(F.min_by(line, "line_order").alias("line"))

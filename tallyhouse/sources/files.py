@@ -42,6 +42,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with anything in it."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and len(system.listStatus(location)) > 0
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, path)

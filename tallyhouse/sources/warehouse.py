@@ -19,6 +19,8 @@ from tallyhouse.sources import files
 
 log = logging.getLogger(__name__)
 
+# The empty file by which a folder is known to be a warehouse.
+_MARKER = "_warehouse"
 # A table's rows, or a function that builds them. A resumed run does not call the function.
 Rows = DataFrame | Callable[[], DataFrame]
 
@@ -42,13 +44,18 @@ def _pairs(settings: Mapping[str, str]) -> str:
 
 
 class Warehouse:
-    """Stores, registers and reads the tables of one namespace, which is created if absent."""
+    """Stores, registers and reads the tables of one namespace, which is created if absent.
+
+    Replacing a table overwrites its folder. So a warehouse starts only in a new or empty location,
+    where there are no other files to lose.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str):
         self.spark = spark
         self.namespace = namespace
         self.location = files.qualify(spark, location)
         self._registered: dict[str, str] = {}
+        self._claim_location()
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quote_name(namespace)} "
             f"LOCATION {quote_text(self.location)}"
@@ -152,6 +159,13 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} {described} AS {query}")
         return self.read(view)
 
+    def _claim_location(self) -> None:
+        if files.exists(self.spark, self.path(_MARKER)):
+            return
+        if files.has_content(self.spark, self.location):
+            raise ValueError(f"{self.location} is neither empty nor a warehouse.")
+        files.write_bytes(self.spark, self.path(_MARKER), b"")
+
     def _save(self, table: str, rows: Rows, storage: Storage, mode: str) -> DataFrame:
         started = time.monotonic()
         frame = rows if isinstance(rows, DataFrame) else rows()

@@ -88,7 +88,10 @@ def follow_route(
 
     def apply(lines: DataFrame, batch: int) -> None:
         lines.write.parquet(f"{kept}/{batch}", mode="overwrite")
-        table.write(match(_of_same_flights(read(kept), read(f"{kept}/{batch}"))), batch)
+        added = read(f"{kept}/{batch}")
+        # Most files belong to other routes, so many batches add nothing.
+        if not added.isEmpty():
+            table.write(match(_of_same_flights(read(kept), added)), batch)
 
     sink = Sink(table.name, movements.writeStream.foreachBatch(apply), table.publish)
     return runner.run(warehouse, [sink], options)

@@ -40,7 +40,7 @@ class LiveTable(ABC):
         self._keys = [quote_name(key) for key in keys]
         self._fold_every = fold_every
         self._progress = warehouse.progress(name)
-        self._state = self._progress.read() or {"batch": -1, "side": "a"}
+        self._state = self._progress.read() or {"batch": -1, "side": "a", "unfolded": 0}
 
     def write(self, changes: DataFrame, batch: int) -> None:
         """Apply one batch. One that was applied before a stop changes nothing when replayed."""
@@ -50,11 +50,11 @@ class LiveTable(ABC):
             # The stream still has to compute the batch in order to advance its own state.
             changes.write.format("noop").mode("append").save()
             return
-        side = self._state["side"]
-        current = self._commit(changes, batch, side, f"{side}/{batch}")
-        if (batch + 1) % self._fold_every == 0:
+        side, unfolded = self._state["side"], self._state["unfolded"] + 1
+        current = self._commit(changes, f"{side}/{batch}", batch, side, unfolded)
+        if unfolded >= self._fold_every:
             other = "b" if side == "a" else "a"
-            self._commit(current, batch, other, other)
+            self._commit(current, other, batch, other, unfolded=0)
         log.info("Applied batch %d to %s", batch, self._warehouse.name(self.name))
 
     def publish(self) -> DataFrame:
@@ -67,10 +67,12 @@ class LiveTable(ABC):
         query = f"WITH changes AS ({applied}) {self._current_rows()}"
         return self._warehouse.define_view(self.name, query)
 
-    def _commit(self, rows: DataFrame, batch: int, side: str, folder: str) -> DataFrame:
+    def _commit(
+        self, rows: DataFrame, folder: str, batch: int, side: str, unfolded: int
+    ) -> DataFrame:
         path = self._warehouse.path(f"{self.name}/{folder}")
         rows.withColumn("batch", F.lit(batch).cast("bigint")).write.parquet(path, "overwrite")
-        state = {"batch": batch, "side": side}
+        state = {"batch": batch, "side": side, "unfolded": unfolded}
         self._progress.write(state)
         self._state = state
         return self.publish()

@@ -44,6 +44,21 @@ def test_result_equals_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.integrated_ads,
+        queries.term_drilldown,
+        queries.ad_correlations,
+        queries.ctr_by_week,
+        queries.country_reach,
+        queries.weekly_ads_and_trends,
+    ],
+)
+def test_the_steps_for_large_inputs_change_no_result(spark, data_dir, large_inputs, query):
+    assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
+
+
 @pytest.mark.parametrize("query", [queries.ctr_by_country, queries.ctr_by_ad])
 def test_rankings_come_best_first(spark, sample_dir, query):
     rates = [rate for _, rate in rows_of(query(spark, sample_dir))]

@@ -3,17 +3,17 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import JoinLimits, join_on, key_filter, lookup_join, skew_join
+from tallyhouse.operators.joins import JoinLimits, join_on, lookup_join, prefilter, skew_join
 from tallyhouse.operators.sizing import materialize_and_measure, occupy_cores
 from tests.compare import assert_same_rows, rows_of
 from tests.helpers import plan_of, settings
 
-TIGHT = JoinLimits(small_input_bytes=0, rows_per_task=200, sample_fraction=0.5)
+TIGHT = JoinLimits(rows_per_task=200, sample_fraction=0.5)
 ALWAYS_SHUFFLE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
 
 @pytest.fixture
-def facts(spark):
+def facts(spark, large_inputs):
     """Half of the rows are copies of one row, and a quarter have no key."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 4 == 1, F.col("id") % 101)
     return spark.range(4000, numPartitions=16).select(key.alias("key"), (key * 2).alias("fact"))
@@ -81,6 +81,12 @@ def test_lookup_is_broadcast_only_within_its_limit(spark, facts, other):
         assert "BroadcastHashJoin" in plan_of(lookup_join(facts, other, ["key"]))
 
 
+def test_a_large_lookup_is_not_broadcast_when_it_is_salted(facts, other):
+    room_for_one_key = replace(TIGHT, hot_keys=1, broadcast_bytes=40)
+    plan = plan_of(lookup_join(facts, other, ["key"], limits=room_for_one_key))
+    assert "_fact_salt" in plan and "SortMergeJoin Inner" in plan
+
+
 def test_size_is_measured_before_compression(spark):
     repetitive = spark.range(1000).select(F.repeat(F.lit("x"), 1000).alias("text"))
     stored, size = materialize_and_measure(repetitive, "test")
@@ -93,16 +99,12 @@ def test_salting_refuses_joins_that_it_would_change(facts, other):
         skew_join(facts, other, ["key"], "full")
 
 
-def test_a_key_filter_keeps_every_match_and_lists_only_a_few_keys(spark):
+def test_a_prefilter_keeps_every_match_and_lists_only_a_few_keys(spark, large_inputs):
     keys = spark.createDataFrame([("a",), ("a",), ("",), ("x" * 9000,)], "key string")
-    values = spark.createDataFrame([("a",), ("A",), ("",), ("x" * 9000,), (None,)], "it string")
-
-    def kept(rows, limit):
-        return values.where(key_filter(rows, "key", JoinLimits(listed_keys=limit))(values.it))
-
-    assert_same_rows(kept(keys, 3), keys.distinct())
-    assert_same_rows(kept(keys, 2), values)
-    assert kept(keys.limit(0), 3).isEmpty()
+    rows = spark.createDataFrame([("a",), ("A",), ("",), ("x" * 9000,), (None,)], "it string")
+    assert_same_rows(prefilter(rows, "it", keys, JoinLimits(listed_keys=3)), keys.distinct())
+    assert_same_rows(prefilter(rows, "it", keys, JoinLimits(listed_keys=2)), rows)
+    assert prefilter(rows, "it", keys.limit(0)).isEmpty()
 
 
 def test_only_small_inputs_are_dealt_out(spark):

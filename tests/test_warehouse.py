@@ -15,7 +15,7 @@ from tallyhouse.sources.warehouse import (
     run_key,
 )
 from tests.compare import assert_same_rows, rows_of
-from tests.helpers import Stopped, reopened, stopping_at
+from tests.helpers import Stopped, new_warehouse, reopened, stopping_at
 
 
 def test_replace_leaves_only_the_new_rows(spark, warehouse):
@@ -24,6 +24,12 @@ def test_replace_leaves_only_the_new_rows(spark, warehouse):
     assert_same_rows(spark.sql(f"SELECT * FROM {warehouse.namespace}.numbers"), [(7,), (8,)])
 
 
+def test_a_folder_with_other_files_does_not_become_a_warehouse(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    with pytest.raises(ValueError, match="neither empty"):
+        new_warehouse(spark, str(tmp_path))
+
+
 def test_create_refuses_a_table_even_if_only_its_files_are_left(spark, warehouse):
     warehouse.create("numbers", spark.range(2))
     for later in (warehouse, reopened(warehouse)):
