@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import quote_name
 from tallyhouse.operators.sizing import has_small_input, materialize_and_measure, row_bytes
 
 
@@ -157,4 +156,4 @@ def prefilter(
     if len(hashes) > limits.listed_keys:
         return rows
     listed = ", ".join(str(value) for (value,) in hashes) or "NULL"
-    return rows.where(f"hash({quote_name(key)}) IN ({listed})")
+    return rows.withColumn("_hash", F.hash(key)).where(f"_hash IN ({listed})").drop("_hash")

@@ -8,9 +8,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join, prefilter
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sizing import for_reuse, occupy_cores
-from tallyhouse.plans.ads.performance import ActionCounter, attach_counts, count_actions
+from tallyhouse.plans.ads.performance import ActionCounter, ads_of_countries, count_actions
 from tallyhouse.plans.ads.trends import TREND_COUNTRY, clean, tally
 
 SCORE_COLUMNS = ("score", "score_null")
@@ -112,7 +112,7 @@ def build_mart(
     is not tallied by score leaves the scores unread.
     """
     tallies = for_reuse(tally(raw_trends, tally_by), "tallies")
-    ads = attach_counts(totals, count(prefilter(logs, "country", tallies.select("country_name"))))
+    ads = ads_of_countries(totals, logs, tallies.select("country_name"), count)
     if "score" not in tally_by:
         return AdMart(raw_trends.drop("score"), tallies, geo, ads, traffic)
     return AdMart(clean(raw_trends, tallies), clean(tallies, tallies), geo, ads, traffic)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.counting import pivot_counts
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import prefilter, skew_join
 from tallyhouse.plans.ads.ingest import COUNT_FIELDS, RECORD
 
 AD_KEY = ("ad_id", "country")
@@ -45,6 +45,14 @@ def attach_counts(totals: DataFrame, counts: DataFrame) -> DataFrame:
     return skew_join(ads, counts, AD_KEY)
 
 
+def ads_of_countries(
+    totals: DataFrame, logs: DataFrame, countries: DataFrame, count: ActionCounter = count_actions
+) -> DataFrame:
+    """`attach_counts` for at least the given countries, sparing the shuffle of all others."""
+    counts = count(prefilter(logs, "country", countries))
+    return attach_counts(prefilter(totals, f"{RECORD}.country", countries), counts)
+
+
 def unnest_totals(rows: DataFrame) -> DataFrame:
     """Put the region and the three counts in the place of the record that holds them."""
     position = rows.columns.index(RECORD)

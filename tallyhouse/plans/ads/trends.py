@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import join_on, prefilter
 from tallyhouse.operators.ranking import top_k_per_group
 from tallyhouse.operators.scaling import column_stats, fill_and_scale
 from tallyhouse.operators.sizing import for_reuse
-from tallyhouse.plans.ads.performance import ACTION_COUNTS, attach_counts, count_actions
+from tallyhouse.plans.ads.performance import ACTION_COUNTS, ads_of_countries, count_actions
 
 TREND_COUNTRY = ["country_code", "country_name"]
 COUNTRY_WEEK = ["country_name", "week_start"]
@@ -95,8 +95,7 @@ def beside_ad_presence(
         "interest",
     )
     country = F.col("country").alias("country_name")
-    logs = prefilter(logs, "country", interest.select("country_name"))
-    ads = attach_counts(totals, count_actions(logs))
+    ads = ads_of_countries(totals, logs, interest.select("country_name"))
     presence = ads.groupBy(country).agg(F.count_distinct("ad_id").alias("ad_count"))
     return (
         interest.join(presence, "country_name", "left")

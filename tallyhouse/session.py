@@ -9,8 +9,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+# Settings that are fixed when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Let streams, which run in copies of the session, share the code that Spark has compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings that apply unless the cluster or spark-submit gives another value.
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -20,11 +29,6 @@ SESSION_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A few megabytes of these tables are many rows, so even small inputs are scanned by all cores.
     "spark.sql.files.openCostInBytes": "512k",
-    # Let streams, which run in copies of the session, share the code that Spark has compiled.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -35,10 +39,11 @@ def build_session(
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
-    if is_local(spark):
-        for key, value in _local_defaults(spark).items():
-            spark.conf.set(key, spark.conf.get(key, None) or value)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    defaults = SESSION_DEFAULTS | (_local_defaults(spark) if is_local(spark) else {})
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

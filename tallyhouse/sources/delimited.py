@@ -165,5 +165,8 @@ def _decode_name(label: str) -> Column:
     name = F.col(label)
     # A partition value is escaped once in its folder's name and once more in the URI.
     value = F.replace(F.substring_index(name, "=", -1), F.lit("%25"), F.lit("%"))
-    value = F.replace(value, F.lit(_EMPTY_PARTITION))
-    return decode_percent(F.when(name.startswith(f"{label}="), value).otherwise(name))
+    return decode_percent(
+        F.when(name == f"{label}={_EMPTY_PARTITION}", "")
+        .when(name.startswith(f"{label}="), value)
+        .otherwise(name)
+    )

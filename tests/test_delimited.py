@@ -59,6 +59,7 @@ def test_rows_are_labelled_by_folder_and_file(spark, tmp_path, spelling):
 
 def test_labels_come_back_from_a_tree_that_spark_wrote(spark, tmp_path):
     rows = [(*names, "1") for names in zip(ODD_AIRPORTS, ODD_FILE_NAMES * 2)]
+    rows.append(("__HIVE_DEFAULT_PARTITION__x", "a:b.csv", "1"))
     root = str(tmp_path / "tree")
     frame = spark.createDataFrame(rows, "airport string, file_name string, n string")
     delimited.write_csv(frame, root, partition_by=["airport", "file_name"])
