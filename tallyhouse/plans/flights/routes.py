@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.sizing import for_reuse
+from tallyhouse.session import together
 from tallyhouse.sources.datasets import DELAY_CAUSE_FIELDS
 
 ROUTE_KEY = ("origin", "destination")
@@ -77,14 +79,13 @@ def match_route(
 
 def drop_redeliveries(lines: DataFrame) -> DataFrame:
     """Keep one of the typed lines that are equal in every field, whichever files they were in."""
-    return lines.distinct()
+    return lines.drop("file_name").distinct()
 
 
 def match_network(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Every departure with the arrivals of the same route, carrier, number and date.
 
-    Pass both through `drop_redeliveries` first, or copies of a line multiply each other. What then
-    remains of a hot key is split by adaptive execution, since both sides are freshly shuffled.
+    Pass both through `drop_redeliveries` first, or copies of a line multiply each other.
     """
     keys = [*ROUTE_KEY, "carrier_code", "flight_date", "flight_no"]
     flights = departures.withColumnsRenamed(
@@ -93,7 +94,14 @@ def match_network(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     landings = arrivals.withColumnsRenamed(
         {"airport": "destination", "delay_mins": "delay_mins_arrival"}
     ).select(*keys, F.lit(True).alias("matched"), "delay_mins_arrival")
-    return flights.join(landings, keys, "left").withColumn("matched", F.isnotnull("matched"))
+    # Looking for hot keys reads each side once more, which must not repeat its validation.
+    sides = together(
+        departures.sparkSession,
+        lambda: for_reuse(flights, "flights"),
+        lambda: for_reuse(landings, "landings"),
+    )
+    pairs = skew_join(*sides, keys, "left", both_sides=True)
+    return pairs.withColumn("matched", F.isnotnull("matched"))
 
 
 def audit_matches(departures: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -43,6 +43,11 @@ def test_result_equals_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
 
 
+@pytest.mark.parametrize("query", [queries.route_delays, queries.network_route_delays])
+def test_the_steps_for_large_inputs_change_no_result(spark, data_dir, large_inputs, query):
+    assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
+
+
 def test_the_delay_model_equals_a_direct_fit(spark, filled_dir):
     order = ", ".join(f"{column} NULLS FIRST" for column in reports.FLIGHT_ORDER)
     landed = f"FROM ({sql.NETWORK_ROUTE_DELAYS_SQL}) WHERE delay_mins_arrival IS NOT NULL"
