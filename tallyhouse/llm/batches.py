@@ -81,17 +81,22 @@ def annotate_in_blocks(
     """
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
-    holder, number = unused_name(), unused_name()
-    blocks = rows.withColumn(number, block).withColumns({n: _readable(rows, n) for n in inputs})
+    # A cogroup cannot take every column name, so the columns travel under their positions.
+    positions = [f"column_{position}" for position in range(len(rows.columns))]
+    placed = rows.select("*", block).withColumns({name: _readable(rows, name) for name in inputs})
+    placed = placed.toDF(*positions, "block")
+    read = [rows.columns.index(name) for name in inputs]
 
     def annotate_block(members: pa.Table, known: pa.Table) -> pa.Table:
-        columns = [members[name].combine_chunks() for name in inputs]
+        columns = [members[positions[at]].combine_chunks() for at in read]
         results = pa.chunked_array(_computed(prepare(known), columns, arrow_type), arrow_type)
-        return members.drop_columns(number).append_column(holder, results)
+        return members.select(positions).append_column("result", results)
 
-    paired = blocks.groupBy(number).cogroup(context.groupBy("block"))
-    wider = StructType(list(rows.schema)).add(holder, fields)
-    return _unpack(paired.applyInArrow(annotate_block, wider), holder, fields)
+    paired = placed.groupBy("block").cogroup(context.groupBy("block"))
+    wider = placed.schema[:-1].add("result", fields)
+    holder = unused_name()
+    annotated = paired.applyInArrow(annotate_block, wider).toDF(*rows.columns, holder)
+    return _unpack(annotated, holder, fields)
 
 
 def _computed(
