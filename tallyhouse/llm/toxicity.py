@@ -19,6 +19,8 @@ from tallyhouse.llm.labelled import DEFAULT_BOUND, SampleBound, labelled_sample
 CUE_RATIO = 12
 # The weights of `_evidence` that calibration starts from: one sure token leaves doubt, two do not.
 _PRIOR_WEIGHTS = np.array([0.0, 3.0, 0.0])
+# Marginals up to this do not count, or faint doubts about a million clean tokens would add up.
+_FAINT = 0.1
 _SCORED = "score double, spans array<struct<start: long, end: long>>"
 
 
@@ -119,9 +121,9 @@ def _count_uses(
 def _evidence(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
     """Per text: 1, and the logarithms of its number of toxic tokens and of all its tokens.
 
-    Marginals are squared, so that faint doubts about a million clean tokens add up to nothing.
+    A token counts with the square of its marginal, so that sure ones outweigh doubtful ones.
     """
-    toxic = np.log(0.1 + tokens.words.total(marginals**2))
+    toxic = np.log(0.1 + tokens.words.total(marginals**2 * (marginals > _FAINT)))
     return np.column_stack([np.ones(len(toxic)), toxic, np.log1p(tokens.words.lengths / 256)])
 
 
