@@ -48,7 +48,7 @@ def rule_statistics(documents: DataFrame) -> DataFrame:
 
 
 def fit_rules(
-    statistics: DataFrame, labels: DataFrame, trees: int = 128, tree_rows: int = 256
+    statistics: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 64
 ) -> QualityRules:
     """Fit a forest to the `rule_statistics` of a corpus, which are best stored first.
 
