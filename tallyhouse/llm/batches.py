@@ -154,7 +154,7 @@ def block_of(blocks: int, *columns: str | Column) -> Column:
 
 
 def draw(rows: DataFrame, total: int, size: int, *columns: str | Column) -> pa.Table:
-    """Fetch at most ``size`` of the ``total`` rows, chosen and ordered by a hash of some columns."""
+    """Fetch at most ``size`` of the ``total`` rows, chosen and ordered by a hash of the columns."""
     # Thinning first spares every task from sending ``size`` rows to the one that picks.
     thinned = rows.where(block_of(max(total, 1), *columns) < 2 * size)
     return thinned.orderBy(F.xxhash64(*columns)).limit(size).toArrow()

@@ -8,7 +8,7 @@ import numpy as np
 
 from tallyhouse.llm.arrays import Ragged, bounds_of, ranges, sigmoid
 
-# A filter sees WIDTH bytes. A chunk has STRIDE positions, and overlaps the next by a filter's width.
+# A filter sees WIDTH bytes. A chunk has STRIDE positions, and overlaps the next by one filter.
 WIDTH, STRIDE = 8, 128
 CHANNELS, FILTERS, HIDDEN = 4, 32, 16
 _PADDING = 256
@@ -23,7 +23,7 @@ class Chunks:
 
     @classmethod
     def of(cls, texts: Ragged) -> Chunks:
-        """Cut texts into chunks. The last ends where its text ends, so only short texts are padded."""
+        """Cut texts into chunks. The last one ends with its text, and may overlap more."""
         counts = np.maximum(-(-texts.lengths // STRIDE), 1)
         lengths, starts = np.repeat(texts.lengths, counts), ranges(0, counts) * STRIDE
         shares = np.clip(lengths - starts, 1, STRIDE) / np.maximum(lengths, 1)
@@ -141,7 +141,7 @@ def fit_network(
 
 
 def _some_chunks(chunks: Chunks, rows: np.ndarray, random: np.random.Generator) -> Chunks:
-    """Random chunks of some texts. Every sixth text gives one cut short, as short texts are rare."""
+    """Random chunks of some texts. Every sixth gives one cut short, as short texts are rare."""
     available = chunks.shares.lengths[rows]
     counts = np.minimum(available, 4)
     counts[::6] = 1

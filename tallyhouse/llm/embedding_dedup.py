@@ -152,7 +152,8 @@ class EmbeddingDedup:
         members = spread.withColumn("block", F.xxhash64(*place, lane))
 
         every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        blocks = lanes.withColumn("lane", every_lane).withColumn("block", F.xxhash64(*place, "lane"))
+        blocks = lanes.withColumn("lane", every_lane)
+        blocks = blocks.withColumn("block", F.xxhash64(*place, "lane"))
         met = blocks.where("resident").alias("a").join(blocks.alias("b"), ["width", "cell"])
         tiles = met.where("NOT b.resident OR a.lane <= b.lane").select("a.block", "b.block")
         return members.select("block", "node", "copies", "embedding"), tiles.toDF("left", "right")

@@ -174,7 +174,8 @@ def _article_scope(page: Page, main: Node, headline: Node) -> set[Node]:
     scope = declared[-1] if declared else page.nodes[0] if main is headline else next(shared)
     # An article may go on in sections that look alike; bare divisions all do.
     goes_on = scope.parent and scope.label != "div"
-    return _within(page, set(scope.parent.children[scope.label] if goes_on else [scope]).__contains__)
+    sections = set(scope.parent.children[scope.label]) if goes_on else {scope}
+    return _within(page, sections.__contains__)
 
 
 def _furniture(page: Page) -> set[Node]:

@@ -9,7 +9,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Complete binary trees, one per row of each array; the children of node n are 2n and 2n + 1."""
+    """Complete binary trees, one per row of each array. Node n has the children 2n and 2n + 1."""
 
     features: np.ndarray
     splits: np.ndarray

@@ -204,7 +204,7 @@ class JaccardJoin:
         return spread.select("digest", "n_shingles", "rarest", block)
 
     def _tiles(self, placed: DataFrame) -> DataFrame:
-        """The pairs of blocks that hold texts of close enough sizes with a rare shingle in common."""
+        """The pairs of blocks with texts of close enough sizes that share a rare shingle."""
         share, whole = self._ratio
         posted = placed.select("block", "n_shingles", F.explode("rarest").alias("shingle"))
         sizes = F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")

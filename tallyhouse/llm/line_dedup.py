@@ -1,7 +1,7 @@
 """Removing lines that many documents share, incrementally and reversibly.
 
 A table counts the documents of every line exactly. When an insertion or a deletion moves a count
-across the limit, the line enters or leaves the cuckoo filter of its shard. Texts are checked against
+across the limit, the line enters or leaves the cuckoo filter of its shard. Lines are looked up in
 the filters, and each hit is confirmed among the shard's exact keys, so no line goes by mistake.
 """
 
@@ -140,7 +140,8 @@ class LineIndex:
         known = self.counts.withColumn("before", F.col("documents"))
         sums = (F.sum(name).alias(name) for name in ("documents", "before"))
         lowest = F.min("documents").alias("lowest")
-        merged, seen = batches.store(known.union(changes).groupBy("key").agg(*sums), "lines", lowest)
+        summed = known.union(changes).groupBy("key").agg(*sums)
+        merged, seen = batches.store(summed, "lines", lowest)
         if (seen.lowest or 0) < 0:
             raise ValueError("A document to delete has a line that was never inserted.")
 

@@ -38,7 +38,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A stretch of a name with a letter after a digit was made by a machine, and its letters mean nothing.
+# A stretch of a name with a letter after a digit was made by a machine, and means nothing.
 _GENERATED = re.compile(r"(?<![^\W_])(?=[^\W_]*\d[a-z])[^\W_]+", re.IGNORECASE)
 
 

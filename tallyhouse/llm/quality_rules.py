@@ -76,7 +76,7 @@ def fit_rules(
 
 
 def apply_rules(statistics: DataFrame, rules: QualityRules) -> DataFrame:
-    """Add ``anomaly``, and ``kept``: the base rules hold, and the anomaly is under the threshold."""
+    """Add ``anomaly``, and ``kept``: the base rules hold and the anomaly is under the threshold."""
     kept = ~F.col("base_failed") & (F.col("anomaly") < rules.threshold)
     return _with_anomaly(statistics, rules.forest).withColumn("kept", kept)
 

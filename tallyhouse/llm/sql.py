@@ -15,10 +15,12 @@ WITH split AS (
     SELECT *, regexp_replace({_lowered("line")}, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g') AS key
     FROM (SELECT doc_id, row, unnest(lines) AS line, generate_subscripts(lines, 1) AS n FROM split)
 ), repeated AS (
-    SELECT key, true AS goes FROM keyed WHERE key <> '' GROUP BY key HAVING count(DISTINCT row) >= 10
+    SELECT key, true AS goes FROM keyed WHERE key <> ''
+    GROUP BY key HAVING count(DISTINCT row) >= 10
 )
 SELECT doc_id, count(*) AS n_lines, count(goes) AS n_dropped,
-       sha256(coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (goes IS NULL), '')) AS kept_sha256
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (goes IS NULL), ''))
+           AS kept_sha256
 FROM keyed LEFT JOIN repeated USING (key)
 GROUP BY doc_id, row
 """
@@ -35,7 +37,9 @@ WITH RECURSIVE worded AS (
     WINDOW five AS (PARTITION BY doc_id ORDER BY n ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY n = 1 OR n + 4 <= total
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY ALL
 ), links AS (
     SELECT a, b
     FROM (

@@ -66,7 +66,7 @@ def over_documents(data_dir: str, sql: str) -> pa.Table:
 
 def classes_by_brute_force(ids: Sequence, linked: Sequence[Sequence[bool]]) -> list[tuple]:
     """For each row of a matrix of links: the smallest id that it reaches, and its links."""
-    partners = [{b for b, link in enumerate(row) if link and a != b} for a, row in enumerate(linked)]
+    partners = [{b for b, link in enumerate(row) if link} - {a} for a, row in enumerate(linked)]
     smallest = {}
     for start in range(len(ids)):
         if start not in smallest:

@@ -32,7 +32,8 @@ def test_words_hash_alike_exactly_when_they_are_equal(texts):
 @given(st.lists(TEXTS, max_size=4))
 def test_a_tiny_word_cache_still_gives_every_word_its_own_ids(deliveries):
     def code_points(words):
-        return Ragged.of(pa.array([word.encode("utf-32-le") for word in words], pa.binary()), np.int32)
+        wide = pa.array([word.encode("utf-32-le") for word in words], pa.binary())
+        return Ragged.of(wide, np.int32)
 
     cache = WordCache(code_points, slots=4)
     for texts in deliveries:

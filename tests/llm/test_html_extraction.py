@@ -21,7 +21,8 @@ BARE = """<body><div>Welcome to our site</div><div><div>{advert}</div>
     <div><div>{title}</div>{paragraphs}<div class=x>Tell your friends about this</div></div></div>
     <div><p>All rights are reserved by the publisher of these pages</p><div>{stamp}</div></div>"""
 DECLARED = """<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style></head>
-    <body class="has-sidebar"><form><header><h1>Logo</h1></header><div class="cookie-bar">{stamp}</div>
+    <body class="has-sidebar"><form><header><h1>Logo</h1></header>
+    <div class="cookie-bar">{stamp}</div>
     <ul><li><a href="/a">{stamp}</a><li><a href='/b>'>Second link</a></ul>
     <div class="with-sidebar"><main><article><header><h1>{title}</h1></header>{paragraphs}
     <div id="adSlot3">{advert}</div><script>document.write("</p>")</script>
@@ -110,7 +111,7 @@ def test_an_empty_table(spark):
         ("<P>un<B>bro</I>ken<p>next</div></p>tail", "unbroken\nnext\ntail"),
         ("1 < 2 <!-- <p>no</p> --> and <3", "1 < 2 and <3"),
         ("<p title='a>b' class=\"x\">text<br>more<script>never closed <p>", "text\nmore"),
-        ("<p>say<button>Press</button><svg><text>x</text></svg> it<span hidden>no</span>", "say it"),
+        ("<p>say<button>Go</button><svg><text>x</text></svg> it<span hidden>no</span>", "say it"),
         ("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul>", "a\nb\nc\nd\ne"),
         ("<p>See <a href=x>this</a> for more<div style='display: none'>no", "See this for more"),
         ("<div><h1>Title</h1><p>A longer body</p></div><div>Remark</div>", "Title\nA longer body"),

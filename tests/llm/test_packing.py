@@ -34,7 +34,8 @@ def pieces_by_brute_force(rows, window: int) -> list[tuple]:
 def sequence_lengths(pieces, window: int) -> dict[int, int]:
     """Check that sequences have no gaps and fit their window, and give their lengths."""
     filled = defaultdict(int)
-    for sequence, offset, length in sorted(rows_of(pieces.select(["sequence_id", "offset", "length"]))):
+    placed = rows_of(pieces.select(["sequence_id", "offset", "length"]))
+    for sequence, offset, length in sorted(placed):
         assert offset == filled[sequence]
         filled[sequence] += length
     assert max(filled.values()) <= window
@@ -56,7 +57,8 @@ def test_every_token_of_odd_rows_lies_in_one_sequence(spark):
     rows = [*enumerate(texts), *[(None, "a repeated row")] * 3]
     documents = with_clashes(frame(spark, rows), "ids", "pool", "length", "offset")
     packed = pack_documents(documents, VOCABULARY, 2, 48, pool_bytes=50_000).toArrow()
-    assert_same_rows(packed.drop_columns(["sequence_id", "offset"]), pieces_by_brute_force(rows, 48))
+    pieces = packed.drop_columns(["sequence_id", "offset"])
+    assert_same_rows(pieces, pieces_by_brute_force(rows, 48))
     assert_same_rows(pack_documents(frame(spark, rows[::-1], 1), VOCABULARY, 2, 48, 50_000), packed)
 
     expected = defaultdict(bytes)

@@ -19,7 +19,8 @@ def least_capacity(sizes: list[int], shards: int) -> int:
     def best(start: int, left: int) -> int:
         if left == 1:
             return ends[-1] - ends[start]
-        return min(max(ends[cut] - ends[start], best(cut, left - 1)) for cut in range(start, len(ends)))
+        cuts = range(start, len(ends))
+        return min(max(ends[cut] - ends[start], best(cut, left - 1)) for cut in cuts)
 
     return best(0, shards)
 
