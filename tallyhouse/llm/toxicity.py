@@ -111,8 +111,9 @@ def _count_uses(
     for tokens, flags in batches:
         hashes = tokens.traits[tokens.words.values, 0]
         chosen = np.repeat(flags == toxic, tokens.words.lengths)
-        setting = arrays.combine(arrays.combine(np.roll(hashes, 1), hashes), np.roll(hashes, -1))
-        settings.append(setting[chosen])
+        before, after = np.pad(hashes, (1, 0)), np.pad(hashes, (0, 1))
+        before[tokens.words.bounds] = after[tokens.words.bounds] = 0
+        settings.append(arrays.combine(arrays.combine(before[:-1], hashes), after[1:])[chosen])
         used.append(np.searchsorted(words, tokens.traits[:, 0])[tokens.words.values[chosen]])
     _, first = np.unique(np.concatenate(settings), return_index=True)
     return np.bincount(np.concatenate(used)[first], minlength=len(words))
