@@ -71,7 +71,7 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written as Parquet and read again."""
+    """Apply the stages to a folder's documents, writing each result as Parquet for the next."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
