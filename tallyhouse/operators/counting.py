@@ -7,19 +7,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import ratio
+from tallyhouse.functions.numbers import copies_in, ratio
 
 
 def pivot_counts(
-    rows: DataFrame, keys: Sequence[str | Column], column: str, values: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str | Column],
+    column: str,
+    values: Sequence[str],
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, how often the column has each value, as ``<value>_num``.
 
     A group with only other values stays, with zeros. Unlike ``pivot``, this is one aggregate and
-    also runs on a stream.
+    also runs on a stream. A row with a ``weight`` counts as that many rows.
     """
-    counts = (F.count_if(F.col(column) == value).alias(f"{value}_num") for value in values)
-    return rows.groupBy(*keys).agg(*counts)
+
+    def count(value: str) -> Column:
+        return F.sum(F.when(F.col(column) == value, copies_in(weight)).otherwise(0))
+
+    return rows.groupBy(*keys).agg(*(count(value).alias(f"{value}_num") for value in values))
 
 
 def share_table(

@@ -1,30 +1,28 @@
-"""Equi-joins that stay balanced when a few keys hold most of the rows."""
+"""Equi-joins that stay balanced when a few keys hold most of the rows or make most of the pairs."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.operators.sizing import has_small_input, materialize_and_measure, row_bytes
+from tallyhouse.operators.sizing import materialize_and_measure
 
 
 @dataclass(frozen=True)
 class JoinLimits:
-    """Sizes at which a join changes its method. None of them changes its result."""
+    """How much one task of a join is given. None of this changes its result."""
 
-    # The most that a lookup table or a list of hot keys may measure, uncompressed, to be broadcast.
+    # The most that a lookup table or a list of keys may measure, uncompressed, to be broadcast.
     broadcast_bytes: int = 64 << 20
-    # A key with more rows than this is split between tasks.
+    # A key with more rows on one side than this, or with more pairs, is split between tasks.
     rows_per_task: int = 250_000
-    sample_fraction: float = 0.002
-    # Keys beyond the hottest few are joined unsalted, where adaptive execution splits them.
-    hot_keys: int = 200
-    splits_per_key: int = 10_000
-    # The most keys that are listed in a filter ahead of a join.
-    listed_keys: int = 1000
+    pairs_per_task: int = 1_000_000
+    sample_fraction: float = 0.01
 
 
 DEFAULT_LIMITS = JoinLimits()
@@ -49,76 +47,92 @@ def skew_join(
     null_safe: bool = False,
     limits: JoinLimits = DEFAULT_LIMITS,
     *,
-    both_sides: bool = False,
+    unique_other: bool = False,
     always_shuffle: bool = False,
 ) -> DataFrame:
-    """Inner or left join of two large inputs, in which a few keys may dominate ``facts``.
+    """Inner or left join of two large inputs, in which a few keys may dominate either side.
 
-    A sample finds the hot keys. Their rows are dealt out over several tasks, and their rows of the
-    opposite side are repeated for each. All other keys are joined as usual. Set ``both_sides`` if
-    a key may dominate ``other`` too, which adaptive execution cannot split in a left join. Spark
-    may still broadcast a side whose files are small, unless ``always_shuffle`` is set.
+    A sample of both sides finds keys with too many rows or pairs for one task. The pairs of such
+    a key are cut into a grid: each side is dealt out along one axis and repeated along the other.
+    All other keys are joined as usual. Set ``unique_other`` if ``other`` has one or a few rows per
+    key, which spares reading it for the sample. Without hot keys Spark may broadcast a side whose
+    files are small, unless ``always_shuffle`` is set.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
-    hot_in_facts = _hot_keys(facts, keys, limits)
-    hot_in_other = _hot_keys(other, keys, limits) if both_sides else None
-    salts = []
-
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        hinted = right.hint("merge") if always_shuffle else right
-        return join_on(left, hinted, [*keys, *salts], how, null_safe).drop(*salts)
-
-    if hot_in_facts is not None:
-        # A left join keeps the facts without a key, so they are dealt out like any others.
-        facts = _deal(_with_splits(facts, hot_in_facts, keys, nulls=True), "_fact_salt")
-        other = _repeat(_with_splits(other, hot_in_facts, keys, null_safe), "_fact_salt")
-        salts.append("_fact_salt")
-    if hot_in_other is None:
-        return join(facts, other)
-
-    other = _deal(_with_splits(other, hot_in_other, keys, null_safe), "_other_salt")
-    facts = _with_splits(facts, hot_in_other, keys, null_safe)
-    facts = _repeat(facts.withColumn("_repeated", F.col("_splits") > 1), "_other_salt")
-    salts.append("_other_salt")
-    joined = join(facts, other.withColumn("_met", F.lit(True)))
+    if not null_safe:
+        other = other.where(~F.array_contains(F.array(*map(F.isnull, keys)), True))
+    grids = _grids(facts, other.limit(0) if unique_other else other, keys, limits)
+    grids, size = materialize_and_measure(grids, "grids")
+    if not size:
+        other = other.hint("merge") if always_shuffle else other
+        return join_on(facts, other, keys, how, null_safe)
+
+    facts, other = (
+        join_on(side, _hinted(grids, size, limits), keys, "left", null_safe=True)
+        for side in (facts, other.withColumn("_met", F.lit(True)))
+    )
+    facts = facts.withColumn("_repeated", F.col("_columns") > 1)
+    facts = _salted(facts, grids.schema, "_rows", "_columns")
+    other = _salted(other, grids.schema, "_columns", "_rows").drop(*keys)
+    joined = facts.join(other.hint("merge"), "_cell", how)
     # A repeated fact is known to have partners, so a copy of it that met none is not unmatched.
-    return joined.where(F.col("_met") | ~F.col("_repeated")).drop("_met", "_repeated")
+    whole = joined.where(F.col("_met") | ~F.col("_repeated").eqNullSafe(True))
+    whole = whole.drop("_cell", "_met", "_repeated")
+    return whole if null_safe else whole.select(*keys, *whole.drop(*keys).columns)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], limits: JoinLimits) -> DataFrame | None:
-    """The largest keys with the ``_splits`` that their rows need, to broadcast; or None."""
-    if has_small_input(rows):
-        return None
-    needed = F.ceil(F.count("*") / (limits.rows_per_task * limits.sample_fraction))
-    largest = (
-        rows.sample(limits.sample_fraction, seed=0)
+def _grids(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], limits: JoinLimits
+) -> DataFrame:
+    """The keys that are too much for one task, with their grids' ``_rows`` and ``_columns``."""
+    sides = (
+        side.select(*keys, F.lit(is_fact).alias("_fact")).sample(limits.sample_fraction, seed=0)
+        for side, is_fact in ((facts, True), (other, False))
+    )
+    seen_facts, seen_others = F.count_if("_fact"), F.count_if(~F.col("_fact"))
+
+    def parts(seen: Column, seen_opposite: Column) -> Column:
+        # Rows that the sample missed may still multiply a large opposite side.
+        opposite = (seen_opposite + 0.5) / limits.sample_fraction
+        square = F.lit(math.sqrt(limits.pairs_per_task))
+        share = F.greatest(limits.pairs_per_task / opposite, square)
+        needed = seen / limits.sample_fraction / F.least(share, F.lit(limits.rows_per_task))
+        return F.greatest(F.ceil(needed), F.lit(1))
+
+    return (
+        DataFrame.unionByName(*sides)
         .groupBy(*keys)
-        .agg(F.least(needed, F.lit(limits.splits_per_key)).cast("int").alias("_splits"))
-        .where(F.col("_splits") > 1)
-        .where(row_bytes() <= limits.broadcast_bytes // limits.hot_keys)
-        .orderBy(F.desc("_splits"))
-        .limit(limits.hot_keys)
+        .agg(
+            parts(seen_facts, seen_others).alias("_rows"),
+            parts(seen_others, seen_facts).alias("_columns"),
+        )
+        .where("_rows > 1 OR _columns > 1")
     )
-    # Fetched, so that both sides of the join see the same list however often they are computed.
-    listed = largest.toArrow()
-    if not listed.num_rows:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(listed, largest.schema))
-
 
-def _with_splits(rows: DataFrame, hot: DataFrame, keys: Sequence[str], nulls: bool) -> DataFrame:
-    return join_on(rows, hot, keys, "left", null_safe=nulls).fillna(1, ["_splits"])
 
+def _salted(rows: DataFrame, cell: StructType, dealt: str, repeated: str) -> DataFrame:
+    """Shuffle rows to the ``_cell``s of their grids: to one along one axis, to all along the other.
 
-def _deal(rows: DataFrame, salt: str) -> DataFrame:
-    # Salting by input partition parts even identical rows, and repeats itself on a task retry.
-    return rows.withColumn(salt, F.spark_partition_id() % F.col("_splits")).drop("_splits")
+    Rows are dealt in turn, which parts even identical ones. Sorting the hot rows first makes a
+    retried task deal them in the same way. The number of partitions is fixed, since adaptive
+    execution would merge them by the size of their input and not by that of their pairs.
+    """
+    rows = rows.withColumns({axis: F.coalesce(axis, F.lit(1)) for axis in (dealt, repeated)})
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.sortWithinPartitions(F.when(F.col(dealt) > 1, F.to_json(F.struct(*rows.columns))))
+        .withColumn(dealt, turn % F.col(dealt))
+        .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))
+        .withColumn("_cell", F.struct(*cell.names).cast(cell))
+        .drop(dealt, repeated)
+        .repartition(partitions, "_cell")
+    )
 
 
-def _repeat(rows: DataFrame, salt: str) -> DataFrame:
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))
-    return rows.withColumn(salt, every_salt).drop("_splits")
+def _hinted(stored: DataFrame, size: int, limits: JoinLimits) -> DataFrame:
+    return F.broadcast(stored) if size <= limits.broadcast_bytes else stored.hint("merge")
 
 
 def lookup_join(
@@ -141,19 +155,16 @@ def lookup_join(
     return skew_join(facts, stored, keys, how, null_safe, limits, always_shuffle=True)
 
 
-def prefilter(
-    rows: DataFrame, key: str, wanted: DataFrame, limits: JoinLimits = DEFAULT_LIMITS
-) -> DataFrame:
-    """Cheaply drop rows whose key is not in ``wanted``, which is one column of the key's type.
+def key_list(rows: DataFrame, key: str, limits: JoinLimits = DEFAULT_LIMITS) -> DataFrame:
+    """The distinct values of a column, for `prefilter`; broadcast only if measured to be small."""
+    listed = rows.select(F.col(key).alias("_wanted")).distinct()
+    return _hinted(*materialize_and_measure(listed, "keys"), limits)
+
+
+def prefilter(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Keep the rows whose key is in a `key_list`.
 
     Spark does not carry a join's keys below an aggregate. This spares the aggregate the groups
-    that the join would drop. It may leave any of them: only hashes of the wanted keys are fetched,
-    and if they are too many, nothing is dropped.
+    that the join would drop.
     """
-    if has_small_input(rows):
-        return rows
-    hashes = wanted.select(F.hash(*wanted.columns)).distinct().take(limits.listed_keys + 1)
-    if len(hashes) > limits.listed_keys:
-        return rows
-    listed = ", ".join(str(value) for (value,) in hashes) or "NULL"
-    return rows.withColumn("_hash", F.hash(key)).where(f"_hash IN ({listed})").drop("_hash")
+    return rows.join(wanted, F.col(key) == F.col("_wanted"), "left_semi")

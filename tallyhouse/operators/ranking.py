@@ -93,9 +93,22 @@ def top_k_per_group(
     task passes on at most k. The rows themselves are then picked by a join. They are read twice
     and must have the same scores both times.
     """
+    ranks = top_scores(rows, keys, score, k, name, weight)
+    return join_on(rows, ranks, [*keys, score], "inner", null_safe=True)
+
+
+def top_scores(
+    rows: DataFrame,
+    keys: Sequence[str],
+    score: str,
+    k: int,
+    name: str = "rank",
+    weight: str | None = None,
+) -> DataFrame:
+    """The distinct scores of `top_k_per_group`, with their group and their rank."""
     tied = F.sum(weight) if weight else F.count("*")
     best_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(score))
-    ranks = (
+    return (
         rows.groupBy(*keys, score)
         .agg(tied.alias("_tied"))
         .withColumn("_level", F.row_number().over(best_first))
@@ -103,4 +116,3 @@ def top_k_per_group(
         .select(*keys, score, (F.sum("_tied").over(best_first) - F.col("_tied") + 1).alias(name))
         .where(F.col(name) <= k)
     )
-    return join_on(rows, ranks, [*keys, score], "inner", null_safe=True)

@@ -1,54 +1,16 @@
-"""How large a DataFrame is, and how many tasks it should occupy."""
+"""Measuring a DataFrame, so that it is known to be small before it is broadcast."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import materialize
 
-# By default Spark gives a scan no more than one task for this many bytes of files.
-SMALL_INPUT_BYTES = 4 << 20
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind the rows, taken from the plan without running a job.
-
-    A source whose size Spark does not know counts as huge.
-    """
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-
-
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether the rows come from so little data that no further job can pay for itself."""
-    return input_bytes(rows) <= SMALL_INPUT_BYTES
-
-
-def for_reuse(rows: DataFrame, label: str) -> DataFrame:
-    """`materialize` rows that several steps read, unless computing them again is cheaper."""
-    return rows if has_small_input(rows) else materialize(rows, label)
-
-
-def row_bytes() -> Column:
-    """The uncompressed size of a row, taken on the safe side as that of its JSON."""
-    return F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-
 
 def materialize_and_measure(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """`materialize` rows, and give the sum of their `row_bytes`."""
+    """`materialize` rows, and give their uncompressed bytes, taken on the safe side as JSON."""
     size = Observation()
-    stored = materialize(rows.observe(size, F.sum(row_bytes()).alias("bytes")), label)
+    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    stored = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")), label)
     return stored, size.get["bytes"] or 0
-
-
-def occupy_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small file scan out to all cores, ahead of a step that multiplies its rows.
-
-    An input that is scanned by enough tasks anyway is returned as it is, without a shuffle. Rows
-    are dealt by their position in the scan, which a retried task finds again without sorting.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) >= cores * SMALL_INPUT_BYTES // 2:
-        return rows
-    return rows.repartition(cores, F.monotonically_increasing_id())

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.sizing import for_reuse, occupy_cores
 from tallyhouse.plans.ads.performance import ActionCounter, ads_of_countries, count_actions
 from tallyhouse.plans.ads.trends import TREND_COUNTRY, clean, tally
+from tallyhouse.sources.files import materialize
 
 SCORE_COLUMNS = ("score", "score_null")
 TREND_COLUMNS = ("country_code", "term", "week_start", *SCORE_COLUMNS)
@@ -48,8 +48,7 @@ class AdMart:
             .join(ads.join(countries, "country_name", "left_semi"), "country_name", "left")
             .join(self.traffic.withColumnRenamed("country", "country_name"), "country_name", "left")
         )
-        trends = occupy_cores(self.trends)
-        joined = lookup_join(trends, sides, TREND_COUNTRY, "left", null_safe=True)
+        joined = lookup_join(self.trends, sides, TREND_COUNTRY, "left", null_safe=True)
         return joined.select(*TREND_COLUMNS, *TARGET_COUNTS, *self.ads.columns, *TRAFFIC_TOTALS)
 
     def countries(self) -> DataFrame:
@@ -77,7 +76,8 @@ class AdMart:
 
     def with_trends(self, trends: DataFrame) -> AdMart:
         """The mart of a selection of the cleaned trends."""
-        return replace(self, trends=trends, tallies=tally(trends, SCORE_COLUMNS))
+        scores = [column for column in SCORE_COLUMNS if column in trends.columns]
+        return replace(self, trends=trends, tallies=tally(trends, scores))
 
     def filtered(
         self, ad_id: str | None = None, term: str | None = None, country: str | None = None
@@ -111,8 +111,8 @@ def build_mart(
     country's ads can appear in the analysis table, so their log lines are not counted. A mart that
     is not tallied by score leaves the scores unread.
     """
-    tallies = for_reuse(tally(raw_trends, tally_by), "tallies")
-    ads = ads_of_countries(totals, logs, tallies.select("country_name"), count)
+    tallies = materialize(tally(raw_trends, tally_by), "tallies")
+    ads = ads_of_countries(totals, logs, tallies, count)
     if "score" not in tally_by:
         return AdMart(raw_trends.drop("score"), tallies, geo, ads, traffic)
     return AdMart(clean(raw_trends, tallies), clean(tallies, tallies), geo, ads, traffic)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.counting import pivot_counts
-from tallyhouse.operators.joins import prefilter, skew_join
+from tallyhouse.operators.joins import key_list, prefilter, skew_join
 from tallyhouse.plans.ads.ingest import COUNT_FIELDS, RECORD
 
 AD_KEY = ("ad_id", "country")
@@ -19,9 +19,11 @@ ACTION_COUNTS = tuple(f"{action}_num" for action in ACTIONS)
 ActionCounter = Callable[[DataFrame], DataFrame]
 
 
-def count_actions(logs: DataFrame, keys: Sequence[str | Column] = AD_KEY) -> DataFrame:
+def count_actions(
+    logs: DataFrame, keys: Sequence[str | Column] = AD_KEY, weight: str | None = None
+) -> DataFrame:
     """Clicks, views and purchases per group of a batch or stream of typed log lines."""
-    return pivot_counts(logs, keys, "user_action", ACTIONS)
+    return pivot_counts(logs, keys, "user_action", ACTIONS, weight)
 
 
 def count_daily(logs: DataFrame) -> DataFrame:
@@ -34,21 +36,26 @@ def count_each_action(logs: DataFrame) -> DataFrame:
     return logs.groupBy(*AD_KEY, "user_action").agg(F.count("*").alias("action_num"))
 
 
+def rate_totals(totals: DataFrame) -> DataFrame:
+    """The ads with their country, the record of their totals, and their click-through rate."""
+    record = F.col(RECORD)
+    ctr = ratio(record["clicks"], record["impressions"]).alias("ctr")
+    return totals.select("ad_id", record["country"].alias("country"), record, ctr)
+
+
 def attach_counts(totals: DataFrame, counts: DataFrame) -> DataFrame:
     """The ads that have logged actions, with their click-through rate and those counts.
 
     The log is counted before the join, so a popular ad costs no more than any other.
     """
-    record = F.col(RECORD)
-    ctr = ratio(record["clicks"], record["impressions"]).alias("ctr")
-    ads = totals.select("ad_id", record["country"].alias("country"), record, ctr)
-    return skew_join(ads, counts, AD_KEY)
+    return skew_join(rate_totals(totals), counts, AD_KEY, unique_other=True)
 
 
 def ads_of_countries(
-    totals: DataFrame, logs: DataFrame, countries: DataFrame, count: ActionCounter = count_actions
+    totals: DataFrame, logs: DataFrame, wanted: DataFrame, count: ActionCounter = count_actions
 ) -> DataFrame:
-    """`attach_counts` for at least the given countries, sparing the shuffle of all others."""
+    """`attach_counts` for each ``country_name`` in ``wanted``, sparing the others' shuffle."""
+    countries = key_list(wanted, "country_name")
     counts = count(prefilter(logs, "country", countries))
     return attach_counts(prefilter(totals, f"{RECORD}.country", countries), counts)
 

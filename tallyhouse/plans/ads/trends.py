@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import distinct_sketch
 from tallyhouse.functions.times import week_start
-from tallyhouse.operators.joins import join_on, prefilter
+from tallyhouse.operators.joins import join_on, key_list, prefilter
 from tallyhouse.operators.ranking import top_k_per_group
 from tallyhouse.operators.scaling import column_stats, fill_and_scale
-from tallyhouse.operators.sizing import for_reuse
 from tallyhouse.plans.ads.performance import ACTION_COUNTS, ads_of_countries, count_actions
+from tallyhouse.sources.files import materialize
 
 TREND_COUNTRY = ["country_code", "country_name"]
 COUNTRY_WEEK = ["country_name", "week_start"]
@@ -88,14 +88,14 @@ def beside_ad_presence(
     trends: DataFrame, totals: DataFrame, logs: DataFrame, traffic: DataFrame
 ) -> DataFrame:
     """Per country: search interest, web traffic, and whether any ad with logs reaches it."""
-    interest = for_reuse(
+    interest = materialize(
         trends.where(F.col("country_name").isNotNull())
         .groupBy("country_name")
         .agg(F.count("*").alias("trend_rows"), F.count_distinct("term").alias("term_count")),
         "interest",
     )
     country = F.col("country").alias("country_name")
-    ads = ads_of_countries(totals, logs, interest.select("country_name"))
+    ads = ads_of_countries(totals, logs, interest)
     presence = ads.groupBy(country).agg(F.count_distinct("ad_id").alias("ad_count"))
     return (
         interest.join(presence, "country_name", "left")
@@ -107,7 +107,7 @@ def beside_ad_presence(
 
 def beside_ad_actions(trends: DataFrame, logs: DataFrame) -> DataFrame:
     """Per country and week: the mean raw score and the actions that were logged on ads."""
-    interest = for_reuse(
+    interest = materialize(
         trends.dropna(subset=COUNTRY_WEEK)
         .groupBy(*COUNTRY_WEEK)
         .agg(F.avg("score").alias("mean_score")),
@@ -117,7 +117,8 @@ def beside_ad_actions(trends: DataFrame, logs: DataFrame) -> DataFrame:
         F.col("country").alias("country_name"),
         week_start(F.col("log_time")).alias("week_start"),
     ]
-    actions = count_actions(prefilter(logs, "country", interest.select("country_name")), logged_in)
+    countries = key_list(interest, "country_name")
+    actions = count_actions(prefilter(logs, "country", countries), logged_in)
     # No key of the interest is null. A plain join would parse each time again to test for that.
     beside = join_on(interest, actions, COUNTRY_WEEK, "left", null_safe=True)
     return beside.fillna(0, list(ACTION_COUNTS))

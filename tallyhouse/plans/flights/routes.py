@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.sizing import for_reuse
 from tallyhouse.session import together
 from tallyhouse.sources.datasets import DELAY_CAUSE_FIELDS
+from tallyhouse.sources.files import materialize
 
 ROUTE_KEY = ("origin", "destination")
 FLIGHT_KEY = ("flight_no", "flight_date")
@@ -65,7 +65,7 @@ def match_route(
     landings = route.arrivals(arrivals).select(
         *keys, "origin", F.col("delay_mins").alias("delay_mins_arrival")
     )
-    return skew_join(flights, landings, keys, "left", both_sides=True).select(
+    return skew_join(flights, landings, keys, "left").select(
         "carrier_code",
         "flight_date",
         *ROUTE_KEY,
@@ -97,10 +97,10 @@ def match_network(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     # Looking for hot keys reads each side once more, which must not repeat its validation.
     sides = together(
         departures.sparkSession,
-        lambda: for_reuse(flights, "flights"),
-        lambda: for_reuse(landings, "landings"),
+        lambda: materialize(flights, "flights"),
+        lambda: materialize(landings, "landings"),
     )
-    pairs = skew_join(*sides, keys, "left", both_sides=True)
+    pairs = skew_join(*sides, keys, "left")
     return pairs.withColumn("matched", F.isnotnull("matched"))
 
 

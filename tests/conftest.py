@@ -6,7 +6,6 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import sizing
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Warehouse
 from tests.helpers import new_warehouse
@@ -22,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
@@ -47,12 +47,6 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def large_inputs(monkeypatch) -> None:
-    """Make the jobs take the steps that they spare themselves on small inputs."""
-    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", -1)
-
-
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request) -> str:
     """Each of the three data folders in turn."""

@@ -13,6 +13,7 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.flights.records import Direction
 from tallyhouse.sources.warehouse import Warehouse
@@ -66,8 +67,8 @@ def write_csv_file(path: Path, header: Sequence[str], rows: Iterable[Sequence] =
 
 
 def fits_file_name(line: tuple) -> bool:
-    """Whether a raw flight line's airport and file can name a folder and a file that is read."""
-    return all(name and name[0] not in "._" and "/" not in name for name in line[:2])
+    """Whether a raw flight line's airport and file can name a folder and a file at all."""
+    return all(name and "/" not in name for name in line[:2])
 
 
 def write_flight_files(root: Path, direction: Direction, lines: Iterable[tuple]) -> str:
@@ -82,6 +83,10 @@ def write_flight_files(root: Path, direction: Direction, lines: Iterable[tuple])
     return str(folder)
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def plan_of(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as output:
         rows.explain("formatted")

@@ -3,17 +3,24 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import JoinLimits, join_on, lookup_join, prefilter, skew_join
-from tallyhouse.operators.sizing import materialize_and_measure, occupy_cores
+from tallyhouse.operators.joins import (
+    JoinLimits,
+    join_on,
+    key_list,
+    lookup_join,
+    prefilter,
+    skew_join,
+)
+from tallyhouse.operators.sizing import materialize_and_measure
 from tests.compare import assert_same_rows, rows_of
-from tests.helpers import plan_of, settings
+from tests.helpers import plan_of, rows_per_task, settings
 
 TIGHT = JoinLimits(rows_per_task=200, sample_fraction=0.5)
 ALWAYS_SHUFFLE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
 
 @pytest.fixture
-def facts(spark, large_inputs):
+def facts(spark):
     """Half of the rows are copies of one row, and a quarter have no key."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 4 == 1, F.col("id") % 101)
     return spark.range(4000, numPartitions=16).select(key.alias("key"), (key * 2).alias("fact"))
@@ -39,7 +46,7 @@ def test_every_method_gives_the_same_rows(facts, other, how, null_safe):
     arguments = facts, other, ["key"], how, null_safe
     assert_same_rows(join_on(*arguments), expected)
     assert_same_rows(skew_join(*arguments, TIGHT), expected)
-    assert_same_rows(skew_join(*arguments, replace(TIGHT, hot_keys=1)), expected)
+    assert_same_rows(skew_join(*arguments, TIGHT, unique_other=True), expected)
     assert_same_rows(lookup_join(*arguments), expected)
     assert_same_rows(lookup_join(*arguments, replace(TIGHT, broadcast_bytes=0)), expected)
 
@@ -57,20 +64,19 @@ def test_copies_of_a_hot_key_are_spread_over_tasks(spark, facts, other):
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_both_sides_changes_no_row(spark, facts, how, null_safe):
-    # One side has fewer partitions than its hot keys get salts, so some salts meet no partner.
     partners = facts.withColumnRenamed("fact", "partner").coalesce(3)
     keys = [0] * 30 + [None, 1, 1, 999]
     few = spark.createDataFrame(list(zip(keys, range(len(keys)))), "key long, fact long")
     limits = replace(TIGHT, rows_per_task=12)
-    joined = skew_join(few, partners, ["key"], how, null_safe, limits, both_sides=True)
-    assert "_fact_salt" in plan_of(joined) and "_other_salt" in plan_of(joined)
+    joined = skew_join(few, partners, ["key"], how, null_safe, limits)
+    assert "_cell" in plan_of(joined)
     assert_same_rows(joined, list(nested_loop_join(few, partners, how, null_safe)))
 
 
 def test_the_partners_of_a_left_join_are_spread_over_tasks(spark, facts):
     with settings(spark, ALWAYS_SHUFFLE):
         one = spark.range(1).toDF("key")
-        joined = skew_join(one, facts, ["key"], "left", limits=TIGHT, both_sides=True)
+        joined = skew_join(one, facts, ["key"], "left", limits=TIGHT)
         assert joined.select(F.spark_partition_id()).distinct().count() >= 4
 
 
@@ -82,9 +88,9 @@ def test_lookup_is_broadcast_only_within_its_limit(spark, facts, other):
 
 
 def test_a_large_lookup_is_not_broadcast_when_it_is_salted(facts, other):
-    room_for_one_key = replace(TIGHT, hot_keys=1, broadcast_bytes=40)
-    plan = plan_of(lookup_join(facts, other, ["key"], limits=room_for_one_key))
-    assert "_fact_salt" in plan and "SortMergeJoin Inner" in plan
+    room_for_hot_keys = replace(TIGHT, broadcast_bytes=100)
+    plan = plan_of(lookup_join(facts, other, ["key"], limits=room_for_hot_keys))
+    assert "BroadcastHashJoin LeftOuter" in plan and "SortMergeJoin Inner" in plan
 
 
 def test_size_is_measured_before_compression(spark):
@@ -99,14 +105,26 @@ def test_salting_refuses_joins_that_it_would_change(facts, other):
         skew_join(facts, other, ["key"], "full")
 
 
-def test_a_prefilter_keeps_every_match_and_lists_only_a_few_keys(spark, large_inputs):
+@pytest.mark.parametrize("room, method", [(20_000, "BroadcastHashJoin"), (9000, "SortMergeJoin")])
+def test_a_prefilter_keeps_exactly_the_matches_at_any_size(spark, room, method):
     keys = spark.createDataFrame([("a",), ("a",), ("",), ("x" * 9000,)], "key string")
     rows = spark.createDataFrame([("a",), ("A",), ("",), ("x" * 9000,), (None,)], "it string")
-    assert_same_rows(prefilter(rows, "it", keys, JoinLimits(listed_keys=3)), keys.distinct())
-    assert_same_rows(prefilter(rows, "it", keys, JoinLimits(listed_keys=2)), rows)
-    assert prefilter(rows, "it", keys.limit(0)).isEmpty()
+    kept = prefilter(rows, "it", key_list(keys, "key", JoinLimits(broadcast_bytes=room)))
+    assert method in plan_of(kept)
+    assert_same_rows(kept, keys.distinct())
+    assert prefilter(rows, "it", key_list(keys.limit(0), "key")).isEmpty()
 
 
-def test_only_small_inputs_are_dealt_out(spark):
-    assert "Exchange" in plan_of(occupy_cores(spark.range(10)))
-    assert "Exchange" not in plan_of(occupy_cores(spark.range(10**12)))
+def test_any_number_of_hot_keys_is_split(spark):
+    facts = spark.range(300 * 400, numPartitions=1).select((F.col("id") % 300).alias("key"))
+    limits = replace(TIGHT, rows_per_task=20)
+    joined = skew_join(facts, spark.range(300).toDF("key"), ["key"], limits=limits)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 3").count() == 300
+
+
+@pytest.mark.parametrize("sizes", [(60, 100_000), (100_000, 60)])
+def test_a_few_rows_that_multiply_many_are_split_by_their_pairs(spark, sizes):
+    sides = (spark.range(size, numPartitions=1).selectExpr("id < 0 AS key") for size in sizes)
+    per_task = rows_per_task(skew_join(*sides, ["key"], "left"))
+    assert sum(per_task) == 6_000_000 and len(per_task) >= 3

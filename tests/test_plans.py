@@ -50,7 +50,6 @@ def test_click_through_rates_read_neither_terms_nor_times_nor_sessions(spark, sa
     assert not re.search("term|score|log_time|totals", columns)
 
 
-@pytest.mark.usefixtures("large_inputs")
 @pytest.mark.parametrize("query", [ads.ctr_by_ad, ads.ctr_by_week, ads.missing_score_share])
 def test_reports_that_need_only_tallies_do_not_read_the_trends_again(spark, sample_dir, query):
     assert not any("search_trends" in path for path in query(spark, sample_dir).inputFiles())
