@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import copies_in, is_finite, ratio, weighted_mean
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Storage, Warehouse
 
 INTERCEPT = "intercept"
 MODEL_SCHEMA = pa.schema(
@@ -192,17 +192,15 @@ def train_models(
     def fitted(features: Sequence[str]) -> DataFrame:
         return summary().fit(features).to_frame(warehouse.spark)
 
+    labelled = Storage(properties={"label": label})
     for name, features in feature_sets.items():
-        warehouse.replace(f"{name}_model", partial(fitted, features))
+        warehouse.replace(f"{name}_model", partial(fitted, features), labelled)
     return {name: load_model(warehouse, name) for name in feature_sets}
 
 
 def load_model(warehouse: Warehouse, name: str) -> LinearModel:
     """Load a model that `train_models` saved, in this session or an earlier one."""
-    table = f"{name}_model"
-    if not warehouse.has(table):
-        warehouse.register(table, warehouse.spark.read.parquet(warehouse.path(table)).schema)
-    return LinearModel.from_frame(warehouse.read(table))
+    return LinearModel.from_frame(warehouse.read(f"{name}_model"))
 
 
 def evaluate(

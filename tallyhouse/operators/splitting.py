@@ -8,22 +8,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import quote_name
 from tallyhouse.sources.warehouse import Rows, Storage, Warehouse
 
 TRAIN, TEST = "train", "test"
+TRAIN_SHARE = 0.8
 
 
-def keyed_uniform(columns: Sequence[str], seed: int) -> Column:
+def keyed_uniform_sql(columns: Sequence[str], seed: int) -> str:
     """A pseudo-random number from 0 up to 1 that depends on nothing but the columns and the seed.
 
     Unlike ``rand``, it survives reordering, repartitioning and task retries. The hash passes over
     nulls, so each column also contributes whether it is null.
     """
-    parts = [part for name in columns for part in (F.col(name), F.isnull(name))]
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *parts), 11) / float(2**53)
+    parts = ", ".join(f"{name}, isnull({name})" for name in map(quote_name, columns))
+    return f"shiftrightunsigned(xxhash64({seed}, {parts}), 11) / {2**53}D"
+
+
+def keyed_uniform(columns: Sequence[str], seed: int) -> Column:
+    """`keyed_uniform_sql` as a column."""
+    return F.expr(keyed_uniform_sql(columns, seed))
 
 
-def split_by_threshold(uniform: Column, train_share: float = 0.8) -> Column:
+def split_by_threshold(uniform: Column, train_share: float = TRAIN_SHARE) -> Column:
     """'train' where a uniform number is below the share, else 'test'."""
     return F.when(uniform < train_share, TRAIN).otherwise(TEST)
 
@@ -56,7 +63,7 @@ def store_split(warehouse: Warehouse, table: str, rows: Rows) -> Split:
     full = warehouse.replace(table, rows, Storage(partition_by=("split",)))
     schema = full.drop("split").schema
     train, test = (
-        warehouse.register_folder(f"{table}_{part}", schema, f"{table}/split={part}")
+        warehouse.register_folder(f"{table}_{part}", schema, f"split={part}", within=table)
         for part in (TRAIN, TEST)
     )
     return Split(full, train, test)

@@ -20,11 +20,14 @@ from tallyhouse.operators.regression import LinearModel
 from tallyhouse.operators.splitting import (
     TEST,
     TRAIN,
+    TRAIN_SHARE,
     Split,
     keyed_uniform,
+    keyed_uniform_sql,
     split_by_threshold,
     store_split,
 )
+from tallyhouse.plans.ads.ingest import RECORD
 from tallyhouse.plans.ads.mart import SCORE_COLUMNS, AdMart
 from tallyhouse.plans.ads.performance import ACTION_COUNTS, unnest_totals
 from tallyhouse.session import together
@@ -48,6 +51,26 @@ def split_rows(integrated: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return numbered.withColumn("split", split_by_threshold(F.col("sample_num")))
 
 
+def expose_rows(warehouse: Warehouse, integrated: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Define `split_rows` of a stored analysis table, given by its name, without copying any row.
+
+    The views are ``conversion_rows``, ``conversion_rows_train`` and ``conversion_rows_test``.
+    """
+    stored = warehouse.spark.table(integrated)
+    columns = unnest_totals(stored).columns
+    flat = ", ".join(name if name in stored.columns else f"{RECORD}.{name}" for name in columns)
+    rows = warehouse.define_view(
+        "conversion_rows",
+        f"""SELECT *, {keyed_uniform_sql(columns, seed)} AS sample_num,
+            if(sample_num < {TRAIN_SHARE}D, '{TRAIN}', '{TEST}') AS split
+        FROM (SELECT {flat} FROM {integrated})""",
+    )
+    for part in TRAIN, TEST:
+        source = f"{warehouse.name('conversion_rows')} WHERE split = '{part}'"
+        warehouse.define_view(f"conversion_rows_{part}", f"SELECT * EXCEPT (split) FROM {source}")
+    return rows
+
+
 def split_sizes(rows: DataFrame) -> DataFrame:
     """The number and the percentage of train rows, test rows and all rows."""
     counts = {part: F.count_if(F.col("split") == part) for part in (TRAIN, TEST)}

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.regression import LinearModel
-from tallyhouse.operators.splitting import Split
+from tallyhouse.operators.scoring import score_stored
+from tallyhouse.operators.splitting import TEST, TRAIN, Split
 from tallyhouse.plans.trips import features, job, models
+from tallyhouse.session import together
 from tallyhouse.sources.datasets import dataset_path, load
 from tallyhouse.sources.warehouse import ScratchWarehouse
 
@@ -61,6 +66,18 @@ def fare_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.to_frame(spark).drop("train_rows")
 
 
+def saved_model_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the fare job, then score its train and test tables knowing only where they are."""
+    earlier = ScratchWarehouse(spark, "trips")
+    job.run_fare_job(earlier, dataset_path(data_dir, "taxi_trips"))
+
+    def score(part: str) -> DataFrame:
+        report = score_stored(spark, earlier.location, models.FARE_MODEL, f"trip_features_{part}")
+        return report.select(F.lit(part).alias("split"), "*")
+
+    return DataFrame.union(*together(spark, partial(score, TRAIN), partial(score, TEST)))
+
+
 def fare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out trips with the saved model's prediction."""
     return models.predict_fares(*_saved_model_and_test(spark, data_dir))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import os
+import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, suppress
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +21,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import is_local
 
+# The markers, checksums and unfinished output that Spark and Hadoop leave among data files.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc|.*\._COPYING_", re.DOTALL
+)
+_FILE_THREADS = 16
+
 
 def _path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -71,29 +83,105 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    statuses = system.listStatus(location)
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # Joined in the JVM, because each call to it costs as much as listing a file.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(found).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+
+def visible_files(spark: SparkSession, path: str) -> list[str]:
+    """The URIs of the files below a path that Spark's readers take, empty ones included."""
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).inputFiles()
+
+
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """The paths of the data files below a path that Spark's readers pass over without a word.
+
+    These are files whose name, or that of one of their folders, starts with ``_`` or ``.``.
+    """
+    visible = {unquote(urlsplit(uri).path) for uri in visible_files(spark, path)}
+    system, location = _locate(spark, qualify(spark, path))
+    hidden, pending = [], [(location.toString(), location.toUri().getPath())]
+    while pending:
+        entry, bare = pending.pop()
+        if bare in visible:
+            continue
+        if system.isFile(_path(spark, entry)):
+            hidden.append(entry)
+        else:
+            names = (name for name in names_in(spark, entry) if not _BOOKKEEPING.fullmatch(name))
+            pending += [(f"{entry}/{name}", f"{bare}/{name}") for name in names]
+    return sorted(hidden)
+
+
+def copy_once(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file unless that was done before. The copy appears whole or not at all."""
+    system, location = _locate(spark, target)
+    if not system.exists(location):
+        unfinished, settings = location.suffix("._COPYING_"), spark._jsc.hadoopConfiguration()
+        copier = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        copier.copy(*_locate(spark, source), system, unfinished, False, settings)
+        rename(spark, unfinished.toString(), target)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if not system.rename(_path(spark, source), location):
+        raise OSError(f"{source} could not be renamed to {target}.")
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file that is not blank; empty if there is none."""
+    system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    with closing(system.open(location)) as stream:
+        plain = codec.createInputStream(stream) if codec else stream
+        text = getattr(spark._jvm, "java.io.InputStreamReader")(plain, "UTF-8")
+        lines = iter(getattr(spark._jvm, "java.io.BufferedReader")(text).readLine, None)
+        return next(filter(str.strip, lines), "").removeprefix("\ufeff")
+
+
+def for_each[T](action: Callable[[str], T], paths: Iterable[str]) -> list[T]:
+    """Do something small with many files at once, since each mostly waits for its store."""
+    with ThreadPoolExecutor(_FILE_THREADS) as pool:
+        return list(pool.map(action, paths))
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short text that changes when a file under the paths is added, removed or rewritten.
+    """A short text that changes when any file under the paths is added, removed or rewritten.
 
     Only names, sizes and modification times are read.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     digest = F.xxhash64("path", "length", "modificationTime")
-    file_count, combined = listing.agg(F.count("*"), F.bit_xor(digest)).first()
-    return f"{file_count}:{combined}"
+    states = [tuple(listing.agg(F.count("*"), F.bit_xor(digest)).first())]
+    for hidden in (it for path in paths for it in hidden_files(spark, path)):
+        system, location = _locate(spark, hidden)
+        status = system.getFileStatus(location)
+        states.append((hidden, status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(states).encode()).hexdigest()[:32]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach, for as long as the application runs.
 
-    It lies under the cluster's ``spark.checkpoint.dir``. Only a local session may do without.
+    It lies under the session's ``spark.checkpoint.dir``. Only a session that runs on one machine
+    may leave that unset, and then gets that machine's temporary folder. No setting is changed.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        shared = context.getCheckpointDir()
+        shared = f"file://{tempfile.gettempdir()}/tallyhouse-{os.getuid()}"
     system, location = _locate(spark, f"{shared}/{label}-{uuid.uuid4().hex}")
     system.mkdirs(location)
     system.deleteOnExit(location)
@@ -125,8 +213,10 @@ class ProgressNote:
 
     def write(self, note: dict[str, Any]) -> None:
         """Record a note in place of the last one."""
-        number = self._newest()[0] + 1
-        write_bytes(self.spark, f"{self.path}.{number % 2}", json.dumps([number, note]).encode())
+        number, last = self._newest()
+        if json.dumps(note) != json.dumps(last):
+            content = json.dumps([number + 1, note]).encode()
+            write_bytes(self.spark, f"{self.path}.{(number + 1) % 2}", content)
 
     def _newest(self) -> tuple[int, dict[str, Any]]:
         notes = {0: {}}

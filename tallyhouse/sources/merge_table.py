@@ -73,7 +73,8 @@ class MergeTable:
     def publish(self, properties: Mapping[str, str] | None = None) -> DataFrame:
         """Make the committed rows queryable under the table's name, and read them by it."""
         slots = f"{self._name}_slots"
-        self._warehouse.register(slots, self._schema, Storage(partition_by=("slot",)), self._path)
+        by_slot = Storage(partition_by=("slot",))
+        self._warehouse.register_folder(slots, self._schema, self._name, by_slot)
         live = ", ".join(map(quote_text, self._live().values())) or "NULL"
         return self._warehouse.define_view(
             self._name,

@@ -1,15 +1,25 @@
-"""Named tables: a catalog namespace together with the folder that holds its files."""
+"""Named tables: a catalog namespace together with the folder that holds its files.
+
+Each write goes to a new folder, and ends by noting the table's definition in the warehouse. That
+note is the commit. A failed write leaves the earlier rows readable, and any later session finds
+every finished table from the location alone, with or without a metastore.
+"""
 
 from __future__ import annotations
 
 import atexit
 import logging
+import re
+import threading
 import time
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
-from functools import partial
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import partial, reduce
+from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,19 +29,23 @@ from tallyhouse.sources import files
 
 log = logging.getLogger(__name__)
 
-# The empty file by which a folder is known to be a warehouse.
-_MARKER = "_warehouse"
+# The empty file by which a folder is known to be a warehouse, and the folder of its definitions.
+_MARKER, _DEFINITIONS = "_warehouse", "_tables"
+# How a stored view names a table, whatever the namespace is called when the view is next opened.
+_ANY_NAMESPACE = "`<namespace>"
+_REFERENCE = re.compile(rf"{_ANY_NAMESPACE}(?:_(\w+))?`\.`([^`]+)`")
 # A table's rows, or a function that builds them. A resumed run does not call the function.
 Rows = DataFrame | Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
 class Storage:
-    """How a table's files are encoded and divided into folders."""
+    """How a table's files are encoded and divided into folders, and what else is noted about it."""
 
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    properties: Mapping[str, str] = field(default_factory=dict)
 
 
 PARQUET = Storage()
@@ -39,38 +53,55 @@ PARQUET = Storage()
 JSON_LINES = Storage("json", {"mode": "FAILFAST"})
 
 
-def _pairs(settings: Mapping[str, str]) -> str:
-    return ", ".join(f"{quote_text(key)} {quote_text(value)}" for key, value in settings.items())
-
-
 class Warehouse:
     """Stores, registers and reads the tables of one namespace, which is created if absent.
 
-    Replacing a table overwrites its folder. So a warehouse starts only in a new or empty location,
-    where there are no other files to lose.
+    A warehouse starts only in a new or empty location, so that it never mixes with other files.
     """
 
+    # The run that tables are stored for; see `ResumableWarehouse`.
+    key: str | None = None
+
     def __init__(self, spark: SparkSession, namespace: str, location: str):
         self.spark = spark
         self.namespace = namespace
         self.location = files.qualify(spark, location)
+        self._root = self
         self._registered: dict[str, str] = {}
+        self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
+        self._annexes: dict[str, Warehouse] = {}
         self._claim_location()
+        # Dropping a namespace deletes its folder, so that is not the one that holds the tables.
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quote_name(namespace)} "
-            f"LOCATION {quote_text(self.location)}"
+            f"LOCATION {quote_text(self._namespace_folder())}"
         )
 
+    @staticmethod
+    def open(spark: SparkSession, location: str, namespace: str | None = None) -> Warehouse:
+        """The warehouse that exists at a location, by default under a namespace of its own."""
+        if not files.exists(spark, f"{location}/{_MARKER}"):
+            raise FileNotFoundError(f"There is no warehouse at {location}.")
+        if namespace:
+            return Warehouse(spark, namespace, location)
+        return ScratchWarehouse(spark, "opened", location)
+
     def annex(self, suffix: str) -> Warehouse:
         """A separate namespace that is named after this one and stored inside its folder."""
-        return Warehouse(self.spark, f"{self.namespace}_{suffix}", self.path(suffix))
+        if suffix not in self._annexes:
+            annex = Warehouse(self.spark, f"{self.namespace}_{suffix}", self.path(suffix))
+            annex._root = self._root
+            if not self._definition(suffix):
+                self._note(suffix).write({"annex": True})
+            self._annexes[suffix] = annex
+        return self._annexes[suffix]
 
     def name(self, table: str) -> str:
         """The table's qualified name, ready for use in SQL."""
         return f"{quote_name(self.namespace)}.{quote_name(table)}"
 
     def path(self, table: str) -> str:
-        """The folder that holds the table's files."""
+        """The folder that holds the table's files, of all its versions."""
         return f"{self.location}/{table}"
 
     def progress(self, table: str) -> files.ProgressNote:
@@ -78,86 +109,138 @@ class Warehouse:
         return files.ProgressNote(self.spark, f"{self.location}/_progress/{table}")
 
     def has(self, table: str) -> bool:
-        """Whether the catalog knows a table or view of this name."""
-        return self.spark.catalog.tableExists(self.name(table))
+        """Whether a table or view of this name was stored, in this session or an earlier one."""
+        return bool(self._definition(table).keys() - {"annex"})
+
+    def tables(self) -> list[tuple[Warehouse, str]]:
+        """Every table and view, with its warehouse: first this one's, then those of its annexes."""
+        notes = files.names_in(self.spark, self.path(_DEFINITIONS))
+        names = sorted({note[:-2] for note in notes if not note.startswith(".")})
+        stored = {name: definition for name in names if (definition := self._definition(name))}
+        annexes = [name for name, definition in stored.items() if "annex" in definition]
+        own = [(self, name) for name in stored if name not in annexes]
+        return own + [table for name in annexes for table in self.annex(name).tables()]
+
+    def holding(self, table: str) -> Warehouse:
+        """This warehouse if it has the table, or else the annex that does."""
+        if self.has(table):
+            return self
+        for warehouse, name in self.tables():
+            if name == table:
+                return warehouse
+        raise AnalysisException(f"There is no finished table {table} in {self.location}.")
+
+    def version(self, table: str) -> str:
+        """A text that changes whenever the rows of a stored table do."""
+        return self._finished(table)["version"]
+
+    def run_of(self, table: str) -> str | None:
+        """The key of the resumable run that stored a table."""
+        return self._finished(table)["run"]
+
+    def properties(self, table: str) -> Mapping[str, str]:
+        """What was noted about a table when it was stored."""
+        return self._finished(table)["properties"]
 
     def read(self, table: str) -> DataFrame:
-        """Read a table or view by name."""
+        """Read a table or view by name. Fails if it is absent or was never finished."""
+        self._restore(table)
         return self.spark.table(self.name(table))
 
+    def sql(self, query: str) -> DataFrame:
+        """Answer a query that names this warehouse's tables. Commands are refused."""
+        # As common table expressions, the tables need no change to the session's current
+        # namespace, and no temporary view can hide them. Only a query may follow such expressions.
+        bound = ["_nothing AS (SELECT 1)"]
+        for warehouse, table in self.tables():
+            if re.search(rf"\b{re.escape(table)}\b", query, re.IGNORECASE):
+                warehouse._restore(table)
+                if warehouse is self:
+                    bound.append(f"{quote_name(table)} AS (TABLE {self.name(table)})")
+        return self.spark.sql(f"WITH {', '.join(bound)} (\n{query.strip().rstrip(';')}\n)")
+
     def replace(self, table: str, rows: Rows, storage: Storage = PARQUET) -> DataFrame:
-        """Store rows as a table, in place of any earlier one, and read it back."""
-        return self._save(table, rows, storage, "overwrite")
+        """Store rows as a table, in place of any earlier one, and read it back.
+
+        The earlier version's folder stays, so that queries that are reading it can finish.
+        """
+        frame = rows if isinstance(rows, DataFrame) else rows()
+        return self._store(table, frame, storage, self.key)
+
+    def amend(self, table: str, rows: DataFrame, storage: Storage = PARQUET) -> DataFrame:
+        """Replace a table's rows in such a way that a resumed run, which stored it, keeps them."""
+        return self._store(table, rows, storage, self.run_of(table))
 
     def create(self, table: str, rows: Rows, storage: Storage = PARQUET) -> DataFrame:
-        """Store rows as a new table and read it back; fails if the table or its files exist."""
-        return self._save(table, rows, storage, "errorifexists")
+        """Store rows as a new table and read it back; fails if the table exists."""
+        if self.has(table):
+            raise AnalysisException(f"The table {table} exists in {self.location}.")
+        return self.replace(table, rows, storage)
 
     def replace_all(self, tables: Mapping[str, Rows]) -> dict[str, DataFrame]:
         """Replace several tables that do not depend on each other, side by side."""
         steps = (partial(self.replace, table, rows) for table, rows in tables.items())
         return dict(zip(tables, together(self.spark, *steps)))
 
-    def replace_partition(self, table: str, rows: DataFrame, column: str, value: str) -> DataFrame:
-        """Replace one partition of a table, even by no rows, and leave the others alone."""
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({quote_name(column)} = :value) "
-            "BY NAME SELECT * FROM {rows}",
-            args={"value": value},
-            rows=rows.drop(column),
-        )
-        log.info("Replaced %s %r in %s", column, value, self.name(table))
-        return self.read(table)
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partitions: Sequence[Mapping[str, str]]
+    ) -> DataFrame:
+        """Replace some partitions, each given by its values, by the rows that belong there.
+
+        The other files stay as they are, and the table gets a new version. The rows are computed
+        first. Until they are in place the table counts as unfinished, and the step can be repeated.
+        """
+        definition = {key: it for key, it in self._definition(table).items() if key != "unfinished"}
+        self._restore(table, definition)
+        ready = files.materialize(rows, "partitions")
+        self._note(table).write(definition | {"unfinished": True})
+        for partition in partitions:
+            own = reduce(DataFrame.where, (ready[it] == partition[it] for it in partition), ready)
+            chosen = ", ".join(f"{quote_name(it)} = :value{at}" for at, it in enumerate(partition))
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({chosen}) "
+                "BY NAME SELECT * FROM {rows}",
+                args={f"value{at}": value for at, value in enumerate(partition.values())},
+                rows=own.drop(*partition),
+            )
+        log.info("Replaced %s in %s", partitions, self.name(table))
+        return self._define(table, definition | {"version": _new_version()})
 
     def register(
+        self, table: str, schema: StructType | str, storage: Storage = PARQUET, *, path: str
+    ) -> DataFrame:
+        """Make files that lie elsewhere queryable by name. Registering again picks up new ones."""
+        place = {"path": files.qualify(self.spark, path)}
+        return self._define(table, _described(schema, storage) | place)
+
+    def register_folder(
         self,
         table: str,
         schema: StructType | str,
+        folder: str,
         storage: Storage = PARQUET,
-        path: str | None = None,
-    ) -> DataFrame:
-        """Make existing files queryable by name, without copying them.
-
-        The path defaults to the table's own folder, which suits a session whose catalog has not
-        seen a table that was stored earlier. Registering again picks up new files.
-        """
-        columns = schema if isinstance(schema, str) else schema.toDDL()
-        clauses = [f"CREATE TABLE {self.name(table)} ({columns}) USING {storage.format}"]
-        if storage.options:
-            clauses.append(f"OPTIONS ({_pairs(storage.options)})")
-        if storage.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, storage.partition_by))})")
-        location = files.qualify(self.spark, path) if path else self.path(table)
-        clauses.append(f"LOCATION {quote_text(location)}")
-
-        definition = " ".join(clauses)
-        if self._registered.get(table) == definition:
-            self.spark.catalog.refreshTable(self.name(table))
-        else:
-            self._unregister(table)
-            self.spark.sql(definition)
-            self._registered[table] = definition
-        if storage.partition_by:
-            self.spark.catalog.recoverPartitions(self.name(table))
-        return self.read(table)
-
-    def register_folder(
-        self, table: str, schema: StructType | str, folder: str, storage: Storage = PARQUET
+        within: str | None = None,
     ) -> DataFrame:
         """Make a folder of the warehouse a table, which is empty if there is no such folder yet.
 
-        With partition folders, such as ``trips/split=test``, one write fills several tables.
+        The folder may be a partition, such as ``split=test``, ``within`` a stored table. Then one
+        write fills several tables, and they all change when that one is replaced.
         """
-        files.make_folder(self.spark, self.path(folder))
-        return self.register(table, schema, storage, self.path(folder))
+        return self._define(table, _described(schema, storage) | {"folder": folder, "of": within})
 
     def define_view(
         self, view: str, query: str, properties: Mapping[str, str] | None = None
     ) -> DataFrame:
-        """Store a SQL query under a name, in place of any earlier one."""
-        described = f"TBLPROPERTIES ({_pairs(properties)})" if properties else ""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} {described} AS {query}")
-        return self.read(view)
+        """Store a SQL query under a name. It must spell its tables as `name` does."""
+        portable = query.replace(quote_name(self._root.namespace)[:-1], _ANY_NAMESPACE)
+        return self._define(view, {"query": portable, "properties": dict(properties or {})})
+
+    def superseded_folders(self, table: str) -> list[str]:
+        """The folders of a table's earlier and unfinished versions, which nothing refers to."""
+        if not (definition := self._definition(table)).get("version"):
+            return []
+        folders = (f"{table}/{name}" for name in files.names_in(self.spark, self.path(table)))
+        return [self.path(folder) for folder in folders if folder != definition["folder"]]
 
     def _claim_location(self) -> None:
         if files.exists(self.spark, self.path(_MARKER)):
@@ -166,22 +249,85 @@ class Warehouse:
             raise ValueError(f"{self.location} is neither empty nor a warehouse.")
         files.write_bytes(self.spark, self.path(_MARKER), b"")
 
-    def _save(self, table: str, rows: Rows, storage: Storage, mode: str) -> DataFrame:
-        started = time.monotonic()
-        frame = rows if isinstance(rows, DataFrame) else rows()
-        frame.write.options(**storage.options).saveAsTable(
-            self.name(table),
-            format=storage.format,
-            mode=mode,
-            partitionBy=list(storage.partition_by) or None,
-            path=self.path(table),
-        )
+    def _namespace_folder(self) -> str:
+        return self.path(f"_namespaces/{self.namespace}")
+
+    def _note(self, table: str) -> files.ProgressNote:
+        return files.ProgressNote(self.spark, self.path(f"{_DEFINITIONS}/{table}"))
+
+    def _definition(self, table: str) -> dict[str, Any]:
+        return self._note(table).read()
+
+    def _finished(self, table: str) -> dict[str, Any]:
+        definition = self._definition(table)
+        if not definition or definition.keys() & {"annex", "unfinished"}:
+            raise AnalysisException(f"There is no finished table {table} in {self.location}.")
+        return definition
+
+    def _store(self, table: str, rows: DataFrame, storage: Storage, run: str | None) -> DataFrame:
+        started, version = time.monotonic(), _new_version()
+        writer = rows.write.format(storage.format).options(**storage.options)
+        writer.partitionBy(*storage.partition_by).save(self.path(f"{table}/{version}"))
+        place = {"folder": f"{table}/{version}", "version": version, "run": run}
+        stored = self._define(table, _described(rows.schema, storage) | place)
         log.info("Stored %s in %.1f s", self.name(table), time.monotonic() - started)
-        return self.read(table)
+        return stored
+
+    def _define(self, table: str, definition: dict[str, Any]) -> DataFrame:
+        self._restore(table, definition)
+        self._note(table).write(definition)
+        return self.spark.table(self.name(table))
+
+    def _restore(self, table: str, definition: dict[str, Any] | None = None) -> None:
+        """Bring the catalog's entry of a table, and those of the tables it reads, up to date."""
+        definition = definition or self._finished(table)
+        restore = self._restore_view if "query" in definition else self._restore_table
+        restore(table, definition)
+
+    def _restore_view(self, table: str, definition: dict[str, Any]) -> None:
+        for suffix, source in dict.fromkeys(_REFERENCE.findall(definition["query"])):
+            (self._root.annex(suffix) if suffix else self._root)._restore(source)
+        query = definition["query"].replace(_ANY_NAMESPACE, quote_name(self._root.namespace)[:-1])
+        described = _clause("TBLPROPERTIES", definition["properties"])
+        statement = f"CREATE OR REPLACE VIEW {self.name(table)} {described} AS {query}"
+        with self._locks[table]:
+            if self._registered.get(table) != statement:
+                self.spark.sql(statement)
+                self._registered[table] = statement
+
+    def _table_sql(self, table: str, definition: dict[str, Any]) -> str:
+        """The statement that registers a table. It differs whenever the table's version does."""
+        whole = self._finished(definition["of"]) if definition.get("of") else definition
+        location = whole.get("path") or self.path(whole["folder"])
+        if whole is not definition:
+            location += f"/{definition['folder']}"
+        if "of" in definition:
+            files.make_folder(self.spark, location)
+        partitions = ", ".join(map(quote_name, definition["partition_by"]))
+        properties = {**definition["properties"], "version": whole.get("version", "")}
+        return f"""CREATE TABLE {self.name(table)} ({definition["schema"]})
+            USING {definition["format"]} {_clause("OPTIONS", definition["options"])}
+            {partitions and f"PARTITIONED BY ({partitions})"} LOCATION {quote_text(location)}
+            {_clause("TBLPROPERTIES", properties)}"""
+
+    def _restore_table(self, table: str, definition: dict[str, Any]) -> None:
+        statement = self._table_sql(table, definition)
+        with self._locks[table]:
+            if self._registered.get(table) != statement:
+                self._unregister(table)
+                self.spark.sql(statement)
+                self._registered[table] = statement
+            elif definition.get("version") or definition.get("of"):
+                # The files of a version never change.
+                return
+            else:
+                self.spark.catalog.refreshTable(self.name(table))
+            if definition["partition_by"]:
+                self.spark.catalog.recoverPartitions(self.name(table))
 
     def _unregister(self, table: str) -> None:
         """Drop the catalog entry of an external table. Its files stay where they are."""
-        if not self.has(table):
+        if not self.spark.catalog.tableExists(self.name(table)):
             return
         if self.spark.catalog.getTable(self.name(table)).tableType != "EXTERNAL":
             raise ValueError(f"{self.name(table)} exists and is not an external table.")
@@ -189,18 +335,22 @@ class Warehouse:
 
 
 class ScratchWarehouse(Warehouse):
-    """A new, empty warehouse in shared scratch space, which lasts as long as the application."""
+    """A namespace that lasts as long as the application, by default in new shared scratch space."""
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, label: str, location: str | None = None):
         namespace = f"{label}_{uuid.uuid4().hex[:12]}"
-        super().__init__(spark, namespace, files.scratch_folder(spark, label))
+        super().__init__(spark, namespace, location or files.scratch_folder(spark, label))
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(self.discard)
 
+    def _namespace_folder(self) -> str:
+        return files.scratch_folder(self.spark, "namespace")
+
     def discard(self) -> None:
-        """Drop the namespace with its tables, so that it does not stay behind in a metastore."""
+        """Drop the namespace's entries, so that they do not stay behind in a metastore."""
         if SparkSession.getActiveSession():
-            self.spark.sql(f"DROP DATABASE IF EXISTS {quote_name(self.namespace)} CASCADE")
+            for warehouse in self, *self._annexes.values():
+                self.spark.sql(f"DROP DATABASE IF EXISTS {quote_name(warehouse.namespace)} CASCADE")
 
 
 class ResumableWarehouse(Warehouse):
@@ -211,30 +361,43 @@ class ResumableWarehouse(Warehouse):
     """
 
     def __init__(self, warehouse: Warehouse, key: str):
-        super().__init__(warehouse.spark, warehouse.namespace, warehouse.location)
-        self.key = key
+        vars(self).update(vars(warehouse), key=key)
 
     def depending_on(self, *parameters: object) -> ResumableWarehouse:
-        """The same run, for those of its tables that also depend on these parameters."""
+        """The same run, for its tables that also depend on these parameters or versions."""
         return ResumableWarehouse(self, f"{self.key} {parameters!r}")
 
     def annex(self, suffix: str) -> Warehouse:
         return ResumableWarehouse(super().annex(suffix), self.key)
 
     def replace(self, table: str, rows: Rows, storage: Storage = PARQUET) -> DataFrame:
-        progress = self.progress(table)
-        finished = progress.read()
-        if finished.get("run") == self.key and files.exists(self.spark, self.path(table)):
+        earlier = self._definition(table)
+        finished = earlier.get("run") == self.key and "unfinished" not in earlier
+        if finished and files.exists(self.spark, self.path(earlier["folder"])):
             log.info("Kept %s, which an earlier attempt finished", self.name(table))
-            return self.register(table, finished["schema"], storage)
-        if finished:
-            # The files of the earlier run are about to go, so it must not count as finished.
-            progress.write({})
-        stored = super().replace(table, rows, storage)
-        progress.write({"run": self.key, "schema": stored.schema.toDDL()})
-        return stored
+            return self.read(table)
+        return super().replace(table, rows, storage)
 
 
 def run_key(spark: SparkSession, inputs: list[str], *parameters: object) -> str:
     """Identify a run by the state of its input files and by its parameters."""
     return f"{files.fingerprint(spark, inputs)} {parameters!r}"
+
+
+def query_warehouse(spark: SparkSession, location: str, query: str) -> DataFrame:
+    """Answer a SQL query from the tables that are stored at a location, rebuilding nothing."""
+    return Warehouse.open(spark, location).sql(query)
+
+
+def _new_version() -> str:
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
+def _described(schema: StructType | str, storage: Storage) -> dict[str, Any]:
+    columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+    return {"schema": columns, **asdict(storage)}
+
+
+def _clause(keyword: str, settings: Mapping[str, str]) -> str:
+    pairs = ", ".join(f"{quote_text(key)} {quote_text(value)}" for key, value in settings.items())
+    return pairs and f"{keyword} ({pairs})"

@@ -4,11 +4,16 @@ from pyspark.errors import AnalysisException
 
 from tallyhouse.operators.regression import LinearModel
 from tallyhouse.plans.ads import conversions, queries, sql
-from tallyhouse.plans.ads.conversions import FEATURE_SETS, LABEL
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.least_squares import DirectFit, labelled, train_and_test
 from tests.odd_tables import odd_rows, write_tables
 
+LABEL = "conversions"
+FEATURE_SETS = {
+    "simple": ["score", "ctr", "click_num"],
+    "complex": ["score", "score_null", "ctr", "click_num", "view_num", "purchase_num"],
+}
+
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
 def folder(request) -> str:

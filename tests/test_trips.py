@@ -1,16 +1,27 @@
 from collections import Counter
+from unittest import mock
 
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
+from tallyhouse.operators import regression
+from tallyhouse.operators.scoring import score_stored
 from tallyhouse.plans.trips import models, queries, sql
-from tallyhouse.plans.trips.features import LABEL
 from tallyhouse.plans.trips.job import run_fare_job
 from tallyhouse.sources.datasets import dataset_path
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.least_squares import DirectFit, labelled, train_and_test
 
+LABEL = "total_fare"
+TIME_FEATURES = ["trip_duration", "pickup_hour", "pickup_day_of_week"]
+COMPARED_MODELS = {
+    "time": TIME_FEATURES,
+    "numbered": ["row_num", *TIME_FEATURES],
+    "distance": [*TIME_FEATURES, "trip_distance", "passenger_count"],
+}
+CANDIDATES = ("trip_distance", *TIME_FEATURES, "passenger_count", "row_num")
 STATED = {
     queries.trip_null_audit: sql.TRIP_NULL_AUDIT_SQL,
     queries.incomplete_trips: sql.INCOMPLETE_TRIPS_SQL,
@@ -26,7 +37,7 @@ def split(filled_dir) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 @pytest.fixture
 def direct(split) -> DirectFit:
-    return DirectFit(split[0], LABEL, models.FARE_FEATURES)
+    return DirectFit(split[0], LABEL, COMPARED_MODELS["numbered"])
 
 
 @pytest.mark.parametrize("query", STATED)
@@ -69,7 +80,7 @@ def test_compared_models_equal_direct_fits(spark, filled_dir, split):
     train, test = split
     expected = [
         (name, *list(DirectFit(train, LABEL, features).measure(test).values())[2:])
-        for name, features in models.COMPARED_MODELS.items()
+        for name, features in COMPARED_MODELS.items()
     ]
     assert_same_rows(queries.compare_fare_models(spark, filled_dir), expected)
 
@@ -80,13 +91,13 @@ def test_selection_equals_refitting_every_candidate(spark, filled_dir, split):
         return [fit.measure(rows)["rmse"] for rows in split]
 
     chosen, expected = [], [(0, "intercept", *errors([]))]
-    while unused := [it for it in models.CANDIDATES if it not in chosen]:
+    while unused := [it for it in CANDIDATES if it not in chosen]:
         best = min(unused, key=lambda it: errors([*chosen, it])[0])
         if errors([*chosen, best])[0] >= errors(chosen)[0] * 0.999:
             break
         chosen.append(best)
         expected.append((len(chosen), best, *errors(chosen)))
-    assert chosen[0] == "trip_distance"
+    assert chosen[0] == "trip_distance" and models.CANDIDATES == CANDIDATES
     assert_same_rows(queries.fare_feature_selection(spark, filled_dir), expected)
 
 
@@ -94,6 +105,8 @@ def test_without_trips_there_is_no_model(spark, empty_dir):
     assert rows_of(queries.fare_model(spark, empty_dir)) == [(0, 0, None, None)]
     assert queries.fare_model_weights(spark, empty_dir).isEmpty()
     assert queries.fare_feature_selection(spark, empty_dir).isEmpty()
+    unscored = [(part, 0, 0, None, None, None, None) for part in ("train", "test")]
+    assert_same_rows(queries.saved_model_scoring_run(spark, empty_dir), unscored)
 
 
 def test_the_job_stores_its_tables_and_takes_other_features(warehouse, filled_dir, split):
@@ -106,3 +119,30 @@ def test_the_job_stores_its_tables_and_takes_other_features(warehouse, filled_di
     for part, expected in zip(("train", "test"), split):
         stored = warehouse.read(f"trip_features_{part}").select("row_num")
         assert_same_rows(stored, zip(expected["row_num"]))
+
+
+def test_stored_tables_are_scored_like_a_direct_fit(spark, filled_dir, split, direct):
+    expected = []
+    for part, rows in zip(("train", "test"), split):
+        _, labelled_rows, *errors = direct.measure(rows).values()
+        mean = float(direct.predict(rows).mean())
+        expected.append((part, len(rows), labelled_rows, mean, *errors))
+    assert_same_rows(queries.saved_model_scoring_run(spark, filled_dir), expected)
+
+
+def test_scoring_needs_only_the_location_and_never_trains(spark, warehouse, odd_dir, tmp_path):
+    trained = run_fare_job(warehouse, dataset_path(odd_dir, "taxi_trips")).first()
+    version, test = warehouse.version("fare_model"), warehouse.read("trip_features_test")
+    with mock.patch.object(regression, "LeastSquares", side_effect=AssertionError("trained")):
+        for _ in range(2):
+            report = score_stored(spark, warehouse.location, "fare", "trip_features_test").first()
+    assert (report.mae, report.rmse) == pytest.approx((trained.mae, trained.rmse))
+    assert warehouse.version("fare_model") == version
+    scored = warehouse.read("trip_features_test_scored_by_fare")
+    assert_same_rows(scored.where("predicted_total_fare IS NOT NULL").select(test.columns), test)
+
+    for model, table in ("absent", "trip_features_test"), ("fare", "absent"):
+        with pytest.raises(AnalysisException, match="absent"):
+            score_stored(spark, warehouse.location, model, table)
+    with pytest.raises(FileNotFoundError):
+        score_stored(spark, str(tmp_path / "nowhere"), "fare", "trip_features_test")

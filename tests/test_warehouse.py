@@ -12,6 +12,7 @@ from tallyhouse.sources.warehouse import (
     ResumableWarehouse,
     ScratchWarehouse,
     Storage,
+    query_warehouse,
     run_key,
 )
 from tests.compare import assert_same_rows, rows_of
@@ -42,17 +43,58 @@ def test_one_partition_is_replaced_even_by_nothing(spark, warehouse):
     storage = Storage(partition_by=("part",))
     rows = spark.createDataFrame([("it's", 1), ("b", 2), ("c", 3)], "part string, n int")
     warehouse.replace("parts", rows, storage)
-    warehouse.replace_partition("parts", rows.limit(1).withColumn("n", F.lit(9)), "part", "b")
-    later = reopened(warehouse)
-    later.register("parts", rows.schema, storage)
-    stored = later.replace_partition("parts", rows.limit(0), "part", "it's")
+    version = warehouse.version("parts")
+    warehouse.replace_partitions("parts", rows.withColumn("n", F.lit(9)), [{"part": "b"}])
+    stored = reopened(warehouse).replace_partitions("parts", rows.limit(0), [{"part": "it's"}])
     assert_same_rows(stored, [(9, "b"), (3, "c")])
+    assert warehouse.version("parts") != version
+
+
+def test_a_table_whose_partitions_are_half_replaced_cannot_be_read(spark, warehouse):
+    rows = spark.range(2).withColumn("part", F.col("id").cast("string"))
+    warehouse.replace("parts", rows, Storage(partition_by=("part",)))
+    with pytest.raises(AnalysisException):
+        warehouse.replace_partitions("parts", rows.limit(0), [{"part": "0"}, {"no such": "1"}])
+    with pytest.raises(AnalysisException, match="no finished table"):
+        reopened(warehouse).read("parts")
+    mended = warehouse.replace_partitions("parts", rows.limit(0), [{"part": "0"}])
+    assert rows_of(mended) == [(1, "1")]
+
+
+def test_a_failed_replace_leaves_the_earlier_rows(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3))
+    with pytest.raises(Exception, match="on purpose"):
+        warehouse.replace("numbers", spark.range(9).where("isnull(raise_error('on purpose'))"))
+    assert warehouse.read("numbers").count() == reopened(warehouse).read("numbers").count() == 3
+    assert warehouse.replace("numbers", warehouse.read("numbers").limit(2)).count() == 2
+    assert len(warehouse.superseded_folders("numbers")) == 2
+
+
+def test_a_later_session_queries_tables_and_views_by_location_alone(spark, warehouse):
+    rows = spark.range(4).selectExpr("id", "struct(date'2024-01-05' AS day) AS it", "'07' AS p")
+    warehouse.replace("numbers", rows, Storage("json", partition_by=("p",)))
+    warehouse.define_view("even", f"SELECT id FROM {warehouse.name('numbers')} WHERE id % 2 = 0")
+    highest = f"SELECT max(id) AS id FROM {warehouse.name('even')}"
+    warehouse.annex("model").define_view("top", highest)
+    for namespace in warehouse.namespace, f"{warehouse.namespace}_model":
+        spark.sql(f"DROP DATABASE {namespace} CASCADE")
+
+    stored = query_warehouse(spark, warehouse.location, "SELECT * FROM Numbers;")
+    assert stored.dtypes == rows.dtypes
+    assert_same_rows(stored, rows)
+    ordered = "WITH it AS (FROM even) SELECT id FROM it ORDER BY id DESC -- a remark"
+    assert rows_of(query_warehouse(spark, warehouse.location, ordered)) == [(2,), (0,)]
+    later = reopened(warehouse)
+    assert rows_of(later.sql(f"FROM {later.namespace}_model.top")) == [(2,)]
+    for refused in "FROM absent", "DROP TABLE numbers", "INSERT INTO numbers FROM numbers":
+        with pytest.raises(AnalysisException):
+            later.sql(refused)
 
 
 def test_json_lines_are_registered_with_a_nested_schema(warehouse, tmp_path):
     (tmp_path / "ads.json").write_text('{"id": "a", "totals": {"clicks": 3}}\n{"id": "b"}\n')
     schema = "id STRING, totals STRUCT<clicks: BIGINT>"
-    table = warehouse.register("ads", schema, JSON_LINES, str(tmp_path / "ads.json"))
+    table = warehouse.register("ads", schema, JSON_LINES, path=str(tmp_path / "ads.json"))
     assert rows_of(table.select("id", "totals.clicks")) == [("a", 3), ("b", None)]
 
 
@@ -60,7 +102,7 @@ def test_registering_never_drops_a_managed_table(spark, warehouse, tmp_path):
     spark.range(3).write.saveAsTable(warehouse.name("precious"))
     with pytest.raises(ValueError):
         warehouse.register("precious", "id BIGINT", path=str(tmp_path))
-    assert warehouse.read("precious").count() == 3
+    assert spark.table(warehouse.name("precious")).count() == 3
 
 
 def test_a_finished_table_is_kept_only_within_its_run(spark, warehouse):
@@ -70,10 +112,12 @@ def test_a_finished_table_is_kept_only_within_its_run(spark, warehouse):
     assert ResumableWarehouse(warehouse, "tuesday").replace("numbers", spark.range(3)).count() == 3
 
 
-def test_a_table_that_another_run_began_to_replace_is_not_finished(spark, warehouse):
+def test_a_table_belongs_to_the_last_run_that_finished_it(spark, warehouse):
     ResumableWarehouse(warehouse, "monday").replace("numbers", spark.range(2))
     with stopping_at("numbers"):
         ResumableWarehouse(warehouse, "tuesday").replace("numbers", spark.range(3))
+    assert ResumableWarehouse(warehouse, "monday").replace("numbers", spark.range(4)).count() == 2
+    warehouse.replace("numbers", spark.range(3))
     assert ResumableWarehouse(warehouse, "monday").replace("numbers", spark.range(4)).count() == 4
 
 
