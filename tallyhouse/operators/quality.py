@@ -60,9 +60,12 @@ def all_valid(types: Mapping[str, FieldType]) -> Column:
     return valid
 
 
-def with_outcome(raw: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:
-    """All rows with their ``outcome``, so that one pass can store both kinds."""
-    return raw.withColumn(OUTCOME, F.when(all_valid(types), ACCEPTED).otherwise(REJECTED))
+def with_outcome(raw: DataFrame, types: Mapping[str, FieldType], whole: Column) -> DataFrame:
+    """All rows with their ``outcome``, so that one pass can store both kinds.
+
+    A row is accepted if it was read ``whole`` and all its fields are valid.
+    """
+    return raw.withColumn(OUTCOME, F.when(whole & all_valid(types), ACCEPTED).otherwise(REJECTED))
 
 
 def converted(types: Mapping[str, FieldType]) -> dict[str, Column]:

@@ -1,4 +1,4 @@
-"""The activity CSV. A line is rejected if it has a time that cannot be read."""
+"""The activity CSV. A line is rejected if it is ragged, or has a time that cannot be read."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import instant_sql, parse_instant
 from tallyhouse.operators.quality import blank_out, with_computed_once
 from tallyhouse.sources.datasets import ACTIVITY_LOG_FIELDS
-from tallyhouse.sources.delimited import LINES, Dialect, register_csv
+from tallyhouse.sources.delimited import FAULT, LINES, Dialect, register_csv, whole_lines
 from tallyhouse.sources.warehouse import Warehouse
 
 # The rules are SQL text so that the stored view and `typed_log` share them.
@@ -22,22 +22,27 @@ def _with_instant(raw: DataFrame) -> DataFrame:
 
 def typed_log(raw: DataFrame) -> DataFrame:
     """The accepted lines of a batch or stream of raw text, with their times in UTC."""
-    return _with_instant(blank_out(raw, ACTIVITY_LOG_FIELDS)).where(_ACCEPTED).selectExpr(*_TYPED)
+    lines = blank_out(whole_lines(raw), ACTIVITY_LOG_FIELDS)
+    return _with_instant(lines).where(_ACCEPTED).selectExpr(*_TYPED)
+
+
+def rejected_log(raw: DataFrame) -> DataFrame:
+    """All other lines that were read from CSV, as they were written."""
+    return _with_instant(raw).where(F.isnotnull(FAULT) | ~F.expr(_ACCEPTED)).drop("instant")
 
 
 def ingest_log(warehouse: Warehouse, path: str, dialect: Dialect = LINES) -> DataFrame:
     """Make CSV files queryable where they lie, and return their accepted lines.
 
-    ``activity_log_raw`` is the external table and ``activity_log`` the typed view of it. Rejected
+    ``activity_log_raw`` has them as text, and ``activity_log`` is the typed view of it. Rejected
     lines are copied to ``activity_log_quarantine``, as written and with the file they came from.
     """
     raw = register_csv(warehouse, "activity_log_raw", path, ACTIVITY_LOG_FIELDS, dialect)
-    rejected = _with_instant(raw).where(~F.expr(_ACCEPTED)).drop("instant")
-    warehouse.replace("activity_log_quarantine", rejected)
+    warehouse.replace("activity_log_quarantine", rejected_log(raw))
     return warehouse.define_view(
         "activity_log",
         f"""SELECT {", ".join(_TYPED)}
         FROM {warehouse.name("activity_log_raw")}
         LATERAL VIEW explode(array({instant_sql("activity_time")})) parsed AS instant
-        WHERE {_ACCEPTED}""",
+        WHERE {FAULT} IS NULL AND ({_ACCEPTED})""",
     )

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import empty_as_null
 from tallyhouse.functions.times import instant_sql, parse_instant
 from tallyhouse.operators import quality
+from tallyhouse.operators.counting import repeat_rows
 from tallyhouse.operators.quality import ACCEPTED, OUTCOME, REJECTED, FieldType, blank_out
 from tallyhouse.sources import delimited
 from tallyhouse.sources.datasets import AD_PERFORMANCE_FIELDS, CUSTOMER_LOG_FIELDS
-from tallyhouse.sources.delimited import LINES, SOURCE_FILE, Dialect
+from tallyhouse.sources.delimited import FAULT, LINES, ORIGIN, Dialect, whole_lines
 from tallyhouse.sources.warehouse import JSON_LINES, Warehouse
 
 # Stored tables keep an ad's totals together, as one record of this name and schema.
@@ -37,33 +38,57 @@ _TYPED_LOG = [
 
 def typed_logs(raw: DataFrame) -> DataFrame:
     """Log lines with their time in UTC. An unreadable time is null, as the action still counts."""
-    return blank_out(raw, CUSTOMER_LOG_FIELDS).selectExpr(*_TYPED_LOG)
+    return blank_out(whole_lines(raw), CUSTOMER_LOG_FIELDS).selectExpr(*_TYPED_LOG)
 
 
 def timed_logs(raw: DataFrame) -> DataFrame:
     """Those of the `typed_logs` that have a time."""
-    lines = blank_out(raw, CUSTOMER_LOG_FIELDS).select(*CUSTOMER_LOG_FIELDS)
+    lines = blank_out(whole_lines(raw), CUSTOMER_LOG_FIELDS).select(*CUSTOMER_LOG_FIELDS)
     typed = quality.with_computed_once(lines, "log_time", parse_instant("log_time"))
     return typed.where(F.col("log_time").isNotNull())
 
 
-def unreadable_times(raw: DataFrame) -> DataFrame:
-    """The log lines whose time is present but invalid, as they were written."""
-    return raw.where((F.col("log_time") != "") & parse_instant("log_time").isNull())
-
-
 def ingest_logs(warehouse: Warehouse, path: str, dialect: Dialect = LINES) -> DataFrame:
     """Make the log's CSV files queryable where they lie, and return their typed lines.
 
-    ``customer_logs_raw`` is the external table and ``customer_logs`` the typed view of it. Lines
-    with an unreadable time are also reported in ``customer_logs_invalid_times``.
+    ``customer_logs_raw`` has the lines as text, and ``customer_logs`` is the typed view of it.
+    Ragged lines are left out of that and kept in ``customer_logs_quarantine``. Lines with an
+    unreadable time stay, and are also reported in ``customer_logs_invalid_times``.
     """
+    raw, typed = _register_logs(warehouse, path, dialect)
+    _report_faults(warehouse, raw.where(_needs_report()))
+    return typed
+
+
+def ingest_and_tally_logs(warehouse: Warehouse, path: str, dialect: Dialect = LINES) -> DataFrame:
+    """`ingest_logs`, and count the ``lines`` per ad, country and action in the same pass."""
+    raw, _ = _register_logs(warehouse, path, dialect)
+    reported = F.when(_needs_report(), F.struct(*raw.columns)).alias("reported")
+    grouped = raw.groupBy("ad_id", "country", "user_action", reported)
+    tallies = warehouse.replace("customer_log_tallies", grouped.agg(F.count("*").alias("lines")))
+    faulty = repeat_rows(tallies.where(F.isnotnull("reported")), "lines")
+    _report_faults(warehouse, faulty.select("reported.*"))
+    return tallies.where(F.isnull(f"reported.{FAULT}")).drop("reported")
+
+
+def _register_logs(
+    warehouse: Warehouse, path: str, dialect: Dialect
+) -> tuple[DataFrame, DataFrame]:
     raw = delimited.register_csv(warehouse, "customer_logs_raw", path, CUSTOMER_LOG_FIELDS, dialect)
-    warehouse.replace("customer_logs_invalid_times", unreadable_times(raw))
-    return warehouse.define_view(
-        "customer_logs",
-        f"SELECT {', '.join(_TYPED_LOG)} FROM {warehouse.name('customer_logs_raw')}",
-    )
+    whole = f"{warehouse.name('customer_logs_raw')} WHERE {FAULT} IS NULL"
+    typed = f"SELECT {', '.join(_TYPED_LOG)} FROM {whole}"
+    return raw, warehouse.define_view("customer_logs", typed)
+
+
+def _needs_report() -> Column:
+    return F.isnotnull(FAULT) | (F.isnotnull("log_time") & parse_instant("log_time").isNull())
+
+
+def _report_faults(warehouse: Warehouse, lines: DataFrame) -> None:
+    warehouse.replace("customer_logs_reported", lines)
+    for view, fault in {"invalid_times": "IS NULL", "quarantine": "IS NOT NULL"}.items():
+        query = f"SELECT * FROM {warehouse.name('customer_logs_reported')} WHERE {FAULT} {fault}"
+        warehouse.define_view(f"customer_logs_{view}", query)
 
 
 def _record() -> Column:
@@ -80,7 +105,7 @@ def nested_totals(raw: DataFrame) -> DataFrame:
 
 def rejected_totals(raw: DataFrame) -> DataFrame:
     """All other raw lines as they were written, each with its first invalid count."""
-    return quality.rejected_rows(raw, _COUNT_TYPES)
+    return quality.rejected_rows(whole_lines(raw), _COUNT_TYPES)
 
 
 def flat_totals(totals: DataFrame) -> DataFrame:
@@ -91,26 +116,26 @@ def flat_totals(totals: DataFrame) -> DataFrame:
 def ingest_totals(warehouse: Warehouse, path: str, dialect: Dialect = LINES) -> DataFrame:
     """Convert flat CSV files, read by header, into the table ``ad_performance`` of JSON lines.
 
-    The same pass puts the lines with an invalid count into ``ad_performance_quarantine``, as they
-    were written; `rejected_totals` of that table names their faults.
+    The same pass puts all other lines into ``ad_performance_quarantine``, as they were written:
+    those with a ``fault`` from reading, and those with a count that `rejected_totals` objects to.
     """
 
     def checked_lines() -> DataFrame:
         raw = delimited.read_csv_by_header(warehouse.spark, path, AD_PERFORMANCE_FIELDS, dialect)
         accepted = F.col(OUTCOME) == ACCEPTED
         # JSON leaves null fields out, so each line holds only those of its own table.
-        return quality.with_outcome(raw, _COUNT_TYPES).select(
+        return quality.with_outcome(raw, _COUNT_TYPES, whole=F.isnull(FAULT)).select(
             "ad_id",
             F.when(accepted, _record()).alias(RECORD),
-            *(F.when(~accepted, F.col(it)).alias(it) for it in (*RECORD_FIELDS, SOURCE_FILE)),
+            *(F.when(~accepted, F.col(it)).alias(it) for it in (*RECORD_FIELDS, *ORIGIN)),
             OUTCOME,
         )
 
     lines = warehouse.replace("ad_performance_lines", checked_lines, _JSON_BY_OUTCOME)
 
     def register(table: str, outcome: str, part: DataFrame) -> DataFrame:
-        folder = f"ad_performance_lines/{OUTCOME}={outcome}"
-        return warehouse.register_folder(table, part.schema, folder, JSON_LINES)
+        folder, whole = f"{OUTCOME}={outcome}", "ad_performance_lines"
+        return warehouse.register_folder(table, part.schema, folder, JSON_LINES, within=whole)
 
     register("ad_performance_quarantine", REJECTED, lines.drop(RECORD, OUTCOME))
     return register("ad_performance", ACCEPTED, lines.select("ad_id", RECORD))
@@ -119,7 +144,8 @@ def ingest_totals(warehouse: Warehouse, path: str, dialect: Dialect = LINES) ->
 def read_packed_totals(spark: SparkSession, path: str, dialect: Dialect = LINES) -> DataFrame:
     """Read CSV files of ``ad_id`` and the record as JSON text.
 
-    A count that is not a JSON number is null, and the other fields of its record survive.
+    A count that is not a JSON number is null, and the other fields of its record survive. A ragged
+    line fails the read.
     """
-    lines = delimited.read_csv(spark, path, ["ad_id", RECORD], dialect)
+    lines = delimited.read_csv(spark, path, ["ad_id", RECORD], dialect, strict=True)
     return lines.select("ad_id", F.from_json(RECORD, RECORD_SCHEMA).alias(RECORD))

@@ -18,6 +18,23 @@ from tallyhouse.sources.delimited import LINES, Dialect
 from tallyhouse.sources.warehouse import ResumableWarehouse, Warehouse, run_key
 
 COUNTED_TABLES = ("clean_trends", "country_traffic", "geo_coverage", "ad_info", "integrated_ads")
+# What a warehouse of this job and of the session job holds about each country, in Spark SQL.
+COUNTRY_OVERVIEW = """
+SELECT country, sum(session_count) AS session_count, sum(analysis_rows) AS analysis_rows,
+       sum(log_rows) AS log_rows, sum(ad_rows) AS ad_rows, max(week) AS last_week,
+       max(log_time) AS last_log_time, max(conversions) AS max_conversions
+FROM (
+    SELECT country, session_count, 0, 0, 0, NULL, NULL, NULL FROM country_session_counts
+    UNION ALL
+    SELECT country, 0, count(*), 0, 0, max(week_start), NULL, NULL FROM integrated_ads GROUP BY 1
+    UNION ALL
+    SELECT country, 0, 0, count(*), 0, NULL, max(log_time), NULL FROM customer_logs GROUP BY 1
+    UNION ALL
+    SELECT ad_performance.country, 0, 0, 0, count(*), NULL, NULL, max(ad_performance.conversions)
+    FROM ad_performance AS ads GROUP BY 1
+) AS parts (country, session_count, analysis_rows, log_rows, ad_rows, week, log_time, conversions)
+GROUP BY country
+"""
 
 
 @dataclass(frozen=True)
@@ -50,7 +67,9 @@ def run_ad_job(
     mart = store_mart(run, sources, dialect)
 
     def integrate_and_model() -> None:
-        store_models(run.annex("model"), run.replace("integrated_ads", mart.integrated))
+        run.replace("integrated_ads", mart.integrated)
+        models = run.annex("model")
+        store_models(models, conversions.expose_rows(models, run.name("integrated_ads")))
 
     together(spark, integrate_and_model, lambda: store_reports(run.depending_on(week), mart, week))
     if dashboard:
@@ -75,9 +94,9 @@ def store_mart(warehouse: Warehouse, sources: AdSources, dialect: Dialect = LINE
         totals, logs = together(
             spark,
             lambda: ingest.ingest_totals(warehouse, sources.ad_performance, dialect),
-            lambda: ingest.ingest_logs(warehouse, sources.customer_logs, dialect),
+            lambda: ingest.ingest_and_tally_logs(warehouse, sources.customer_logs, dialect),
         )
-        counts = performance.count_actions(logs)
+        counts = performance.count_actions(logs, weight="lines")
         return warehouse.replace("ad_info", lambda: performance.attach_counts(totals, counts))
 
     coverage = count_targets(read("geo_targets"), read("geo_mapping"))
@@ -120,9 +139,9 @@ def store_dashboard(warehouse: Warehouse, mart: AdMart) -> None:
     )
 
 
-def store_models(warehouse: Warehouse, integrated: DataFrame) -> None:
-    """Store the train and test tables, save both conversion models, and store how far they err."""
-    examples = conversions.store_examples(warehouse, conversions.split_rows(integrated))
+def store_models(warehouse: Warehouse, split_rows: DataFrame) -> None:
+    """Store the examples, save both conversion models, and store how far they err."""
+    examples = conversions.store_examples(warehouse, split_rows)
     models = conversions.train(warehouse, examples.train)
     together(
         warehouse.spark,

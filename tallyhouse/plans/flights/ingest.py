@@ -3,23 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import ACCEPTED, OUTCOME, REJECTED
-from tallyhouse.plans.flights.records import DIRECTIONS, Direction
+from tallyhouse.plans.flights.records import DIRECTIONS, INVALID, Direction
 from tallyhouse.session import together
 from tallyhouse.sources import delimited
 from tallyhouse.sources.datasets import text_schema
-from tallyhouse.sources.delimited import LINES, MULTILINE, Dialect
-from tallyhouse.sources.warehouse import Storage, Warehouse
+from tallyhouse.sources.delimited import (
+    FAULT,
+    LINES,
+    MULTILINE,
+    RAGGED,
+    RAW_LINE,
+    UNKNOWN_HEADER,
+    Dialect,
+)
+from tallyhouse.sources.warehouse import Rows, Storage, Warehouse
 
 FILE_KEY = ("direction", "airport", "file_name")
 # Spark writes these files one per task, so nothing is lost by their not being splittable.
 CSV_BY_AIRPORT = Storage("csv", MULTILINE.options, partition_by=("airport",))
 CSV_BY_OUTCOME = Storage("csv", MULTILINE.options, partition_by=(OUTCOME, "airport"))
+# None binds fields by position. A mapping, even an empty one, binds them by each file's own header,
+# and gives the field for each header that is not a field's own name.
+Headers = Mapping[str, str] | None
 
 
 def read_airport_folders(
@@ -27,36 +38,47 @@ def read_airport_folders(
     folder: str,
     direction: Direction,
     dialect: Dialect = LINES,
-    by_header: bool = False,
+    headers: Headers = None,
 ) -> DataFrame:
-    """The raw lines of all airports in one scan, each with its ``airport`` and ``file_name``.
-
-    Fields bind by position, or with ``by_header`` by the names in each file's own header.
-    """
-    read = delimited.read_csv_by_header if by_header else delimited.read_csv
-    lines = read(spark, folder, direction.fields, dialect)
+    """The raw lines of all airports, each with its ``airport`` and ``file_name``."""
+    if headers is None:
+        lines = delimited.read_csv(spark, folder, direction.fields, dialect)
+    else:
+        lines = delimited.read_csv_by_header(spark, folder, direction.fields, dialect, headers)
     return delimited.label_by_folder(lines, folder, "airport")
 
 
-def publish(warehouse: Warehouse, raw: DataFrame, direction: Direction) -> DataFrame:
+def list_airport_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``airport`` and ``file_name`` of every file, also of those without lines."""
+    return delimited.label_by_folder(delimited.list_files(spark, folder), folder, "airport")
+
+
+def publish(warehouse: Warehouse, raw: Rows, direction: Direction) -> DataFrame:
     """Replace a direction's typed table and its quarantine in one pass; return the former.
 
     Both are CSV files per airport that name the file each line came from. The quarantine keeps
-    the fields as they were written; `explain_quarantine` says what is wrong with them.
+    each line's ``fault`` and ``raw_line``; `explain_quarantine` names the invalid values.
     """
-    warehouse.replace(direction.lines, lambda: direction.checked(raw), CSV_BY_OUTCOME)
+
+    def checked() -> DataFrame:
+        return direction.checked(raw if isinstance(raw, DataFrame) else raw())
+
+    warehouse.replace(direction.lines, checked, CSV_BY_OUTCOME)
     return open_published(warehouse, direction)
 
 
 def open_published(warehouse: Warehouse, direction: Direction) -> DataFrame:
-    """Register the two tables that `publish` stored, in any session, and return the typed one."""
-    columns = [*direction.fields, "file_name", "airport"]
+    """Register the two tables that `publish` stored, and return the typed one.
+
+    Fails if no load of the direction has finished, or if a reload has stopped halfway.
+    """
+    columns = [*direction.fields, "file_name", FAULT, RAW_LINE, "airport"]
     types = {name: it.value_type for name, it in direction.types.items()}
     typed = ", ".join(f"{name} {types.get(name, 'string')}" for name in columns)
 
     def register(table: str, schema: str, outcome: str) -> DataFrame:
-        folder = f"{direction.lines}/{OUTCOME}={outcome}"
-        return warehouse.register_folder(table, schema, folder, CSV_BY_AIRPORT)
+        folder = f"{OUTCOME}={outcome}"
+        return warehouse.register_folder(table, schema, folder, CSV_BY_AIRPORT, direction.lines)
 
     register(direction.quarantine, text_schema(columns), REJECTED)
     return direction.from_partitions(register(direction.table, typed, ACCEPTED))
@@ -67,50 +89,70 @@ def ingest_folders(
     folder: str,
     direction: Direction,
     dialect: Dialect = LINES,
-    by_header: bool = False,
+    headers: Headers = None,
 ) -> DataFrame:
-    """Read, validate and publish every airport's files of one direction."""
-    raw = read_airport_folders(warehouse.spark, folder, direction, dialect, by_header)
-    return publish(warehouse, raw, direction)
+    """Read, validate and publish every airport's files of one direction, and list those files."""
+    spark = warehouse.spark
+    raw = partial(read_airport_folders, spark, folder, direction, dialect, headers)
+    published, _ = together(
+        spark,
+        lambda: publish(warehouse, raw, direction),
+        lambda: warehouse.replace(direction.files, partial(list_airport_files, spark, folder)),
+    )
+    return published
 
 
 def reload_airport(
-    warehouse: Warehouse, folder: str, direction: Direction, airport: str, dialect: Dialect = LINES
+    warehouse: Warehouse,
+    folder: str,
+    direction: Direction,
+    airport: str,
+    dialect: Dialect = LINES,
+    headers: Headers = None,
 ) -> DataFrame:
-    """Replace what is stored for one airport by what its folder holds now; return the table.
+    """Replace what a finished load stored for one airport by what its folder holds now.
 
-    An empty delivery leaves the airport without rows. The other airports' files are neither read
-    nor written, and after a stop the reload is simply run again.
+    An empty delivery leaves the airport without rows. The other airports' lines are neither read
+    nor written, and after a stop the reload is simply run again. The next run of the flight job
+    rebuilds what depends on the table, which is returned.
     """
-    raw = read_airport_folders(warehouse.spark, folder, direction, dialect)
-    lines = direction.checked(raw.where(F.col("airport") == airport))
-    values = {name: F.col(name).cast(it.value_type) for name, it in direction.types.items()}
-    accepted = lines.where(F.col(OUTCOME) == ACCEPTED).drop(OUTCOME).withColumns(values)
-    rejected = lines.where(F.col(OUTCOME) == REJECTED).drop(OUTCOME)
-    open_published(warehouse, direction)
-    stored, _ = together(
-        warehouse.spark,
-        lambda: warehouse.replace_partition(direction.table, accepted, "airport", airport),
-        lambda: warehouse.replace_partition(direction.quarantine, rejected, "airport", airport),
-    )
-    # The table of all lines shares the files of its parts, and has to see that they changed.
-    warehouse.register(direction.lines, lines.schema, CSV_BY_OUTCOME)
-    return direction.from_partitions(stored)
+    spark, is_own = warehouse.spark, F.col("airport") == airport
+    raw = read_airport_folders(spark, folder, direction, dialect, headers).where(is_own)
+    parts = [{OUTCOME: outcome, "airport": airport} for outcome in (ACCEPTED, REJECTED)]
+    warehouse.replace_partitions(direction.lines, direction.checked(raw), parts)
+    if warehouse.has(direction.files):
+        others = warehouse.read(direction.files).where(~is_own)
+        delivered = list_airport_files(spark, folder).where(is_own)
+        warehouse.amend(direction.files, others.union(delivered))
+    return open_published(warehouse, direction)
 
 
 def explain_quarantine(quarantine: DataFrame, direction: Direction) -> DataFrame:
-    """The lines of a stored quarantine with their faults; see `Direction.rejected`."""
-    return direction.rejected(quarantine.fillna("", ["airport", "file_name"]))
+    """Those lines of a stored quarantine that have invalid values; see `Direction.rejected`."""
+    invalid = quarantine.where(F.col(FAULT) == INVALID).drop(FAULT, RAW_LINE)
+    return direction.rejected(invalid.fillna("", ["airport", "file_name"]))
 
 
-def count_per_file(lines: Mapping[Direction, DataFrame], *keys: str) -> DataFrame:
-    """The ``row_count`` of raw or stored lines per direction, airport, file and further keys."""
+def audit_files(warehouse: Warehouse) -> DataFrame:
+    """Account for every file of a finished load: the lines read, and what became of them."""
+    faults = dict(ragged=RAGGED, unknown_header=UNKNOWN_HEADER, invalid=INVALID, stored=None)
+    lines = {it: (warehouse.read(it.lines), warehouse.read(it.files)) for it in DIRECTIONS}
+    tests = {f"rows_{name}": F.col(FAULT).eqNullSafe(fault) for name, fault in faults.items()}
+    return _count_per_file(lines, {"rows_read": F.lit(True), **tests})
+
+
+def _count_per_file(
+    deliveries: Mapping[Direction, tuple[DataFrame, DataFrame]], tests: Mapping[str, Column]
+) -> DataFrame:
+    """How many lines pass each test, per direction and file, given its lines and all its files."""
     counts = (
-        rows.fillna("", ["airport", "file_name"])
+        lines.withColumn("is_line", F.lit(True))
+        .unionByName(listed, allowMissingColumns=True)
+        .fillna("", ["airport", "file_name"])
         .withColumn("direction", F.lit(direction.name))
-        .groupBy(*FILE_KEY, *keys)
-        .agg(F.count("*").alias("row_count"))
-        for direction, rows in lines.items()
+        .groupBy(*FILE_KEY)
+        .agg(*(F.count_if(F.col("is_line") & test).alias(name) for name, test in tests.items()))
+        for direction, (lines, listed) in deliveries.items()
     )
     return reduce(DataFrame.unionByName, counts)
 
@@ -126,5 +168,11 @@ def count_lines(spark: SparkSession, root: str, dialect: Dialect = LINES) -> Dat
 
     Nothing is validated or stored, so this can check a delivery before it is loaded.
     """
-    raw = {it: read_airport_folders(spark, f"{root}/{it.table}", it, dialect) for it in DIRECTIONS}
-    return with_airport_totals(count_per_file(raw))
+
+    def delivery(direction: Direction) -> tuple[DataFrame, DataFrame]:
+        folder = f"{root}/{direction.table}"
+        lines = read_airport_folders(spark, folder, direction, dialect)
+        return lines, list_airport_files(spark, folder)
+
+    deliveries = {direction: delivery(direction) for direction in DIRECTIONS}
+    return with_airport_totals(_count_per_file(deliveries, {"row_count": F.lit(True)}))

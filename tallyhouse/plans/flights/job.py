@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.quality import ACCEPTED, OUTCOME, REJECTED, row_counts
+from tallyhouse.operators.quality import row_counts
 from tallyhouse.plans.flights import ingest, reports, routes
 from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, DIRECTIONS
 from tallyhouse.plans.flights.routes import DEFAULT_ROUTE, Route, match_route
@@ -15,29 +18,50 @@ from tallyhouse.sources.warehouse import ResumableWarehouse, Warehouse, run_key
 
 
 def run_flight_job(
-    warehouse: Warehouse, root: str, route: Route = DEFAULT_ROUTE, dialect: Dialect = LINES
+    warehouse: Warehouse,
+    root: str,
+    route: Route = DEFAULT_ROUTE,
+    dialect: Dialect = LINES,
+    headers: ingest.Headers = None,
 ) -> DataFrame:
     """Load ``root/arrivals`` and ``root/departures``, then store the table ``route_delays``.
 
-    Each raw file is read once. Returns, per direction and airport, the lines read, stored and
-    rejected. Started again over the same files, the job keeps the tables that it had finished and
-    builds the rest, so another route costs no second load.
+    Returns, per direction and airport, the lines read, stored and rejected; ``flight_file_audit``
+    has them per file. Started again over the same files, the job keeps the tables that it had
+    finished and builds the rest, so another route costs no second load. An airport that was
+    reloaded in the meantime stays so, and what depends on it is rebuilt.
     """
-    spark = warehouse.spark
-    folders = {direction: f"{root}/{direction.table}" for direction in DIRECTIONS}
-    run = ResumableWarehouse(warehouse, run_key(spark, list(folders.values()), dialect))
-    departures, arrivals = together(
-        spark,
-        lambda: ingest.ingest_folders(run, folders[DEPARTURES], DEPARTURES, dialect),
-        lambda: ingest.ingest_folders(run, folders[ARRIVALS], ARRIVALS, dialect),
-    )
+    run = load_flights(warehouse, root, dialect, headers)
+    departures, arrivals = open_flights(run)
     route_run = run.depending_on(route)
-    outcomes, _ = together(
-        spark,
+    audit, _ = together(
+        warehouse.spark,
         lambda: _store_counts(run),
         lambda: route_run.replace("route_delays", lambda: match_route(departures, arrivals, route)),
     )
-    return _load_report(outcomes)
+    read, stored = (F.sum(name).alias(name) for name in ("rows_read", "rows_stored"))
+    totals = audit.groupBy("direction", "airport").agg(read, stored)
+    return totals.withColumn("rows_rejected", F.col("rows_read") - F.col("rows_stored"))
+
+
+def load_flights(
+    warehouse: Warehouse, root: str, dialect: Dialect = LINES, headers: ingest.Headers = None
+) -> ResumableWarehouse:
+    """Load both directions, unless that is done. Returns the run for tables built on that load."""
+    folders = {direction: f"{root}/{direction.table}" for direction in DIRECTIONS}
+    key = run_key(warehouse.spark, list(folders.values()), dialect, headers)
+    run = ResumableWarehouse(warehouse, key)
+    load = partial(ingest.ingest_folders, run, dialect=dialect, headers=headers)
+    loads = (partial(load, folder, direction) for direction, folder in folders.items())
+    together(warehouse.spark, *loads)
+    return run.depending_on(*((run.version(it.lines), run.version(it.files)) for it in DIRECTIONS))
+
+
+def open_flights(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The typed departures and arrivals. Fails unless one and the same load finished both."""
+    if len({warehouse.run_of(direction.lines) for direction in DIRECTIONS}) > 1:
+        raise AnalysisException("The last load has not finished both directions. Run it again.")
+    return ingest.open_published(warehouse, DEPARTURES), ingest.open_published(warehouse, ARRIVALS)
 
 
 def run_delay_reports(
@@ -65,19 +89,8 @@ def run_delay_reports(
 
 
 def _store_counts(warehouse: Warehouse) -> DataFrame:
-    """Count the stored lines of each file in all, and by outcome; return the latter."""
-    lines = {direction: warehouse.read(direction.lines) for direction in DIRECTIONS}
-    outcomes = warehouse.replace("flight_file_outcomes", ingest.count_per_file(lines, OUTCOME))
-    warehouse.replace("flight_file_counts", ingest.with_airport_totals(outcomes))
-    return outcomes
-
-
-def _load_report(outcomes: DataFrame) -> DataFrame:
-    def lines_with(outcome: str) -> Column:
-        return F.sum(F.when(F.col(OUTCOME) == outcome, F.col("row_count")).otherwise(0))
-
-    return outcomes.groupBy("direction", "airport").agg(
-        F.sum("row_count").alias("rows_read"),
-        lines_with(ACCEPTED).alias("rows_stored"),
-        lines_with(REJECTED).alias("rows_rejected"),
-    )
+    """Store the audit of each file and the line counts per file and airport; return the former."""
+    audit = warehouse.replace("flight_file_audit", partial(ingest.audit_files, warehouse))
+    counts = audit.withColumnRenamed("rows_read", "row_count")
+    warehouse.replace("flight_file_counts", ingest.with_airport_totals(counts))
+    return audit

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import times
 from tallyhouse.operators import quality
-from tallyhouse.operators.quality import ACCEPTED, OUTCOME, FieldType, blank_out
+from tallyhouse.operators.quality import ACCEPTED, OUTCOME, REJECTED, FieldType, blank_out
 from tallyhouse.sources.datasets import ARRIVAL_FIELDS, DELAY_CAUSE_FIELDS, DEPARTURE_FIELDS
-from tallyhouse.sources.delimited import as_csv_line
+from tallyhouse.sources.delimited import FAULT, RAW_LINE, as_csv_line, whole_lines
+
+# The fault of a line that has all its fields, but an invalid value in one.
+INVALID = "invalid"
 
 DATE = FieldType(
     "date", times.MONTH_DAY_YEAR_PATTERN, times.to_month_day_year, may_not_convert=True
@@ -42,6 +45,17 @@ FIELD_TYPES = {
     **dict.fromkeys(DELAY_CAUSE_FIELDS.values(), MINUTES),
 }
 
+# The headers under which exports deliver the fields that do not go by their own names.
+EXPORT_HEADERS = {
+    "Date (MM/DD/YYYY)": "flight_date",
+    "Scheduled Arrival Time": "scheduled_arrival",
+    "Actual Arrival Time": "actual_arrival",
+    "Wheels-on Time": "wheels_on_time",
+    "Scheduled departure time": "scheduled_departure",
+    "Actual departure time": "actual_departure",
+    "Wheels-off time": "wheels_off_time",
+}
+
 
 @dataclass(frozen=True)
 class Direction:
@@ -65,6 +79,11 @@ class Direction:
         """The name of the table of all its lines, of which those two tables are the parts."""
         return f"{self.name}_lines"
 
+    @property
+    def files(self) -> str:
+        """The name of the table of the files that it was loaded from."""
+        return f"{self.name}_files"
+
     @property
     def types(self) -> dict[str, FieldType]:
         """Its typed fields, in the order of the file."""
@@ -77,12 +96,13 @@ class Direction:
 
     def accepted(self, raw: DataFrame) -> DataFrame:
         """The valid lines, typed, with their airport. An empty field is null and always valid."""
-        typed = blank_out(quality.accepted_rows(raw, self.types), self.text_fields)
+        typed = blank_out(quality.accepted_rows(whole_lines(raw), self.types), self.text_fields)
         return typed.select("airport", *self.fields)
 
     def rejected(self, raw: DataFrame) -> DataFrame:
-        """All other lines, whole, with where they came from and what is wrong with them."""
-        return blank_out(quality.rejected_rows(raw, self.types), self.text_fields).select(
+        """The lines with an invalid value, whole, with where they came from and what is wrong."""
+        invalid = quality.rejected_rows(whole_lines(raw), self.types)
+        return blank_out(invalid, self.text_fields).select(
             F.lit(self.name).alias("direction"),
             "airport",
             "file_name",
@@ -91,18 +111,28 @@ class Direction:
             "bad_column",
             "bad_value",
             "bad_count",
-            as_csv_line(self.fields).alias("raw_line"),
+            as_csv_line(self.fields).alias(RAW_LINE),
         )
 
+    def judged(self, raw: DataFrame) -> DataFrame:
+        """Every line with its ``outcome``, and if rejected with its ``fault`` and ``raw_line``."""
+        if FAULT not in raw.columns:
+            raw = raw.withColumns(dict.fromkeys([FAULT, RAW_LINE], F.lit(None).cast("string")))
+        rejected = F.col(OUTCOME) == REJECTED
+        fault = F.when(rejected, F.coalesce(FAULT, F.lit(INVALID)))
+        text = F.when(rejected, F.coalesce(RAW_LINE, as_csv_line(self.fields)))
+        lines = quality.with_outcome(raw, self.types, whole=F.isnull(FAULT))
+        return lines.withColumns({FAULT: fault, RAW_LINE: text})
+
     def checked(self, raw: DataFrame) -> DataFrame:
-        """Every line as text with its ``outcome``: normalized if accepted, else as written."""
+        """The `judged` lines as text: normalized if accepted, and else as they were written."""
         accepted = F.col(OUTCOME) == ACCEPTED
         texts = {
             name: F.when(accepted, value.cast("string")).otherwise(F.col(name))
             for name, value in quality.converted(self.types).items()
         }
-        lines = quality.with_outcome(raw, self.types).withColumns(texts)
-        return lines.select(*self.fields, "file_name", OUTCOME, "airport")
+        lines = self.judged(raw).withColumns(texts)
+        return lines.select(*self.fields, "file_name", FAULT, RAW_LINE, OUTCOME, "airport")
 
     def from_partitions(self, stored: DataFrame) -> DataFrame:
         """Typed lines as they were before they were partitioned by airport.

@@ -44,7 +44,7 @@ def typed_lines(table: str, fields: Sequence[str]) -> str:
 TYPED_ARRIVALS_SQL = typed_lines("flight_arrivals", ARRIVAL_FIELDS)
 TYPED_DEPARTURES_SQL = typed_lines("flight_departures", DEPARTURE_FIELDS)
 
-_ALL_LINES = f"""
+ALL_LINES_SQL = f"""
 SELECT 'arrival' AS direction, * FROM ({_checked_lines("flight_arrivals", ARRIVAL_FIELDS)})
 UNION ALL BY NAME
 SELECT 'departure' AS direction, * FROM ({_checked_lines("flight_departures", DEPARTURE_FIELDS)})
@@ -53,13 +53,13 @@ SELECT 'departure' AS direction, * FROM ({_checked_lines("flight_departures", DE
 FLIGHT_REJECTS_SQL = f"""
 SELECT direction, airport, file_name, carrier_code, flight_no,
        faults[1][1] AS bad_column, faults[1][2] AS bad_value, len(faults) AS bad_count
-FROM ({_ALL_LINES})
+FROM ({ALL_LINES_SQL})
 WHERE len(faults) > 0
 """
 
 FLIGHT_FILE_COUNTS_SQL = f"""
 SELECT direction, airport, file_name, count(*) AS row_count
-FROM ({_ALL_LINES})
+FROM ({ALL_LINES_SQL})
 GROUP BY direction, airport, ROLLUP (file_name)
 """
 
@@ -67,7 +67,7 @@ FLIGHT_LOAD_REPORT_SQL = f"""
 SELECT direction, airport, count(*) AS rows_read,
        count(*) FILTER (len(faults) = 0) AS rows_stored,
        count(*) FILTER (len(faults) > 0) AS rows_rejected
-FROM ({_ALL_LINES})
+FROM ({ALL_LINES_SQL})
 GROUP BY ALL
 """
 

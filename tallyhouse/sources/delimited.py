@@ -1,24 +1,33 @@
-"""Reading and writing CSV files. Fields are read as text and typed by the job that knows them."""
+"""Reading and writing CSV files. Fields are read as text and typed by the job that knows them.
+
+Nothing is lost silently. A line comes with its ``source_file``, and one that cannot be split into
+the expected fields with a ``fault`` and its ``raw_line``. Spark's readers skip files whose names
+start with ``_`` or ``.``, so those are copied under names that they take.
+"""
 
 from __future__ import annotations
 
-import operator
+import csv
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from urllib.parse import unquote
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import decode_percent
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.quality import with_computed_once
+from tallyhouse.functions.text import decode_percent, quote_name, quote_text
 from tallyhouse.sources import files
 from tallyhouse.sources.datasets import text_schema
 from tallyhouse.sources.warehouse import Storage, Warehouse
 
-SOURCE_FILE = "source_file"
+SOURCE_FILE, FAULT, RAW_LINE = ORIGIN = "source_file", "fault", "raw_line"
+# The faults: a line has too many or too few fields, or its file's header names no known one.
+RAGGED, UNKNOWN_HEADER = "ragged", "unknown header"
 # What Spark calls the partition folder of an empty value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -47,9 +56,15 @@ class Dialect:
         }
 
     @property
-    def folder_options(self) -> dict[str, str]:
-        """The same, for reading every file below a folder."""
-        return {**self.options, "recursiveFileLookup": "true"}
+    def read_options(self) -> dict[str, str]:
+        """The same, for reading every file below a folder under a `line_schema`."""
+        return {
+            **self.options,
+            "recursiveFileLookup": "true",
+            "columnNameOfCorruptRecord": RAW_LINE,
+            # A parser that skips unused fields cannot count them.
+            "columnPruning": "false",
+        }
 
 
 LINES = Dialect()
@@ -68,80 +83,150 @@ def as_csv_line(fields: Sequence[str]) -> Column:
     return F.to_csv(F.struct(*fields), LINES.options)
 
 
-def with_source_file(scan: DataFrame) -> DataFrame:
-    """Add to a batch or streaming file scan the URI that each row was read from."""
-    return scan.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+def line_schema(fields: Sequence[str]) -> str:
+    """The schema of a scan that keeps the text of each line that does not have these fields."""
+    return text_schema([*fields, RAW_LINE])
+
+
+def line_columns(fields: Sequence[str], source: str = "_metadata.file_path") -> list[str]:
+    """The SQL for the fields and the origin of each line of a scan under a `line_schema`."""
+    # Spark refuses a scan that reads the raw line alone, so it is tied to a field.
+    raw = f"concat({RAW_LINE}, left(coalesce({quote_name(fields[0])}, ''), 0))"
+    return [
+        *map(quote_name, fields),
+        f"{source} AS {SOURCE_FILE}",
+        f"CASE WHEN length({raw}) >= 0 THEN '{RAGGED}' END AS {FAULT}",
+        rf"regexp_replace({raw}, '\\A[\r\n]+|[\r\n]+\\z', '') AS {RAW_LINE}",
+    ]
+
+
+def whole_lines(lines: DataFrame) -> DataFrame:
+    """The lines without a fault. Rows that did not come from CSV have none."""
+    return lines.where(F.isnull(FAULT)).drop(FAULT, RAW_LINE) if FAULT in lines.columns else lines
+
+
+@dataclass(frozen=True)
+class Mirror:
+    """A ``folder`` of copies of the hidden files below ``root``, with a letter before each name."""
+
+    spark: SparkSession
+    root: str
+    folder: str
+
+    def refresh(self) -> list[str]:
+        """Copy the hidden files that are new, and give the paths of the copies of all of them."""
+        start = len(files.qualify(self.spark, self.root).rpartition("/")[0])
+        copies = {
+            path: self.folder + path[start:].replace("/", "/f")
+            for path in files.hidden_files(self.spark, self.root)
+        }
+        files.for_each(lambda path: files.copy_once(self.spark, path, copies[path]), copies)
+        return list(copies.values())
+
+    @property
+    def source(self) -> str:
+        """The SQL that gives the URI of the original in a scan of the copies."""
+        within = f"substr(_metadata.file_path, {len(files.as_uri(self.spark, self.folder)) + 1})"
+        parent = files.as_uri(self.spark, self.root).rpartition("/")[0]
+        return f"concat({quote_text(parent)}, replace({within}, '/f', '/'))"
 
 
 def read_csv(
-    spark: SparkSession, path: str, fields: Sequence[str], dialect: Dialect = LINES
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[str],
+    dialect: Dialect = LINES,
+    strict: bool = False,
 ) -> DataFrame:
-    """Read every file below a path, binding fields by position whatever the headers say."""
-    reader = spark.read.schema(text_schema(fields)).options(**dialect.folder_options)
-    return with_source_file(reader.csv(path))
+    """Read every file below a path, binding fields by position whatever the headers say.
+
+    With ``strict``, a ragged line fails the read.
+    """
+    options = dialect.read_options | {"mode": "FAILFAST" if strict else "PERMISSIVE"}
+    reader = spark.read.schema(line_schema(fields)).options(**options)
+    lines = reader.csv(path).selectExpr(*line_columns(fields))
+    mirror = Mirror(spark, path, files.scratch_folder(spark, "hidden"))
+    if not mirror.refresh():
+        return lines
+    return lines.union(reader.csv(mirror.folder).selectExpr(*line_columns(fields, mirror.source)))
 
 
 def register_csv(
-    warehouse: Warehouse, table: str, path: str, fields: Sequence[str], dialect: Dialect = LINES
+    warehouse: Warehouse, view: str, path: str, fields: Sequence[str], dialect: Dialect = LINES
 ) -> DataFrame:
-    """Like `read_csv`, through an external table that leaves the files where they are."""
-    storage = Storage("csv", dialect.folder_options)
-    return with_source_file(warehouse.register(table, text_schema(fields), storage, path))
+    """Like `read_csv`, as a view over the external table ``<view>_files``, which copies nothing."""
+    schema, storage = line_schema(fields), Storage("csv", dialect.read_options)
+    warehouse.register(f"{view}_files", schema, storage, path=path)
+    parts = {f"{view}_files": line_columns(fields)}
+    copies = f"{view}_hidden_files/{uuid4().hex}"
+    if (mirror := Mirror(warehouse.spark, path, warehouse.path(copies))).refresh():
+        warehouse.register_folder(f"{view}_hidden_files", schema, copies, storage)
+        parts[f"{view}_hidden_files"] = line_columns(fields, mirror.source)
+    scans = (f"SELECT {', '.join(parts[table])} FROM {warehouse.name(table)}" for table in parts)
+    return warehouse.define_view(view, " UNION ALL ".join(scans))
 
 
 def read_csv_by_header(
-    spark: SparkSession, path: str, fields: Sequence[str], dialect: Dialect = LINES
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[str],
+    dialect: Dialect = LINES,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read every file below a path by its own header, ignoring case and padding in the names.
 
-    Files may order their columns differently. A field that a file lacks is null, and columns that
-    are not asked for are ignored. However many layouts there are, the rows come from one scan
-    that is joined to a table of each file's column positions.
+    A column goes by its field's name, or by one that ``headers`` maps to it. A field that a file
+    lacks is null, and other columns are ignored. If a header names no field at all, every line of
+    its file has that fault. Only the first line of each file is read to learn its layout, and all
+    files of one layout are scanned together.
     """
-    headers = files.materialize(_read_headers(spark, path, fields, dialect), "headers")
-    width, lowest, highest = headers.agg(
-        F.max("width"), F.min("positions"), F.max("positions")
-    ).first()
-    slots = [f"slot_{position}" for position in range(1, (width or 1) + 1)]
-    rows = read_csv(spark, path, slots, dialect)
-
-    if lowest == highest:
-        positions = lowest or [None] * len(fields)
-        values = (F.col(slots[at - 1]) if at else F.lit(None).cast("string") for at in positions)
-        return rows.select(*(it.alias(name) for it, name in zip(values, fields)), SOURCE_FILE)
-
-    # One loop over the positions. An expression per field would, with the validation that follows,
-    # generate a method too long for the JVM to compile.
-    in_order = F.transform("positions", lambda at: F.try_element_at("slots", at))
-    placed = lookup_join(rows, headers, [SOURCE_FILE], "left").withColumn("slots", F.array(*slots))
-    values = (F.get("values", index).alias(name) for index, name in enumerate(fields))
-    return with_computed_once(placed, "values", in_order).select(*values, SOURCE_FILE)
-
-
-def _read_headers(
-    spark: SparkSession, path: str, fields: Sequence[str], dialect: Dialect
+    known = {name: name for name in fields} | dict(headers or {})
+    known = {name.strip().lower(): field for name, field in known.items() if field in fields}
+
+    def layout_of(file: str) -> tuple[str | None, ...]:
+        line = files.first_line(spark, file)
+        names = next(csv.reader([line], delimiter=dialect.separator, skipinitialspace=True))
+        layout = tuple(known.get(name.strip().lower()) for name in names)
+        return layout if any(layout) else ()
+
+    mirror = Mirror(spark, path, files.scratch_folder(spark, "hidden"))
+    sources = dict.fromkeys(map(unquote, files.visible_files(spark, path)), "_metadata.file_path")
+    sources |= dict.fromkeys(mirror.refresh(), mirror.source)
+    alike = defaultdict(list)
+    for file, layout in zip(sources, files.for_each(layout_of, sources)):
+        alike[layout, sources[file]].append(file)
+    scan = partial(_scan_layout, spark, fields, dialect)
+    scans = [scan(*kind, paths) for kind, paths in alike.items()]
+    return reduce(DataFrame.union, scans) if scans else read_csv(spark, path, fields, dialect)
+
+
+def _scan_layout(
+    spark: SparkSession,
+    fields: Sequence[str],
+    dialect: Dialect,
+    layout: Sequence[str | None],
+    source: str,
+    paths: Sequence[str],
 ) -> DataFrame:
-    """Per file: its number of columns and the position, from 1, of each field in its header."""
-    wanted = [name.lower() for name in fields]
-    line = F.col("line")
-    lines = (
-        with_source_file(spark.read.option("recursiveFileLookup", True).text(path))
-        .where(F.col("_metadata.file_block_start") == 0)
-        .withColumn("line_order", F.monotonically_increasing_id())
-    )
-    # Lines that name no field cannot be a header, so hardly any reach the aggregate.
-    first_lines = (
-        with_computed_once(lines, "line", F.lower("value"))
-        .where(reduce(operator.or_, (line.contains(name) for name in wanted)))
-        .groupBy(SOURCE_FILE)
-        .agg(F.min_by(line, "line_order").alias("line"))
-    )
-    unquoted_separator = re.escape(dialect.separator) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    names = F.transform(F.split(line, unquoted_separator), lambda it: F.btrim(it, F.lit('" ')))
-    positions = F.transform(F.lit(wanted), lambda it: F.nullifzero(F.array_position("names", it)))
-    return first_lines.withColumn("names", names).select(
-        SOURCE_FILE, F.size("names").alias("width"), positions.cast("array<int>").alias("positions")
-    )
+    """Scan files whose columns hold the fields of ``layout``, which is empty if that is unknown."""
+    slots = [f"slot_{position}" for position in range(max(len(layout), 1))]
+    reader = spark.read.schema(line_schema(slots)).options(**dialect.read_options)
+    # Without escapes, Spark would read a path as a pattern.
+    scan = reader.csv([re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
+    lines = scan.selectExpr(*line_columns(slots, source))
+    if not layout:
+        whole = F.coalesce(RAW_LINE, as_csv_line(slots))
+        lines = lines.withColumns({FAULT: F.lit(UNKNOWN_HEADER), RAW_LINE: whole})
+    absent = F.lit(None).cast("string")
+    values = (F.col(slots[layout.index(name)]) if name in layout else absent for name in fields)
+    return lines.select(*(it.alias(name) for it, name in zip(values, fields)), *ORIGIN)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``source_file`` of every data file below a path, also of those that have no lines."""
+    uris = [uri.replace(":///", ":/", 1) for uri in files.visible_files(spark, path)]
+    uris += [files.as_uri(spark, hidden) for hidden in files.hidden_files(spark, path)]
+    return spark.createDataFrame(pa.table({SOURCE_FILE: pa.array(uris, pa.string())}))
 
 
 def label_by_folder(rows: DataFrame, root: str, key: str) -> DataFrame:

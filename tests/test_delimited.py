@@ -1,7 +1,9 @@
+import gzip
+
 import pytest
 
 from tallyhouse.sources import delimited
-from tallyhouse.sources.delimited import MULTILINE, SOURCE_FILE, Dialect
+from tallyhouse.sources.delimited import LINES, MULTILINE, ORIGIN, SOURCE_FILE, Dialect
 from tests.compare import assert_same_rows
 from tests.helpers import settings, write_csv_file
 from tests.odd_tables import ODD_AIRPORTS, ODD_FILE_NAMES, ODD_TEXT
@@ -11,13 +13,45 @@ def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
     rows = spark.createDataFrame([(it, it) for it in ODD_TEXT], "a string, b string")
     delimited.write_csv(rows, str(tmp_path / "out"), dialect=MULTILINE)
     read = delimited.read_csv(spark, str(tmp_path / "out"), ["a", "b"], MULTILINE)
-    assert_same_rows(read.drop(SOURCE_FILE), [(it or None, it or None) for it in ODD_TEXT])
+    assert_same_rows(read.drop(*ORIGIN), [(it or None, it or None) for it in ODD_TEXT])
 
 
 def test_fields_bind_by_position_under_any_separator(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'first;second\r\n1,5;"x;""y"""\r\nshort\r\n')
     read = delimited.read_csv(spark, str(tmp_path), ["a", "b"], Dialect(separator=";"))
-    assert_same_rows(read.drop(SOURCE_FILE), [("1,5", 'x;"y"'), ("short", None)])
+    expected = [("1,5", 'x;"y"', None, None), ("short", None, "ragged", "short")]
+    assert_same_rows(read.drop(SOURCE_FILE), expected)
+
+
+@pytest.mark.parametrize("dialect", [LINES, MULTILINE], ids=["lines", "multiline"])
+@pytest.mark.parametrize("read", [delimited.read_csv, delimited.read_csv_by_header])
+def test_every_ragged_line_keeps_its_text_whatever_is_selected(spark, tmp_path, read, dialect):
+    # Long enough for lines to straddle the parser's buffers, and without a last line break.
+    lines = [",".join([f"{at:0200}", '"x,""y"""', "", ""][: at % 4 + 1]) for at in range(12_000)]
+    (tmp_path / "a.csv").write_text("\n".join(["a,b,c", *lines]))
+    rows = read(spark, str(tmp_path), ["a", "b", "c"], dialect)
+    ragged = [("ragged", line) for at, line in enumerate(lines) if at % 4 != 2]
+    assert_same_rows(rows.select("fault", "raw_line").dropna(), ragged)
+    assert delimited.whole_lines(rows).count() == 3000
+
+
+def test_a_strict_read_fails_on_a_ragged_line(spark, tmp_path):
+    path = write_csv_file(tmp_path / "_only.csv", ["a", "b"], [["1", "2"], ["1", "2", "3"]])
+    assert delimited.read_csv(spark, path, ["a", "b"]).count() == 2
+    with pytest.raises(Exception, match="MALFORMED"):
+        delimited.read_csv(spark, path, ["a", "b"], strict=True).select("a").collect()
+
+
+def test_only_the_first_line_can_be_a_header(spark, tmp_path):
+    write_csv_file(tmp_path / "strange.csv", ["c1", "c2"], [["ad", "clicks"], ["1"]])
+    write_csv_file(tmp_path / "mapped.csv", ["Click Count", "ad"], [["3", "2"]])
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"\nclicks\n4\n"))
+    (tmp_path / "void.csv").touch()
+    headers = {"click count": "clicks"}
+    read = delimited.read_csv_by_header(spark, str(tmp_path), ["ad", "clicks"], headers=headers)
+    unknown = [(None, None, "unknown header", line) for line in ("ad,clicks", "1")]
+    expected = [("2", "3", None, None), (None, "4", None, None), *unknown]
+    assert_same_rows(read.drop(SOURCE_FILE), expected)
 
 
 def test_files_line_up_by_their_own_headers(spark, tmp_path):
@@ -34,7 +68,7 @@ def test_files_line_up_by_their_own_headers(spark, tmp_path):
         ("land", None, "ad"),
         ("10", "11", None),
     ]
-    assert_same_rows(read.drop(SOURCE_FILE), expected)
+    assert_same_rows(read.drop(*ORIGIN), expected)
 
 
 def test_a_header_applies_to_every_split_of_its_file(spark, tmp_path):
@@ -42,19 +76,25 @@ def test_a_header_applies_to_every_split_of_its_file(spark, tmp_path):
     path = write_csv_file(tmp_path / "long.csv", ["land", "ad"], rows)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         read = delimited.read_csv_by_header(spark, path, ["ad", "clicks", "land"])
-        assert_same_rows(read.drop(SOURCE_FILE), [(ad, None, land) for land, ad in rows])
+        assert_same_rows(read.drop(*ORIGIN), [(ad, None, land) for land, ad in rows])
 
 
 @pytest.mark.parametrize("spelling", ["{}", "{}/", "file://{}"])
 def test_rows_are_labelled_by_folder_and_file(spark, tmp_path, spelling):
     root = tmp_path / "ATL" / "in box"
     names = [("ATL", "a (2).csv"), ("007", "50%25+é.csv"), ("a=b", "x=y.csv")]
+    names += [("ATL", "_late 50%+é.csv"), ("ATL", ".dot.csv"), ("_x", "f.csv"), ("f", "_[x]*.csv")]
     for airport, file_name in names:
         write_csv_file(root / airport / file_name, ["n"], [["1"]])
     write_csv_file(root / "stray.csv", ["n"], [["2"]])
+    for marker in "_SUCCESS", "_temporary/0/part.csv", "b.csv._COPYING_":
+        write_csv_file(root / "ATL" / marker, ["n"], [["3"]])
     path = spelling.format(root)
-    labelled = delimited.label_by_folder(delimited.read_csv(spark, path, ["n"]), path, "airport")
-    assert_same_rows(labelled, [(*name, "1") for name in names])
+    for read in delimited.read_csv, delimited.read_csv_by_header:
+        labelled = delimited.label_by_folder(read(spark, path, ["n"]), path, "airport")
+        assert_same_rows(labelled, [(*name, "1", None, None) for name in names])
+    listed = delimited.label_by_folder(delimited.list_files(spark, path), path, "airport")
+    assert_same_rows(listed, names)
 
 
 def test_labels_come_back_from_a_tree_that_spark_wrote(spark, tmp_path):
@@ -64,4 +104,4 @@ def test_labels_come_back_from_a_tree_that_spark_wrote(spark, tmp_path):
     frame = spark.createDataFrame(rows, "airport string, file_name string, n string")
     delimited.write_csv(frame, root, partition_by=["airport", "file_name"])
     labelled = delimited.label_by_folder(delimited.read_csv(spark, root, ["n"]), root, "airport")
-    assert_same_rows(labelled, rows)
+    assert_same_rows(delimited.whole_lines(labelled), rows)

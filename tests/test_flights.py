@@ -2,18 +2,29 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
-from tallyhouse.plans.flights import ingest, queries, reports, sql
-from tallyhouse.plans.flights.job import run_delay_reports, run_flight_job
-from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, DIRECTIONS
+from tallyhouse.plans.flights import ingest, queries, sql
+from tallyhouse.plans.flights.job import open_flights, run_delay_reports, run_flight_job
+from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, DIRECTIONS, EXPORT_HEADERS
 from tallyhouse.plans.flights.routes import FLIGHT_KEY, Route, match_route
 from tallyhouse.sources.datasets import SCHEMAS, load
 from tallyhouse.sources.delimited import MULTILINE
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.helpers import fits_file_name, reopened, stopping_at, write_csv_file, write_flight_files
+from tests.helpers import (
+    fits_file_name,
+    reopened,
+    rows_per_task,
+    stopping_at,
+    write_csv_file,
+    write_flight_files,
+)
 from tests.least_squares import DirectFit
 from tests.odd_tables import odd_rows, write_tables
 
+KNOWN_AT_TAKE_OFF = ["delay_mins_departure", "taxi_out_mins", "scheduled_elapsed"]
+FLIGHT_ORDER = """flight_date origin destination carrier_code flight_no scheduled_elapsed
+    taxi_out_mins delay_mins_departure delay_mins_arrival""".split()
 STATED = {
     queries.flight_rejects: sql.FLIGHT_REJECTS_SQL,
     queries.flight_movements: sql.FLIGHT_MOVEMENTS_SQL,
@@ -43,17 +54,21 @@ def test_result_equals_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
 
 
-@pytest.mark.parametrize("query", [queries.route_delays, queries.network_route_delays])
-def test_the_steps_for_large_inputs_change_no_result(spark, data_dir, large_inputs, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
+def test_a_flight_with_many_lines_on_both_sides_is_spread_over_tasks(spark):
+    left = raw(spark, DEPARTURES, *[line(DEPARTURES, "ATL", destination="LAX")] * 4000)
+    landed = raw(spark, ARRIVALS, *[line(ARRIVALS, "LAX", origin="ATL")] * 4000)
+    sides = DEPARTURES.accepted(left.coalesce(1)), ARRIVALS.accepted(landed.coalesce(1))
+    matched = match_route(*sides)
+    per_task = rows_per_task(matched)
+    assert sum(per_task) == 4000 * 4000 and max(per_task) < sum(per_task) / 3
 
 
 def test_the_delay_model_equals_a_direct_fit(spark, filled_dir):
-    order = ", ".join(f"{column} NULLS FIRST" for column in reports.FLIGHT_ORDER)
+    order = ", ".join(f"{column} NULLS FIRST" for column in FLIGHT_ORDER)
     landed = f"FROM ({sql.NETWORK_ROUTE_DELAYS_SQL}) WHERE delay_mins_arrival IS NOT NULL"
     rows = run_sql(filled_dir, f"{landed} ORDER BY {order}").to_pandas()
     trains = np.arange(1, len(rows) + 1) % 10 < 8
-    fit = DirectFit(rows[trains], reports.ARRIVAL_DELAY, reports.KNOWN_AT_TAKE_OFF)
+    fit = DirectFit(rows[trains], "delay_mins_arrival", KNOWN_AT_TAKE_OFF)
     expected = [fit.measure(rows[~trains]).values()]
     assert_same_rows(queries.arrival_delay_model(spark, filled_dir), expected)
 
@@ -87,7 +102,7 @@ def test_files_of_mixed_layouts_are_validated_alike(warehouse, tmp_path):
     folder = tmp_path / "arrivals"
     write_csv_file(folder / "LAX" / "a.csv", ["flight_no", "delay_mins"], [["1", "5"], ["2", "x"]])
     write_csv_file(folder / "ATL" / "b.csv", ["delay_mins", "flight_no"], [["6.0", "x"]])
-    stored = ingest.ingest_folders(warehouse, str(folder), ARRIVALS, by_header=True)
+    stored = ingest.ingest_folders(warehouse, str(folder), ARRIVALS, headers={})
     loaded = stored.select("airport", "flight_no", "delay_mins")
     assert_same_rows(loaded, [("LAX", "1", 5), ("ATL", "x", 6)])
     assert rows_of(warehouse.read(ARRIVALS.quarantine).select("flight_no")) == [("2",)]
@@ -115,7 +130,7 @@ def test_a_later_session_reports_on_the_published_flights(spark, warehouse, odd_
     for direction in DIRECTIONS:
         ingest.publish(warehouse, load(spark, odd_dir, f"flight_{direction.table}"), direction)
     later = reopened(warehouse)
-    run_delay_reports(later, *(ingest.open_published(later, it) for it in (DEPARTURES, ARRIVALS)))
+    run_delay_reports(later, *open_flights(later))
     for query in (
         queries.network_route_delays,
         queries.route_delay_summary,
@@ -162,3 +177,75 @@ def test_a_stopped_job_resumes_and_new_files_start_it_over(warehouse, tmp_path):
     write_flight_files(root, ARRIVALS, [line(ARRIVALS, "NEW")])
     report = run_flight_job(later, str(root), dialect=MULTILINE)
     assert rows_of(report.where("airport = 'NEW'")) == [("arrival", "NEW", 1, 1, 0)]
+
+
+def test_every_file_and_line_of_a_damaged_delivery_is_accounted_for(warehouse, tmp_path):
+    root, whole = tmp_path / "input", line(ARRIVALS, "LAX", scheduled_elapsed="105")
+    torn, invalid = (*whole[:9], "10"), line(ARRIVALS, "LAX", delay_mins="late")
+    late = line(ARRIVALS, "LAX", "_late.csv")
+    write_flight_files(root, ARRIVALS, [whole, torn, (*whole, "x", "x"), invalid, late])
+    write_csv_file(root / "departures" / "ATL" / "empty.csv", DEPARTURES.fields)
+    (root / "departures" / "ATL" / "void.csv").touch()
+
+    report = run_flight_job(warehouse, str(root))
+    assert_same_rows(report, [("arrival", "LAX", 5, 2, 3), ("departure", "ATL", 0, 0, 0)])
+    audit = [("a.csv", 4, 2, 0, 1, 1), ("_late.csv", 1, 0, 0, 0, 1)]
+    audit += [(name, 0, 0, 0, 0, 0) for name in ("empty.csv", "void.csv")]
+    assert_same_rows(warehouse.read("flight_file_audit").drop("direction", "airport"), audit)
+    counted = ingest.count_lines(warehouse.spark, str(root)).select("file_name", "row_count")
+    assert_same_rows(counted.dropna(), [row[:2] for row in audit])
+    quarantined = [
+        ("a.csv", "ragged", ",1/5/2024,7,,,,,10"),
+        ("a.csv", "ragged", ",1/5/2024,7,,,,,105,,,,,,,,,,x,x"),
+        ("a.csv", "invalid", ",1/5/2024,7,,,,,,,late,,,,,,,"),
+    ]
+    quarantine = warehouse.read(ARRIVALS.quarantine)
+    assert_same_rows(quarantine.select("file_name", "fault", "raw_line"), quarantined)
+
+    write_flight_files(root, ARRIVALS, [late, late])
+    assert run_flight_job(warehouse, str(root)).where("rows_stored = 3").count() == 1
+
+
+def test_reordered_files_under_export_headers_load_alike(warehouse, tmp_path):
+    lines = [it for it in odd_rows()["flight_arrivals"] if it[0] == "LAX"]
+    exported = {field: header for header, field in EXPORT_HEADERS.items()}
+    names = [exported.get(field, field) for field in ARRIVALS.fields]
+    assert {"Date (MM/DD/YYYY)", "Wheels-on Time"} < set(names)
+    folder = tmp_path / "arrivals"
+    write_csv_file(folder / "LAX" / "a.csv", names, [it[2:] for it in lines[::2]])
+    write_csv_file(folder / "LAX" / "b.csv", names[::-1], [it[:1:-1] for it in lines[1::2]])
+    write_csv_file(folder / "LAX" / "c.csv", ["c1", "c2"], [["Q7", "1/5/2024"]])
+
+    stored = ingest.ingest_folders(warehouse, str(folder), ARRIVALS, MULTILINE, EXPORT_HEADERS)
+    data_dir = write_tables(tmp_path / "tables", {"flight_arrivals": lines})
+    assert_matches_sql(stored, data_dir, sql.TYPED_ARRIVALS_SQL)
+    unknown = warehouse.read(ARRIVALS.quarantine).where("fault = 'unknown header'")
+    assert rows_of(unknown.select("file_name", "raw_line")) == [("c.csv", "Q7,1/5/2024")]
+
+
+def test_a_run_after_a_reload_reports_what_is_stored(warehouse, tmp_path):
+    root = tmp_path / "input"
+    write_flight_files(root, DEPARTURES, [line(DEPARTURES, "ATL", destination="LAX")])
+    write_flight_files(root, ARRIVALS, [line(ARRIVALS, "LAX", origin="ATL", delay_mins="5")] * 3)
+    run_flight_job(warehouse, str(root))
+    again = [line(ARRIVALS, "LAX", "b.csv", origin="ATL", delay_mins="77")]
+    folder = write_flight_files(tmp_path / "again", ARRIVALS, again)
+    ingest.reload_airport(reopened(warehouse), folder, ARRIVALS, "LAX")
+
+    report = run_flight_job(warehouse, str(root))
+    assert rows_of(report.where("airport = 'LAX'")) == [("arrival", "LAX", 1, 1, 0)]
+    assert rows_of(warehouse.read("route_delays").select("delay_mins_arrival")) == [(77,)]
+    audited = warehouse.read("flight_file_audit").where("airport = 'LAX'")
+    assert rows_of(audited.select("file_name")) == [("b.csv",)]
+
+
+def test_reports_refuse_a_load_that_has_not_finished(warehouse, tmp_path):
+    for direction in DIRECTIONS:
+        write_flight_files(tmp_path / "input", direction, [line(direction, "LAX")])
+    for delivery in "first", "second":
+        write_flight_files(tmp_path / "input", ARRIVALS, [line(ARRIVALS, delivery)])
+        with stopping_at(DEPARTURES.lines):
+            run_flight_job(warehouse, str(tmp_path / "input"))
+        with pytest.raises(AnalysisException, match="finished"):
+            open_flights(reopened(warehouse))
+        run_flight_job(warehouse, str(tmp_path / "input"))
