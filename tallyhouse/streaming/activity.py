@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.activity import reports
 from tallyhouse.plans.activity.accounts import current_activity
-from tallyhouse.plans.activity.log import typed_log
+from tallyhouse.plans.activity.log import rejected_log, typed_log
+from tallyhouse.session import together
 from tallyhouse.sources.datasets import ACTIVITY_LOG_FIELDS
-from tallyhouse.sources.warehouse import ResumableWarehouse, Warehouse
+from tallyhouse.sources.files import materialize
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.history import DailyHistory
 from tallyhouse.streaming.runner import CATCH_UP, StreamOptions, csv_stream, parquet_stream, run
-from tallyhouse.streaming.sinks import distinct_count_sink, upsert_sink
+from tallyhouse.streaming.sinks import batch_sink, upsert_sink
+from tallyhouse.streaming.tables import AppendTable, CounterTable
 
 
 def follow_latest_activity(
@@ -22,7 +27,7 @@ def follow_latest_activity(
     """
     accounts = current_activity(parquet_stream(warehouse.spark, path, "activity_cells", options))
     sink = upsert_sink(warehouse, "live_user_activity", accounts, ["row_key"])
-    return run(warehouse, [sink], options)
+    return run(warehouse, sink, options)
 
 
 def follow_login_counts(
@@ -30,17 +35,26 @@ def follow_login_counts(
 ) -> DataFrame:
     """Keep ``live_login_counts``, the distinct logins per user, as activity CSV files arrive.
 
-    The logins in the cell table are taken once, when the job first starts, and fed in as a second
-    stream. From then on the state knows them, and no batch has to look them up.
+    The logins in the cell table are taken once, when the job first starts. A batch is compared with
+    the logins of its own days only. Rejected lines go to ``live_activity_quarantine``.
     """
-    spark = warehouse.spark
-    known = ResumableWarehouse(warehouse, "first start").replace(
-        "cell_logins", lambda: reports.only_logins(current_activity(cells))
-    )
-    accounts = spark.readStream.schema(known.schema).parquet(warehouse.path("cell_logins"))
-    log = typed_log(csv_stream(spark, log_path, ACTIVITY_LOG_FIELDS, options))
-    logins = reports.all_logins(accounts, log)
-    sink = distinct_count_sink(
-        warehouse, "live_login_counts", logins, ["user_name"], reports.count_per_user
-    )
-    return run(warehouse, [sink], options)
+    source = csv_stream(warehouse, "live_login_counts", log_path, ACTIVITY_LOG_FIELDS, options)
+    known = reports.only_logins(current_activity(cells))
+    seen = DailyHistory(warehouse, "live_logins_seen", known.schema, F.col("activity_time"))
+    schema = reports.count_per_user(known).schema
+    counts = CounterTable(warehouse, "live_login_counts", schema, ["user_name"])
+    quarantine = AppendTable(warehouse, "live_activity_quarantine", source.lines.schema)
+
+    def count(logins: DataFrame, step: int) -> None:
+        counts.write(reports.count_per_user(seen.add(logins, step, only_new=True)), step)
+
+    def apply(lines: DataFrame, batch: int) -> None:
+        together(
+            warehouse.spark,
+            lambda: count(reports.only_logins(typed_log(lines)), batch + 1),
+            lambda: quarantine.write(rejected_log(lines), batch),
+        )
+
+    if counts.is_new:
+        count(materialize(known, "logins"), 0)
+    return run(warehouse, batch_sink(source.lines, apply, counts, quarantine), options, source)

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import parse_instant
+from tallyhouse.plans.ads import performance
 from tallyhouse.plans.ads.ingest import timed_logs, typed_logs
-from tallyhouse.plans.ads.performance import AD_KEY, attach_counts, count_actions, count_daily
+from tallyhouse.plans.ads.performance import ACTION_COUNTS, AD_KEY, count_actions, count_daily
+from tallyhouse.session import together
 from tallyhouse.sources.datasets import CUSTOMER_LOG_FIELDS
+from tallyhouse.sources.delimited import FAULT
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming import runner
-from tallyhouse.streaming.runner import CATCH_UP, StreamOptions
-from tallyhouse.streaming.sinks import Sink, append_sink, distinct_count_sink
-from tallyhouse.streaming.tables import GroupUpsertTable
+from tallyhouse.streaming.history import DailyHistory
+from tallyhouse.streaming.runner import CATCH_UP, StreamOptions, csv_stream, run
+from tallyhouse.streaming.sinks import batch_sink
+from tallyhouse.streaming.tables import AppendTable, CounterTable
 
 
 def follow_ad_info(
@@ -21,23 +24,37 @@ def follow_ad_info(
 ) -> DataFrame:
     """Keep ``live_ad_info``: the nested ad totals with their logged clicks, views and purchases.
 
-    The state is three counts per ad and country. A batch writes only the ads that it has logs for.
+    The totals are validated and stored once per start. A batch only adds its own counts to
+    ``live_ad_counts`` and never reads them; the table is the view that joins the two. Ragged lines
+    go to ``live_ad_log_quarantine``.
     """
-    raw = runner.csv_stream(warehouse.spark, log_path, CUSTOMER_LOG_FIELDS, options)
-    counts = count_actions(typed_logs(raw).dropna(subset=AD_KEY))
-    schema = attach_counts(totals.limit(0), counts).schema
-    table = GroupUpsertTable(warehouse, "live_ad_info", schema, AD_KEY)
 
-    def apply(changed: DataFrame, batch: int) -> None:
-        # The state advances only if the batch is computed in full, which a join need not do.
-        changed.persist().count()
-        try:
-            table.write(attach_counts(totals, changed), batch)
-        finally:
-            changed.unpersist()
+    def count(lines: DataFrame) -> DataFrame:
+        return count_actions(typed_logs(lines).dropna(subset=AD_KEY))
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(apply)
-    return runner.run(warehouse, [Sink(table.name, writer, table.publish)], options)
+    source = csv_stream(warehouse, "live_ad_counts", log_path, CUSTOMER_LOG_FIELDS, options)
+    counts = CounterTable(warehouse, "live_ad_counts", count(source.lines).schema, AD_KEY)
+    quarantine = AppendTable(warehouse, "live_ad_log_quarantine", source.lines.schema)
+    warehouse.replace("live_ad_totals", performance.rate_totals(totals))
+    if counts.is_new:
+        counts.publish()
+    # Joined on a record, the counts get a shuffle of their own, and so a hot ad can be split.
+    warehouse.define_view(
+        "live_ad_info",
+        f"""SELECT ad.*, {", ".join(ACTION_COUNTS)}
+        FROM {warehouse.name("live_ad_totals")} ad JOIN {warehouse.name(counts.name)} logged
+        ON struct(ad.ad_id, ad.country) = struct(logged.ad_id, logged.country)""",
+    )
+
+    def apply(lines: DataFrame, batch: int) -> None:
+        together(
+            warehouse.spark,
+            lambda: counts.write(count(lines), batch),
+            lambda: quarantine.write(lines.where(F.isnotnull(FAULT)), batch),
+        )
+
+    run(warehouse, batch_sink(source.lines, apply, counts, quarantine), options, source)
+    return warehouse.read("live_ad_info")
 
 
 def follow_daily_actions(
@@ -45,15 +62,24 @@ def follow_daily_actions(
 ) -> DataFrame:
     """Keep ``live_daily_ad_actions``, the actions per ad and UTC day.
 
-    A line that is sent again counts once, however much later it comes. Lines without an ad or a
-    readable time are appended, as written, to ``live_unusable_ad_actions``.
+    A line that is sent again counts once, however much later it comes: a batch is compared with the
+    lines seen on its own days. Ragged lines, and those without an ad or a readable time, are
+    appended as written to ``live_unusable_ad_actions``.
     """
-    raw = runner.csv_stream(warehouse.spark, log_path, CUSTOMER_LOG_FIELDS, options)
-    unusable = raw.where(F.col("ad_id").isNull() | parse_instant("log_time").isNull())
-    actions = timed_logs(raw).dropna(subset=["ad_id"])
-    day = ["ad_id", "log_date"]
-    sinks = [
-        distinct_count_sink(warehouse, "live_daily_ad_actions", actions, day, count_daily),
-        append_sink(warehouse, "live_unusable_ad_actions", unusable),
-    ]
-    return runner.run(warehouse, sinks, options)
+    source = csv_stream(warehouse, "live_daily_ad_actions", log_path, CUSTOMER_LOG_FIELDS, options)
+    actions = timed_logs(source.lines)
+    seen = DailyHistory(warehouse, "live_ad_actions_seen", actions.schema, F.col("log_time"))
+    keys = ["ad_id", "log_date"]
+    daily = CounterTable(warehouse, "live_daily_ad_actions", count_daily(actions).schema, keys)
+    set_aside = AppendTable(warehouse, "live_unusable_ad_actions", source.lines.schema)
+    unusable = F.isnotnull(FAULT) | F.isnull("ad_id") | parse_instant("log_time").isNull()
+
+    def apply(lines: DataFrame, batch: int) -> None:
+        usable = timed_logs(lines).dropna(subset=["ad_id"])
+        together(
+            warehouse.spark,
+            lambda: daily.write(count_daily(seen.add(usable, batch, only_new=True)), batch),
+            lambda: set_aside.write(lines.where(unusable), batch),
+        )
+
+    return run(warehouse, batch_sink(source.lines, apply, daily, set_aside), options, source)

@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.quality import ACCEPTED, OUTCOME, REJECTED, converted, with_outcome
+from tallyhouse.operators.quality import ACCEPTED, OUTCOME, REJECTED, converted
 from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, Direction, append_movements
 from tallyhouse.plans.flights.routes import DEFAULT_ROUTE, FLIGHT_KEY, Route, match_route
-from tallyhouse.sources import files
-from tallyhouse.sources.delimited import label_by_folder
+from tallyhouse.sources.delimited import FAULT, RAW_LINE, label_by_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import runner
-from tallyhouse.streaming.runner import CATCH_UP, StreamOptions
-from tallyhouse.streaming.sinks import Sink, append_sink
+from tallyhouse.streaming.history import DailyHistory
+from tallyhouse.streaming.runner import CATCH_UP, CsvStream, StreamOptions
+from tallyhouse.streaming.sinks import append_sink, batch_sink, persisted
 from tallyhouse.streaming.tables import GroupUpsertTable
 
 
-def _raw_lines(
-    spark: SparkSession, folder: str, direction: Direction, options: StreamOptions
-) -> DataFrame:
-    lines = runner.csv_stream(spark, folder, direction.fields, options)
-    return label_by_folder(lines, folder, "airport")
+def _airport_stream(
+    warehouse: Warehouse, name: str, folder: str, direction: Direction, options: StreamOptions
+) -> CsvStream:
+    source = runner.csv_stream(warehouse, name, folder, direction.fields, options)
+    return replace(source, lines=label_by_folder(source.lines, folder, "airport"))
 
 
 def follow_flight_files(
@@ -37,11 +37,12 @@ def follow_flight_files(
 
     One stream appends all lines to a table that is partitioned by outcome and airport. For
     arrivals, the view ``live_arrivals`` has the valid ones, typed, and ``live_arrivals_quarantine``
-    the others as they were written. Departures are named likewise.
+    the others as they were written, with their fault. Departures are named likewise.
     """
     as_written = F.when(F.col(OUTCOME) == REJECTED, F.array(*direction.fields))
-    lines = with_outcome(_raw_lines(warehouse.spark, folder, direction, options), direction.types)
-    typed = lines.withColumns({**converted(direction.types), "as_written": as_written})
+    source = _airport_stream(warehouse, f"live_{direction.lines}", folder, direction, options)
+    values = {**converted(direction.types), "as_written": as_written}
+    typed = direction.judged(source.lines).withColumns(values)
     sink = append_sink(warehouse, f"live_{direction.lines}", typed, [OUTCOME, "airport"])
 
     def define(view: str, outcome: str, *columns: str) -> DataFrame:
@@ -51,10 +52,10 @@ def follow_flight_files(
     def publish() -> DataFrame:
         sink.publish()
         texts = (f"as_written[{index}] AS {name}" for index, name in enumerate(direction.fields))
-        define(f"live_{direction.quarantine}", REJECTED, "file_name", *texts)
+        define(f"live_{direction.quarantine}", REJECTED, "file_name", *texts, FAULT, RAW_LINE)
         return define(f"live_{direction.table}", ACCEPTED, *direction.fields)
 
-    accepted = runner.run(warehouse, [replace(sink, publish=publish)], options)
+    accepted = runner.run(warehouse, replace(sink, publish=publish), options, source)
     return direction.from_partitions(accepted)
 
 
@@ -64,44 +65,34 @@ def follow_route(
     """Keep ``live_route_delays`` as files land in ``root/departures`` and ``root/arrivals``.
 
     A streaming outer join would need a limit on lateness, and would hold a departure back until
-    that limit had passed. So the route's lines of both kinds are kept, and each batch matches anew
-    the flights that it has a line for.
+    that limit had passed. So the route's valid lines of both kinds are kept by day. A batch reads
+    its own days once, and matches anew the flights that it has a line for. The other lines are for
+    `follow_flight_files` to quarantine.
     """
-    spark = warehouse.spark
-    departures = _raw_lines(spark, f"{root}/{DEPARTURES.table}", DEPARTURES, options)
-    arrivals = _raw_lines(spark, f"{root}/{ARRIVALS.table}", ARRIVALS, options)
+    departures, arrivals = (
+        _airport_stream(warehouse, f"live_route_{it.table}", f"{root}/{it.table}", it, options)
+        for it in (DEPARTURES, ARRIVALS)
+    )
     movements = append_movements(
-        DEPARTURES.accepted(route.departures(departures)),
-        ARRIVALS.accepted(route.arrivals(arrivals)),
+        DEPARTURES.accepted(route.departures(departures.lines)),
+        ARRIVALS.accepted(route.arrivals(arrivals.lines)),
     )
-    kept = warehouse.path("live_route_movements")
-    files.make_folder(spark, kept)
-
-    def read(folder: str) -> DataFrame:
-        return spark.read.schema(movements.schema).parquet(folder, recursiveFileLookup=True)
+    kept = DailyHistory(warehouse, "live_route_movements", movements.schema, F.col("flight_date"))
 
     def match(lines: DataFrame) -> DataFrame:
         return match_route(DEPARTURES.among(lines), ARRIVALS.among(lines), route)
 
-    schema = match(read(kept).limit(0)).schema
+    schema = match(kept.of_last_days().limit(0)).schema
     table = GroupUpsertTable(warehouse, "live_route_delays", schema, FLIGHT_KEY)
 
     def apply(lines: DataFrame, batch: int) -> None:
-        lines.write.parquet(f"{kept}/{batch}", mode="overwrite")
-        added = read(f"{kept}/{batch}")
         # Most files belong to other routes, so many batches add nothing.
-        if not added.isEmpty():
-            table.write(match(_of_same_flights(read(kept), added)), batch)
-
-    sink = Sink(table.name, movements.writeStream.foreachBatch(apply), table.publish)
-    return runner.run(warehouse, [sink], options)
-
-
-def _of_same_flights(lines: DataFrame, added: DataFrame) -> DataFrame:
-    """The lines that share number and date with an added one, null matching null."""
-    day = F.col("flight_date")
-    first, last = added.agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
-    # The range lets the scan skip the files of other days by their statistics.
-    nearby = lines.where(day.between(first, last) | day.isNull())
-    flights = added.select(*FLIGHT_KEY).distinct()
-    return join_on(nearby, flights, FLIGHT_KEY, "left_semi", null_safe=True)
+        if lines.isEmpty():
+            return
+        kept.add(lines, batch)
+        flights = lines.select(*FLIGHT_KEY).distinct()
+        touched = join_on(kept.of_last_days(), flights, FLIGHT_KEY, "left_semi", null_safe=True)
+        with persisted(touched):
+            table.write(match(touched), batch)
+
+    return runner.run(warehouse, batch_sink(movements, apply, table), options, departures, arrivals)

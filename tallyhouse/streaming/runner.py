@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.session import is_local
-from tallyhouse.sources.datasets import SCHEMAS, text_schema
-from tallyhouse.sources.delimited import LINES, Dialect, with_source_file
+from tallyhouse.sources import files
+from tallyhouse.sources.datasets import SCHEMAS
+from tallyhouse.sources.delimited import LINES, Dialect, Mirror, line_columns, line_schema
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sinks import Sink
 
@@ -47,12 +48,24 @@ def parquet_stream(
     return _reader(spark, SCHEMAS[dataset], options).parquet(path)
 
 
+@dataclass(frozen=True)
+class CsvStream:
+    """The lines of CSV files as they land, and the mirror through which hidden files join them."""
+
+    lines: DataFrame
+    mirror: Mirror
+
+
 def csv_stream(
-    spark: SparkSession, path: str, fields: Sequence[str], options: StreamOptions
-) -> DataFrame:
-    """The lines of CSV files as they land below a folder, as text and with their source file."""
-    reader = _reader(spark, text_schema(fields), options)
-    return with_source_file(reader.options(**options.dialect.options).csv(path))
+    warehouse: Warehouse, name: str, path: str, fields: Sequence[str], options: StreamOptions
+) -> CsvStream:
+    """Read every file that lands below a folder as `read_csv` would, for the stream ``name``."""
+    spark = warehouse.spark
+    mirror = Mirror(spark, path, warehouse.path(f"{name}_hidden_files"))
+    files.make_folder(spark, mirror.folder)
+    reader = _reader(spark, line_schema(fields), options).options(**options.dialect.read_options)
+    copies = reader.csv(mirror.folder).selectExpr(*line_columns(fields, mirror.source))
+    return CsvStream(reader.csv(path).selectExpr(*line_columns(fields)).union(copies), mirror)
 
 
 def _reader(spark: SparkSession, schema: str, options: StreamOptions) -> DataStreamReader:
@@ -63,32 +76,31 @@ def _reader(spark: SparkSession, schema: str, options: StreamOptions) -> DataStr
     return reader
 
 
-def run(warehouse: Warehouse, sinks: Sequence[Sink], options: StreamOptions) -> DataFrame:
-    """Run streams from their checkpoints in the warehouse, and return the first one's table.
+def run(warehouse: Warehouse, sink: Sink, options: StreamOptions, *inputs: CsvStream) -> DataFrame:
+    """Run a stream from its checkpoint in the warehouse, and return its table.
 
-    If one stream fails, the others are stopped and its error is raised.
+    The hidden files of its CSV ``inputs`` are picked up when it starts, and then once a minute.
     """
+
+    def find_hidden_files() -> None:
+        for source in inputs:
+            source.mirror.refresh()
+
     trigger = {"availableNow": True}
     if options.interval:
         trigger = {"processingTime": options.interval}
         # Such a run does not end, so its tables have to be queryable from the start.
-        for sink in sinks:
-            sink.publish()
-    with ExitStack() as started:
-        queries = []
-        with _settings(warehouse.spark, _stream_settings(warehouse.spark)):
-            for sink in sinks:
-                checkpoint = warehouse.path(f"_checkpoints/{sink.table}")
-                writer = sink.writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-                queries.append(writer.start())
-                started.callback(queries[-1].stop)
-        _await_all(queries)
-    return [sink.publish() for sink in sinks][0]
-
-
-def _await_all(queries: list[StreamingQuery]) -> None:
-    while queries:
-        queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+        sink.publish()
+    find_hidden_files()
+    checkpoint = warehouse.path(f"_checkpoints/{sink.table}")
+    with _settings(warehouse.spark, _stream_settings(warehouse.spark)):
+        query = sink.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    try:
+        while not query.awaitTermination(timeout=60):
+            find_hidden_files()
+    finally:
+        query.stop()
+    return sink.publish()
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -19,7 +19,7 @@ def follow_country_sessions(
     sessions = parquet_stream(warehouse.spark, path, "web_sessions", options)
     counts = transforms.count_by_country(transforms.flatten_sessions(sessions))
     sink = upsert_sink(warehouse, "live_country_sessions", counts, ["country"])
-    return run(warehouse, [sink], options)
+    return run(warehouse, sink, options)
 
 
 def merge_traffic(warehouse: Warehouse, delivery: str, sessions: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.tables import CounterTable, UpsertTable
+from tallyhouse.streaming.tables import LiveTable, UpsertTable
 
 
 @dataclass(frozen=True)
@@ -42,28 +42,24 @@ def upsert_sink(warehouse: Warehouse, table: str, totals: DataFrame, keys: Seque
     return Sink(table, writer, target.publish)
 
 
-def distinct_count_sink(
-    warehouse: Warehouse,
-    table: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    count: Callable[[DataFrame], DataFrame],
+def batch_sink(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], *tables: LiveTable
 ) -> Sink:
-    """Keep a table equal to ``count`` of a stream's distinct rows, which gives counts per key.
+    """Let ``apply`` write each batch, which is read once, to tables. The first is the result."""
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle. It keeps the first and the last batch that had the row, and when a batch touches
-    a row whose first batch is also its last, that row is new.
-    """
-    first_sightings = (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
-        .where("_new")
-        .drop("_new")
-    )
-    target = CounterTable(warehouse, table, count(rows).schema, keys)
-    writer = first_sightings.writeStream.outputMode("update").foreachBatch(
-        lambda added, batch: target.write(count(added), batch)
-    )
-    return Sink(table, writer, target.publish)
+    def apply_once(batch: DataFrame, number: int) -> None:
+        with persisted(batch):
+            apply(batch, number)
+
+    writer = rows.writeStream.foreachBatch(apply_once)
+    return Sink(tables[0].name, writer, lambda: [table.publish() for table in tables][0])
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[None]:
+    """Keep rows at hand while they are read several times. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -31,17 +32,22 @@ class LiveTable(ABC):
         name: str,
         schema: StructType,
         keys: Sequence[str],
-        fold_every: int = 50,
+        fold_every: float = 50,
     ):
         self.name = name
         self._warehouse = warehouse
-        self._schema = schema
+        self._schema = schema.toNullable()
         self._columns = [quote_name(column) for column in schema.names]
         self._keys = [quote_name(key) for key in keys]
         self._fold_every = fold_every
         self._progress = warehouse.progress(name)
         self._state = self._progress.read() or {"batch": -1, "side": "a", "unfolded": 0}
 
+    @property
+    def is_new(self) -> bool:
+        """Whether no batch has been applied yet."""
+        return self._state["batch"] < 0
+
     def write(self, changes: DataFrame, batch: int) -> None:
         """Apply one batch. One that was applied before a stop changes nothing when replayed."""
         if batch < self._state["batch"]:
@@ -82,6 +88,16 @@ class LiveTable(ABC):
         """The query over ``changes`` that gives the table's rows."""
 
 
+class AppendTable(LiveTable):
+    """The rows of all batches. None is ever replaced, so there is nothing to fold."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
+        super().__init__(warehouse, name, schema, keys=(), fold_every=math.inf)
+
+    def _current_rows(self) -> str:
+        return f"SELECT {', '.join(self._columns)} FROM changes"
+
+
 class UpsertTable(LiveTable):
     """One row per key, which that of a later batch replaces."""
 

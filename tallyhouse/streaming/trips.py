@@ -21,4 +21,4 @@ def follow_fare_scores(
     """
     trips = parquet_stream(warehouse.spark, path, "taxi_trips", options)
     scored = score_raw_trips(load_model(warehouse, model), trips)
-    return run(warehouse, [append_sink(warehouse, "live_scored_trips", scored)], options)
+    return run(warehouse, append_sink(warehouse, "live_scored_trips", scored), options)

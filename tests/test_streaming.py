@@ -3,10 +3,13 @@
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.activity import sql as activity_sql
 from tallyhouse.plans.ads import sql as ads_sql
@@ -30,9 +33,10 @@ from tallyhouse.sources.datasets import (
 from tallyhouse.sources.delimited import MULTILINE
 from tallyhouse.sources.files import ProgressNote
 from tallyhouse.streaming import activity, ads, flights, sessions, trips
+from tallyhouse.streaming.history import DailyHistory
 from tallyhouse.streaming.runner import StreamOptions
 from tallyhouse.streaming.tables import CounterTable, GroupUpsertTable, LiveTable, UpsertTable
-from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.helpers import Stopped, fits_file_name, reopened, write_csv_file, write_flight_files
 from tests.least_squares import DirectFit, train_and_test
 from tests.odd_tables import odd_rows, write_rows, write_tables
@@ -79,7 +83,7 @@ def flight_parts(direction):
     parts = [[], [], []]
     for number, line in enumerate(filter(fits_file_name, ROWS[f"flight_{direction.table}"])):
         part = number % 3 if line[0] in ("ATL", "LAX") else 2
-        parts[part].append((line[0], f"{part} {line[1]}", *line[2:]))
+        parts[part].append((line[0], f"{line[1]} {part}", *line[2:]))
     return parts
 
 
@@ -243,3 +247,58 @@ def test_counts_add_up_across_folds_and_replays(spark, warehouse):
     assert_same_rows(warehouse.read("counts"), [("a", 5), (None, 10)])
     with pytest.raises(RuntimeError, match="checkpoint"):
         table.write(added, 0)
+
+
+def ruin(warehouse, pattern: str) -> None:
+    """Overwrite stored files with made-up junk, so that any read of them fails."""
+    found = list(Path(warehouse.location.removeprefix("file:")).glob(pattern))
+    assert found
+    for path in found:
+        path.write_text("no longer Parquet")
+
+
+def test_a_batch_of_actions_opens_no_other_day(warehouse, inbox):
+    def deliver(name, *lines):
+        write_csv_file(inbox / name, CUSTOMER_LOG_FIELDS, lines)
+        return ads.follow_daily_actions(warehouse, str(inbox))
+
+    old, new = (("L1", f"2024-0{month}-01 10:00:00", "ad", "click", "X") for month in (1, 9))
+    deliver("1.csv", old, new)
+    ruin(warehouse, "live_ad_actions_seen/*/*=2024-09-01/*.parquet")
+    daily = deliver("_2.csv", old, ("L2", *old[1:]), old[:4])
+    clicks = [(date(2024, 1, 1), 2), (date(2024, 9, 1), 1)]
+    assert_same_rows(daily.select("log_date", "click_num"), clicks)
+    assert rows_of(warehouse.read("live_unusable_ad_actions").select("fault")) == [("ragged",)]
+
+
+def test_a_batch_of_flights_opens_no_other_day(warehouse, inbox):
+    def line(airport, other, day, file_name="a.csv"):
+        return airport, file_name, "Q7", f"1/{day}/2024", "7", None, other, *[None] * 12
+
+    write_flight_files(inbox, DEPARTURES, [line("ATL", "LAX", day) for day in (1, 2, 3)])
+    write_flight_files(inbox, ARRIVALS, [])
+    flights.follow_route(warehouse, str(inbox))
+    ruin(warehouse, "live_route_movements/*/*=2024-01-02/*.parquet")
+    torn = line("LAX", "ATL", 2)[:10]
+    write_flight_files(inbox, ARRIVALS, [line("LAX", "ATL", 1), line("LAX", "ATL", 3, "_b"), torn])
+    matched = flights.follow_route(warehouse, str(inbox)).select(F.day("flight_date"), "origin")
+    assert_same_rows(matched, [(1, "ATL"), (2, None), (3, "ATL")])
+
+    assert flights.follow_flight_files(warehouse, str(inbox / "arrivals")).count() == 2
+    quarantine = warehouse.read("live_arrivals_quarantine")
+    quarantined = quarantine.select("file_name", "fault", "raw_line")
+    assert rows_of(quarantined) == [("a.csv", "ragged", "Q7,1/2/2024,7,,ATL,,,")]
+
+
+def test_a_history_merges_its_segments_and_answers_a_replay_alike(spark, warehouse):
+    def add(batch):
+        rows = spark.range(batch + 1, numPartitions=1).withColumn("day", F.lit(date(2024, 1, 5)))
+        history = DailyHistory(warehouse, "seen", rows.schema, F.col("day"), merge_at=2)
+        return history, history.add(rows.union(rows), batch, only_new=True)
+
+    for batch in 0, 1, 2, 2, 3, 4:
+        history, added = add(batch)
+        assert rows_of(added.select("id")) == [(batch,)]
+    assert history.of_last_days().count() == 5 and len(history.of_last_days().inputFiles()) == 2
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        add(0)
