@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import decode_utf8, quote_name, quote_text
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.ranking import number_rows
 
 COLUMN_KEY = ("row_key", "col_family", "col_name")
 CELL_KEY = (*COLUMN_KEY, "cell_time")
@@ -73,26 +75,34 @@ def newest_values(cells: DataFrame, columns: Mapping[str, CellColumn]) -> DataFr
     return cells.groupBy("row_key").agg(*(newest(it).alias(name) for name, it in columns.items()))
 
 
-def nesting_sql(cells: str, families: Sequence[str]) -> str:
-    """A query over the named cell table that gives one nested row per key; see `nest_cells`."""
+def nesting_sql(cells: str, families: Sequence[str], keys: str = "row_key") -> str:
+    """A query over the named cell table that gives one nested row per key; see `nest_cells`.
+
+    Versions are gathered per column first, so a long history reaches its key's task as a few sorted
+    lists. Cells of other families shrink to one empty marker per key before anything is shuffled.
+    """
     records = []
     for family in families:
         columns = f"""collect_list(named_struct('name', col_name, 'cell', cell))
             FILTER (WHERE col_family = {quote_text(family)})"""
         record = f"CAST(named_struct('column', sort_array({columns})) AS {FAMILY_TYPE})"
         records.append(f"CASE WHEN size({columns}) > 0 THEN {record} END AS {quote_name(family)}")
+    wanted = f"col_family IN ({', '.join(map(quote_text, families))})"
     return f"""
-        SELECT row_key, {", ".join(records)}
+        SELECT {keys}, {", ".join(records)}
         FROM (
-            SELECT row_key, col_family, col_name, sort_array(
-                collect_list(named_struct('timestamp', cell_time, 'value', cell_value))
-                    FILTER (WHERE col_family IN ({", ".join(map(quote_text, families))})),
-                false
-            ) AS cell
-            FROM (SELECT /*+ REPARTITION(row_key) */ * FROM {cells})
-            GROUP BY row_key, col_family, col_name
+            SELECT {keys}, col_family, col_name, sort_array(collect_list(version), false) AS cell
+            FROM (
+                SELECT {keys},
+                    if({wanted}, col_family, NULL) AS col_family,
+                    if({wanted}, col_name, NULL) AS col_name,
+                    if({wanted}, named_struct('timestamp', cell_time, 'value', cell_value), NULL)
+                        AS version
+                FROM {cells}
+            )
+            GROUP BY {keys}, col_family, col_name
         )
-        GROUP BY row_key"""
+        GROUP BY {keys}"""
 
 
 def nest_cells(cells: DataFrame, families: Sequence[str]) -> DataFrame:
@@ -105,6 +115,26 @@ def nest_cells(cells: DataFrame, families: Sequence[str]) -> DataFrame:
     return cells.sparkSession.sql(nesting_sql("{cells}", families), cells=cells)
 
 
+def page_cells(cells: DataFrame, families: Sequence[str], versions: int) -> DataFrame:
+    """`nest_cells` in pages of bounded size, which together keep every version.
+
+    Page 0 has the newest ``versions`` of each column, page 1 the next, and so on. Versions are
+    numbered in parallel ranges, so no task gets a key's whole history.
+    """
+    if versions < 1:
+        raise ValueError("A page holds at least one version.")
+    wanted = F.col("col_family").isin(list(families))
+    numbered = number_rows(cells.where(wanted), [*COLUMN_KEY, F.desc("cell_time")], name="_number")
+    # A column that fits on one page needs no lookup, and most do.
+    newest = F.when(F.count("*") > versions, F.min("_number")).alias("_newest")
+    long = numbered.groupBy(*COLUMN_KEY).agg(newest).where(F.isnotnull("_newest"))
+    page = F.expr(f"coalesce((_number - _newest) div {versions}, 0)")
+    paged = lookup_join(numbered, long, COLUMN_KEY, "left").withColumn("page_num", page)
+    others = cells.where(~wanted).select("row_key", F.lit(0).alias("page_num"))
+    query = nesting_sql("{cells}", families, "row_key, page_num")
+    return cells.sparkSession.sql(query, cells=paged.unionByName(others, allowMissingColumns=True))
+
+
 def newest_versions(cells: DataFrame, versions: int) -> DataFrame:
     """The newest few versions of each cell. Each task drops its older ones before the shuffle."""
     age = F.row_number().over(Window.partitionBy(*COLUMN_KEY).orderBy(F.desc("cell_time")))

@@ -16,6 +16,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 CELL_TABLE = "user_cells"
 FAMILIES = ("user_info", "activity_log")
+PAGE_VERSIONS = 3
 # The column that holds each field of a user record.
 ACTIVITY_COLUMNS = {
     "user_name": CellColumn("user_info", "user_info"),
@@ -69,6 +70,11 @@ def expose_nested(warehouse: Warehouse, cell_table: str = CELL_TABLE) -> DataFra
     return warehouse.define_view("nested_cells", query)
 
 
+def store_pages(warehouse: Warehouse, cells: DataFrame, versions: int = PAGE_VERSIONS) -> DataFrame:
+    """Store ``paged_nested_cells``: each account's whole history in nested rows of bounded size."""
+    return warehouse.replace("paged_nested_cells", wide.page_cells(cells, FAMILIES, versions))
+
+
 def current_activity(cells: DataFrame) -> DataFrame:
     """One typed row per account, from the newest cell of each column.
 

@@ -40,6 +40,14 @@ def nested_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.expose_nested(warehouse, "activity_cells")
 
 
+def paged_nested_cells(
+    spark: SparkSession, data_dir: str, versions: int = accounts.PAGE_VERSIONS
+) -> DataFrame:
+    """Each account's whole history as stored pages with a few versions of each cell."""
+    cells = load(spark, data_dir, "activity_cells")
+    return accounts.store_pages(ScratchWarehouse(spark, "activity"), cells, versions)
+
+
 def recent_nested_cells(spark: SparkSession, data_dir: str, versions: int = 3) -> DataFrame:
     """Nested rows with each cell's newest versions only, which stay small for any account."""
     recent = wide.newest_versions(load(spark, data_dir, "activity_cells"), versions)

@@ -93,27 +93,34 @@ GROUP BY ALL
 """
 
 
-def _nested(cells: str) -> str:
+def _nested(cells: str, keys: str = "row_key") -> str:
     return f"""
     WITH versions AS (
-        SELECT row_key, col_family, col_name,
+        SELECT {keys}, col_family, col_name,
                list({{'timestamp': cell_time, 'value': cell_value}} ORDER BY cell_time DESC) AS cell
         FROM {cells}
         GROUP BY ALL
     ), families AS (
-        SELECT row_key, col_family,
+        SELECT {keys}, col_family,
                {{'column': list({{'name': col_name, 'cell': cell}} ORDER BY col_name)}} AS content
         FROM versions
-        GROUP BY row_key, col_family
+        GROUP BY {keys}, col_family
     )
-    SELECT row_key,
+    SELECT {keys},
            any_value(content) FILTER (col_family = 'user_info') AS user_info,
            any_value(content) FILTER (col_family = 'activity_log') AS activity_log
     FROM families
-    GROUP BY row_key
+    GROUP BY {keys}
     """
 
 
+_PAGED_CELLS = """(
+    SELECT *, if(col_family IN ('user_info', 'activity_log'), (rank() OVER newest - 1) // 3, 0)
+           AS page_num
+    FROM activity_cells
+    WINDOW newest AS (PARTITION BY row_key, col_family, col_name ORDER BY cell_time DESC)
+)"""
+PAGED_NESTED_CELLS_SQL = _nested(_PAGED_CELLS, "row_key, page_num")
 NESTED_CELLS_SQL = _nested("activity_cells")
 RECENT_NESTED_CELLS_SQL = _nested("""(
     SELECT * FROM activity_cells

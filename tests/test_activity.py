@@ -2,13 +2,14 @@ from datetime import datetime
 
 import pytest
 
+from tallyhouse.operators.cells import page_cells
 from tallyhouse.plans.activity import accounts, queries, reports, sql
 from tallyhouse.plans.activity.job import run_activity_job
 from tallyhouse.plans.activity.log import ingest_log
 from tallyhouse.sources.datasets import ACTIVITY_LOG_FIELDS, SCHEMAS, dataset_path
-from tallyhouse.sources.delimited import MULTILINE
+from tallyhouse.sources.delimited import MULTILINE, ORIGIN
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.helpers import reopened, stopping_at, write_csv_file
+from tests.helpers import reopened, rows_per_task, settings, stopping_at, write_csv_file
 from tests.odd_tables import odd_rows
 
 STATED = {
@@ -16,6 +17,7 @@ STATED = {
     queries.upsert_user_cells: sql.UPSERT_USER_CELLS_SQL,
     queries.latest_user_activity: sql.LATEST_USER_ACTIVITY_SQL,
     queries.nested_cells: sql.NESTED_CELLS_SQL,
+    queries.paged_nested_cells: sql.PAGED_NESTED_CELLS_SQL,
     queries.recent_nested_cells: sql.RECENT_NESTED_CELLS_SQL,
     queries.cell_column_profile: sql.CELL_COLUMN_PROFILE_SQL,
     queries.cells_by_position: sql.CELLS_BY_POSITION_SQL,
@@ -38,6 +40,47 @@ def test_logins_come_newest_first_with_unknown_times_last(spark, odd_dir):
     assert times == sorted(times, key=lambda it: it or datetime.min, reverse=True)
 
 
+def test_a_name_with_many_accounts_and_many_logins_is_spread_over_tasks(spark):
+    events = spark.range(4000, numPartitions=1).selectExpr(
+        "string(id div 4000) AS user_name", "'login' AS activity_type", "NULL AS activity_time"
+    )
+    per_task = rows_per_task(reports.join_logins(events, events))
+    assert sum(per_task) == 4000 * 4000 and max(per_task) < sum(per_task) / 3
+
+
+def test_the_pages_of_a_hot_account_span_tasks_and_hold_every_version(spark):
+    cells = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 500)) AS row_key",
+        "if(id % 30 = 0, 'user_info', 'activity_log') AS col_family",
+        "if(id % 60 = 0, 'alias', 'name') AS col_name",
+        "timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, 0, 0, 0, id / 1e6) AS cell_time",
+        "binary(string(id)) AS cell_value",
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        pages = page_cells(cells, accounts.FAMILIES, versions=4)
+        per_task = rows_per_task(pages.where("row_key = 'hot'"))
+    assert sum(per_task) == 2700 / 4 and max(per_task) < sum(per_task) / 4
+    unnested = [
+        (key, family, column["name"], cell["timestamp"], cell["value"])
+        for key, _, *records in rows_of(pages)
+        for family, record in zip(accounts.FAMILIES, records)
+        for column in (record["column"] if record else [])
+        for cell in column["cell"][:4]
+    ]
+    assert_same_rows(unnested, cells)
+
+
+def test_ragged_lines_and_hidden_files_of_the_log_are_accounted_for(warehouse, tmp_path):
+    whole, torn = ("ann", "login", "", "Oslo", "mobile"), ("bo", "log")
+    for name in "a.csv", "_late.csv":
+        write_csv_file(tmp_path / "log" / name, ACTIVITY_LOG_FIELDS, [whole, torn])
+    ingest_log(warehouse, str(tmp_path / "log"))
+    later = reopened(warehouse)
+    assert rows_of(later.read("activity_log").select("user_name")) == [("ann",)] * 2
+    quarantined = later.read("activity_log_quarantine").select("fault", "raw_line")
+    assert rows_of(quarantined) == [("ragged", "bo,log")] * 2
+
+
 def test_an_unreadable_newest_cell_hides_the_older_one(spark):
     # The broken bytes are made up for the test.
     cells = [
@@ -74,7 +117,7 @@ def test_a_login_in_both_sources_counts_once(spark, warehouse, tmp_path):
     assert families.first().value == "user_info,activity_log"
     assert rows_of(reports.leading_users(counts)) == [("ann", 1, 1), ("cy", 1, 1)]
     assert_same_rows(warehouse.read("keyless_user_records"), records[3:])
-    assert_same_rows(warehouse.read("activity_log_quarantine").drop("source_file"), lines[2:])
+    assert_same_rows(warehouse.read("activity_log_quarantine").drop(*ORIGIN), lines[2:])
 
 
 @pytest.mark.parametrize("table", ["keyless_user_records", "login_leaders"])
