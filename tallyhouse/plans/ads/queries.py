@@ -186,12 +186,30 @@ def ctr_by_ad(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rank_ads_by_ctr(_mart(spark, data_dir, tally_by=[]))
 
 
-def ctr_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean click-through rate of each ad region."""
-    mart = _mart(spark, data_dir, tally_by=[])
+def ctr_by_region(
+    spark: SparkSession,
+    data_dir: str,
+    ad_id: str | None = None,
+    term: str | None = None,
+    country: str | None = None,
+) -> DataFrame:
+    """The mean click-through rate of each ad region, among the rows that pass the filters."""
+    mart = _mart(spark, data_dir, tally_by=[]).filtered(ad_id, term, country)
     return reports.mean_ctr(mart, ad_keys=["region_id"]).drop("row_count")
 
 
+def region_dashboard_rates(
+    spark: SparkSession,
+    data_dir: str,
+    ad_id: str | None = None,
+    term: str | None = None,
+    country: str | None = None,
+) -> DataFrame:
+    """Each region's rate under every setting of the dashboard's filters, within the given ones."""
+    mart = _mart(spark, data_dir, tally_by=["term"]).filtered(ad_id, term, country)
+    return reports.rates_for_all_filters(mart)
+
+
 def ctr_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean click-through rate of each trend week."""
     mart = _mart(spark, data_dir, tally_by=["week_start"])

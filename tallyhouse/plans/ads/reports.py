@@ -12,7 +12,7 @@ from tallyhouse.functions.numbers import approx_distinct, ratio, round_half_away
 from tallyhouse.operators.correlation import weighted_pairwise_corr
 from tallyhouse.operators.counting import repeat_rows, share_table
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.ranking import top_k_per_group
+from tallyhouse.operators.ranking import top_k_per_group, top_scores
 from tallyhouse.plans.ads.mart import TRAFFIC_TOTALS, AdMart
 from tallyhouse.plans.ads.performance import unnest_totals
 from tallyhouse.plans.ads.trends import TREND_COUNTRY
@@ -40,8 +40,8 @@ def top_rows_of_week(mart: AdMart, week: date = REPORT_WEEK, k: int = 5) -> Data
     """Each advertised country's k highest-scoring analysis rows in one week, ties included."""
     in_week = _advertised_trends(mart).where(F.col("week_start") == week)
     rows = in_week.select("term", "country", "score", "copies")
-    leading = top_k_per_group(rows, ["country"], "score", k, weight="copies")
-    return repeat_rows(leading.drop("rank"), "copies")
+    scores = top_scores(rows, ["country"], "score", k, weight="copies").drop("rank")
+    return repeat_rows(lookup_join(rows, scores, ["country", "score"], null_safe=True), "copies")
 
 
 def top_terms(mart: AdMart, k: int = 10) -> DataFrame:
@@ -105,6 +105,36 @@ def mean_ctr(
     )
 
 
+def rates_for_all_filters(mart: AdMart) -> DataFrame:
+    """`mean_ctr` per region under every setting of the filters on ad, term and country.
+
+    A null ``ad_id``, ``term`` or ``country`` means that the filter is unset. Each side is first
+    summed up with and without its own filter, so they meet once and no analysis row is built.
+    """
+    rates = (
+        unnest_totals(mart.ads)
+        .where(F.col("ctr").isNotNull())
+        .withColumn("ad_id", _set_and_unset("ad_id"))
+        .groupBy("country", "region_id", "ad_id")
+        .agg(F.sum("ctr").alias("ctr_sum"), F.count("*").alias("ad_rows"))
+    )
+    terms = mart.trend_weights(["term"]).withColumn("term", _set_and_unset("term"))
+    weights = terms.groupBy("country", "term").agg(F.sum("weight").alias("weight"))
+    row_count = F.sum(F.col("weight") * F.col("ad_rows"))
+    ctr = F.sum(F.col("weight") * F.col("ctr_sum")) / row_count
+    return (
+        lookup_join(weights, rates, ["country"])
+        .withColumn("country", _set_and_unset("country"))
+        .groupBy("ad_id", "term", "country", "region_id")
+        .agg(row_count.alias("row_count"), ctr.alias("ctr"))
+    )
+
+
+def _set_and_unset(column: str) -> Column:
+    """A row for each setting of a filter that selects it: its own value, if any, and null."""
+    return F.explode(F.array_distinct(F.array(column, F.lit(None))))
+
+
 def rank_countries_by_ctr(mart: AdMart) -> DataFrame:
     """Countries by descending mean click-through rate, which is shown with two decimals."""
     ranked = mean_ctr(mart, ["country"]).orderBy(F.desc("ctr"), "country")

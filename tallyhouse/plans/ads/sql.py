@@ -5,7 +5,7 @@ The reports are stated over the analysis table itself, which the Spark jobs avoi
 
 from itertools import combinations
 
-from tallyhouse.plans.sessions.sql import COUNTRY_TRAFFIC_SQL
+from tallyhouse.plans.sessions.sql import COUNTRY_SESSION_COUNTS_SQL, COUNTRY_TRAFFIC_SQL
 from tallyhouse.plans.sql_parts import utc_time, without_empty_text
 
 TYPED_CUSTOMER_LOGS_SQL = f"""
@@ -220,6 +220,12 @@ ORDER BY favg(rate) DESC
 """
 CTR_BY_AD_SQL = f"SELECT ad_id, favg(rate) AS ctr FROM {_RATED} GROUP BY ad_id ORDER BY 2 DESC"
 CTR_BY_REGION_SQL = f"SELECT region_id, favg(rate) AS ctr FROM {_RATED} GROUP BY region_id"
+REGION_DASHBOARD_RATES_SQL = f"""
+SELECT ad_id, term, country, region_id, count(*) AS row_count, favg(rate) AS ctr
+FROM {_RATED}
+GROUP BY region_id, CUBE (ad_id, term, country)
+HAVING term IS NOT NULL OR grouping(term) = 1
+"""
 CTR_BY_WEEK_SQL = f"SELECT week_start, favg(rate) AS ctr FROM {_RATED} GROUP BY week_start"
 CTR_OVERALL_SQL = f"SELECT count(*) AS row_count, favg(rate) AS ctr FROM {_RATED}"
 
@@ -257,3 +263,18 @@ UNION ALL SELECT 'geo_coverage', count(*) FROM ({GEO_COVERAGE_SQL})
 UNION ALL SELECT 'ad_info', count(*) FROM ({AD_INFO_SQL})
 UNION ALL SELECT 'integrated_ads', count(*) FROM ({INTEGRATED_ADS_SQL})
 """
+
+COUNTRY_OVERVIEW_SQL = f"""
+SELECT country, coalesce(sum(session_count), 0)::BIGINT AS session_count,
+       count(*) FILTER (kind = 'analysis') AS analysis_rows,
+       count(*) FILTER (kind = 'log') AS log_rows, count(*) FILTER (kind = 'ad') AS ad_rows,
+       max(week_start) AS last_week, max(log_time) AS last_log_time,
+       max(conversions) AS max_conversions
+FROM (
+    FROM ({COUNTRY_SESSION_COUNTS_SQL})
+    UNION ALL BY NAME SELECT country, 'analysis' AS kind, week_start FROM ({INTEGRATED_ADS_SQL})
+    UNION ALL BY NAME SELECT country, 'log' AS kind, log_time FROM ({TYPED_CUSTOMER_LOGS_SQL})
+    UNION ALL BY NAME SELECT country, 'ad' AS kind, conversions FROM ({ACCEPTED_AD_TOTALS_SQL})
+)
+GROUP BY country
+"""

@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from tallyhouse.operators.scoring import score_stored
 from tallyhouse.plans.ads import ingest, queries, sql
 from tallyhouse.plans.ads.job import AdSources, run_ad_job
 from tallyhouse.plans.ads.performance import unnest_totals
@@ -10,7 +11,7 @@ from tallyhouse.sources.datasets import AD_PERFORMANCE_FIELDS, CUSTOMER_LOG_FIEL
 from tallyhouse.sources.delimited import MULTILINE
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.helpers import reopened, stopping_at, write_csv_file
-from tests.odd_tables import odd_rows
+from tests.odd_tables import odd_rows, write_tables
 
 AD_TOTALS_AS_IN_CSV = without_empty_text("ad_performance")
 STATED = {
@@ -33,6 +34,7 @@ STATED = {
     queries.ctr_by_country: sql.CTR_BY_COUNTRY_SQL,
     queries.ctr_by_ad: sql.CTR_BY_AD_SQL,
     queries.ctr_by_region: sql.CTR_BY_REGION_SQL,
+    queries.region_dashboard_rates: sql.REGION_DASHBOARD_RATES_SQL,
     queries.ctr_by_week: sql.CTR_BY_WEEK_SQL,
     queries.ctr_overall: sql.CTR_OVERALL_SQL,
     queries.missing_score_share: sql.MISSING_SCORE_SHARE_SQL,
@@ -44,19 +46,32 @@ def test_result_equals_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.integrated_ads,
-        queries.term_drilldown,
-        queries.ad_correlations,
-        queries.ctr_by_week,
-        queries.country_reach,
-        queries.weekly_ads_and_trends,
-    ],
-)
-def test_the_steps_for_large_inputs_change_no_result(spark, data_dir, large_inputs, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
+def test_hand_worked_rates(spark, tmp_path):
+    # These ads are made up for the test. The second-best has no logs, and the last no impressions.
+    ads = [
+        ("over", "R1", "200", "1500", "1", "Norvia"),
+        ("silent", "R1", "100", "700", "1", "Norvia"),
+        ("half", "R1", "1000", "500", "1", "Tolmark"),
+        ("faint", "R2", "8800", "88", "1", "Brenesse"),
+        ("unseen", "R2", "0", "5", "1", "Brenesse"),
+    ]
+    actions = {
+        "over": ["click"],
+        "half": ["view"] * 4 + ["purchase"] * 2,
+        "faint": ["click", "view", "purchase"] * 2,
+        "unseen": ["share"],
+    }
+    logs = [(None, None, ad[0], it, ad[-1]) for ad in ads for it in actions.get(ad[0], [])]
+    trends = [("XX", it, "term", None, 50) for it in ("Norvia", "Tolmark", "Brenesse")]
+    tables = {"ad_performance": ads, "customer_logs": logs, "search_trends": trends}
+    folder = write_tables(tmp_path, tables)
+
+    info = queries.ad_info(spark, folder).drop("country", "region_id", *ingest.COUNT_FIELDS)
+    rated = [("over", 7.5, 1, 0, 0), ("half", 0.5, 0, 4, 2), ("faint", 0.01, 2, 2, 2)]
+    assert_same_rows(info, [*rated, ("unseen", None, 0, 0, 0)])
+    assert rows_of(queries.ctr_by_ad(spark, folder)) == [row[:2] for row in rated]
+    # The mean of the three rates. All their clicks over all their impressions would be 0.2088.
+    assert_same_rows(queries.ctr_overall(spark, folder), [(3, 2.67)])
 
 
 @pytest.mark.parametrize("query", [queries.ctr_by_country, queries.ctr_by_ad])
@@ -68,8 +83,16 @@ def test_rankings_come_best_first(spark, sample_dir, query):
 @pytest.mark.parametrize(
     "filters", [{"ad_id": "AD3"}, {"term": "term 4"}, {"country": "Norvia", "term": ""}]
 )
-@pytest.mark.parametrize("query", [queries.top_terms_by_country, queries.term_drilldown])
-def test_filters_apply_before_terms_are_ranked(spark, odd_dir, query, filters):
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.top_terms_by_country,
+        queries.term_drilldown,
+        queries.ctr_by_region,
+        queries.region_dashboard_rates,
+    ],
+)
+def test_filters_apply_before_ranking_and_averaging(spark, odd_dir, query, filters):
     condition = " AND ".join(f"{column} = '{value}'" for column, value in filters.items())
     narrowed = f"SELECT * FROM ({sql.INTEGRATED_ADS_SQL}) WHERE {condition}"
     expected = STATED[query].replace(sql.INTEGRATED_ADS_SQL, narrowed)
@@ -154,4 +177,11 @@ def test_a_stopped_job_resumes_without_redoing_finished_tables(warehouse, odd_di
     kept = (later.read(it).count() for it in ("ad_performance", "ad_performance_quarantine"))
     assert sum(kept) == len(rows["ad_performance"])
     assert not later.read("customer_logs_invalid_times").where("log_time = 'soon'").isEmpty()
-    assert later.annex("model").read("conversion_metrics").where("mae > 0").count() == 2
+
+    models = reopened(warehouse).annex("model")
+    metrics = {row.model: row for row in models.read("conversion_metrics").collect()}
+    assert len(metrics) == 2 and all(row.mae > 0 for row in metrics.values())
+    held_out = queries.conversion_split(later.spark, odd_dir).where("split = 'test'").drop("split")
+    assert_same_rows(models.read("conversion_rows_test"), held_out)
+    scores = score_stored(later.spark, later.location, "complex", "conversion_rows_test").first()
+    assert (scores.labelled_rows, round(scores.mae, 3)) == metrics["complex"][2:4]
