@@ -12,6 +12,7 @@ from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.scoring import score_stored
 from tallyhouse.plans.activity import queries as activity_queries
 from tallyhouse.plans.activity.job import run_activity_job
 from tallyhouse.plans.ads import queries as ad_queries
@@ -19,9 +20,9 @@ from tallyhouse.plans.ads.ingest import ingest_totals
 from tallyhouse.plans.ads.job import AdSources, run_ad_job
 from tallyhouse.plans.ads.reports import REPORT_WEEK
 from tallyhouse.plans.flights import queries as flight_queries
-from tallyhouse.plans.flights.ingest import open_published, reload_airport
-from tallyhouse.plans.flights.job import run_delay_reports, run_flight_job
-from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES, DIRECTIONS
+from tallyhouse.plans.flights.ingest import reload_airport
+from tallyhouse.plans.flights.job import open_flights, run_delay_reports, run_flight_job
+from tallyhouse.plans.flights.records import DIRECTIONS, EXPORT_HEADERS
 from tallyhouse.plans.flights.routes import DEFAULT_ROUTE, Route
 from tallyhouse.plans.sessions import queries as session_queries
 from tallyhouse.plans.sessions.job import run_session_job
@@ -31,7 +32,7 @@ from tallyhouse.plans.trips.job import run_fare_job
 from tallyhouse.plans.trips.models import FARE_FEATURES, FARE_MODEL
 from tallyhouse.session import build_session
 from tallyhouse.sources.datasets import define_raw_views, read_dataset
-from tallyhouse.sources.delimited import Dialect
+from tallyhouse.sources.delimited import Dialect, write_csv
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import activity, ads, flights, sessions, trips
 from tallyhouse.streaming.runner import StreamOptions
@@ -43,6 +44,10 @@ AddJob = Callable[[str, str, Job], argparse.ArgumentParser]
 
 _QUERY_MODULES = (session_queries, activity_queries, trip_queries, ad_queries, flight_queries)
 _DIRECTIONS = {direction.table: direction for direction in DIRECTIONS}
+_SCORING_COMMANDS = {
+    "score": "store a table's rows with the predictions of a saved model, and report its errors",
+    "evaluate": "report the errors of a saved model on a table, and store nothing",
+}
 # How an option becomes a query parameter of each type. All others stay text.
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, Route: Route.parse}
 
@@ -69,7 +74,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
     result = args.run(spark, args)
-    if args.output:
+    if args.output and args.csv:
+        write_csv(result, args.output)
+    elif args.output:
         result.write.parquet(args.output)
         result = spark.read.parquet(args.output)
     result.show(args.rows, truncate=40)
@@ -84,7 +91,10 @@ def _parser() -> argparse.ArgumentParser:
     names = query.add_subparsers(required=True, metavar="NAME")
     for name, function in named_queries().items():
         _add_query(names.add_parser(name, description=inspect.getdoc(function)), function)
-    _add_sql(commands.add_parser("sql", help="run Spark SQL over raw tables and single results"))
+    _add_sql(commands.add_parser("sql", help="run Spark SQL over stored or raw tables"))
+    for name, summary in _SCORING_COMMANDS.items():
+        _add_scoring(commands.add_parser(name, help=summary, description=summary), name == "score")
+    _add_tables(commands.add_parser("tables", help="list the tables of a warehouse"))
 
     def add_job(name: str, summary: str, job: Job) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
@@ -105,6 +115,7 @@ def _set_action(command: argparse.ArgumentParser, run: Action) -> None:
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     command.add_argument("--rows", type=int, default=20, help="rows of the result to print")
     command.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
+    command.add_argument("--csv", action="store_true", help="write it as CSV instead")
 
 
 def _add_query(command: argparse.ArgumentParser, query: Query) -> None:
@@ -128,13 +139,19 @@ def _add_query(command: argparse.ArgumentParser, query: Query) -> None:
 
 def _add_sql(command: argparse.ArgumentParser) -> None:
     queries = named_queries()
-    command.add_argument("data_dir", help="the folder of raw Parquet tables")
+    command.add_argument("data_dir", nargs="?", help="the folder of raw Parquet tables")
     command.add_argument("statement")
+    command.add_argument("--warehouse", help="read the tables that jobs have stored there")
+    command.add_argument("--namespace", default="tallyhouse", help="their catalog namespace")
     command.add_argument(
         "--using", nargs="+", default=[], choices=queries, metavar="NAME", help="results it reads"
     )
 
     def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        if bool(args.warehouse) == bool(args.data_dir):
+            command.error("give either a data folder or --warehouse")
+        if args.warehouse:
+            return Warehouse.open(spark, args.warehouse, args.namespace).sql(args.statement)
         define_raw_views(spark, args.data_dir)
         for name in args.using:
             queries[name](spark, args.data_dir).createOrReplaceTempView(name)
@@ -143,6 +160,28 @@ def _add_sql(command: argparse.ArgumentParser) -> None:
     _set_action(command, run)
 
 
+def _add_scoring(command: argparse.ArgumentParser, store: bool) -> None:
+    command.add_argument("model", help="its name, such as 'fare', 'simple' or 'complex'")
+    command.add_argument("table", help="such as 'trip_features_test' or 'conversion_rows_test'")
+    command.add_argument("--warehouse", required=True, help="holds both")
+    _set_action(
+        command, lambda spark, it: score_stored(spark, it.warehouse, it.model, it.table, store)
+    )
+
+
+def _add_tables(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--warehouse", required=True)
+    command.add_argument("--namespace", default="tallyhouse", help="its catalog namespace")
+
+    def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        tables = Warehouse.open(spark, args.warehouse, args.namespace).tables()
+        rows = [(house.namespace, name, house.superseded_folders(name)) for house, name in tables]
+        schema = "namespace string, name string, superseded_folders array<string>"
+        return spark.createDataFrame(rows, schema)
+
+    _set_action(command, run)
+
+
 def _add_batch_jobs(add_job: AddJob) -> None:
     command = add_job(
         "sessions",
@@ -186,31 +225,31 @@ def _add_batch_jobs(add_job: AddJob) -> None:
     command = add_job(
         "flights",
         "load all flight files and store one route's delays",
-        lambda house, it: run_flight_job(house, it.source, it.route, _dialect(it)),
+        lambda house, it: run_flight_job(house, it.source, it.route, _dialect(it), _headers(it)),
     )
     command.add_argument("source", help="the folder that holds 'arrivals' and 'departures'")
     _add_route(command)
     _add_dialect(command)
+    _add_headers(command)
 
     add_job(
         "delay-reports",
         "store the reports on all routes of the flights that the warehouse holds",
-        lambda house, _: run_delay_reports(
-            house, open_published(house, DEPARTURES), open_published(house, ARRIVALS)
-        ),
+        lambda house, _: run_delay_reports(house, *open_flights(house)),
     )
 
     command = add_job(
         "reload-airport",
         "replace one airport's stored flights by a new delivery",
         lambda house, it: reload_airport(
-            house, it.source, _DIRECTIONS[it.direction], it.airport, _dialect(it)
+            house, it.source, _DIRECTIONS[it.direction], it.airport, _dialect(it), _headers(it)
         ),
     )
     command.add_argument("source", help="the folder that holds the airport's folder")
     command.add_argument("direction", choices=_DIRECTIONS)
     command.add_argument("airport")
     _add_dialect(command)
+    _add_headers(command)
 
 
 def _add_incremental_jobs(add_job: AddJob) -> None:
@@ -299,6 +338,19 @@ def _add_dialect(command: argparse.ArgumentParser) -> None:
     command.add_argument("--multiline", action="store_true", help="CSV fields may span lines")
 
 
+def _add_headers(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--by-header", action="store_true", help="line columns up by each file's own header"
+    )
+    command.add_argument(
+        "--header",
+        action="append",
+        default=[],
+        metavar="HEADER=FIELD",
+        help="a further header that a field goes by; implies --by-header",
+    )
+
+
 def _add_route(command: argparse.ArgumentParser) -> None:
     command.add_argument("--route", type=Route.parse, default=DEFAULT_ROUTE, metavar="FROM-TO")
 
@@ -307,6 +359,11 @@ def _dialect(args: argparse.Namespace) -> Dialect:
     return Dialect(args.separator, args.multiline)
 
 
+def _headers(args: argparse.Namespace) -> dict[str, str] | None:
+    further = dict(pair.rsplit("=", 1) for pair in args.header)
+    return EXPORT_HEADERS | further if args.by_header or further else None
+
+
 def _options(args: argparse.Namespace) -> StreamOptions:
     return StreamOptions(args.files_per_batch, args.interval, _dialect(args))
 

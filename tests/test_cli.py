@@ -1,6 +1,7 @@
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyhouse.cli import main
 from tallyhouse.plans.ads.sql import REGIONAL_TRENDS_SQL
@@ -24,9 +25,6 @@ COMMANDS = {
     "sessions @web_sessions --threshold 3 --protected-country Norvia": "masked_sessions",
     "activity @user_records @activity_log --cells @activity_cells --multiline": "login_leaders",
     f"ads {AD_SOURCES} --week 2024-11-24 --multiline": "integrated_ads",
-    "flights @ --route LAX-ATL --multiline": "rows_rejected",
-    "delay-reports": "worst_routes",
-    "reload-airport @arrivals arrivals QBA --multiline": "QBA",
     "merge-traffic @web_sessions july": "Norvia",
     "follow-sessions @web_sessions --files-per-batch 1": "Norvia",
     "follow-accounts @activity_cells": "login",
@@ -68,9 +66,22 @@ def test_a_job_prints_its_result(run_job, command):
     assert COMMANDS[command] in run_job(command)
 
 
-def test_a_model_trained_by_one_command_scores_in_another(run_job):
+def test_a_model_trained_by_one_command_scores_in_another(run_job, tmp_path, capsys):
     assert "rmse" in run_job("fares @taxi_trips --model ride --features trip_distance")
     assert "predicted_total_fare" in run_job("follow-fares @taxi_trips ride")
+    for command, stores in ("evaluate", False), ("score", True):
+        main([command, "ride", "trip_features_test", "--warehouse", str(tmp_path)])
+        assert "mean_prediction" in capsys.readouterr().out
+        assert ("trip_features_test_scored_by_ride" in run_job("tables")) == stores
+    assert "predicted_total_fare" in run_job("sql TABLE`trip_features_test_scored_by_ride`")
+
+
+def test_later_commands_build_on_a_finished_load_of_flights(run_job):
+    with pytest.raises(AnalysisException, match="no finished table"):
+        run_job("delay-reports")
+    assert "rows_rejected" in run_job("flights @ --route LAX-ATL --multiline --by-header")
+    assert "QBA" in run_job("reload-airport @arrivals arrivals QBA --multiline --rows 999")
+    assert "worst_routes" in run_job("delay-reports")
 
 
 def test_a_single_result_is_written_whole(spark, odd_dir, tmp_path):
@@ -79,6 +90,11 @@ def test_a_single_result_is_written_whole(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), odd_dir, INCOMPLETE_TRIPS_SQL)
 
 
+def test_a_result_can_be_written_as_csv(spark, odd_dir, tmp_path):
+    main(["sql", odd_dir, "SELECT 'a,b' AS it", "--output", str(tmp_path / "result"), "--csv"])
+    assert [it.read_text() for it in tmp_path.glob("result/*.csv")] == ['it\n"a,b"\n']
+
+
 def test_options_reach_a_single_result(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
     options = ["--week", "2024-11-24", "--k", "50", "--output", output]
