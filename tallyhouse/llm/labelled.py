@@ -6,9 +6,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import draw, store
+from tallyhouse.sources.files import materialize
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -35,25 +38,29 @@ def labelled_sample(
     """Whole texts and their `clear_labels`, in a random order that is the same in every run.
 
     Ids are picked from the labels alone and then broadcast, so only picked texts are shuffled. A
-    null text is an empty one, and a text too long for the bound by itself is passed over.
+    null text is an empty one, an id with several texts gives the first in their order, and a text
+    too long for the bound by itself is passed over.
     """
-    luck = F.xxhash64("doc_id")
-    place = F.row_number().over(Window.partitionBy("label").orderBy(luck))
-    picked = clear_labels(labels, label).withColumn("place", place)
-    picked = picked.where(F.col("place") <= bound.documents).drop("place")
-
-    text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-    texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    texts = texts.select("label", luck.alias("luck"), text)
-    so_far = Window.partitionBy("label").orderBy("luck", "text")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sample = (
-        texts.where(F.octet_length("text") <= bound.text_bytes)
-        .withColumn("place", F.row_number().over(so_far))
-        .where(F.col("place") <= bound.documents)
-        .withColumn("filled", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("filled") <= bound.text_bytes)
-        .toArrow()
-        .sort_by([("luck", "ascending"), ("place", "ascending")])
-    )
+    ones = F.count_if(F.col("label") == 1).alias("ones")
+    known, seen = store(clear_labels(labels, label), "labels", ones)
+    drawn = [
+        draw(known.where(known.label == it), total, bound.documents, "doc_id")
+        for it, total in enumerate((seen.rows - seen.ones, seen.ones))
+    ]
+    picked = documents.sparkSession.createDataFrame(pa.concat_tables(drawn), known.schema)
+
+    size = F.octet_length("text").alias("size")
+    text = F.min(F.make_valid_utf8(F.coalesce("text", F.lit("")))).alias("text")
+    found = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    found = found.groupBy("label", F.xxhash64("doc_id").alias("luck")).agg(text)
+    found = materialize(found.where(size <= bound.text_bytes), "sample")
+
+    measured = found.select("label", "luck", size).toArrow().sort_by("luck")
+    classes, luck, sizes = (column.to_numpy() for column in measured.columns)
+    fits = F.lit(False)
+    for it in np.unique(classes).tolist():
+        last = luck[classes == it][np.cumsum(sizes[classes == it]) <= bound.text_bytes][-1]
+        fits |= (found.label == it) & (found.luck <= int(last))
+    # Ordered anew, because the ids of the larger class were picked from the luckiest few.
+    sample = found.where(fits).withColumn("luck", F.xxhash64("luck")).toArrow().sort_by("luck")
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
