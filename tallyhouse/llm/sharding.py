@@ -20,8 +20,8 @@ def shard_documents(
 ) -> DataFrame:
     """Give each document a ``size``, a ``shard`` and a ``slot``, beside the ``keep`` columns.
 
-    A size is the UTF-8 bytes of the text, none if it is null, plus 1. Equal texts, repeated rows
-    among them, form a group that is never cut; so do all null texts. Groups are ordered by a hash,
+    A size is the UTF-8 bytes of the text plus 1, and a null text counts as an empty one. Equal
+    texts, repeated rows among them, form a group that is never cut. Groups are ordered by a hash,
     and their rows by ``doc_id``. Each shard is a stretch of that order, with slots from 0, and no
     other cuts give a smaller largest shard. A group that exceeds the others' capacity gets a shard
     to itself. Shards stay empty only for lack of groups. Kept columns that are named like the new
@@ -29,8 +29,9 @@ def shard_documents(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
-    described = documents.select(F.struct(*keep), size, F.xxhash64("text"), "doc_id")
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("long") + 1
+    described = documents.select(F.struct(*keep), size, F.xxhash64(text), "doc_id")
     described = described.toDF("row", "size", "group", "doc_id")
     numbered = number_rows(described, ["group", "doc_id"], ["row", "size", "group"], "position")
     groups = numbered.groupBy("group").agg(F.min("position"), F.sum("size")).drop("group")

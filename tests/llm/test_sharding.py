@@ -31,8 +31,8 @@ def shard_sizes(sharded, rows, shards: int) -> list[int]:
     placed.sort(key=lambda row: row[:2])
     assert_same_rows([row[3:] for row in placed], rows)
     assert all(size == len((text or "").encode()) + 1 for _, _, size, _, text in placed)
-    groups = [list(it) for _, it in groupby(placed, key=lambda row: (row[0], row[4]))]
-    assert len(groups) == len({text for _, text in rows})
+    groups = [list(it) for _, it in groupby(placed, key=lambda row: (row[0], row[4] or ""))]
+    assert len(groups) == len({text or "" for _, text in rows})
     by_shard = {shard: list(it) for shard, it in groupby(placed, key=lambda row: row[0])}
     assert list(by_shard) == list(range(min(shards, len(groups))))
     assert all([row[1] for row in it] == list(range(len(it))) for it in by_shard.values())
