@@ -77,7 +77,7 @@ class ByteNetwork:
         chunks = Chunks.of(texts)
         parts = np.split(chunks.symbols, range(128, len(chunks.symbols), 128))
         pooled = np.concatenate([self._responses(part).max(axis=0) for part in parts])
-        log_odds = self._hidden(pooled) @ self.output + self.output_bias
+        log_odds = self._hidden(pooled.astype(np.float64)) @ self.output + self.output_bias
         return sigmoid(chunks.shares.total(chunks.shares.values * log_odds))
 
     def gradients(self, chunks: Chunks, labels: np.ndarray) -> list[np.ndarray]:
@@ -137,6 +137,9 @@ def fit_network(
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             weights -= pace * mean / (np.sqrt(square) + 1e-6)
+    # On this grid a response is exact in single precision, and so the same in any batch of texts.
+    for weights in network.embedding, network.filters:
+        weights[:] = np.round(weights * 256) / 256
     return network
 
 

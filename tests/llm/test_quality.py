@@ -114,7 +114,7 @@ def test_the_classifier_judges_whole_texts_and_odd_rows(spark):
     scores = np.array([score for _, score in sorted(rows_of(scored.select("doc_id", "score")))])
     assert ((scores[:202] >= 0.3) == [*good[200:], 0, 1]).all()
     assert ((0 <= scores) & (scores <= 1)).all()
-    assert scores[202] == pytest.approx(scores[203]) and scores[0] == pytest.approx(scores[-1])
+    assert scores[[202, 0]] == pytest.approx(scores[[203, -1]], abs=1e-13)
 
 
 def test_without_labels_the_classifier_is_undecided(spark):
