@@ -6,7 +6,8 @@ presentation if the layout of its children does. Each page then loses the branch
 important than its main text.
 
 Variety alone cannot expose reader comments, changing adverts, or anything on a host with one page.
-So markup that declares a branch to be page furniture lowers its importance too.
+So markup that declares a branch to be page furniture lowers its importance too, and markup that
+declares an article raises that of its running text.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ FURNITURE_WORDS = frozenset(
 )
 # The words that make a header that of the article.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+# The words by which a name, such as "has-comments", says what lies near an element.
+_STATE_WORDS = frozenset("has no with without".split())
 # What is left of the importance of declared furniture.
 FURNITURE_WEIGHT = 0.1
 # How much of the importance that a branch's content lacks a varied layout can make up for.
@@ -44,6 +47,9 @@ NOISE_SHARE = 0.55
 TEMPLATE_PAGES = 8
 # The importance of template text. Above 0, it lets a page of nothing else keep its article.
 _LEAST_CONTENT = 0.2
+# The same for the running text of a declared article, such as a headline that many pages share.
+_LEAST_ARTICLE_CONTENT = 0.6
+_PROSE_TAGS = RUNNING_TAGS | frozenset("dl header hgroup ol table tbody td th thead ul".split())
 
 _HOST = re.compile(r"\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)", re.IGNORECASE)
 _FEATURES = "copy long, features array<struct<node: long, feature: long, chars: int>>"
@@ -121,12 +127,14 @@ def main_text(page: Page, styles: Mapping[Node, Style], use_markup: bool) -> str
     """The text of a page, given the styles of those of its nodes that its site knows."""
     furniture = _furniture(page) if use_markup else set()
     articles = _within(page, lambda node: use_markup and node.tag == "article")
+    running = _running_text(page) if use_markup else set()
     chars, worth = dict.fromkeys(page.nodes, 0), dict.fromkeys(page.nodes, 0.0)
     for block in page.blocks:
         node, size = block.node, len(block.text)
         # Links are what menus are made of, but an article may have many too.
         prose = 1 if node in articles else 1 - (block.linked / size) ** 2
-        content = max(styles.get(node, _UNSEEN).content * prose, _LEAST_CONTENT)
+        least = _LEAST_ARTICLE_CONTENT if node in running else _LEAST_CONTENT
+        content = max(styles.get(node, _UNSEEN).content * prose, least)
         chars[node] += size
         worth[node] += size * content * (FURNITURE_WEIGHT if node in furniture else 1)
     importance = {node: worth[node] / size for node, size in chars.items() if size}
@@ -169,7 +177,7 @@ def _article_scope(page: Page, main: Node, headline: Node) -> set[Node]:
     """The declared article around the main text, or else the branch that has the headline too."""
     lineage = list(_lineage(main))
     declared = [node for node in lineage if node.tag == "article"]
-    above_both = set(_lineage(headline))
+    above_both = set(_lineage(headline)) | {node for node in lineage if node.tag == "main"}
     shared = (node for node in lineage if node in above_both and node.tag not in RUNNING_TAGS)
     scope = declared[-1] if declared else page.nodes[0] if main is headline else next(shared)
     # An article may go on in sections that look alike; bare divisions all do.
@@ -178,6 +186,16 @@ def _article_scope(page: Page, main: Node, headline: Node) -> set[Node]:
     return _within(page, sections.__contains__)
 
 
+def _running_text(page: Page) -> set[Node]:
+    """Declared articles, with their headlines and their unnamed paragraphs, lists and tables."""
+    running = set()
+    for node in page.nodes:
+        is_plain = node.tag in ("h1", "header") or (node.tag in _PROSE_TAGS and not node.words)
+        if node.tag == "article" or (is_plain and node.parent in running):
+            running.add(node)
+    return running
+
+
 def _furniture(page: Page) -> set[Node]:
     """The nodes in branches that markup declares to be no part of the article."""
     in_article = _within(page, lambda node: node.tag in ("article", "main"))
@@ -199,7 +217,9 @@ def _furniture(page: Page) -> set[Node]:
             return False
         if node.tag in FURNITURE_TAGS - {"form"}:
             return True
-        # A form, or a name such as "with-sidebar", may be wrapped around the article itself.
+        if _STATE_WORDS.intersection(node.words) and 2 * chars[node] > chars[None]:
+            return False
+        # A form, or a name such as "content-sidebar", may be wrapped around the article itself.
         has_bulk = node in holds["article"] or 2 * chars[node] > chars[None]
         return bool(signs) and not (node in holds["main"] or (node in holds["h1"] and has_bulk))
 

@@ -91,6 +91,10 @@ def test_markup_helps_where_pages_cannot_be_compared(spark):
     made = [
         *site(DECLARED, "single.example", 1),
         *site(DECLARED, "many.example", 12),
+        *(
+            ("//a.example", f"<article><h1>News</h1><p>Day {at}<div>Tell all", f"News\nDay {at}")
+            for at in range(12)
+        ),
         (None, None, ""),
         ("", "", ""),
         (None, "<nav>menu</nav><footer>end</footer>", ""),
@@ -116,6 +120,7 @@ def test_an_empty_table(spark):
         ("<p>See <a href=x>this</a> for more<div style='display: none'>no", "See this for more"),
         ("<div><h1>Title</h1><p>A longer body</p></div><div>Remark</div>", "Title\nA longer body"),
         ("<article><p>Read these<ul><li><a href=x>A source</a></ul>", "Read these\nA source"),
+        ("<div class=no-sidebar><main><p>The body of it</main><p>Notice", "The body of it"),
         pytest.param("<div>" * 20_000 + "deep" + "</p>" * 20_000, "deep", id="deep"),
     ],
 )
