@@ -16,7 +16,7 @@ neighbours are, so its grammar gives all other pairs an infinite weight.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 from typing import Any
 
@@ -48,17 +48,17 @@ class PieceTransducer:
         self._bytes = {int(text[1:-1], 16): at for at, (text, _, kind) in listed if kind == BYTE}
         self._fallback_weight = _UNKNOWN_PENALTY - min(self._scores.values())
         self._prefixes = {text[:end] for text in self._ids for end in range(len(text) + 1)}
-        # If no piece has a space after another character, all paths meet at the start of each word.
-        self._parts_words = not any(" " in text.lstrip(" ") for text in self._ids)
+        self._spanned = _spanned_pairs(self._ids)
         self._lexicon, self._grammar = _Arcs(self._lexicon_arc), _Arcs(self._grammar_arc)
         self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         normal = Ragged.of(self._normalize(texts.fill_null("")))
-        word_starts = (normal.values == ord(" ")) & self._parts_words
-        word_starts[1:] &= normal.values[:-1] != ord(" ")
-        words = Spans.runs(normal, np.ones(len(normal.values), bool), word_starts)
+        # Where no piece can span two bytes, all paths meet, so the parts are searched separately.
+        cuts = np.zeros(len(normal.values), bool)
+        cuts[1:] = ~self._spanned.take(_pairs(normal.values))
+        words = Spans.runs(normal, np.ones_like(cuts), cuts)
         return self._cache.encode(normal, words)
 
     def decode(self, ids: pa.Array) -> list[str]:
@@ -92,6 +92,7 @@ class PieceTransducer:
         BPE grammar only one path of finite weight reaches each position.
         """
         lexicon, grammar, width = self._lexicon, self._grammar, len(self._texts)
+        unambiguous = self._model.model_type == BPE
         node, distances, states, taken = "", [0.0], [self._start], [None]
         for char in word:
             node, arcs = lexicon[node + char]
@@ -101,6 +102,8 @@ class PieceTransducer:
                 distance = distances[-length] + grammar[states[-length] * width + piece]
                 if distance < lightest:
                     lightest, best = distance, arc
+                    if unambiguous:
+                        break
             distances.append(lightest)
             states.append(best[1])
             taken.append(best)
@@ -157,6 +160,18 @@ class _Arcs(dict):
         return arc
 
 
+def _pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
+def _spanned_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether they can follow each other within a piece or a character."""
+    spanned = np.arange(1 << 16) & 0xC0 == 0x80
+    # UTF-8 never has the byte 0xFF, so pairs with it do no harm.
+    spanned[_pairs(np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8))] = True
+    return spanned
+
+
 def _spelling(text: str, kind: int) -> bytes:
     if kind == BYTE:
         return bytes([int(text[1:-1], 16)])
