@@ -1,7 +1,6 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Equal texts are merged, and the shingles of all others are counted. A block of texts sends each
-   shingle once, so a passage that a third of the corpus shares overloads nothing.
+1. Equal texts are merged, and the shingles of all others are counted.
 2. Two sets can only be similar enough if they share one of their rarest shingles. Most documents
    have none that occurs twice, and are done.
 3. The others are put into blocks of one size band. Two blocks form a tile if their sizes are close
@@ -9,31 +8,32 @@
 4. In a tile, the differing bits of two hashed bitmaps bound a pair's overlap from above. Pairs that
    pass are verified by intersecting their sorted arrays.
 
-Shingles are compared by 64-bit hashes. Counting the links of m different texts that are all nearly
-equal takes m * m / 2 comparisons; those are spread over tiles, and their pairs are never emitted.
+Pairs are never emitted. Those within the core of a crowd, such as a form letter that differs by a
+name or a date, are known to link and need no tile; see `crowds`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.arrays import Ragged
-from tallyhouse.llm.batches import BLOCK_BYTES, block_of, bound_batches, slices, store
+from tallyhouse.llm.batches import BLOCK_BYTES, bound_batches, store
+from tallyhouse.llm.crowds import NO_CORE, link_cores, with_cores, without_cores
 from tallyhouse.llm.links import classes_of, link_tiles
+from tallyhouse.llm.shingles import describe_sets, text_digest
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.files import materialize
 
 _MOST_BITMAP_BITS = 1 << 13
-_MOST_REMEMBERED_TEXTS = 200_000
+_DESCRIBED = "n_shingles long, shared binary, rarest array<long>"
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class JaccardJoin:
     Words are parted by ASCII white space, with A to Z lower-cased. A text of fewer words is one
     shingle. A null text, or one without words, has an empty set and links with nothing, not even
     its copies. Every row is a document of its own, so a repeated row links with its repeats. Only
-    the columns ``doc_id`` and ``text`` are read. The three sizes never change the result.
+    the columns ``doc_id`` and ``text`` are read. The four sizes never change the result.
     """
 
     threshold: float = 0.75
@@ -52,6 +52,8 @@ class JaccardJoin:
     # The documents, and their shingles, that a side of a tile is meant to hold at most.
     tile_documents: int = 256
     tile_shingles: int = 1 << 18
+    # Texts that belong together are a crowd if they fill more blocks than this.
+    crowd_blocks: int = 2
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.width < 1:
@@ -78,7 +80,7 @@ class JaccardJoin:
         verdicts = linked.select("digest", "first_id").join(
             keepers.withColumn("keeps", F.lit(True)), "digest", "left"
         )
-        rows = documents.select(F.struct("*").alias("row"), _digest())
+        rows = documents.select(F.struct("*").alias("row"), text_digest())
         judged = lookup_join(rows, verdicts.fillna(False, ["keeps"]), ["digest"], "left")
         chosen = judged.where("keeps AND row.doc_id <=> first_id").dropDuplicates(["digest"])
         return judged.where("keeps IS NULL").union(chosen).select("row.*")
@@ -87,7 +89,7 @@ class JaccardJoin:
         """Each row's digest, and the class of each distinct text."""
         bound_batches(documents.sparkSession)
         size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 64).alias("size")
-        members = materialize(documents.select("doc_id", _digest(), size), "members")
+        members = materialize(documents.select("doc_id", text_digest(), size), "members")
         merged = members.groupBy("digest").agg(
             F.min("doc_id").alias("first_id"),
             F.count("*").alias("copies"),
@@ -98,12 +100,13 @@ class JaccardJoin:
 
         cores = documents.sparkSession.sparkContext.defaultParallelism
         blocks = max(math.ceil((totals.size or 0) / self.block_bytes), cores)
-        sets = materialize(self._shared_sets(documents, blocks), "sets")
+        described = describe_sets(documents, self.width, blocks, self._describe, _DESCRIBED)
+        sets = materialize(described, "sets")
         candidates = sets.where("size(rarest) > 0")
-        placed = materialize(self._place(candidates), "placed")
-        tiled = placed.select("digest", "block").join(nodes, "digest").join(candidates, "digest")
-        tiled = tiled.select("block", "node", "copies", "n_shingles", "shared")
-        found = link_tiles(tiled, self._tiles(placed), self._find_links)
+        placed = self._place(candidates, nodes)
+        tiled = placed.select("digest", "block", "node", "copies").join(candidates, "digest")
+        found = link_tiles(tiled.drop("digest", "rarest"), self._tiles(placed), self._find_links)
+        found = found.union(link_cores(placed))
 
         texts = nodes.join(sets, "digest").join(classes_of(nodes, found), "node", "left")
         links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -117,53 +120,8 @@ class JaccardJoin:
         )
         return members, materialize(texts, "classified")
 
-    def _shared_sets(self, documents: DataFrame, blocks: int) -> DataFrame:
-        """Per distinct text: its size, the shingles it may share, and the ``rarest`` of those.
-
-        Shingles are counted by their leading bits, of which the first name a range and the next
-        32 are sent. Shingles that agree in them merely seem more common than they are.
-        """
-        shift = 32 - (blocks - 1).bit_length()
-        texts = documents.select(_digest(), F.col("text").cast("binary"))
-        # Both readers of this shuffle ask for the same columns, so Spark runs it once.
-        texts = (
-            texts.mapInArrow(_once_per_task, texts.schema)
-            .withColumn("block", block_of(blocks, "digest"))
-            .repartition("block")
-            .dropDuplicates(["block", "digest"])
-            .groupBy("block")
-        )
-
-        def count_in_block(block: pa.Table) -> pa.Table:
-            keys = np.sort(self._shingle(block["text"]).values >> shift)
-            runs = arrays.run_bounds(keys)
-            keys, counts = keys[runs[:-1]], np.diff(runs).astype(np.uint32)
-            bounds = arrays.run_bounds(keys >> 32)
-            return pa.table(
-                {
-                    "block": np.full(len(bounds) - 1, block["block"][0].as_py()),
-                    "range": (keys[bounds[:-1]] >> 32).astype(np.int64),
-                    "keys": Ragged(keys.astype(np.uint32), bounds).to_binary(),
-                    "counts": Ragged(counts, bounds).to_binary(),
-                }
-            )
-
-        def describe_block(block: pa.Table, repeated: pa.Table) -> pa.Table:
-            sets = self._shingle(block["text"])
-            counts = _look_up(repeated.sort_by("range"), sets.values >> shift)
-            return pa.table({"digest": block["digest"], **self._describe(sets, counts)})
-
-        counts = "block long, range long, keys binary, counts binary"
-        by_range = texts.applyInArrow(count_in_block, counts).groupBy("range")
-        repeated = by_range.applyInArrow(_keep_repeated, counts).groupBy("block")
-        described = "digest binary, n_shingles long, shared binary, rarest array<long>"
-        return texts.cogroup(repeated).applyInArrow(describe_block, described)
-
-    def _shingle(self, texts: pa.ChunkedArray) -> Ragged:
-        parts = [shingle_sets(Ragged.of(texts[part]), self.width) for part in slices(texts)]
-        return Ragged.joined(parts)
-
     def _describe(self, sets: Ragged, counts: np.ndarray) -> dict[str, pa.Array]:
+        """Per text: its size, the shingles that it may share, and the ``rarest`` of those."""
         share, whole = self._ratio
         shared, counts = sets.keep(counts > 1), Ragged(counts, sets.bounds).keep(counts > 1)
         # A partner has at least ``needed`` of the shared shingles, and so one of the rarest.
@@ -179,42 +137,81 @@ class JaccardJoin:
             "rarest": rarest.to_lists(),
         }
 
-    def _place(self, candidates: DataFrame) -> DataFrame:
-        """Put each text into one block, with texts of its size band that it probably resembles.
-
-        A text goes by the most popular of its rarest shingles, as its near copies will too.
+    def _place(self, candidates: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Give each text that may link its ``node``, its ``core`` and its one ``block``."""
+        homed = self._homed(candidates).join(nodes.select("digest", "node", "copies"), "digest")
+        homed = materialize(homed, "homed")
+        largest = F.max("lanes").alias("lanes")
+        placed, seen = store(self._in_blocks(without_cores(homed)), "placed", largest)
+        if (seen.lanes or 0) <= self.crowd_blocks:
+            return placed
+
+        samples = placed.where((placed.lanes > self.crowd_blocks) & (placed.lane == 0))
+        sets = candidates.select("digest", "shared")
+        wanted = samples.select("digest", "crowd", "lanes"), _nearby(homed, samples)
+        samples, nearby = (lookup_join(sets, texts, ["digest"]) for texts in wanted)
+        inputs = ["shared", "n_shingles"]
+        cored = with_cores(homed, samples, nearby, inputs, _centre, self._are_close)
+        return materialize(self._in_blocks(cored), "placed")
+
+    def _homed(self, candidates: DataFrame) -> DataFrame:
+        """Give each text its size ``band``, and a ``home`` that its near copies probably share.
+
+        That is the most popular of its rarest shingles.
         """
         posted = candidates.select("digest", "n_shingles", F.explode("rarest").alias("shingle"))
         popular = materialize(posted.groupBy("shingle").count().where("count > 1"), "popular")
         base = max(1 / self.threshold, 1.1)
-        homed = (
+        return (
             posted.join(popular, "shingle")
             .groupBy("digest", "n_shingles")
             .agg(F.collect_list(F.struct("count", "shingle")).alias("posts"))
             .withColumn("home", F.array_max("posts")["shingle"])
             .withColumn("band", F.floor(F.log(base, "n_shingles")))
             .withColumn("rarest", F.col("posts.shingle"))
+            .drop("posts")
         )
-        homed = materialize(homed.drop("posts"), "homed")
+
+    def _in_blocks(self, homed: DataFrame) -> DataFrame:
+        """Deal the texts of a band that share a core, or else a home, into ``lanes`` of a block."""
+        home = F.when(F.col("core") == NO_CORE, F.col("home"))
+        grouped = homed.withColumn("crowd", F.xxhash64("core", "band", home))
         fill = F.count("*") / self.tile_documents, F.sum("n_shingles") / self.tile_shingles
-        lanes = homed.groupBy("home", "band").agg(F.ceil(F.greatest(*fill)).alias("lanes"))
-        spread = lookup_join(homed, lanes.where("lanes > 1"), ["home", "band"], "left")
+        lanes = grouped.groupBy("crowd").agg(F.ceil(F.greatest(*fill)).alias("lanes"))
+        spread = lookup_join(grouped, lanes.where("lanes > 1"), ["crowd"], "left")
         lane = F.pmod(F.xxhash64("digest"), F.coalesce("lanes", F.lit(1)))
-        block = F.xxhash64("home", "band", lane).alias("block")
-        return spread.select("digest", "n_shingles", "rarest", block)
+        return spread.withColumns({"lane": lane, "block": F.xxhash64("crowd", lane)})
 
     def _tiles(self, placed: DataFrame) -> DataFrame:
         """The pairs of blocks with texts of close enough sizes that share a rare shingle."""
-        share, whole = self._ratio
-        posted = placed.select("block", "n_shingles", F.explode("rarest").alias("shingle"))
+        posted = placed.select("core", "block", "n_shingles", F.explode("rarest").alias("shingle"))
         sizes = F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
-        reach = posted.groupBy("shingle", "block").agg(*sizes)
-        met = reach.alias("a").join(reach.alias("b"), "shingle").where("a.block <= b.block")
-        close = met.where(
-            (F.col("a.least") * share <= F.col("b.most") * whole)
-            & (F.col("b.least") * share <= F.col("a.most") * whole)
-        )
-        return close.select("a.block", "b.block").toDF("left", "right").distinct()
+        reach = posted.groupBy("shingle", "core", "block").agg(*sizes)
+        loose, cored = reach.where(reach.core == NO_CORE), reach.where(reach.core != NO_CORE)
+        with_loose = loose.alias("a").join(reach.alias("b"), "shingle")
+        with_loose = with_loose.where("a.core != b.core OR a.block <= b.block")
+        # The other core is part of the key, so the join never pairs two blocks of the same one.
+        others = cored.withColumnRenamed("core", "other")
+        asking = cored.join(others.select("shingle", "other").distinct(), "shingle")
+        asking = asking.where("core < other")
+        across = asking.alias("a").join(others.alias("b"), ["shingle", "other"])
+
+        share, whole = self._ratio
+        close = f"a.least * {share} <= b.most * {whole} AND b.least * {share} <= a.most * {whole}"
+        tiles = (met.where(close).select("a.block", "b.block") for met in (with_loose, across))
+        return DataFrame.union(*(it.toDF("left", "right") for it in tiles)).distinct()
+
+    def _are_close(self, centres: pa.Array, shared: pa.Array, sizes: pa.Array) -> list[np.ndarray]:
+        """Whether each set uses up at most half of what a link allows two sets to differ by.
+
+        Two sets share the centre but for what each lacks, and span it and what each has beyond it.
+        """
+        share, whole = self._ratio
+        middles, sets = Ragged.of(centres, np.uint64), Ragged.of(shared, np.uint64)
+        common = (np.intersect1d(middles[row], sets[row], True) for row in range(len(sets)))
+        overlaps = np.fromiter(map(len, common), np.int64)
+        lacking, beyond = middles.lengths - overlaps, sizes.to_numpy() - overlaps
+        return [2 * (whole * lacking + share * beyond) <= (whole - share) * middles.lengths]
 
     def _find_links(
         self, left: pa.StructArray, right: pa.StructArray, to_try: np.ndarray
@@ -235,23 +232,6 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
 
 
-def shingle_sets(texts: Ragged, width: int) -> Ragged:
-    """The distinct shingle hashes of each text, in ascending order."""
-    capitals = arrays.in_range(texts.values, "A", "Z")
-    lowered = Ragged(texts.values + capitals * np.uint8(32), texts.bounds)
-    words = arrays.find_words(lowered).hashes(lowered)
-    # Filling a short text up with a hash that stands for no word makes it one window.
-    missing = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
-    filled = np.insert(words.values, np.repeat(words.bounds[1:], missing), 1)
-    shingles = arrays.window_hashes(Ragged(filled, words.bounds + arrays.bounds_of(missing)), width)
-    for row in range(len(shingles)):
-        shingles[row].sort()
-    fresh = np.ones(len(shingles.values) + 1, bool)
-    fresh[1:-1] = shingles.values[1:] != shingles.values[:-1]
-    fresh[shingles.bounds] = True
-    return shingles.keep(fresh[:-1])
-
-
 def overlap_bounds(lefts: Ragged, rights: Ragged) -> np.ndarray:
     """An upper bound of the overlap of every left set with every right one.
 
@@ -279,46 +259,18 @@ def _overlaps(ordered: np.ndarray, sets: Ragged, rows: np.ndarray) -> np.ndarray
     return np.add.reduceat(present, arrays.bounds_of(lengths)[:-1], dtype=np.int64)
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256).substr(1, 32)).alias("digest")
-
-
-def _once_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge copies ahead of the shuffle, without the sort that Spark needs to aggregate texts."""
-    seen: set[bytes] = set()
-    for batch in batches:
-        if len(seen) > _MOST_REMEMBERED_TEXTS:
-            seen.clear()
-        digests = enumerate(batch["digest"].to_pylist())
-        fresh = {digest: row for row, digest in digests if digest not in seen}
-        seen.update(fresh)
-        yield batch.take(pa.array(fresh.values(), pa.int64()))
-
-
-def _keep_repeated(sent: pa.Table) -> pa.Table:
-    """Answer each block with the totals of those of its shingles that several texts have."""
-    keys, counts = Ragged.of(sent["keys"], np.uint32), Ragged.of(sent["counts"], np.uint32)
-    places = np.arange(len(keys.values), dtype=np.uint64)
-    ordered = np.sort(keys.values.astype(np.uint64) << 32 | places)
-    order, runs = ordered.astype(np.uint32), arrays.run_bounds(ordered >> 32)
-    sums = np.add.reduceat(counts.values[order], runs[:-1], dtype=np.int64)
-    totals = np.empty(len(order), np.uint32)
-    totals[order] = np.repeat(np.minimum(sums, np.iinfo(np.uint32).max), np.diff(runs))
-    kept = keys.keep(totals > 1)
-    answers = {
-        "block": sent["block"],
-        "range": sent["range"],
-        "keys": kept.to_binary(),
-        "counts": Ragged(totals, keys.bounds).keep(totals > 1).to_binary(),
-    }
-    return pa.table(answers).filter(kept.lengths > 0)
-
-
-def _look_up(repeated: pa.Table, wanted: np.ndarray) -> np.ndarray:
-    """The count of each wanted key in the answers to a block, or 1 if it is not among them."""
-    if not len(repeated):
-        return np.ones(len(wanted), np.uint32)
-    low, counts = Ragged.of(repeated["keys"], np.uint32), Ragged.of(repeated["counts"], np.uint32)
-    keys = np.repeat(repeated["range"].to_numpy().astype(np.uint64) << 32, low.lengths) | low.values
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, counts.values[places], 1)
+def _nearby(homed: DataFrame, samples: DataFrame) -> DataFrame:
+    """Pair each text with the largest ``crowd`` of about its size for each of its rare shingles."""
+    shingle = F.explode("rarest").alias("shingle")
+    largest = F.max(F.struct("lanes", "crowd"))["crowd"].alias("crowd")
+    reached = samples.select("crowd", "lanes", F.col("band").alias("crowd_band"), shingle)
+    reached = reached.groupBy("shingle", "crowd_band").agg(largest)
+    text = ["digest", "node", "n_shingles"]
+    met = lookup_join(homed.select(*text, "band", shingle), reached, ["shingle"])
+    return met.where("abs(band - crowd_band) <= 1").select(*text, "crowd").distinct()
+
+
+def _centre(shared: pa.Array) -> np.ndarray:
+    """The shingles that most of these sets have."""
+    shingles, counts = np.unique(Ragged.of(shared, np.uint64).values, return_counts=True)
+    return shingles[2 * counts > len(shared)]

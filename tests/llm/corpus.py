@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.links import link_tiles
+
 SYLLABLES = "ka lo mi ne ru sa ti vo de é ba chu".split()
 ODD_TEXTS = [
     None,
@@ -64,6 +68,19 @@ def over_documents(data_dir: str, sql: str) -> pa.Table:
     return database.sql(sql).to_arrow_table()
 
 
+def watch_tiles(monkeypatch, operator: ModuleType) -> list[int]:
+    """A list that gets the number of pairs in all tiles, each time an operator compares some."""
+    pairs = []
+
+    def counting(members: DataFrame, tiles: DataFrame, find_links) -> DataFrame:
+        sizes = Counter(members.select("block").toArrow()[0].to_pylist())
+        pairs.append(sum(sizes[left] * sizes[right] for left, right in tiles.collect()))
+        return link_tiles(members, tiles, find_links)
+
+    monkeypatch.setattr(operator, "link_tiles", counting)
+    return pairs
+
+
 def classes_by_brute_force(ids: Sequence, linked: Sequence[Sequence[bool]]) -> list[tuple]:
     """For each row of a matrix of links: the smallest id that it reaches, and its links."""
     partners = [{b for b, link in enumerate(row) if link} - {a} for a, row in enumerate(linked)]

@@ -5,15 +5,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import queries, sql
+from tallyhouse.llm import jaccard_join, queries, sql
 from tallyhouse.llm.arrays import Ragged
-from tallyhouse.llm.jaccard_join import JaccardJoin, overlap_bounds, shingle_sets
+from tallyhouse.llm.jaccard_join import JaccardJoin, overlap_bounds
+from tallyhouse.llm.shingles import shingle_sets
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
     classes_by_brute_force,
     frame,
     over_documents,
+    watch_tiles,
     with_clashes,
     words,
 )
@@ -77,6 +79,27 @@ def test_every_link_is_found_and_counted_once(spark, join):
     assert_same_rows(join.classes(documents), expected)
 
 
+def test_a_form_letter_is_linked_without_comparing_its_copies(spark, monkeypatch):
+    draw = random.Random(5)
+    letter = words(draw, 150)
+    # A second form, some of whose copies link with the first one's.
+    variant = letter[:131] + words(draw, 19)
+
+    def filled(form: list[str], number: int, places: list[int]) -> str:
+        return " ".join(f"n{number}" if at in places else word for at, word in enumerate(form))
+
+    texts = [
+        *(filled(letter, number, [0]) for number in range(500)),
+        *(filled(variant, number, [draw.randrange(5)]) for number in range(40)),
+        *(filled(letter, 0, draw.sample(range(150), 1 + number % 5)) for number in range(20)),
+    ]
+    rows = list(enumerate(texts + texts[495:505]))
+    compared = watch_tiles(monkeypatch, jaccard_join)
+    result = JaccardJoin(tile_documents=10).classes(frame(spark, rows))
+    assert_same_rows(result, join_by_brute_force(rows))
+    assert compared[0] <= (40 + 20) * len(texts)
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = " ".join(words(random.Random(1), 80)), " ".join(words(random.Random(2), 80))
     stay = [(2, text), (None, other), (2, "own words"), (7, ""), (7, ""), (8, None)]
