@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from io import BytesIO
 
 # The kinds of piece and of model, as the file format numbers them.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 # The numbers of the fields that are read: of the file, of a piece, of the trainer's settings and
 # of the normalizer's.
@@ -26,27 +26,30 @@ class PieceModel:
     model_type: int = BPE
     adds_prefix: bool = True
     collapses_spaces: bool = False
+    character_map: bytes = b""
 
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
-        """Read a BPE or unigram model that has byte fallback and normalizes only spaces."""
+        """Read a BPE or unigram model. One that would be encoded wrongly is refused."""
         fields = list(_fields(content))
         pieces = [_piece(dict(_fields(value))) for number, value in fields if number == _PIECES]
-        trainer = dict(_fields(dict(fields).get(_TRAINER, b"")))
-        normalizer = dict(_fields(dict(fields).get(_NORMALIZER, b"")))
+        # A message that is given more than once counts as all of them together.
+        trainer, normalizer = (
+            dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+            for wanted in (_TRAINER, _NORMALIZER)
+        )
         model_type, kinds = trainer.get(_MODEL_TYPE, UNIGRAM), [kind for _, _, kind in pieces]
         faults = {
             "is neither BPE nor unigram": model_type not in (UNIGRAM, BPE),
-            "has no byte fallback": kinds.count(BYTE) != 256,
-            "has user-defined or unused pieces": set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
-            "maps characters when it normalizes": normalizer.get(_CHARACTER_MAP),
+            "has no byte fallback or unknown piece": not {BYTE, UNKNOWN} & set(kinds),
+            "has unused pieces": UNUSED in kinds,
             "puts spaces at the ends of pieces": trainer.get(_SPACE_AS_SUFFIX),
             "does not escape spaces": not normalizer.get(_ESCAPES_SPACES, 1),
         }
         if found := [fault for fault, applies in faults.items() if applies]:
             raise ValueError(f"This model is not supported: it {' and '.join(found)}.")
         flags = (bool(normalizer.get(number, 1)) for number in (_ADDS_PREFIX, _COLLAPSES_SPACES))
-        return cls(pieces, model_type, *flags)
+        return cls(pieces, model_type, *flags, normalizer.get(_CHARACTER_MAP, b""))
 
 
 def _piece(fields: dict) -> tuple[str, float, int]:

@@ -2,9 +2,10 @@
 
 Three machines are composed, lazily, with each other and with the input:
 
-- The normalizer turns spaces into the space mark, and puts one in front.
+- The normalizer rewrites characters, turns spaces into the space mark, and puts one in front.
 - The lexicon is a trie with failure arcs. On each character it can emit any piece that ends there,
-  or the bytes of a character that has no piece.
+  or the bytes of a character that has no piece. A model without bytes emits its unknown piece, once
+  for a run of such characters. A user-defined piece is the only arc over its text.
 - The grammar weighs each piece, given the one before it.
 
 Weights are tropical: they add up along a path, and the lightest path wins. For a unigram model a
@@ -16,7 +17,7 @@ neighbours are, so its grammar gives all other pairs an infinite weight.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
 
@@ -25,10 +26,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyhouse.llm.arrays import Ragged, Spans, bounds_of
-from tallyhouse.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, PieceModel
+from tallyhouse.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
+from tallyhouse.llm.piece_normalizer import SPACE_MARK, Normalizer, any_of
 from tallyhouse.llm.word_cache import WordCache
 
-SPACE_MARK = "▁"
 # How the unknown piece is written out, and how much more a missing character weighs than any piece.
 _UNKNOWN_TEXT, _UNKNOWN_PENALTY = " ⁇ ", 10.0
 _MOST_COMPILED_ARCS = 300_000
@@ -46,6 +47,9 @@ class PieceTransducer:
         self._ids = {self._texts[at]: at for at, (_, _, kind) in listed if kind == NORMAL}
         self._scores = {text: model.pieces[at][1] for text, at in self._ids.items()}
         self._bytes = {int(text[1:-1], 16): at for at, (text, _, kind) in listed if kind == BYTE}
+        self._unknown = [at for at, (_, _, kind) in listed if kind == UNKNOWN]
+        self._whole = {self._texts[at]: [at] for at, (_, _, kind) in listed if kind == USER_DEFINED}
+        self._normalizer, self._any_whole = Normalizer(model), any_of(self._whole)
         self._fallback_weight = _UNKNOWN_PENALTY - min(self._scores.values())
         self._prefixes = {text[:end] for text in self._ids for end in range(len(text) + 1)}
         self._spanned = _spanned_pairs(self._ids)
@@ -54,12 +58,19 @@ class PieceTransducer:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        normal = Ragged.of(self._normalize(texts.fill_null("")))
+        normal = Ragged.of(pa.array(map(self._normalizer, texts.to_pylist()), pa.string()))
         # Where no piece can span two bytes, all paths meet, so the parts are searched separately.
         cuts = np.zeros(len(normal.values), bool)
         cuts[1:] = ~self._spanned.take(_pairs(normal.values))
-        words = Spans.runs(normal, np.ones_like(cuts), cuts)
-        return self._cache.encode(normal, words)
+        for start, end in self._whole_pieces(normal):
+            cuts[start : end + 1] = True
+            cuts[start + 1 : end] = False
+        ids = self._cache.encode(normal, Spans.runs(normal, np.ones_like(cuts), cuts))
+        if self._bytes:
+            return ids
+        kept = ~np.isin(ids.values, self._unknown)
+        kept[Spans.runs(ids, ~kept).starts] = True
+        return ids.keep(kept)
 
     def decode(self, ids: pa.Array) -> list[str]:
         """The text of each list of ids."""
@@ -71,17 +82,17 @@ class PieceTransducer:
         texts = (data[start:end].decode(errors="replace") for start, end in pairwise(bounds))
         return [text.removeprefix(" " * self._model.adds_prefix) for text in texts]
 
-    def _normalize(self, texts: pa.Array) -> pa.Array:
-        """Compose texts with the normalizer. It is deterministic, so each has a single output."""
-        if self._model.collapses_spaces:
-            texts = pc.replace_substring_regex(pc.utf8_trim(texts, " "), "  +", " ")
-        prefix = " " * self._model.adds_prefix
-        return pa.array([it and prefix + it.replace(SPACE_MARK, " ") for it in texts.to_pylist()])
+    def _whole_pieces(self, texts: Ragged) -> Iterator[tuple[int, int]]:
+        """Where user-defined pieces start and end."""
+        if self._any_whole:
+            data = texts.values.tobytes()
+            for start, end in pairwise(texts.bounds.tolist()):
+                yield from (found.span() for found in self._any_whole.finditer(data, start, end))
 
     def _encode_words(self, words: list[str]) -> Ragged:
         ids, bounds = [], [0]
         for word in words:
-            ids += self._shortest_path(word)
+            ids += self._whole.get(word) or self._shortest_path(word)
             bounds.append(len(ids))
         return Ragged(np.array(ids, np.int32), np.array(bounds))
 
@@ -123,7 +134,8 @@ class PieceTransducer:
         endings = [read[start:] for start in range(len(read) + 1)]
         arcs = [(len(it), self._ids[it], (self._ids[it],)) for it in endings if it in self._ids]
         if read[-1] not in self._ids:
-            arcs.append((1, self._start, [self._bytes[byte] for byte in read[-1].encode()[::-1]]))
+            spelled = [self._bytes[byte] for byte in read[-1].encode()[::-1] if self._bytes]
+            arcs.append((1, self._start, spelled or self._unknown))
         return next(it for it in endings if it in self._prefixes), tuple(arcs)
 
     def _grammar_arc(self, pair: int) -> float:
@@ -175,5 +187,5 @@ def _spanned_pairs(pieces: Iterable[str]) -> np.ndarray:
 def _spelling(text: str, kind: int) -> bytes:
     if kind == BYTE:
         return bytes([int(text[1:-1], 16)])
-    plain = {NORMAL: text.replace(SPACE_MARK, " "), CONTROL: ""}.get(kind, _UNKNOWN_TEXT)
+    plain = {UNKNOWN: _UNKNOWN_TEXT, CONTROL: ""}.get(kind, text.replace(SPACE_MARK, " "))
     return plain.encode()

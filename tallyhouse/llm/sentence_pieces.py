@@ -40,7 +40,8 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
 def encode_and_verify(documents: DataFrame, model_file: str) -> DataFrame:
     """`encode_pieces`, and add ``round_trip``: whether the ids decode to the text, null as empty.
 
-    They do unless the text holds the space mark U+2581 itself, which comes back as a space.
+    They do unless the model rewrites the text or cannot spell it, or the text holds the space mark
+    U+2581 itself, which comes back as a space.
     """
     transducer = _transducer(documents.sparkSession, model_file)
 

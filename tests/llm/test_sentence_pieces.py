@@ -1,13 +1,14 @@
+import struct
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.piece_model import BYTE, NORMAL, UNIGRAM, PieceModel
+from tallyhouse.llm.piece_model import BYTE, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
 from tallyhouse.llm.piece_transducer import PieceTransducer
 from tallyhouse.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.compare import assert_same_rows, rows_of
@@ -60,6 +61,44 @@ def test_a_unigram_model_takes_the_likeliest_pieces():
     assert found == ["▁", "a", "bc", "▁", "ab", "<0xC3>", "<0xA9>"]
 
 
+def piece_field(text: str, kind: int, score: float = 0) -> bytes:
+    """A piece as a model file holds it."""
+    raw = text.encode()
+    piece = b"\x0a%c%s\x15%s\x18%c" % (len(raw), raw, struct.pack("<f", score), kind)
+    return b"\x0a%c%s" % (len(piece), piece)
+
+
+@pytest.mark.parametrize("collapses", [False, True])
+@pytest.mark.parametrize("small, rules", [(False, "nmt_nfkc"), (True, "nfkc_cf")])
+def test_rules_and_special_pieces_give_the_ids_of_the_library(small, rules, collapses):
+    markers = ["<sep>", "<sep>Ａ", "▁<mask>"]
+    scores = {"▁": -1.1, "a": -3.2, "f": -3.4, "i": -3.8, "fi": -2.6, "▁a": -6.3}
+    unigram = [piece_field("<unk>", UNKNOWN), *(piece_field(t, NORMAL, scores[t]) for t in scores)]
+    normalizer = SentencePieceNormalizer(
+        rule_name=rules,
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=collapses,
+    )
+    content = b"".join(unigram) if small else Path(MODEL_FILE).read_bytes()
+    content += b"".join(piece_field(text, USER_DEFINED) for text in markers)
+    content += normalizer.serialized_model_proto()
+    library = SentencePieceProcessor(model_proto=content)
+    compiled = PieceTransducer(PieceModel.parse(content))
+    awkward = st.sampled_from([*markers, *"ﬁＡae\u0301\u0323¨½ｶﾞ가\u200b\u3000\t\x00\x01 ▁"])
+
+    @settings(deadline=None, database=None, max_examples=60)
+    @given(st.lists(st.lists(awkward | st.text(max_size=3)).map("".join), min_size=1))
+    def agrees(texts):
+        assert compiled.encode(pa.array(texts)).to_lists().to_pylist() == library.encode(texts)
+
+    agrees()
+    texts = ["", "ﬁ <mask><sep>Ａ  Ａ<sep> ", "".join(map(chr, range(0x4000)))]
+    ids = compiled.encode(pa.array(texts)).to_lists()
+    assert ids.to_pylist() == library.encode(texts)
+    assert compiled.decode(ids) == [library.decode(it) for it in ids.to_pylist()]
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="no byte fallback"):
         PieceModel.parse(b"\x0a\x03\x0a\x01a")
