@@ -35,7 +35,15 @@ def clear_labels(labels: DataFrame, label: str) -> DataFrame:
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, bound: SampleBound = DEFAULT_BOUND
 ) -> tuple[pa.Array, np.ndarray]:
-    """Whole texts and their `clear_labels`, in a random order that is the same in every run.
+    """The texts of `labelled_rows`, and their labels."""
+    sample = labelled_rows(documents, labels, label, bound)
+    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+
+
+def labelled_rows(
+    documents: DataFrame, labels: DataFrame, label: str, bound: SampleBound, *carried: str
+) -> pa.Table:
+    """Whole texts, their `clear_labels` and ``carried`` columns, in a repeatable random order.
 
     Ids are picked from the labels alone and then broadcast, so only picked texts are shuffled. A
     null text is an empty one, an id with several texts gives the first in their order, and a text
@@ -50,9 +58,11 @@ def labelled_sample(
     picked = documents.sparkSession.createDataFrame(pa.concat_tables(drawn), known.schema)
 
     size = F.octet_length("text").alias("size")
-    text = F.min(F.make_valid_utf8(F.coalesce("text", F.lit("")))).alias("text")
-    found = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    found = found.groupBy("label", F.xxhash64("doc_id").alias("luck")).agg(text)
+    valid = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    text = F.min(valid).alias("text")
+    beside = (F.min(F.struct(valid, name))[name].alias(name) for name in carried)
+    found = documents.select("doc_id", "text", *carried).join(F.broadcast(picked), "doc_id")
+    found = found.groupBy("label", F.xxhash64("doc_id").alias("luck")).agg(text, *beside)
     found = materialize(found.where(size <= bound.text_bytes), "sample")
 
     measured = found.select("label", "luck", size).toArrow().sort_by("luck")
@@ -62,5 +72,4 @@ def labelled_sample(
         last = luck[classes == it][np.cumsum(sizes[classes == it]) <= bound.text_bytes][-1]
         fits |= (found.label == it) & (found.luck <= int(last))
     # Ordered anew, because the ids of the larger class were picked from the luckiest few.
-    sample = found.where(fits).withColumn("luck", F.xxhash64("luck")).toArrow().sort_by("luck")
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    return found.where(fits).withColumn("luck", F.xxhash64("luck")).toArrow().sort_by("luck")

@@ -8,12 +8,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.arrays import Spans, sigmoid
+from tallyhouse.llm.arrays import Ragged, Spans, sigmoid
 from tallyhouse.llm.batches import annotate, slices
 from tallyhouse.llm.crf import Chain, SpanTagger, Tokens, fit_tagger
-from tallyhouse.llm.labelled import DEFAULT_BOUND, SampleBound, labelled_sample
+from tallyhouse.llm.labelled import DEFAULT_BOUND, SampleBound, labelled_rows, labelled_sample
 
 # How many times more common in toxic texts a word or stem must be to mark its tokens.
 CUE_RATIO = 12
@@ -21,6 +22,8 @@ CUE_RATIO = 12
 _PRIOR_WEIGHTS = np.array([0.0, 3.0, 0.0])
 # Marginals up to this do not count, or faint doubts about a million clean tokens would add up.
 _FAINT = 0.1
+# The text that one step of training sees.
+_STEP_BYTES = 1 << 18
 _SCORED = "score double, spans array<struct<start: long, end: long>>"
 
 
@@ -53,6 +56,22 @@ def train_toxicity(
     return fit_toxicity(*labelled_sample(documents, labels, "toxic", bound))
 
 
+def train_on_spans(annotated: DataFrame, bound: SampleBound = DEFAULT_BOUND) -> ToxicityModel:
+    """Fit a model to a sample, within ``bound``, of texts whose offending ``spans`` are marked.
+
+    Spans are as `score_toxicity` gives them, and a token is toxic if one overlaps it. An empty
+    list marks a clean text. Null lists, and spans that are null or cover nothing, are ignored.
+    """
+    marked = annotated.where("spans IS NOT NULL")
+    labels = marked.select("doc_id", (F.size("spans") > 0).alias("toxic"))
+    sample, tagged = labelled_rows(marked, labels, "toxic", bound, "spans"), []
+    for part in slices(sample["text"], _STEP_BYTES):
+        tokens = Tokens.of(sample["text"][part].combine_chunks())
+        tagged.append((tokens, _tags_within(tokens, sample["spans"][part].to_pylist())))
+    toxic = [count > 0 for tokens, tags in tagged for count in tokens.words.total(tags)]
+    return _fitted(tagged, np.array(toxic))
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score`` of the whole ``text``, from 0 to 1, and its offending ``spans``.
 
@@ -69,15 +88,32 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     The tagger needs a label per token. In a toxic text, the tokens with a word or stem that is
     typical of toxic texts are labelled toxic. All other tokens are labelled clean.
     """
-    batches = [(Tokens.of(texts[part]), toxic[part] == 1) for part in slices(texts, 1 << 18)]
+    batches = [(Tokens.of(texts[part]), toxic[part] == 1) for part in slices(texts, _STEP_BYTES)]
     cues = _find_cues(batches) if 0 < toxic.sum() < len(toxic) else np.empty(0, np.uint64)
-    tagger = fit_tagger([(tokens, _tags(tokens, flags, cues)) for tokens, flags in batches])
-    if not len(cues):
+    return _fitted([(tokens, _tags(tokens, flags, cues)) for tokens, flags in batches], toxic)
+
+
+def _fitted(tagged: Sequence[tuple[Tokens, np.ndarray]], toxic: np.ndarray) -> ToxicityModel:
+    tagger = fit_tagger(tagged)
+    if not any(tags.any() for _, tags in tagged):
         return ToxicityModel(tagger, _PRIOR_WEIGHTS)
-    evidence = [_evidence(tokens, tagger.marginals(Chain.of(tokens))) for tokens, _ in batches]
+    evidence = [_evidence(tokens, tagger.marginals(Chain.of(tokens))) for tokens, _ in tagged]
     return ToxicityModel(tagger, _calibrate(np.concatenate(evidence), toxic))
 
 
+def _tags_within(tokens: Tokens, spans: Sequence[Sequence[dict | None]]) -> np.ndarray:
+    tags = Ragged(np.zeros(len(tokens.words.values), bool), tokens.words.bounds)
+    origins = np.repeat(tokens.text_starts, tags.lengths)
+    starts = Ragged(tokens.spans.starts - origins, tags.bounds)
+    ends = Ragged(tokens.spans.ends - origins, tags.bounds)
+    for row, own in enumerate(spans):
+        for start, end in ((span["start"], span["end"]) for span in own if span):
+            if None not in (start, end) and start < end:
+                first, last = ends[row].searchsorted(start, "right"), starts[row].searchsorted(end)
+                tags[row][first:last] = True
+    return tags.values
+
+
 def _tags(tokens: Tokens, toxic: np.ndarray, cues: np.ndarray) -> np.ndarray:
     has_cue = np.isin(tokens.traits, cues).any(axis=1)
     return has_cue[tokens.words.values] & np.repeat(toxic, tokens.words.lengths)

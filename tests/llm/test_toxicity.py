@@ -10,7 +10,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.crf import Chain, Tokens, fit_tagger, forward_backward
-from tallyhouse.llm.toxicity import score_toxicity, train_toxicity
+from tallyhouse.llm.toxicity import score_toxicity, train_on_spans, train_toxicity
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, label_frame, prose, with_clashes, words
 
@@ -64,6 +64,19 @@ def test_odd_rows_are_clean(spark, model):
     assert judged(spark, model, []) == []
 
 
+def test_marked_spans_teach_a_phrase_whose_words_are_harmless_alone(spark):
+    draw, rows = random.Random(5), [(None, None, []), (-1, "you pest", None), (-2, None, [(0, 4)])]
+    for doc_id, phrase in enumerate(["you pest", "garden pest", "you know"] * 80):
+        start = len(lead := prose(draw, 8)) + 1
+        spans = [(start, start + 8), None, (None, 3), (2, 2), (9000, 9009)] * (phrase == "you pest")
+        rows.append((doc_id, f"{lead} {phrase} {prose(draw, 8)}", spans))
+    schema = "doc_id long, text string, spans array<struct<start: long, end: long>>"
+    model = train_on_spans(spark.createDataFrame(rows + rows[:9], schema))
+    scores, found = model.judge(pa.array(["é you pest lo", "ka garden pest, you know", None]))
+    assert (scores >= 0.7).tolist() == [True, False, False]
+    assert found.to_pylist() == [[{"start": 2, "end": 10}], [], []]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(frame(spark, []), label_frame(spark, "toxic", []))
     assert all(score < 0.01 for score, _ in judged(spark, model, ["zworg zworg", None]))
