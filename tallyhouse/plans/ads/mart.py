@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, skew_join
 from tallyhouse.plans.ads.performance import ActionCounter, ads_of_countries, count_actions
 from tallyhouse.plans.ads.trends import TREND_COUNTRY, clean, tally
 from tallyhouse.sources.files import materialize
@@ -43,11 +43,12 @@ class AdMart:
         """
         ads = self.ads.withColumn("country_name", F.col("country"))
         countries = self.countries()
-        sides = (
-            countries.join(self.geo.select(geo_key, *TARGET_COUNTS), geo_key, "left")
-            .join(ads.join(countries, "country_name", "left_semi"), "country_name", "left")
-            .join(self.traffic.withColumnRenamed("country", "country_name"), "country_name", "left")
-        )
+        ads = materialize(ads.join(countries, "country_name", "left_semi"), "ads")
+        targeted = countries.join(self.geo.select(geo_key, *TARGET_COUNTS), geo_key, "left")
+        traffic = self.traffic.withColumnRenamed("country", "country_name")
+        described = materialize(targeted.join(traffic, "country_name", "left"), "countries")
+        # Adaptive execution cannot split the right side of a left join, as a country's ads need.
+        sides = skew_join(described, ads, ["country_name"], "left")
         joined = lookup_join(self.trends, sides, TREND_COUNTRY, "left", null_safe=True)
         return joined.select(*TREND_COLUMNS, *TARGET_COUNTS, *self.ads.columns, *TRAFFIC_TOTALS)
 
