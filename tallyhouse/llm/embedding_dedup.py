@@ -2,7 +2,8 @@
 
 Every distinct vector lives in its nearest cell and visits the next nearest ones, where its cosine
 with each resident is computed exactly. Of two vectors in different cells, only the one in the
-lower-numbered cell pays the visit, so a pair meets once at most. Crowded cells are cut into blocks.
+lower-numbered cell pays the visit, so a pair meets once at most. Crowded cells are cut into blocks,
+and pairs within the core of a crowd are known to link without meeting; see `crowds`.
 """
 
 from __future__ import annotations
@@ -16,13 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.batches import annotate, draw, store
+from tallyhouse.llm.crowds import NO_CORE, link_cores, with_cores, without_cores
 from tallyhouse.llm.links import classes_of, link_tiles
 from tallyhouse.llm.multi_index import MultiIndex
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.files import materialize
 
 _CALIBRATION_PAIRS = 4096
+_ROWS_AT_ONCE = 256
+# Far more than rounding can add to a cosine, so that it never lets a vector into a core.
+_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -45,7 +51,9 @@ class EmbeddingDedup:
     sample_size: int = 16_384
     cell_size: int = 128
     audit_queries: int = 256
+    # The vectors in a side of a tile. A cell that fills more blocks than this holds a crowd.
     block_size: int = 1024
+    crowd_blocks: int = 2
 
     def classes(self, vectors: DataFrame) -> DataFrame:
         """Per row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and the measured ``recall``.
@@ -64,7 +72,8 @@ class EmbeddingDedup:
         )
         nodes, seen = store(merged.withColumn("node", F.monotonically_increasing_id()), "vectors")
         visits, recall = self._search(nodes, seen.rows)
-        found = link_tiles(*self._tiles(visits), self._find_links)
+        visits = self._with_cores(materialize(visits, "visits"))
+        found = link_tiles(*self._tiles(visits), self._find_links).union(link_cores(visits))
 
         distinct = nodes.join(classes_of(nodes, found), "node", "left").select(
             "key",
@@ -82,10 +91,11 @@ class EmbeddingDedup:
         sample = draw(nodes.select("embedding"), count, self.sample_size, "embedding")[0]
         width = pc.mode(pc.list_value_length(sample))[0]["mode"].as_py() if count else 1
         points = _unit_rows(sample.combine_chunks(), width) if count else np.ones((1, 1))
-        size = min(math.isqrt(count // self.cell_size) + 1, len(points))
-        index = MultiIndex.fit(points, size)
+        # A crowd would draw many centroids, and every vector would have to visit as many cells.
+        apart = self._without_near_copies(points)
+        index = MultiIndex.fit(apart, min(math.isqrt(count // self.cell_size) + 1, len(apart)))
 
-        probes, queries = self._calibrate(index, points), points[: self.audit_queries]
+        probes, queries = self._calibrate(index, apart), points[: self.audit_queries]
         recall = self._measure(nodes, index, probes, queries)
         while recall is not None and recall < self.target_recall and probes < index.cells:
             probes *= 2
@@ -94,7 +104,17 @@ class EmbeddingDedup:
         def visit(embeddings: pa.Array) -> list[list]:
             return [list(index.traverse(_unit_rows(embeddings, width), probes))]
 
-        return annotate(nodes, ["embedding"], visit, "cells array<long>"), recall
+        visits = annotate(nodes, ["embedding"], visit, "cells array<long>")
+        return visits.withColumn("width", F.size("embedding")), recall
+
+    def _without_near_copies(self, points: np.ndarray) -> np.ndarray:
+        """The points that link with none before them."""
+        rough, first = points.astype(np.float32), []
+        for start in range(0, len(rough), _ROWS_AT_ONCE):
+            end = start + _ROWS_AT_ONCE
+            linked = rough[start:end] @ rough[:end].T >= self.threshold
+            first.append(~np.tril(linked, start - 1).any(axis=1))
+        return points[np.concatenate(first)]
 
     def _calibrate(self, index: MultiIndex, points: np.ndarray) -> int:
         """The cells to visit so that enough points meet a made-up partner at the threshold."""
@@ -124,9 +144,11 @@ class EmbeddingDedup:
             rows = _unit_rows(embeddings, width)
             near = queries @ rows.T >= self.threshold
             counts = np.zeros((2, len(rows)), np.int64)
+            linked = np.flatnonzero(near.any(axis=0))
+            visits = index.traverse(rows[linked], probes)
             for query in np.flatnonzero(near.any(axis=1)):
-                others = np.flatnonzero(near[query] & (rows != queries[query]).any(axis=1))
-                own, theirs = query_visits[query], index.traverse(rows[others], probes)
+                chosen = near[query, linked] & (rows[linked] != queries[query]).any(axis=1)
+                others, own, theirs = linked[chosen], query_visits[query], visits[chosen]
                 visited, visiting = np.isin(theirs[:, 0], own), (theirs == own[0]).any(axis=1)
                 counts[0, others] += 1
                 counts[1, others] += np.where(own[0] <= theirs[:, 0], visited, visiting)
@@ -137,26 +159,58 @@ class EmbeddingDedup:
         links, met = counted.agg(F.sum("links"), F.sum("met")).first()
         return met / links if links else None
 
+    def _with_cores(self, visits: DataFrame) -> DataFrame:
+        """Add each vector's ``core``, from the crowded cells among those that it visits."""
+        homed = visits.withColumn("crowd", F.xxhash64("width", F.col("cells")[0]))
+        sizes = homed.groupBy("crowd").agg(self._lanes())
+        crowds, seen = store(sizes.where(F.col("lanes") > self.crowd_blocks), "crowds")
+        if not seen.rows:
+            return without_cores(visits)
+
+        samples = lookup_join(homed, crowds, ["crowd"]).where("pmod(xxhash64(key), lanes) = 0")
+        nearby = visits.withColumn("cell", F.explode("cells"))
+        nearby = nearby.withColumn("crowd", F.xxhash64("width", "cell"))
+        return with_cores(visits, samples, nearby, ["embedding"], self._centre, self._are_close)
+
+    def _centre(self, embeddings: pa.Array) -> np.ndarray:
+        """The mean direction of the best linked vector and its partners."""
+        rows = _unit_rows(embeddings, len(embeddings[0]))
+        linked = rows @ rows.T >= self.threshold
+        return rows[linked[linked.sum(axis=1).argmax()]].sum(axis=0)
+
+    def _are_close(self, centres: pa.Array, embeddings: pa.Array) -> list[np.ndarray]:
+        """Whether each vector lies within half the angle of a link from its centre."""
+        middles = Ragged.of(centres, np.float64)
+        width = int(middles.lengths.max())
+        products = _unit_rows(middles.to_lists(), width) * _unit_rows(embeddings, width)
+        return [products.sum(axis=1) >= math.sqrt((1 + self.threshold) / 2) + _MARGIN]
+
     def _tiles(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The blocks of each cell's residents and of its visitors, and those to compare."""
-        stored = materialize(visits.withColumn("width", F.size("embedding")), "visits")
         home = F.col("cells")[0]
-        stays = stored.withColumn("cell", F.explode("cells")).where(F.col("cell") >= home)
+        stays = visits.withColumn("cell", F.explode("cells")).where(F.col("cell") >= home)
         stays = stays.withColumn("resident", F.col("cell") == home)
 
-        place = ["width", "cell", "resident"]
-        needed = F.ceil(F.count("*") / self.block_size).alias("lanes")
-        lanes = materialize(stays.groupBy(*place).agg(needed), "lanes")
+        place = ["width", "cell", "resident", "core"]
+        lanes = materialize(stays.groupBy(*place).agg(self._lanes()), "lanes")
         spread = lookup_join(stays.drop("cells"), lanes.where("lanes > 1"), place, "left")
         lane = F.pmod(F.xxhash64("key"), F.coalesce("lanes", F.lit(1)))
         members = spread.withColumn("block", F.xxhash64(*place, lane))
 
-        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        blocks = lanes.withColumn("lane", every_lane)
-        blocks = blocks.withColumn("block", F.xxhash64(*place, "lane"))
-        met = blocks.where("resident").alias("a").join(blocks.alias("b"), ["width", "cell"])
-        tiles = met.where("NOT b.resident OR a.lane <= b.lane").select("a.block", "b.block")
-        return members.select("block", "node", "copies", "embedding"), tiles.toDF("left", "right")
+        every_lane = F.sequence(F.lit(0), F.col("lanes") - 1)
+        blocks = F.transform(every_lane, lambda it: F.xxhash64(*place, it))
+        places = lanes.withColumn("blocks", blocks)
+        met = places.where("resident").alias("a").join(places.alias("b"), ["width", "cell"])
+        tiles = (
+            met.where(f"a.core = {NO_CORE} OR a.core != b.core")
+            .select("b.resident", "b.blocks", F.explode("a.blocks").alias("left"))
+            .withColumn("right", F.explode("blocks"))
+            .where(~F.col("resident") | (F.col("left") <= F.col("right")))
+        )
+        return members.select("block", "node", "copies", "embedding"), tiles.select("left", "right")
+
+    def _lanes(self) -> Column:
+        return F.ceil(F.count("*") / self.block_size).alias("lanes")
 
     def _find_links(
         self, left: pa.StructArray, right: pa.StructArray, to_try: np.ndarray

@@ -4,11 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import embedding_dedup, queries
 from tallyhouse.llm.embedding_dedup import EmbeddingDedup
 from tallyhouse.llm.multi_index import MultiIndex
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import classes_by_brute_force, with_clashes
+from tests.llm.corpus import classes_by_brute_force, watch_tiles, with_clashes
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
@@ -63,6 +63,23 @@ def test_a_crowd_copies_and_odd_vectors_equal_brute_force(spark):
     assert_same_rows(exhaustive.classes(vectors).drop("recall"), expected)
 
 
+def test_a_crowd_of_a_third_of_the_rows_is_linked_without_comparing_it(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    others = unit(random.normal(size=(4000, 32)))
+    # The last twenty lie on both sides of the edge of the core, and of the edge of the class.
+    cosines = np.append(random.uniform(0.997, 1, 1980), np.linspace(0.94, 0.995, 20))
+    points = np.vstack([others, turned(np.tile(others[0], (2000, 1)), cosines[:, None], random)])
+    compared = watch_tiles(monkeypatch, embedding_dedup)
+    dedup = EmbeddingDedup(cell_size=2, block_size=64)
+    result = dedup.classes(vectors_of(spark, enumerate(points.tolist())))
+    _, links, components, _, _ = map(np.array, zip(*sorted(rows_of(result))))
+
+    true_links = np.array([(points @ point >= 0.95).sum() - 1 for point in points])
+    assert (links <= true_links).all() and links.sum() >= 0.999 * true_links.sum()
+    assert (components[4000:5980] == 0).all() and (components[1:4000] > 0).all()
+    assert compared[0] < 2000 * 2000 / 2 / 2
+
+
 def test_an_empty_table(spark):
     assert EmbeddingDedup().classes(vectors_of(spark, [])).count() == 0
 
