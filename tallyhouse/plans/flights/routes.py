@@ -65,7 +65,8 @@ def match_route(
     landings = route.arrivals(arrivals).select(
         *keys, "origin", F.col("delay_mins").alias("delay_mins_arrival")
     )
-    return skew_join(flights, landings, keys, "left").select(
+    # A route's arrivals grow with its departures, so they are not collected for a broadcast.
+    return skew_join(flights, landings, keys, "left", always_shuffle=True).select(
         "carrier_code",
         "flight_date",
         *ROUTE_KEY,

@@ -113,12 +113,15 @@ class Mirror:
     root: str
     folder: str
 
-    def refresh(self) -> list[str]:
-        """Copy the hidden files that are new, and give the paths of the copies of all of them."""
+    def refresh(self, visible: Sequence[str] | None = None) -> list[str]:
+        """Copy the hidden files that are new, and give the paths of the copies of all of them.
+
+        ``visible`` are the URIs of the other files, if they were listed already.
+        """
         start = len(files.qualify(self.spark, self.root).rpartition("/")[0])
         copies = {
             path: self.folder + path[start:].replace("/", "/f")
-            for path in files.hidden_files(self.spark, self.root)
+            for path in files.hidden_files(self.spark, self.root, visible)
         }
         files.for_each(lambda path: files.copy_once(self.spark, path, copies[path]), copies)
         return list(copies.values())
@@ -144,11 +147,15 @@ def read_csv(
     """
     options = dialect.read_options | {"mode": "FAILFAST" if strict else "PERMISSIVE"}
     reader = spark.read.schema(line_schema(fields)).options(**options)
-    lines = reader.csv(path).selectExpr(*line_columns(fields))
+    with files.bulk_listing(spark):
+        scan = reader.csv(path)
+    lines = scan.selectExpr(*line_columns(fields))
     mirror = Mirror(spark, path, files.scratch_folder(spark, "hidden"))
-    if not mirror.refresh():
+    if not mirror.refresh(scan.inputFiles()):
         return lines
-    return lines.union(reader.csv(mirror.folder).selectExpr(*line_columns(fields, mirror.source)))
+    with files.bulk_listing(spark):
+        copies = reader.csv(mirror.folder)
+    return lines.union(copies.selectExpr(*line_columns(fields, mirror.source)))
 
 
 def register_csv(
@@ -190,8 +197,9 @@ def read_csv_by_header(
         return layout if any(layout) else ()
 
     mirror = Mirror(spark, path, files.scratch_folder(spark, "hidden"))
-    sources = dict.fromkeys(map(unquote, files.visible_files(spark, path)), "_metadata.file_path")
-    sources |= dict.fromkeys(mirror.refresh(), mirror.source)
+    visible = files.visible_files(spark, path)
+    sources = dict.fromkeys(map(unquote, visible), "_metadata.file_path")
+    sources |= dict.fromkeys(mirror.refresh(visible), mirror.source)
     alike = defaultdict(list)
     for file, layout in zip(sources, files.for_each(layout_of, sources)):
         alike[layout, sources[file]].append(file)
@@ -211,8 +219,9 @@ def _scan_layout(
     """Scan files whose columns hold the fields of ``layout``, which is empty if that is unknown."""
     slots = [f"slot_{position}" for position in range(max(len(layout), 1))]
     reader = spark.read.schema(line_schema(slots)).options(**dialect.read_options)
-    # Without escapes, Spark would read a path as a pattern.
-    scan = reader.csv([re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
+    with files.bulk_listing(spark):
+        # Without escapes, Spark would read a path as a pattern.
+        scan = reader.csv([re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
     lines = scan.selectExpr(*line_columns(slots, source))
     if not layout:
         whole = F.coalesce(RAW_LINE, as_csv_line(slots))
@@ -224,8 +233,9 @@ def _scan_layout(
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``source_file`` of every data file below a path, also of those that have no lines."""
-    uris = [uri.replace(":///", ":/", 1) for uri in files.visible_files(spark, path)]
-    uris += [files.as_uri(spark, hidden) for hidden in files.hidden_files(spark, path)]
+    visible = files.visible_files(spark, path)
+    uris = [uri.replace(":///", ":/", 1) for uri in visible]
+    uris += [files.as_uri(spark, hidden) for hidden in files.hidden_files(spark, path, visible)]
     return spark.createDataFrame(pa.table({SOURCE_FILE: pa.array(uris, pa.string())}))
 
 

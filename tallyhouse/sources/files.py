@@ -7,11 +7,14 @@ import json
 import os
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched, chain
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
@@ -19,13 +22,18 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import is_local
+from tallyhouse.session import is_local, temporary_settings
 
 # The markers, checksums and unfinished output that Spark and Hadoop leave among data files.
 _BOOKKEEPING = re.compile(
     r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc|.*\._COPYING_", re.DOTALL
 )
+_FILE_SYSTEM = re.compile(r"\A[^/:]+:(?://[^/]*)?")
 _FILE_THREADS = 16
+_PATHS_PER_CALL = 32
+# More folders than this side by side are listed by one job, with everything below them.
+_FOLDERS_WITHOUT_JOB = 8
+_LISTING = threading.RLock()
 
 
 def _path(spark: SparkSession, path: str) -> JavaObject:
@@ -83,40 +91,69 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def _entries(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The paths of all that lies directly in some folders. A file stands for itself."""
+    system, _ = _locate(spark, paths[0])
+    # Split and joined in the JVM, because each call to it costs as much as listing a file.
+    texts = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split("\0".join(paths))
+    locations = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").stringToPath(texts)
+    statuses = system.listStatus(locations)
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(found).mkString("\0")
+    return [path for path in joined.split("\0") if path]
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly in a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
+    if not exists(spark, folder):
         return []
-    statuses = system.listStatus(location)
-    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    # Joined in the JVM, because each call to it costs as much as listing a file.
-    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(found).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    return sorted(path.rpartition("/")[2] for path in _entries(spark, [folder]))
+
+
+@contextmanager
+def bulk_listing(spark: SparkSession) -> Iterator[None]:
+    """Let the scans that are opened inside list their tree of folders with a task per core.
+
+    By default Spark starts a job for each large folder, with a task for each folder in it, and a
+    task reports ten times as many bytes as the file that it found. Settings that the session has
+    made itself stay.
+    """
+    prefix = "spark.sql.sources.parallelPartitionDiscovery"
+    wanted = {
+        f"{prefix}.threshold": str(_FOLDERS_WITHOUT_JOB),
+        f"{prefix}.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    with _LISTING:
+        absent = {key: it for key, it in wanted.items() if spark.conf.get(key, None) is None}
+        with temporary_settings(spark, absent):
+            yield
+
+
+def _listing(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    with bulk_listing(spark):
+        return spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
 
 
 def visible_files(spark: SparkSession, path: str) -> list[str]:
     """The URIs of the files below a path that Spark's readers take, empty ones included."""
-    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).inputFiles()
+    return _listing(spark, path).inputFiles()
 
 
-def hidden_files(spark: SparkSession, path: str) -> list[str]:
+def hidden_files(spark: SparkSession, path: str, visible: Iterable[str] | None = None) -> list[str]:
     """The paths of the data files below a path that Spark's readers pass over without a word.
 
     These are files whose name, or that of one of their folders, starts with ``_`` or ``.``.
+    Pass the `visible_files` if they are known, which spares listing them again.
     """
-    visible = {unquote(urlsplit(uri).path) for uri in visible_files(spark, path)}
-    system, location = _locate(spark, qualify(spark, path))
-    hidden, pending = [], [(location.toString(), location.toUri().getPath())]
-    while pending:
-        entry, bare = pending.pop()
-        if bare in visible:
-            continue
-        if system.isFile(_path(spark, entry)):
-            hidden.append(entry)
-        else:
-            names = (name for name in names_in(spark, entry) if not _BOOKKEEPING.fullmatch(name))
-            pending += [(f"{entry}/{name}", f"{bare}/{name}") for name in names]
+    if visible is None:
+        visible = visible_files(spark, path)
+    taken = {unquote(urlsplit(uri).path) for uri in visible}
+    hidden, level = [], [qualify(spark, path)]
+    while pending := {entry for entry in level if _FILE_SYSTEM.sub("", entry) not in taken}:
+        listed = for_each(partial(_entries, spark), batched(pending, _PATHS_PER_CALL))
+        found = set(chain.from_iterable(listed))
+        hidden += found & pending
+        level = [it for it in found - pending if not _BOOKKEEPING.fullmatch(it.rpartition("/")[2])]
     return sorted(hidden)
 
 
@@ -150,7 +187,7 @@ def first_line(spark: SparkSession, path: str) -> str:
         return next(filter(str.strip, lines), "").removeprefix("\ufeff")
 
 
-def for_each[T](action: Callable[[str], T], paths: Iterable[str]) -> list[T]:
+def for_each[P, T](action: Callable[[P], T], paths: Iterable[P]) -> list[T]:
     """Do something small with many files at once, since each mostly waits for its store."""
     with ThreadPoolExecutor(_FILE_THREADS) as pool:
         return list(pool.map(action, paths))
@@ -161,10 +198,11 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
     Only names, sizes and modification times are read.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    listing = _listing(spark, paths)
+    visible = listing.inputFiles()
     digest = F.xxhash64("path", "length", "modificationTime")
     states = [tuple(listing.agg(F.count("*"), F.bit_xor(digest)).first())]
-    for hidden in (it for path in paths for it in hidden_files(spark, path)):
+    for hidden in (it for path in paths for it in hidden_files(spark, path, visible)):
         system, location = _locate(spark, hidden)
         status = system.getFileStatus(location)
         states.append((hidden, status.getLen(), status.getModificationTime()))

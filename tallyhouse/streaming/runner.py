@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.session import is_local
+from tallyhouse.session import is_local, temporary_settings
 from tallyhouse.sources import files
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.delimited import LINES, Dialect, Mirror, line_columns, line_schema
@@ -93,7 +92,8 @@ def run(warehouse: Warehouse, sink: Sink, options: StreamOptions, *inputs: CsvSt
         sink.publish()
     find_hidden_files()
     checkpoint = warehouse.path(f"_checkpoints/{sink.table}")
-    with _settings(warehouse.spark, _stream_settings(warehouse.spark)):
+    # A query keeps the settings that it was started with.
+    with temporary_settings(warehouse.spark, _stream_settings(warehouse.spark)):
         query = sink.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         while not query.awaitTermination(timeout=60):
@@ -110,19 +110,3 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         # of them than it has cores.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A query keeps the ones that it was started with."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -2,7 +2,7 @@ import gzip
 
 import pytest
 
-from tallyhouse.sources import delimited
+from tallyhouse.sources import delimited, files
 from tallyhouse.sources.delimited import LINES, MULTILINE, ORIGIN, SOURCE_FILE, Dialect
 from tests.compare import assert_same_rows
 from tests.helpers import settings, write_csv_file
@@ -97,6 +97,42 @@ def test_rows_are_labelled_by_folder_and_file(spark, tmp_path, spelling):
     assert_same_rows(listed, names)
 
 
+@pytest.mark.parametrize(
+    "open_tree",
+    [
+        delimited.list_files,
+        lambda spark, path: delimited.read_csv(spark, path, ["n"]),
+        lambda spark, path: files.fingerprint(spark, [path]),
+    ],
+    ids=["list", "read", "fingerprint"],
+)
+def test_a_tree_is_listed_once_and_not_with_a_task_per_folder(spark, tmp_path, open_tree):
+    for number in range(400):
+        write_csv_file(tmp_path / f"A{number % 10}" / f"{number}.csv" / "part-0", ["n"], [["1"]])
+    plain, context = spark.newSession(), spark.sparkContext
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    plain.conf.unset(threshold)
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        open_tree(plain, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(tmp_path)))
+    tasks = sum(tracker.getStageInfo(it).numCompletedTasks for job in jobs for it in job.stageIds)
+    # A fingerprint also scans what was listed.
+    assert 0 < tasks <= 2 * context.defaultParallelism + 16
+    assert plain.conf.get(threshold, None) is None
+
+
+def test_hidden_files_are_found_among_many_folders(spark, tmp_path):
+    names = [f"A{n % 3}/{n}.csv/{'_' * (n % 7 == 0)}part" for n in range(100)]
+    paths = [write_csv_file(tmp_path / name, ["n"]) for name in names]
+    (tmp_path / "A0" / "_empty").mkdir()
+    assert files.hidden_files(spark, str(tmp_path)) == sorted(f"file:{it}" for it in paths[::7])
+
+
 def test_labels_come_back_from_a_tree_that_spark_wrote(spark, tmp_path):
     rows = [(*names, "1") for names in zip(ODD_AIRPORTS, ODD_FILE_NAMES * 2)]
     rows.append(("__HIVE_DEFAULT_PARTITION__x", "a:b.csv", "1"))

@@ -11,8 +11,8 @@ from tallyhouse.plans.ads import trends
 from tallyhouse.plans.ads.ingest import timed_logs
 from tallyhouse.plans.flights import ingest
 from tallyhouse.plans.flights import queries as flights
-from tallyhouse.plans.flights.records import DEPARTURES
-from tallyhouse.plans.flights.routes import DEFAULT_ROUTE
+from tallyhouse.plans.flights.records import ARRIVALS, DEPARTURES
+from tallyhouse.plans.flights.routes import DEFAULT_ROUTE, match_route
 from tallyhouse.sources.datasets import load
 from tests.helpers import plan_of, settings
 
@@ -74,6 +74,14 @@ def test_a_route_reads_only_its_airport(spark, warehouse, sample_dir):
     assert re.search("PartitionFilters: .*ATL", plan_of(DEFAULT_ROUTE.departures(stored)))
 
 
+def test_the_arrivals_of_a_route_are_not_broadcast(spark, warehouse, sample_dir):
+    sides = (
+        ingest.publish(warehouse, load(spark, sample_dir, f"flight_{it.table}"), it)
+        for it in (DEPARTURES, ARRIVALS)
+    )
+    assert "Broadcast" not in plan_of(match_route(*sides))
+
+
 def test_flight_validation_is_short_enough_to_be_compiled(spark, sample_dir, capsys):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         flights.route_delay_summary(spark, sample_dir).explain("codegen")
