@@ -155,6 +155,22 @@ def lookup_join(
     return skew_join(facts, stored, keys, how, null_safe, limits, always_shuffle=True)
 
 
+def spread(facts: DataFrame, run_length: int = 256) -> DataFrame:
+    """Deal rows evenly to all tasks, ahead of a join that multiplies them.
+
+    They go in sorted runs, so that similar rows stay neighbours and the result compresses well.
+    Sorting also makes a retried task deal them in the same way.
+    """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turn = F.expr(f"monotonically_increasing_id() DIV {run_length}") + F.spark_partition_id()
+    return (
+        facts.sortWithinPartitions(*facts.columns)
+        .withColumn("_task", (turn % partitions).cast("int"))
+        .repartitionById(partitions, "_task")
+        .drop("_task")
+    )
+
+
 def key_list(rows: DataFrame, key: str, limits: JoinLimits = DEFAULT_LIMITS) -> DataFrame:
     """The distinct values of a column, for `prefilter`; broadcast only if measured to be small."""
     listed = rows.select(F.col(key).alias("_wanted")).distinct()

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join, skew_join
+from tallyhouse.operators.joins import lookup_join, skew_join, spread
 from tallyhouse.plans.ads.performance import ActionCounter, ads_of_countries, count_actions
 from tallyhouse.plans.ads.trends import TREND_COUNTRY, clean, tally
 from tallyhouse.sources.files import materialize
@@ -39,7 +39,8 @@ class AdMart:
         """The analysis table. No trend row is lost, and a side without a match gives nulls.
 
         The three sides are first joined to the few countries that occur in the trends, so the
-        trends themselves pass through a single join and, as a rule, no shuffle.
+        trends themselves pass through a single join. They are dealt to all tasks before it
+        multiplies them, since the size of their files says little about the rows that they make.
         """
         ads = self.ads.withColumn("country_name", F.col("country"))
         countries = self.countries()
@@ -49,7 +50,7 @@ class AdMart:
         described = materialize(targeted.join(traffic, "country_name", "left"), "countries")
         # Adaptive execution cannot split the right side of a left join, as a country's ads need.
         sides = skew_join(described, ads, ["country_name"], "left")
-        joined = lookup_join(self.trends, sides, TREND_COUNTRY, "left", null_safe=True)
+        joined = lookup_join(spread(self.trends), sides, TREND_COUNTRY, "left", null_safe=True)
         return joined.select(*TREND_COLUMNS, *TARGET_COUNTS, *self.ads.columns, *TRAFFIC_TOTALS)
 
     def countries(self) -> DataFrame:

@@ -21,7 +21,7 @@ from tallyhouse.plans.ads.performance import (
 from tallyhouse.plans.sessions.transforms import traffic_by_country
 from tallyhouse.sources.datasets import load
 from tallyhouse.sources.files import materialize
-from tallyhouse.sources.warehouse import ScratchWarehouse
+from tallyhouse.sources.warehouse import PARQUET, REPETITIVE, ScratchWarehouse, Storage
 
 
 def _trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_by_country(load(spark, data_dir, "web_sessions"))
 
 
-def _store(table: str, rows: DataFrame) -> DataFrame:
-    return ScratchWarehouse(rows.sparkSession, "ads").replace(table, rows)
+def _store(table: str, rows: DataFrame, storage: Storage = PARQUET) -> DataFrame:
+    return ScratchWarehouse(rows.sparkSession, "ads").replace(table, rows, storage)
 
 
 def _mart(
@@ -134,7 +134,7 @@ def integrated_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 def integrated_ads_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored analysis table with a row per kind of action, and targets matched by name."""
     rows = _mart(spark, data_dir, count_each_action).integrated(geo_key="country_name")
-    return unnest_totals(_store("integrated_ads_by_action", rows))
+    return _store("integrated_ads_by_action", unnest_totals(rows), REPETITIVE)
 
 
 def regional_trends(

@@ -49,6 +49,9 @@ class Storage:
 
 
 PARQUET = Storage()
+# For very many rows that repeat their neighbours' values. ORC encodes a column at a time, where
+# Spark's Parquet writer takes a value at a time, and compression finds the repeats by itself.
+REPETITIVE = Storage("orc", {"compression": "zstd", "orc.dictionary.key.threshold": "0"})
 # One JSON object per line. A line that does not fit the declared schema fails the read.
 JSON_LINES = Storage("json", {"mode": "FAILFAST"})
 

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.scoring import score_stored
 from tallyhouse.plans.ads import ingest, queries, sql
@@ -46,6 +47,20 @@ def test_result_equals_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
 
 
+def test_one_file_of_trends_is_multiplied_by_all_tasks(spark, tmp_path):
+    # These trends, ads and actions are made up for the test.
+    ads, actions = ("a", "b", "c"), ("click", "view")
+    tables = {
+        "search_trends": [("NV", "Norvia", f"term {n}", None, n % 2) for n in range(2000)],
+        "ad_performance": [(ad, "R1", "10", "5", "1", "Norvia") for ad in ads],
+        "customer_logs": [("1", None, ad, action, "Norvia") for ad in ads for action in actions],
+    }
+    stored = queries.integrated_ads_by_action(spark, write_tables(tmp_path, tables))
+    rows = stored.select(F.input_file_name(), "ad_id", "user_action").collect()
+    assert Counter(row[1:] for row in rows) == {(ad, it): 2000 for ad in ads for it in actions}
+    assert max(Counter(row[0] for row in rows).values()) < len(rows) / 3
+
+
 def test_hand_worked_rates(spark, tmp_path):
     # These ads are made up for the test. The second-best has no logs, and the last no impressions.
     ads = [
