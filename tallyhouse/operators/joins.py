@@ -75,10 +75,10 @@ def skew_join(
     facts = facts.withColumn("_repeated", F.col("_columns") > 1)
     facts = _salted(facts, grids.schema, "_rows", "_columns")
     other = _salted(other, grids.schema, "_columns", "_rows").drop(*keys)
-    joined = facts.join(other.hint("merge"), "_cell", how)
+    joined = facts.join(other.hint("merge"), ["_cell", "_task"], how)
     # A repeated fact is known to have partners, so a copy of it that met none is not unmatched.
     whole = joined.where(F.col("_met") | ~F.col("_repeated").eqNullSafe(True))
-    whole = whole.drop("_cell", "_met", "_repeated")
+    whole = whole.drop("_cell", "_task", "_met", "_repeated")
     return whole if null_safe else whole.select(*keys, *whole.drop(*keys).columns)
 
 
@@ -116,18 +116,23 @@ def _salted(rows: DataFrame, cell: StructType, dealt: str, repeated: str) -> Dat
 
     Rows are dealt in turn, which parts even identical ones. Sorting the hot rows first makes a
     retried task deal them in the same way. The number of partitions is fixed, since adaptive
-    execution would merge them by the size of their input and not by that of their pairs.
+    execution would merge them by the size of their input and not by that of their pairs. A grid's
+    cells go to consecutive partitions, since hashing so few would put several into one.
     """
     rows = rows.withColumns({axis: F.coalesce(axis, F.lit(1)) for axis in (dealt, repeated)})
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = (F.col("_cell")[name] for name in cell.names if name not in (dealt, repeated))
+    place = F.hash(*keys) + F.col("_rows") * F.col("_width") + F.col("_columns")
     return (
         rows.sortWithinPartitions(F.when(F.col(dealt) > 1, F.to_json(F.struct(*rows.columns))))
+        .withColumn("_width", F.col("_columns"))
         .withColumn(dealt, turn % F.col(dealt))
         .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))
         .withColumn("_cell", F.struct(*cell.names).cast(cell))
-        .drop(dealt, repeated)
-        .repartition(partitions, "_cell")
+        .withColumn("_task", F.pmod(place, F.lit(partitions)).cast("int"))
+        .drop(dealt, repeated, "_width")
+        .repartitionById(partitions, "_task")
     )
 
 
